@@ -1,0 +1,127 @@
+"""The stated columns of every table, as ordered mappings from name to Spark SQL type."""
+
+from collections.abc import Iterable, Mapping
+
+from pyspark.sql import DataFrame
+
+Schema = Mapping[str, str]
+
+LABEL = "y_label_15min"
+
+# The 18 source columns of a reading.
+SOURCE: Schema = {
+    "ts": "timestamp",
+    "service_id": "string",
+    "env": "string",
+    "request_count": "int",
+    "error_count": "int",
+    "error_rate": "float",
+    "latency_p50_ms": "float",
+    "latency_p95_ms": "float",
+    "cpu_pct": "float",
+    "mem_pct": "float",
+    "disk_io_mb_s": "float",
+    "net_in_mb_s": "float",
+    "net_out_mb_s": "float",
+    "status_2xx": "int",
+    "status_4xx": "int",
+    "status_5xx": "int",
+    "incident_start": "boolean",
+    LABEL: "boolean",
+}
+
+TELEMETRY: Schema = {"record_id": "bigint", **SOURCE, "received_at": "timestamp"}
+
+# A stored reading. `batch_no` names the resend that brought it and is null for a first delivery.
+READING: Schema = {**TELEMETRY, "batch_no": "int"}
+QUARANTINED_READING: Schema = {**READING, "reason": "string"}
+
+UPLOAD_LINE: Schema = {"line_id": "bigint", "file_path": "string", "body": "string"}
+UPLOADED_READING: Schema = {"line_id": "bigint", **SOURCE}
+QUARANTINED_UPLOAD: Schema = {**UPLOADED_READING, "reason": "string", "file_path": "string", "body": "string"}
+
+REQUEST: Schema = {
+    "request_id": "bigint",
+    "ts": "timestamp",
+    "service_id": "string",
+    "env": "string",
+    "route": "string",
+    "status_code": "int",
+    "latency_ms": "double",
+    "bytes_in": "bigint",
+    "bytes_out": "bigint",
+    "received_at": "timestamp",
+}
+
+REQUEST_MINUTE: Schema = {
+    "service_id": "string",
+    "minute_ts": "timestamp",
+    **dict.fromkeys(("request_count", "status_2xx", "status_4xx", "status_5xx", "error_count"), "bigint"),
+    **dict.fromkeys(("error_rate", "latency_p50_ms", "latency_p95_ms", "net_in_mb_s", "net_out_mb_s"), "double"),
+}
+
+# A model's score for one reading. The models of this library use the reading's `record_id` as `prediction_id`.
+SCORE: Schema = {
+    "prediction_id": "bigint",
+    "ts": "timestamp",
+    "service_id": "string",
+    "env": "string",
+    "split": "string",
+    LABEL: "boolean",
+    "score": "double",
+}
+PREDICTION: Schema = {**SCORE, "received_at": "timestamp"}
+GOLD: Schema = {**SCORE, "model_run": "string"}
+GOLD_REQUIRED = ("prediction_id", "ts", "service_id", "split", LABEL, "score")
+
+ALERT_POLICY: Schema = {
+    "policy_id": "bigint",
+    "policy_name": "string",
+    "threshold": "double",
+    "precision_target": "double",
+    "cooldown_min": "int",
+}
+
+# The measured values of a reading: those with rolling features, the status counts and the throughputs.
+CORE_METRICS = ("latency_p95_ms", "latency_p50_ms", "error_rate", "cpu_pct", "mem_pct", "request_count")
+STATUS_METRICS = ("status_5xx", "status_4xx", "status_2xx")
+THROUGHPUT_METRICS = ("disk_io_mb_s", "net_in_mb_s", "net_out_mb_s")
+METRICS = CORE_METRICS + STATUS_METRICS + THROUGHPUT_METRICS
+MONITORED_METRICS = CORE_METRICS + THROUGHPUT_METRICS
+
+
+class MissingColumnsError(ValueError):
+    """A table lacks columns that a job cannot do without."""
+
+
+def silver_schema(feature_names: Iterable[str]) -> Schema:
+    """A reading with its split and rolling features. `run_no` numbers the daily run that wrote it."""
+    return {
+        **{name: READING[name] for name in ("record_id", "ts", "service_id", "env")},
+        "split": "string",
+        "day_idx": "int",
+        **{name: READING[name] for name in METRICS},
+        **dict.fromkeys(feature_names, "float"),
+        **{name: READING[name] for name in (LABEL, "incident_start", "batch_no")},
+        "run_no": "int",
+    }
+
+
+def ddl(schema: Schema) -> str:
+    """A schema in the form that Spark's readers take."""
+    return ", ".join(f"`{name}` {kind}" for name, kind in schema.items())
+
+
+def conform(rows: DataFrame, schema: Schema) -> DataFrame:
+    """Exactly the schema's columns, in its order and types. Columns that the rows lack become null."""
+    have = set(rows.columns)
+    values = {name: f"`{name}`" if name in have else "null" for name in schema}
+    return rows.selectExpr(*[f"cast({values[name]} as {kind}) as `{name}`" for name, kind in schema.items()])
+
+
+def require_columns(rows: DataFrame, required: Iterable[str], what: str) -> None:
+    """Fail, naming every required column that the rows lack."""
+    have = set(rows.columns)
+    missing = [name for name in required if name not in have]
+    if missing:
+        raise MissingColumnsError(f"{what} lacks required columns: {', '.join(missing)}")

@@ -1,0 +1,38 @@
+"""Scratch space in the shared folder that `spark.checkpoint.dir` names, which outlives any executor."""
+
+import atexit
+import shutil
+import tempfile
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a single-machine session without one gets a temporary folder."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+        folder = _temporary_folder()
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def _temporary_folder() -> str:
+    made = tempfile.mkdtemp(prefix="forewarn-")
+    atexit.register(shutil.rmtree, made, ignore_errors=True)
+    return made
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """The path of a shared folder that nothing has used yet."""
+    return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute the rows once into shared storage, for results that several later steps read."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
