@@ -119,7 +119,7 @@ def fit_boosted(train: DataFrame, val: DataFrame, inputs: Sequence[str], setting
     if val.where(LABEL).isEmpty():
         raise ValueError("early stopping needs at least one positive validation row")
     weight = F.when(F.col(LABEL), sizes.negatives / sizes.positives).otherwise(1.0)
-    frame = training_frame(train, inputs, sizes, weight)
+    frame = training_frame(train, inputs, sizes, weight, rows_worth_a_task=5_000)
     booster = GBTClassifier(
         weightCol="weight",
         maxDepth=settings.max_depth,
@@ -132,7 +132,7 @@ def fit_boosted(train: DataFrame, val: DataFrame, inputs: Sequence[str], setting
     trees = settings.patience
     while True:
         trees = min(2 * trees, settings.max_trees)
-        model = _from_spark(train.sparkSession, booster.setMaxIter(trees).fit(frame), inputs)
+        model = from_spark(train.sparkSession, booster.setMaxIter(trees).fit(frame), inputs)
         stages = _validation_stages(model, val)
         best = best_stage([stage.average_precision for stage in stages], settings.patience)
         if best + settings.patience <= trees or trees == settings.max_trees:
@@ -161,7 +161,7 @@ def _validation_stages(model: BoostedModel, val: DataFrame) -> list:
     return sorted(stages.select("round_no", "row_count", "positives", "average_precision").collect())
 
 
-def _from_spark(spark: SparkSession, fitted: GBTClassificationModel, inputs: Sequence[str]) -> BoostedModel:
+def from_spark(spark: SparkSession, fitted: GBTClassificationModel, inputs: Sequence[str]) -> BoostedModel:
     """Read the nodes from the model's saved form, the one public way to them. The settings bound their number."""
     folder = new_folder(spark, "trees")
     fitted.save(folder)

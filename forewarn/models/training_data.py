@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from forewarn.sources.schemas import LABEL, require_columns
 from forewarn.sources.scratch import checkpointed
 
-# A fit passes over its rows hundreds of times: tasks should be large enough to pay off and small enough to cache.
-_MIN_PARTITION_ROWS = 5_000
+# A fit passes over its rows hundreds of times, so each partition must be small enough to cache.
 _MAX_PARTITION_ROWS = 500_000
 
 
@@ -45,14 +44,16 @@ def class_sizes(train: DataFrame) -> ClassSizes:
     return sizes
 
 
-def training_frame(train: DataFrame, inputs: Sequence[str], sizes: ClassSizes, weight: Column) -> DataFrame:
+def training_frame(
+    train: DataFrame, inputs: Sequence[str], sizes: ClassSizes, weight: Column, rows_worth_a_task: int
+) -> DataFrame:
     """`features`, `label` and `weight`, laid out by record so that seeded sampling repeats from run to run.
 
     The checkpoint spares every iteration the query plan behind the rows, and a lost executor the shuffle.
     """
     require_columns(train, inputs, "the training data")
     cores = train.sparkSession.sparkContext.defaultParallelism
-    partitions = max(min(cores, sizes.rows // _MIN_PARTITION_ROWS + 1), math.ceil(sizes.rows / _MAX_PARTITION_ROWS))
+    partitions = max(min(cores, sizes.rows // rows_worth_a_task + 1), math.ceil(sizes.rows / _MAX_PARTITION_ROWS))
     rows = train.select("record_id", "ts", input_values(inputs).alias("values"), LABEL)
     laid_out = rows.repartition(partitions, "record_id").sortWithinPartitions("record_id", "ts")
     label = F.col(LABEL).cast("double").alias("label")

@@ -80,7 +80,7 @@ def with_daily_budget(alerts: DataFrame, budget: int) -> DataFrame:
 
 def with_lead_times(alerts: DataFrame, incidents: DataFrame, horizon_min: int) -> DataFrame:
     """Add `incident_ts` and `lead_min` for the service's first incident within the horizon after each alert."""
-    matched = with_next(checkpointed(alerts), F.col("ts"), checkpointed(incidents), {"incident_ts": F.col("ts")})
+    matched = with_next(alerts, F.col("ts"), incidents, {"incident_ts": F.col("ts")})
     incident_ts = F.when(F.col("incident_ts") <= add_minutes("ts", horizon_min), F.col("incident_ts"))
     return matched.withColumns({"incident_ts": incident_ts, "lead_min": minutes_between("ts", incident_ts)})
 
@@ -92,21 +92,21 @@ def incident_coverage(incidents: DataFrame, scored: DataFrame, policy: Policy, h
     no score was a hit and 'unscored' if there was no score.
     """
     needed = scored.select("prediction_id", *SERIES, "ts", "score")
-    alerts = checkpointed(fired_alerts(needed, policy)).withColumn("fired", F.lit(True))
+    alerts = fired_alerts(needed, policy).withColumn("fired", F.lit(True))
     picks = {
-        "first_alert": F.when(F.col("fired"), F.struct("ts")),
-        "first_hit": F.when(F.col("score") >= policy.threshold, F.struct("ts")),
-        "first_score": F.struct("ts", "prediction_id"),
+        "first_alert": F.when(F.col("fired"), F.col("ts")),
+        "first_hit": F.when(F.col("score") >= policy.threshold, F.col("ts")),
+        "first_score": F.col("ts"),
     }
     looked_up = with_next(
-        checkpointed(incidents.withColumnRenamed("ts", "incident_ts")),
+        incidents.withColumnRenamed("ts", "incident_ts"),
         add_minutes("incident_ts", -horizon_min),
         needed.unionByName(alerts, allowMissingColumns=True),
         picks,
     )
-    alerted, hit, any_score = (F.col(name)["ts"] <= F.col("incident_ts") for name in picks)
+    alerted, hit, any_score = (F.col(name) <= F.col("incident_ts") for name in picks)
     outcome = F.when(alerted, "warned").when(hit, "suppressed").when(any_score, "low_score").otherwise("unscored")
-    first_alert_ts = F.when(alerted, F.col("first_alert.ts"))
+    first_alert_ts = F.when(alerted, F.col("first_alert"))
     return looked_up.select(
         "service_id",
         "incident_ts",
@@ -119,5 +119,5 @@ def incident_coverage(incidents: DataFrame, scored: DataFrame, policy: Policy, h
 def with_latest_reading(alerts: DataFrame, readings: DataFrame) -> DataFrame:
     """Add the service's last reading at or before each alert, however old it is."""
     reading = F.struct(F.col("ts").alias("reading_ts"), "record_id", *FEED_METRICS)
-    matched = with_latest(checkpointed(alerts), F.col("ts"), readings, {"reading": reading})
+    matched = with_latest(alerts, F.col("ts"), readings, {"reading": reading})
     return matched.select(*alerts.columns, *[f"reading.{name}" for name in ("record_id", "reading_ts", *FEED_METRICS)])

@@ -4,19 +4,22 @@ Rows and events are laid on one time line and the nearest event is a running ext
 repeated events never multiply rows, and a busy service is spread over segments.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forewarn.functions.clock import HOUR, slot_number
+from forewarn.operators.joins import broadcast_if_small
 from forewarn.operators.segments import Segments
+from forewarn.sources.scratch import checkpointed
 
 
 def with_latest(rows: DataFrame, at: Column, events: DataFrame, picks: Mapping[str, Column]) -> DataFrame:
     """Add the greatest value of each pick among the service's events whose `ts` is at or before `at`.
 
     A pick is an event's `ts`, or a struct that starts with it; it is null for events that it should pass over.
-    Both inputs are read more than once, so checkpoint one that is costly to compute.
+    Each input is computed once.
     """
     return _with_nearest(rows, at, events, picks, forward=False)
 
@@ -31,18 +34,23 @@ def _with_nearest(
 ) -> DataFrame:
     # At equal times an event must be passed before the row that looks for it, whichever way the scan runs.
     event_side = F.lit(forward)
-    timeline = rows.withColumns({"_at": at, "_side": ~event_side, "_tie": F.xxhash64(*rows.columns)}).unionByName(
-        events.select(
-            "service_id",
-            F.col("ts").alias("_at"),
-            event_side.alias("_side"),
-            F.xxhash64(*picks.values()).alias("_tie"),
-            *[pick.alias(f"_pick_{name}") for name, pick in picks.items()],
-        ),
-        allowMissingColumns=True,
-    )
+    seekers = checkpointed(rows.withColumns({"_at": at, "_side": ~event_side, "_tie": F.xxhash64(*rows.columns)}))
+    candidates = _condensed(events, seekers, picks, F.min if forward else F.max).withColumn("_side", event_side)
+    timeline = seekers.unionByName(checkpointed(candidates), allowMissingColumns=True)
+
     segments = Segments.plan(timeline, ["service_id"], ["_at", "_side", "_tie"])
     nearest = {name: F.col(f"_pick_{name}") for name in picks}
     extremes = {"minima": nearest} if forward else {"maxima": nearest}
     filled = segments.running(segments.assign(timeline), backward=forward, **extremes)
     return filled.where(F.col("_side") != event_side).select(*rows.columns, *picks)
+
+
+def _condensed(events: DataFrame, seekers: DataFrame, picks: Mapping[str, Column], extreme: Callable) -> DataFrame:
+    """Merge events before the shuffle: to one per instant in the hours in which a row looks, else one per hour."""
+    hours = seekers.select("service_id", slot_number("_at", HOUR).alias("_hour"), F.lit(True).alias("_sought"))
+    placed = events.withColumn("_hour", slot_number("ts", HOUR))
+    placed = placed.join(broadcast_if_small(hours.distinct()), ["service_id", "_hour"], "left")
+    merged = placed.groupBy("service_id", "_hour", F.when(F.col("_sought"), F.col("ts")).alias("_instant")).agg(
+        extreme("ts").alias("_at"), *[extreme(pick).alias(f"_pick_{name}") for name, pick in picks.items()]
+    )
+    return merged.drop("_hour", "_instant")

@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from forewarn.functions.clock import MINUTE
 from forewarn.operators.segments import SEGMENT, Segments, with_group_starts
@@ -52,11 +53,15 @@ def apply_cooldown(
         rows = rows.unionByName(_seeds(rows, segments, policies), allowMissingColumns=True)
 
     kept = scored.columns
-    schema = rows.selectExpr(*[f"`{name}`" for name in kept], "0 as policy_no", "true as fired", "0L as alert_ts").schema
+    schema = _schema(rows, kept, "policy_no int, fired boolean, alert_ts bigint")
     fire = partial(_fire, keys=segments.keys, kept=kept, policies=policies, keep_suppressed=keep_suppressed)
     return segments.in_order(rows).mapInArrow(fire, schema).withColumn("alert_ts", F.timestamp_micros("alert_ts"))
 
 
+def _schema(rows: DataFrame, kept: Sequence[str], added: str) -> StructType:
+    return StructType([*(rows.schema[name] for name in kept), *StructType.fromDDL(added)])
+
+
 def _fire(
     batches: Iterable[pa.RecordBatch],
     keys: Sequence[str],
@@ -100,16 +105,13 @@ def _chain(times: np.ndarray, groups: np.ndarray, cooldown: int) -> np.ndarray:
 def _seeds(rows: DataFrame, segments: Segments, policies: Sequence[Policy]) -> DataFrame:
     """For each segment of a cut series and each policy, the time of the last alert before the segment."""
     keys, series = segments.keys, segments.series
-    hits = segments.of_cut_series(rows).select(*keys, "_micros", "score")
-    key_names = [f"`{name}`" for name in keys]
+    hits = rows.where(segments.is_cut).select(*keys, "_micros", "score")
     outcomes = hits.groupBy(*keys).applyInArrow(
         lambda segment: _outcomes(segment, keys, policies),
-        hits.selectExpr(*key_names, "0 as _seed_of", "0L as prior_by", "0L as last_alert").schema,
+        _schema(hits, keys, "_seed_of int, prior_by bigint, last_alert bigint"),
     )
     chains = outcomes.repartition(*series, "_seed_of").sortWithinPartitions(*series, "_seed_of", SEGMENT, "prior_by")
-    return chains.mapInArrow(
-        partial(_link, series=series), hits.selectExpr(*key_names, "0 as _seed_of", "0L as _micros").schema
-    )
+    return chains.mapInArrow(partial(_link, series=series), _schema(hits, keys, "_seed_of int, _micros bigint"))
 
 
 def _outcomes(segment: pa.Table, keys: Sequence[str], policies: Sequence[Policy]) -> pa.Table:

@@ -7,7 +7,7 @@ MAX_BROADCAST_ROWS = 200_000
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Mark a narrow, already materialized table for broadcast if counting shows it to be small.
+    """Mark a narrow table that is cheap to compute for broadcast if counting shows it to be small.
 
     A larger one takes a shuffle join, in which adaptive execution splits the partitions of hot keys.
     """

@@ -16,7 +16,7 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -37,11 +37,14 @@ SAMPLES_PER_SEGMENT = 512
 Columns = Mapping[str, Column]
 
 
-def _segment_rows(spark: SparkSession, total: int) -> int:
-    """Aim for several segments per shuffle partition, so that hashing them evens out."""
-    balanced = total // (4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
-    smallest = int(spark.conf.get(MIN_ROWS_OPTION, str(MIN_ROWS)))
-    return max(smallest, min(balanced, PREFERRED_MAX_ROWS), total // MAX_CUTS + 1)
+def _segment_rows(rows: DataFrame, series: Sequence[str], smallest: int) -> int | None:
+    """A segment size that gives each shuffle partition several segments, or None if no series is long enough to cut."""
+    rate = min(SAMPLES_PER_SEGMENT / smallest, 1.0)
+    lengths = rows.select(*series).sample(rate, seed=0).groupBy(*series).agg((F.count("*") / rate).alias("_length"))
+    total, longest = (int(value or 0) for value in lengths.agg(F.sum("_length"), F.max("_length")).first())
+    balanced = total // (4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    size = max(smallest, min(balanced, PREFERRED_MAX_ROWS), total // MAX_CUTS + 1)
+    return size if longest >= 1.5 * size else None
 
 
 @dataclass(frozen=True, eq=False)
@@ -61,36 +64,35 @@ class Segments:
     ) -> Self:
         """Choose cuts for work that looks up to `before` rows back and `after` rows ahead.
 
-        This reads the key columns twice, so give it rows that are cheap to compute. If it is to look back or
-        ahead, the order must be unique within a series.
+        This reads the key columns once or twice, so give it rows that are cheap to compute. If the work looks back
+        or ahead, the order must be unique within a series.
         """
         whole = cls(tuple(series), tuple(order))
-        total = rows.count()
-        size = max(_segment_rows(rows.sparkSession, total), 2 * (before + after + 1))
-        if total < 1.5 * size:
+        overlap = 2 * (before + after + 1)
+        smallest = max(int(rows.sparkSession.conf.get(MIN_ROWS_OPTION, str(MIN_ROWS))), overlap)
+        if not (size := _segment_rows(rows, series, smallest)):
             return whole
-        stride = max(min(SAMPLES_PER_SEGMENT, size), 2 * (before + after + 1))
-        sample = rows.select(*series, whole._key(rows).alias("key")).sample(stride / size, seed=0)
+        stride = max(min(SAMPLES_PER_SEGMENT, size), overlap)
+        sample = rows.select(*series, whole._key(rows).alias("_key")).sample(stride / size, seed=0)
 
         # Sampled rows are real rows, so at least n rows lie between a cut and the n-th sample next to it.
-        along = Window.partitionBy(*series).orderBy("key")
+        along = Window.partitionBy(*series).orderBy("_key")
         cut = F.struct(
-            F.col("key").alias("first"),
-            F.lag("key", before).over(along).alias("shared_from"),
-            F.lead("key", after).over(along).alias("shared_until"),
+            F.col("_key").alias("first"),
+            F.lag("_key", before).over(along).alias("shared_from"),
+            F.lead("_key", after).over(along).alias("shared_until"),
         )
-        chosen = (F.row_number().over(along) % stride == 0) & F.lead("key", stride // 2).over(along).isNotNull()
-        candidates = sample.select(*series, cut.alias("cut"), chosen.alias("chosen")).where("chosen")
-        found = candidates.select(F.to_json("cut").alias("cut"), F.xxhash64(*series).alias("series")).collect()
+        chosen = (F.row_number().over(along) % stride == 0) & F.lead("_key", stride // 2).over(along).isNotNull()
+        cuts = sample.withColumns({"_cut": cut, "_chosen": chosen}).where("_chosen")
+        found = dict(cuts.select(F.to_json("_cut"), F.xxhash64(*series)).collect())
         if not found:
             return whole
-        listed = F.lit("[" + ",".join(row.cut for row in found) + "]")
         return replace(
             whole,
             overlaps=bool(before or after),
-            cuts=F.sort_array(F.from_json(listed, ArrayType(candidates.schema["cut"].dataType))),
+            cuts=F.sort_array(F.from_json(F.lit(f"[{','.join(found)}]"), ArrayType(cuts.schema["_cut"].dataType))),
             cut_count=len(found),
-            cut_series_hashes=tuple({row.series for row in found}),
+            cut_series_hashes=tuple(set(found.values())),
         )
 
     @property
@@ -103,13 +105,19 @@ class Segments:
         """The rows of one segment, in order."""
         return Window.partitionBy(*self.keys).orderBy(*self.order)
 
+    @property
+    def is_cut(self) -> Column:
+        """Whether a row's series is one of those that were cut."""
+        names = ", ".join(f"`{name}`" for name in self.series)
+        return F.expr(f"xxhash64({names}) in ({', '.join(map(str, self.cut_series_hashes))})")
+
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add each row's `SEGMENT`. Rows near a cut come again in the segment across it, there with `OWN` false."""
         if not self.cut_count:
             return rows.withColumns({SEGMENT: F.lit(0), OWN: F.lit(True)})
         key, home = F.col("_key"), F.col("_home")
-        placed = rows.withColumn("_key", self._key(rows))
-        placed = placed.withColumn("_home", count_at_most(self.cuts["first"], self.cut_count, key))
+        found = F.when(key.isNull(), 0).otherwise(count_at_most(self.cuts["first"], self.cut_count, key))
+        placed = rows.withColumn("_key", F.when(self.is_cut, self._key(rows))).withColumn("_home", found)
         segment = home
         if self.overlaps:
             segment = F.explode(
@@ -123,11 +131,6 @@ class Segments:
         """Bring each segment's rows together and in order, for a function that streams through partitions."""
         return assigned.repartition(*self.keys).sortWithinPartitions(*self.keys, *self.order)
 
-    def of_cut_series(self, rows: DataFrame) -> DataFrame:
-        """Only the rows of series that were cut."""
-        names = ", ".join(f"`{name}`" for name in self.series)
-        return rows.where(f"xxhash64({names}) in ({', '.join(map(str, self.cut_series_hashes))})")
-
     def running(
         self,
         assigned: DataFrame,
@@ -136,11 +139,13 @@ class Segments:
         minima: Columns | None = None,
         totals: Columns | None = None,
         backward: bool = False,
+        aggregated: bool = False,
     ) -> DataFrame:
         """Add running sums and extremes from the series' start up to each row, and totals over the whole series.
 
-        With `backward` they run from the series' end. Summed values must not be null, and rows that are not a
-        segment's `OWN` must have been dropped.
+        With `backward` they run from the series' end. Rows that tie in the order count together. Summed values must
+        not be null, and rows that are not a segment's `OWN` must have been dropped. Say that the rows are
+        `aggregated` to have the summaries read the shuffle of that aggregation instead of repeating it.
         """
         folds: list[tuple[str, Column, Callable, Callable]] = [
             (name, value, aggregate, combine)
@@ -156,7 +161,7 @@ class Segments:
         direction = F.desc if backward else F.asc
 
         inside = Window.partitionBy(*self.keys).orderBy(*map(direction, self.order))
-        so_far = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        so_far = inside.rangeBetween(Window.unboundedPreceding, Window.currentRow)
         everything = inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         local = assigned.withColumns(
             {name: fold(value).over(everything if name in is_total else so_far) for name, value, fold, _ in folds}
@@ -164,8 +169,12 @@ class Segments:
         if not self.cut_count:
             return local
 
-        summaries = self.of_cut_series(assigned).groupBy(*self.keys)
-        summaries = summaries.agg(*[fold(value).alias(name) for name, value, fold, _ in folds])
+        summarize = [fold(value).alias(name) for name, value, fold, _ in folds]
+        if aggregated:
+            # Spark cannot move a filter on an aggregate toward the scan, so both branches keep the same plan below.
+            summaries = assigned.groupBy(*self.keys).agg(*summarize, F.max(self.is_cut).alias("_cut")).where("_cut")
+        else:
+            summaries = assigned.where(self.is_cut).groupBy(*self.keys).agg(*summarize)
         across = Window.partitionBy(*self.series)
         earlier = across.orderBy(direction(SEGMENT)).rowsBetween(Window.unboundedPreceding, -1)
         outside = {
@@ -182,9 +191,11 @@ class Segments:
         """Join rows to a table with one row per series. The segment serves as salt, so only long series are salted."""
         if not self.cut_count:
             return rows.join(per_series, list(self.series), how)
-        assigned = self.assign(rows).where(OWN)
-        salts = assigned.select(*self.keys).distinct()
-        return assigned.join(salts.join(per_series, list(self.series)), list(self.keys), how).drop(SEGMENT, OWN)
+        cuts = rows.sparkSession.range(1).select(F.posexplode(self.cuts["first"]).alias("number", "cut"))
+        either_side = F.explode(F.array("number", F.col("number") + 1)).alias(SEGMENT)
+        salts = cuts.select(*[F.col("cut")[name].alias(name) for name in self.series], either_side).distinct()
+        salted = per_series.join(F.broadcast(salts), list(self.series), "left").fillna({SEGMENT: 0})
+        return self.assign(rows).where(OWN).join(salted, list(self.keys), how).drop(SEGMENT, OWN)
 
     def _key(self, rows: DataFrame) -> Column:
         """Series and order in one comparable value. Timestamps become numbers, which JSON keeps exactly."""

@@ -20,9 +20,15 @@ class Calendar:
 
     @classmethod
     def of(cls, readings: DataFrame, days: SplitDays = SplitDays()) -> Self:
-        """The calendar that starts on the readings' earliest date."""
-        (first_day,) = readings.agg(slot_number(F.min("ts"), DAY)).first()
-        return cls(first_day or 0, days)
+        """The calendar that starts on the readings' earliest date.
+
+        Any row gives an upper bound on that date, and with the bound the search skips nearly all row groups.
+        """
+        earliest_day = slot_number(F.min("ts"), DAY)
+        some_row = readings.where("ts is not null").select(slot_number("ts", DAY)).first()
+        bound = some_row[0] if some_row else 0
+        (earlier,) = readings.where(F.col("ts") < slot_start(F.lit(bound), DAY)).agg(earliest_day).first()
+        return cls(bound if earlier is None else earlier, days)
 
     def day_idx(self) -> Column:
         """The day number of `ts`."""

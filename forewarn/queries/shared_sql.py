@@ -97,11 +97,13 @@ def feature(metric: str, stat: str, window: int) -> str:
     """One rolling feature over rows that have their position in the series as `n`."""
     value, frame = f"{known(metric)}::double", f"over ({SERIES} rows between {window - 1} preceding and current row)"
     count = f"count({value}) {frame}"
+    covariation = f"{count} * sum(n * {value}) {frame} - sum(n) {frame} * sum({value}) {frame}"
+    variation = f"{count} * sum(n * n) {frame} - sum(n) {frame} * sum(n) {frame}"
     expression = {
         "mean": f"case when {count} >= {min(3, window)} then avg({value}) {frame} end",
         "std": f"case when {count} >= 3 then stddev_samp({value}) {frame} end",
         "p95": f"case when {count} >= {min(5, window)} then quantile_cont({value}, 0.95) {frame} end",
-        "slope": f"case when {count} >= 5 and {count} = count(*) {frame} then regr_slope({value}, n) {frame} end",
+        "slope": f"case when {count} >= 5 and {count} = count(*) {frame} then ({covariation}) / ({variation}) end",
         "delta": f"{value} - lag({value}) over ({SERIES})",
     }[stat]
     return f"coalesce({expression}, 0)"

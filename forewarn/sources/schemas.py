@@ -114,9 +114,13 @@ def ddl(schema: Schema) -> str:
 
 def conform(rows: DataFrame, schema: Schema) -> DataFrame:
     """Exactly the schema's columns, in its order and types. Columns that the rows lack become null."""
-    have = set(rows.columns)
-    values = {name: f"`{name}`" if name in have else "null" for name in schema}
-    return rows.selectExpr(*[f"cast({values[name]} as {kind}) as `{name}`" for name, kind in schema.items()])
+    have = dict(rows.dtypes)
+
+    def column(name: str, kind: str) -> str:
+        value = f"`{name}`" if name in have else "null"
+        return value if have.get(name) == kind else f"cast({value} as {kind}) as `{name}`"
+
+    return rows.selectExpr(*[column(name, kind) for name, kind in schema.items()])
 
 
 def require_columns(rows: DataFrame, required: Iterable[str], what: str) -> None:

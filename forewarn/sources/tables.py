@@ -3,7 +3,7 @@
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from forewarn.functions.clock import utc_date
@@ -22,6 +22,15 @@ def without_keys(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> D
     return rows.join(unwanted.select(key.alias("_unwanted")).distinct(), key == F.col("_unwanted"), "left_anti")
 
 
+def parquet_writer(rows: DataFrame, *partitions: str) -> DataFrameWriter:
+    """A writer that replaces only the partitions it has rows for.
+
+    Measured and derived values rarely repeat, so trying a dictionary on them would only double the time to write.
+    """
+    plain = {f"parquet.enable.dictionary#{name}": False for name, kind in rows.dtypes if kind in ("float", "double")}
+    return rows.write.mode("overwrite").options(partitionOverwriteMode="dynamic", **plain).partitionBy(*partitions)
+
+
 @dataclass(frozen=True)
 class Table:
     """Parquet folders by UTC date, with rows sorted by service and time inside each file.
@@ -106,7 +115,7 @@ class Table:
         """
         content = self._clustered(change(self._scan(self.path, folders)))
         with files.staging_folder(self.spark, f"{self.path}/_staged") as staged:
-            content.write.mode("append").partitionBy(self.partition).parquet(staged)
+            parquet_writer(content, self.partition).mode("append").parquet(staged)
             for emptied in folders - set(self._folders_under(staged)):
                 files.mark(self.spark, f"{staged}/_emptied/{emptied}")
             files.mark(self.spark, f"{staged}/_complete")
@@ -126,8 +135,7 @@ class Table:
                 self._publish(staged)
 
     def _write(self, rows: DataFrame) -> None:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(self.partition).parquet(self.path)
+        parquet_writer(rows, self.partition).parquet(self.path)
 
     def _scan(self, root: str, folders: Collection[str] = ()) -> DataFrame:
         reader = self.spark.read.schema(ddl({**self.schema, self.partition: self.partition_type}))

@@ -43,18 +43,14 @@ class Feed:
         Lateness is judged from each row's own `received_at`. The watermark trails far enough never to drop a row
         that passes, so results do not depend on how arrivals are cut into batches.
         """
-        heartbeat = self._is_heartbeat()
+        arrivals, heartbeat = self._read(), self._is_heartbeat()
         delay = F.unix_micros("received_at") - F.unix_micros("ts")
         punctual = delay.between(-settings.clock_skew_min * MINUTE, settings.lateness_min * MINUTE)
-        kept = self._read().where(heartbeat | (punctual & F.col("service_id").isNotNull() & wanted))
+        rows = arrivals.where(~heartbeat & punctual & F.col("service_id").isNotNull() & wanted)
         # Spark moves every filter that does not mention `ts` ahead of the watermark, including the null checks that
         # it infers for join keys. So heartbeats get a service, and are dropped by a condition on `ts`.
-        clocked = kept.withColumns(
-            {
-                "ts": F.when(heartbeat, F.col("received_at")).otherwise(F.col("ts") if time is None else time),
-                "service_id": F.coalesce("service_id", F.lit("")),
-            }
-        )
+        ticks = arrivals.where(heartbeat).withColumns({"ts": F.col("received_at"), "service_id": F.lit("")})
+        clocked = (rows if time is None else rows.withColumn("ts", time)).unionByName(ticks)
         trail = settings.lateness_min + settings.clock_skew_min + _WATERMARK_MARGIN_MIN
         return clocked.withWatermark("ts", f"{trail} minutes").where(F.when(~heartbeat, F.col("ts")).isNotNull())
 

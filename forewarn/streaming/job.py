@@ -13,6 +13,7 @@ from forewarn.session import persisted, session_options
 from forewarn.sources import files
 from forewarn.sources.lake import Lake
 from forewarn.sources.schemas import Schema, conform, ddl
+from forewarn.sources.tables import parquet_writer
 from forewarn.streaming.feed import Feed
 
 
@@ -52,11 +53,12 @@ class LiveJob(ABC):
         self.start(availableNow=True).awaitTermination()
 
     def _on_batch(self, batch: DataFrame, batch_no: int) -> None:
-        with persisted(batch):
-            if batch.count():
+        # A bare micro-batch can carry a sort order from the stream that Spark fails to cache; a projection sheds it.
+        with persisted(batch.withColumn("_batch_no", F.lit(batch_no))) as cached:
+            if cached.count():
                 # Spark turns adaptive execution off in a stateful stream, but from here on the work is plain batch.
                 with session_options(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-                    self.process(batch, batch_no)
+                    self.process(cached.drop("_batch_no"), batch_no)
 
 
 @dataclass(frozen=True)
@@ -72,8 +74,7 @@ class Log:
         """Add the rows of one micro-batch."""
         folders = {"utc_date": utc_date(self.time_column), "micro_batch": F.lit(batch_no)}
         placed = conform(rows, self.schema).withColumns(folders).hint("rebalance", "utc_date")
-        writer = placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*folders).parquet(self.path)
+        parquet_writer(placed, *folders).parquet(self.path)
 
     def read(self) -> DataFrame:
         """All rows so far, with their `utc_date`."""

@@ -1,6 +1,7 @@
 """Running a live job over stored history, to backfill its tables or to see what it would have done."""
 
 import math
+import threading
 from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import pairwise
@@ -16,6 +17,9 @@ from forewarn.sources.scratch import new_folder
 from forewarn.streaming.feed import Feed
 from forewarn.streaming.job import LiveJob
 
+# A stream copies the session's options as it starts, so replays on one session must not start at the same moment.
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True, eq=False)
 class Replay:
@@ -61,6 +65,6 @@ class Replay:
                 "spark.sql.shuffle.partitions": str(partitions),
                 "spark.sql.streaming.noDataMicroBatches.enabled": str(is_last),
             }
-            with session_options(spark, options):
+            with _STARTING, session_options(spark, options):
                 query = job.start(availableNow=True)
             query.awaitTermination()
