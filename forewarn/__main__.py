@@ -20,6 +20,7 @@ from forewarn.streaming.scoring import ModelScoring, RollingFeatures
 # Each kind of delivery, with its reader and the job that takes it in.
 DELIVERIES = {
     "telemetry": (inputs.telemetry, ingest.land),
+    "service-folders": (inputs.service_folders, ingest.land),
     "unlabelled": (inputs.telemetry, ingest.label_and_land),
     "uploads": (inputs.upload_lines, ingest.ingest_uploads),
     "requests": (inputs.request_log, ingest.roll_up_requests),

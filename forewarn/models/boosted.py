@@ -1,5 +1,6 @@
 """The primary model: gradient-boosted trees, stopped early on validation average precision."""
 
+import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple, Self
@@ -14,9 +15,12 @@ from forewarn.models import shapley
 from forewarn.models.training_data import class_sizes, input_values, training_frame
 from forewarn.operators import ranking
 from forewarn.settings import BoostingSettings
+from forewarn.sources.files import staging_folder
 from forewarn.sources.inputs import small_table
 from forewarn.sources.schemas import LABEL, require_columns
-from forewarn.sources.scratch import checkpointed, new_folder
+from forewarn.sources.scratch import checkpointed, shared_folder
+
+log = logging.getLogger(__name__)
 
 _CURVE = {
     "round_no": "int",
@@ -113,7 +117,7 @@ def fit_boosted(train: DataFrame, val: DataFrame, inputs: Sequence[str], setting
     """Boost on `train`, with positives weighted up to match the negatives, until `val` stops improving.
 
     Spark ML can neither watch average precision nor add trees to a fitted model. So a batch of trees is fitted and
-    all its prefixes are judged in one pass; if the stop has not come by then, a batch twice as long is fitted.
+    all its prefixes are judged in one pass. If the stop has not come by then, a much longer batch is fitted anew.
     """
     sizes = class_sizes(train)
     if val.where(LABEL).isEmpty():
@@ -129,14 +133,15 @@ def fit_boosted(train: DataFrame, val: DataFrame, inputs: Sequence[str], setting
         checkpointInterval=5,
         seed=settings.seed,
     )
-    trees = settings.patience
+    trees = min(2 * settings.patience, settings.max_trees)
     while True:
-        trees = min(2 * trees, settings.max_trees)
         model = from_spark(train.sparkSession, booster.setMaxIter(trees).fit(frame), inputs)
         stages = _validation_stages(model, val)
         best = best_stage([stage.average_precision for stage in stages], settings.patience)
         if best + settings.patience <= trees or trees == settings.max_trees:
             break
+        trees = min(4 * best, settings.max_trees)
+        log.info("Validation quality still rose at tree %d; fitting %d trees.", best, trees)
 
     rows = [(*stage, stage.round_no == best) for stage in stages[: best + settings.patience]]
     return BoostingResult(model.first_trees(best), small_table(train.sparkSession, rows, _CURVE))
@@ -163,19 +168,19 @@ def _validation_stages(model: BoostedModel, val: DataFrame) -> list:
 
 def from_spark(spark: SparkSession, fitted: GBTClassificationModel, inputs: Sequence[str]) -> BoostedModel:
     """Read the nodes from the model's saved form, the one public way to them. The settings bound their number."""
-    folder = new_folder(spark, "trees")
-    fitted.save(folder)
-    saved = spark.read.parquet(f"{folder}/data").selectExpr(
-        "treeID as tree",
-        "nodeData.id as node",
-        "greatest(nodeData.split.featureIndex, 0) as feature",
-        "coalesce(get(nodeData.split.leftCategoriesOrThreshold, 0), 0D) as cut",
-        "if(nodeData.leftChild < 0, nodeData.id, nodeData.leftChild) as left",
-        "if(nodeData.rightChild < 0, nodeData.id, nodeData.rightChild) as right",
-        "nodeData.prediction as prediction",
-        "nodeData.rawCount as cover",
-    )
-    table = saved.toArrow().sort_by([("tree", "ascending"), ("node", "ascending")])
+    with staging_folder(spark, shared_folder(spark)) as folder:
+        fitted.save(f"{folder}/model")
+        saved = spark.read.parquet(f"{folder}/model/data").selectExpr(
+            "treeID as tree",
+            "nodeData.id as node",
+            "greatest(nodeData.split.featureIndex, 0) as feature",
+            "coalesce(get(nodeData.split.leftCategoriesOrThreshold, 0), 0D) as cut",
+            "if(nodeData.leftChild < 0, nodeData.id, nodeData.leftChild) as left",
+            "if(nodeData.rightChild < 0, nodeData.id, nodeData.rightChild) as right",
+            "nodeData.prediction as prediction",
+            "nodeData.rawCount as cover",
+        )
+        table = saved.toArrow().sort_by([("tree", "ascending"), ("node", "ascending")])
     nodes = {name: table[name].to_numpy() for name in table.column_names}
     roots = np.flatnonzero(nodes["node"] == 0)
     return BoostedModel(

@@ -1,14 +1,41 @@
-"""Choosing a join strategy from measured size."""
+"""Joins that spare the large side a shuffle where that is safe."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forewarn.functions.clock import DAY, slot_number, slot_start
+from forewarn.session import estimated_bytes
+
 MAX_BROADCAST_ROWS = 200_000
+_EVIDENTLY_SMALL_BYTES = 4 << 20
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Mark a narrow table that is cheap to compute for broadcast if counting shows it to be small.
+    """Mark a narrow table that is cheap to compute for broadcast, if counting shows it to be small.
 
-    A larger one takes a shuffle join, in which adaptive execution splits the partitions of hot keys.
+    A larger one takes a shuffle join, in which adaptive execution splits the partitions of hot keys. If even the
+    optimizer's estimate is small there is no need to count, and the choice is left to Spark.
     """
+    if estimated_bytes(lookup) <= _EVIDENTLY_SMALL_BYTES:
+        return lookup
     return F.broadcast(lookup) if lookup.count() <= MAX_BROADCAST_ROWS else lookup
+
+
+def without_keys(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys do not occur in `unwanted`. Null keys match each other."""
+    key = F.struct(*keys)
+    distinct = unwanted.select(key.alias("_unwanted")).distinct()
+    return rows.join(broadcast_if_small(distinct), key == F.col("_unwanted"), "left_anti")
+
+
+def on_dates_of(rows: DataFrame, other: DataFrame) -> DataFrame:
+    """The rows on UTC dates on which `other` has a row.
+
+    The calendar bounds the list of dates, so it becomes a filter, whose range lets the scan skip the other days.
+    """
+    day = slot_number("ts", DAY)
+    days = [number for (number,) in other.where("ts is not null").select(day).distinct().collect()]
+    start, end = (slot_start(F.lit(number), DAY) for number in (min(days, default=0), max(days, default=0) + 1))
+    return rows.where((F.col("ts") >= start) & (F.col("ts") < end) & day.isin(days))

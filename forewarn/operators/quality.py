@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from forewarn.functions.checks import failure_reason, has_key, is_good, is_scored, join_reasons
 from forewarn.functions.clock import MINUTE, MINUTES_PER_DAY, slot_number, utc_date
 from forewarn.functions.numeric import share
+from forewarn.operators.joins import on_dates_of
 from forewarn.operators.minutes import MINUTE_NO, by_service_minute, minute_ts
 from forewarn.operators.reports import top
 from forewarn.operators.segments import OWN, SEGMENT, Segments
@@ -142,8 +143,7 @@ def daily_panel(readings: DataFrame) -> DataFrame:
 
 def unscored_minutes(good_readings: DataFrame, predictions: DataFrame) -> DataFrame:
     """The service-minutes with good readings but no usable score, on dates that the model has scored at all."""
-    scored_dates = predictions.select(utc_date().alias("scored_date")).distinct()
-    expected = good_readings.join(scored_dates, utc_date() == F.col("scored_date"), "left_semi")
+    expected = on_dates_of(good_readings, predictions)
     reported = by_service_minute(expected).agg(F.count("*").alias("telemetry_rows"))
     attempts = by_service_minute(predictions).agg(F.bool_or(is_scored()).alias("succeeded"))
     blind = reported.join(attempts, ["service_id", MINUTE_NO], "left").where("succeeded is not true")
@@ -166,11 +166,7 @@ def estimated_cardinality(readings: DataFrame) -> DataFrame:
     )
     spans = days.withColumn("span", F.explode(F.array(F.col("utc_date").cast("string"), F.lit("all"))))
     even_if_empty = readings.sparkSession.range(1).select(F.lit("all").alias("span"), F.lit(0).alias("row_count"))
-    return (
-        spans.unionByName(even_if_empty, allowMissingColumns=True)
-        .groupBy("span")
-        .agg(
-            F.sum("row_count").alias("row_count"),
-            *[F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in identities],
-        )
-    )
+    merged = spans.unionByName(even_if_empty, allowMissingColumns=True).groupBy("span")
+    sketches = merged.agg(F.sum("row_count").alias("row_count"), *[F.hll_union_agg(n).alias(n) for n in identities])
+    # A sketch that was never merged is estimated from its order of insertion; merged with itself, it no longer is.
+    return sketches.withColumns({name: F.hll_sketch_estimate(F.hll_union(name, name)) for name in identities})

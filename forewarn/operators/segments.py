@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from forewarn.functions.numeric import count_at_most
+from forewarn.session import estimated_bytes
 
 SEGMENT = "_segment"
 OWN = "_own"
@@ -34,6 +35,9 @@ PREFERRED_MAX_ROWS = 4_000_000
 MAX_CUTS = 32_768
 SAMPLES_PER_SEGMENT = 512
 
+# A table whose keys take less room than those of one smallest segment, at this width, is not even sampled.
+_KEY_BYTES = 64
+
 Columns = Mapping[str, Column]
 
 
@@ -64,13 +68,14 @@ class Segments:
     ) -> Self:
         """Choose cuts for work that looks up to `before` rows back and `after` rows ahead.
 
-        This reads the key columns once or twice, so give it rows that are cheap to compute. If the work looks back
+        This reads the key columns up to twice, so give it rows that are cheap to compute. If the work looks back
         or ahead, the order must be unique within a series.
         """
         whole = cls(tuple(series), tuple(order))
         overlap = 2 * (before + after + 1)
         smallest = max(int(rows.sparkSession.conf.get(MIN_ROWS_OPTION, str(MIN_ROWS))), overlap)
-        if not (size := _segment_rows(rows, series, smallest)):
+        is_small = estimated_bytes(rows.select(*series, *order)) < smallest * _KEY_BYTES
+        if is_small or not (size := _segment_rows(rows, series, smallest)):
             return whole
         stride = max(min(SAMPLES_PER_SEGMENT, size), overlap)
         sample = rows.select(*series, whole._key(rows).alias("_key")).sample(stride / size, seed=0)

@@ -14,6 +14,7 @@ from forewarn.operators.resends import newest_slices
 from forewarn.operators.rolling import last_readings, reach, with_rolling_features
 from forewarn.operators.splits import Calendar
 from forewarn.plans.validation import route
+from forewarn.settings import Settings
 from forewarn.sources.lake import Lake
 from forewarn.sources.scratch import checkpointed
 from forewarn.sources.tables import SLICE, Table
@@ -22,10 +23,14 @@ from forewarn.sources.tables import SLICE, Table
 BULK_RUN = 0
 
 
+def silver_rows(bronze: DataFrame, settings: Settings) -> DataFrame:
+    """Good readings with their split and rolling features, not yet stored."""
+    return _featured(bronze, settings, Calendar.of(bronze, settings.splits), BULK_RUN)
+
+
 def build_silver(lake: Lake, bronze: DataFrame) -> None:
-    """Give good readings their split and rolling features, and store them in place of their slices."""
-    calendar = Calendar.of(bronze, lake.settings.splits)
-    lake.silver.replace(_silver_rows(lake, bronze, calendar, BULK_RUN), scope=bronze)
+    """Store the silver rows of good readings in place of their slices."""
+    lake.silver.replace(silver_rows(bronze, lake.settings), scope=bronze)
 
 
 def extend_silver(lake: Lake, day: date) -> None:
@@ -65,8 +70,8 @@ def backfill_resends(lake: Lake, resends: DataFrame) -> None:
     lake.silver.replace(_recomputed(lake, bronze, slices, calendar, BULK_RUN), scope=slices.where("stale"))
 
 
-def _silver_rows(lake: Lake, readings: DataFrame, calendar: Calendar, run_no: int) -> DataFrame:
-    features = silver_features(lake.settings.features)
+def _featured(readings: DataFrame, settings: Settings, calendar: Calendar, run_no: int) -> DataFrame:
+    features = silver_features(settings.features)
     rows = with_rolling_features(readings.drop("received_at", "error_count"), features, as_float=True)
     return calendar.stamp(rows).withColumn("run_no", F.lit(run_no))
 
@@ -97,7 +102,7 @@ def _recomputed(lake: Lake, bronze: DataFrame, slices: DataFrame, calendar: Cale
     readings = bronze.where(F.col("utc_date").isin(dates)).join(broadcast_if_small(slices), list(SLICE))
     history = last_readings(readings.where("not stale"), SLICE, reach(silver_features(lake.settings.features)))
     needed = readings.where("stale").unionByName(checkpointed(history))
-    return _silver_rows(lake, needed, calendar, run_no).where("stale")
+    return _featured(needed, lake.settings, calendar, run_no).where("stale")
 
 
 def _any_row(table: Table, folders: list[str]) -> Row | None:

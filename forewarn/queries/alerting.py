@@ -1,12 +1,11 @@
 """Alerts, alert policies and what they achieve."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from forewarn.functions.clock import utc_date
 from forewarn.operators import alerts, policies
 from forewarn.operators.cooldown import Policy, apply_cooldown
 from forewarn.operators.incidents import declared_incidents
+from forewarn.operators.joins import on_dates_of
 from forewarn.operators.splits import in_split
 from forewarn.plans import alerting
 from forewarn.settings import Settings
@@ -80,8 +79,7 @@ def alert_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incident_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for each incident on a scored date whether an alert warned of it, and if not, why."""
-    scored_dates = inputs.predictions(spark, data_dir).select(utc_date().alias("scored_date")).distinct()
-    incidents = _incidents(spark, data_dir).join(scored_dates, utc_date() == F.col("scored_date"), "left_semi")
+    incidents = on_dates_of(_incidents(spark, data_dir), inputs.predictions(spark, data_dir))
     return alerts.incident_coverage(incidents, _scores(spark, data_dir), MANUAL, HORIZON_MIN)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from forewarn.models.store import load_model, save_model
 from forewarn.plans.training import BASELINE, fit_baseline
-from forewarn.queries.features import lake_with_silver
+from forewarn.queries.features import scratch_silver
 from forewarn.queries.ingest import with_destination
 from forewarn.sources import inputs
 from forewarn.sources.lake import Lake
@@ -81,8 +81,8 @@ def stream_rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the live path with the saved baseline: validate, build features, score, and fire alerts."""
-    lake = lake_with_silver(spark, data_dir)
-    save_model(spark, fit_baseline(lake.silver.read(), lake.settings), lake.model_path(BASELINE))
+    lake = Lake.scratch(spark)
+    save_model(spark, fit_baseline(scratch_silver(spark, data_dir), lake.settings), lake.model_path(BASELINE))
     replay = Replay.of(lake, inputs.telemetry(spark, data_dir))
     job = ModelScoring(replay.lake, *replay.feeds, load_model(spark, lake.model_path(BASELINE)))
     replay.run(job)

@@ -29,7 +29,9 @@ with {GOOD}, {STAMPED}, {with_features("stamped", SILVER_FEATURES)},
 {long_form("(select * from featured where split != 'train')", _FEATURES)},
 watched as (select metric as g, split, v from long union all select 'score', split, {known("score")} from predictions),
 ref as (select g, v from watched where split = 'val'),
-cur as (select g, 0 as p, v from watched where split = 'test' union all select unnest({[*_FEATURES, "score"]}), 0, null),
+cur as (
+    select g, 0 as p, v from watched where split = 'test'
+    union all select unnest({[*_FEATURES, "score"]}), 0, null),
 {DRIFT}
 select g as feature, if(g = 'score', 'score', 'feature') as kind, ref_count, cur_count, psi, level from graded
 """

@@ -11,7 +11,7 @@ from forewarn.models.store import save_model
 from forewarn.operators.cooldown import Policy
 from forewarn.operators.splits import in_split
 from forewarn.plans import monitoring, training, workflow
-from forewarn.queries.features import lake_with_silver
+from forewarn.queries.features import SETTINGS, lake_with_silver, scratch_silver
 from forewarn.sources import inputs
 from forewarn.sources.lake import Lake
 from forewarn.sources.schemas import LABEL
@@ -39,15 +39,13 @@ def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the logistic model on all training rows and list its scaling and coefficients."""
-    lake = lake_with_silver(spark, data_dir)
-    train = in_split(lake.silver.read(), "train")
-    return fit_logistic(train, model_inputs(lake.settings.features), lake.settings.logistic).parameters(spark)
+    train = in_split(scratch_silver(spark, data_dir), "train")
+    return fit_logistic(train, model_inputs(SETTINGS.features), SETTINGS.logistic).parameters(spark)
 
 
 def boosting_validation_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show validation quality after every tree, and where early stopping cuts the model."""
-    lake = lake_with_silver(spark, data_dir)
-    return training.fit_primary(lake.silver.read(), lake.settings).curve
+    return training.fit_primary(scratch_silver(spark, data_dir), SETTINGS).curve
 
 
 def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,9 +72,8 @@ def overwrite_gold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linear_alert_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain each test alert of the baseline by the three inputs that pushed its score up most."""
-    lake = lake_with_silver(spark, data_dir)
-    silver, alerts = lake.silver.read(), lake.settings.alerts
-    model = training.fit_baseline(silver, lake.settings)
+    silver, alerts = scratch_silver(spark, data_dir), SETTINGS.alerts
+    model = training.fit_baseline(silver, SETTINGS)
     reasons = alert_reasons(model, in_split(silver, "test"), Policy(alerts.threshold, alerts.cooldown_min))
     return reasons.join(model.parameters(spark), "feature").select(
         *reasons.drop("contribution").columns, "center", "spread", "coefficient", "contribution"

@@ -4,6 +4,7 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from forewarn.functions.checks import has_key, is_good, is_scored
 from forewarn.sources import schemas
@@ -13,7 +14,7 @@ from forewarn.sources.schemas import Schema, conform, ddl, require_columns
 def read_parquet(spark: SparkSession, path: str, schema: Schema, required: Iterable[str] | None = None) -> DataFrame:
     """Read with a stated schema, after checking that the files have the required columns (by default, all)."""
     require_columns(spark.read.parquet(path), schema if required is None else required, path)
-    return spark.read.schema(ddl(schema)).parquet(path).select(*schema)
+    return spark.read.schema(ddl(schema)).parquet(path).selectExpr(*schema)
 
 
 def telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +32,25 @@ def good_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
     return telemetry(spark, data_dir).where(is_good())
 
 
+def service_folders(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings that a pandas job laid out as `date=YYYY-MM-DD/service_id=NAME/*.parquet`.
+
+    Such files call the time `timestamp` and have no record numbers or arrival times, so those are taken from each
+    row's place and its file's age. Nanosecond times need `spark.sql.legacy.parquet.nanosAsLong` in the session.
+    """
+    found = spark.read.parquet(folder)
+    stated = {"timestamp" if name == "ts" else name: kind for name, kind in schemas.SOURCE.items()}
+    require_columns(found, stated, folder)
+    in_nanos = dict(found.dtypes)["timestamp"] == "bigint"
+    rows = spark.read.schema(ddl({**stated, "timestamp": "bigint" if in_nanos else "timestamp"})).parquet(folder)
+    derived = {
+        "record_id": F.expr("shiftright(xxhash64(_metadata.file_path), 1) + _metadata.row_index"),
+        "ts": F.expr("timestamp_micros(`timestamp` div 1000)" if in_nanos else "`timestamp`"),
+        "received_at": F.col("_metadata.file_modification_time"),
+    }
+    return conform(rows.withColumns(derived), schemas.TELEMETRY)
+
+
 def telemetry_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Service-days that were sent again, in numbered batches."""
     return read_parquet(spark, f"{data_dir}/telemetry_resends.parquet", schemas.READING)

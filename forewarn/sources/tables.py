@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from forewarn.functions.clock import utc_date
+from forewarn.operators.joins import without_keys
 from forewarn.sources import files
 from forewarn.sources.schemas import Schema, conform, ddl, require_columns
 
@@ -16,12 +17,6 @@ SLICE = ("utc_date", "service_id")
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
-def without_keys(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose keys do not occur in `unwanted`. Null keys match each other."""
-    key = F.struct(*keys)
-    return rows.join(unwanted.select(key.alias("_unwanted")).distinct(), key == F.col("_unwanted"), "left_anti")
-
-
 def parquet_writer(rows: DataFrame, *partitions: str) -> DataFrameWriter:
     """A writer that replaces only the partitions it has rows for.
 
@@ -104,6 +99,7 @@ class Table:
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Make `rows` the whole content of the partitions in which they lie."""
+        self._finish_interrupted_update()
         self._write(self._clustered(rows))
 
     def _rewrite(self, folders: set[str], change: Callable[[DataFrame], DataFrame]) -> None:

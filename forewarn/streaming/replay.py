@@ -20,6 +20,11 @@ from forewarn.streaming.job import LiveJob
 # A stream copies the session's options as it starts, so replays on one session must not start at the same moment.
 _STARTING = threading.Lock()
 
+# Every state partition is committed in every micro-batch and holds its share of a delivery in the meantime.
+# These are the fewest rows of history that earn a partition, and the most it should take from one delivery.
+_MIN_PARTITION_ROWS = 40_000
+_MAX_PARTITION_ROWS = 500_000
+
 
 @dataclass(frozen=True, eq=False)
 class Replay:
@@ -28,6 +33,7 @@ class Replay:
     lake: Lake
     tables: tuple[DataFrame, ...]
     feeds: tuple[Feed, ...]
+    row_count: int
     first_arrival: int
     last_arrival: int
 
@@ -36,25 +42,28 @@ class Replay:
         """Prepare a replay. History is known in full, so the allowed clock skew is widened to cover all of it."""
         times = reduce(DataFrame.union, [table.select("ts", "received_at") for table in tables])
         arrival = F.unix_micros("received_at")
-        extremes = times.agg(F.min(arrival), F.max(arrival), F.max(F.unix_micros("ts") - arrival)).first()
-        first, last, skew = (value or 0 for value in extremes)
+        extent = times.agg(F.count("*"), F.min(arrival), F.max(arrival), F.max(F.unix_micros("ts") - arrival))
+        row_count, first, last, skew = (value or 0 for value in extent.first())
         stream = lake.settings.stream
         stream = replace(stream, clock_skew_min=max(stream.clock_skew_min, math.ceil(skew / MINUTE)))
         feeds = tuple(Feed(lake.spark, new_folder(lake.spark, "feed"), dict(table.dtypes)) for table in tables)
-        return cls(replace(lake, settings=replace(lake.settings, stream=stream)), tables, feeds, first, last)
+        return cls(replace(lake, settings=replace(lake.settings, stream=stream)), tables, feeds, row_count, first, last)
 
-    def run(self, job: LiveJob, deliveries: int = 3) -> None:
-        """Deliver the rows unchanged, in order of arrival and in equal spans of time.
+    def run(self, job: LiveJob, min_deliveries: int = 3) -> None:
+        """Deliver the rows unchanged, in order of arrival, in as many equal spans of time as their number calls for.
 
         The job resumes from its checkpoint for each delivery, as a scheduled one would. The last delivery closes
         the feeds, which releases whatever the job was still waiting on.
         """
         spark, stream = self.lake.spark, self.lake.settings.stream
+        with _STARTING:
+            available = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        partitions = min(available, self.row_count // _MIN_PARTITION_ROWS + 2)
+        deliveries = max(min_deliveries, math.ceil(self.row_count / (partitions * _MAX_PARTITION_ROWS)))
+
         span = self.last_arrival + 1 - self.first_arrival
         bounds = [self.first_arrival + span * step // deliveries for step in range(deliveries + 1)]
         closing_time = self.last_arrival + (stream.lateness_min + 2 * stream.clock_skew_min) * MINUTE + DAY
-        # Every state partition is committed in every micro-batch, so there should be no more of them than cores.
-        partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
         for start, end in pairwise(bounds):
             is_last = end == bounds[-1]
             since, until, closing = (F.timestamp_micros(F.lit(micros)) for micros in (start, end, closing_time))

@@ -13,7 +13,11 @@ TINY_SEGMENTS = {MIN_ROWS_OPTION: "12", "spark.sql.execution.arrow.maxRecordsPer
 
 @pytest.fixture(scope="session")
 def spark():
-    options = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g", "spark.ui.showConsoleProgress": "false"}
+    options = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        "spark.ui.showConsoleProgress": "false",
+    }
     session = start_session("local[*]", options)
     session.sparkContext.setLogLevel("ERROR")
     return session

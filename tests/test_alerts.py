@@ -68,8 +68,10 @@ def test_budget_tuning_finds_the_exact_lowest_score(spark):
         for env, draw in scores.items()
         for _ in range(150)
     ]
-    rows += [prediction(0, 0.0, env="quiet")] + [prediction(step / 9, chance.random(), env="dense") for step in range(800)]
-    assert set(policies.tune_to_budget(predictions(spark, rows), 15, 5).collect()) == set(_tuned_one_by_one(rows, 15, 5))
+    rows += [prediction(step / 9, chance.random(), env="dense") for step in range(800)]
+    rows += [prediction(0, 0.0, env="quiet")]
+    tuned = policies.tune_to_budget(predictions(spark, rows), 15, 5)
+    assert set(tuned.collect()) == set(_tuned_one_by_one(rows, 15, 5))
 
 
 @pytest.mark.parametrize("data", ["small_dir", "awkward_dir"])

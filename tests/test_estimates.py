@@ -51,6 +51,12 @@ def test_cardinality(spark, data_dir):
         assert row.service_minutes == pytest.approx(len(minutes), rel=0.05)
 
 
+def test_repeating_or_reordering_rows_changes_no_cardinality(spark):
+    rows = spark.range(20_000, numPartitions=1).selectExpr("string(id) as service_id", "timestamp_seconds(id) as ts")
+    once, twice = (quality.estimated_cardinality(r).drop("row_count") for r in (rows, rows.union(rows).repartition(5)))
+    assert set(once.collect()) == set(twice.collect())
+
+
 def test_cardinality_of_nothing_is_zero(spark):
     assert quality.estimated_cardinality(readings(spark, [])).collect() == [("all", 0, 0, 0)]
 

@@ -97,7 +97,7 @@ def test_training_needs_both_classes_and_a_positive_to_stop_on(train):
 
 
 def test_extracted_trees_score_as_spark_does(spark, train):
-    rows = train[0].withColumns({"features": array_to_vector(input_values(INPUTS)), "label": train[0][LABEL].cast("int")})
+    rows = train[0].selectExpr("*", f"int({LABEL}) label").withColumn("features", array_to_vector(input_values(INPUTS)))
     fitted = GBTClassifier(maxIter=3, maxDepth=4).fit(rows)
     expected = fitted.transform(rows).select("record_id", vector_to_array("probability")[1].alias("score"))
     assert_same_rows(boosted.from_spark(spark, fitted, INPUTS).score(rows).select("record_id", "score"), expected)

@@ -32,6 +32,7 @@ FEW_TREES = Settings(boosting=BoostingSettings(max_trees=6, patience=3))
 def result(spark, medium_dir):
     with pytest.MonkeyPatch.context() as patched, ThreadPoolExecutor(5) as pool:
         patched.setattr(Lake, "scratch", partial(Lake.scratch, settings=FEW_TREES))
+        patched.setattr(training, "SETTINGS", FEW_TREES)
         tables = pool.map(lambda query: query(spark, medium_dir).toArrow().to_pandas(), QUERIES)
         return {query.__name__: table for query, table in zip(QUERIES, tables, strict=True)}
 

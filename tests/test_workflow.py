@@ -59,4 +59,5 @@ def test_without_drift_the_report_is_calm_and_nothing_is_retrained(spark, tmp_pa
 
     save_model(spark, LogisticModel(["cpu_pct"], np.zeros(1), np.ones(1), np.ones(1), 0.0), lake.model_path("baseline"))
     decision = monitoring.retrain_on_drift(lake, gold, "baseline")
-    assert decision.select("model", "drift_alarms", "health_alarms", "in_service").collect() == [("deployed", 0, 0, True)]
+    verdict = decision.select("model", "drift_alarms", "health_alarms", "in_service")
+    assert verdict.collect() == [("deployed", 0, 0, True)]
