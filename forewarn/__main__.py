@@ -4,11 +4,12 @@ import argparse
 import logging
 from collections.abc import Sequence
 
+from forewarn import schemas
 from forewarn.models.store import load_model
-from forewarn.plans import ingest, silver, training, workflow
+from forewarn.plans import ingest, training, workflow
 from forewarn.session import start_session
 from forewarn.settings import Settings
-from forewarn.sources import inputs, schemas
+from forewarn.sources import inputs
 from forewarn.sources.lake import Lake
 from forewarn.streaming.alerting import CooldownAlerts, DriftMonitor, PredictionOutcomes
 from forewarn.streaming.feed import Feed
@@ -24,8 +25,7 @@ DELIVERIES = {
     "unlabelled": (inputs.telemetry, ingest.label_and_land),
     "uploads": (inputs.upload_lines, ingest.ingest_uploads),
     "requests": (inputs.request_log, ingest.roll_up_requests),
-    "resends": (inputs.telemetry_resends, ingest.apply_resends),
-    "backfill": (inputs.telemetry_resends, silver.backfill_resends),
+    "resends": (inputs.telemetry_resends, workflow.take_resends),
 }
 
 FEEDS = {"telemetry": schemas.TELEMETRY, "request_log": schemas.REQUEST, "predictions": schemas.PREDICTION}

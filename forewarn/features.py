@@ -3,8 +3,8 @@
 from collections.abc import Iterable
 from typing import NamedTuple
 
+from forewarn.schemas import CORE_METRICS, METRICS
 from forewarn.settings import FeatureSettings
-from forewarn.sources.schemas import CORE_METRICS, METRICS
 
 INCIDENT_METRICS = ("latency_p95_ms", "error_rate")
 
@@ -51,5 +51,5 @@ def silver_features(settings: FeatureSettings) -> list[Feature]:
 
 
 def model_inputs(settings: FeatureSettings) -> list[str]:
-    """What a model may see. The day index and the incident flag would give the answer away and are left out."""
-    return [*METRICS, *(feature.name for feature in silver_features(settings))]
+    """What a model sees. The day index and the incident flag give the answer away, so they must be asked for."""
+    return [*METRICS, *(feature.name for feature in silver_features(settings)), *settings.extra_inputs]

@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 
 from forewarn.models import shapley
 from forewarn.models.training_data import class_sizes, input_values, training_frame
-from forewarn.operators import ranking
+from forewarn.operators import ranking, thresholds
+from forewarn.schemas import LABEL, require_columns, small_table
+from forewarn.scratch import checkpointed, shared_folder
 from forewarn.settings import BoostingSettings
 from forewarn.sources.files import staging_folder
-from forewarn.sources.inputs import small_table
-from forewarn.sources.schemas import LABEL, require_columns
-from forewarn.sources.scratch import checkpointed, shared_folder
 
 log = logging.getLogger(__name__)
 
@@ -48,7 +47,7 @@ class BoostedModel:
     value: np.ndarray
     cover: np.ndarray
     depth: int
-    threshold: float = ranking.UNREACHED_THRESHOLD
+    threshold: float = thresholds.UNREACHED_THRESHOLD
 
     def first_trees(self, count: int) -> Self:
         """The model as it stood after `count` trees."""

@@ -13,11 +13,10 @@ from pyspark.sql import functions as F
 
 from forewarn.functions.numeric import double_array
 from forewarn.models.training_data import class_sizes, input_sql, training_frame
-from forewarn.operators.ranking import UNREACHED_THRESHOLD
+from forewarn.operators.thresholds import UNREACHED_THRESHOLD
+from forewarn.schemas import LABEL, require_columns, small_table
+from forewarn.scratch import checkpointed
 from forewarn.settings import LogisticSettings
-from forewarn.sources.inputs import small_table
-from forewarn.sources.schemas import LABEL, require_columns
-from forewarn.sources.scratch import checkpointed
 
 # A direction with less of the total variance is rounding noise between copies of one input.
 _NOISE_VARIANCE = 1e-12

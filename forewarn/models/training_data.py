@@ -8,8 +8,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forewarn.sources.schemas import LABEL, require_columns
-from forewarn.sources.scratch import checkpointed
+from forewarn.schemas import LABEL, require_columns
+from forewarn.scratch import checkpointed
 
 # A fit passes over its rows hundreds of times, so each partition must be small enough to cache.
 _MAX_PARTITION_ROWS = 500_000

@@ -14,8 +14,8 @@ from forewarn.operators.asof import with_latest, with_next
 from forewarn.operators.cooldown import Policy, apply_cooldown
 from forewarn.operators.reports import top
 from forewarn.operators.segments import OWN, SEGMENT, Segments
-from forewarn.sources.schemas import LABEL
-from forewarn.sources.scratch import checkpointed
+from forewarn.schemas import LABEL
+from forewarn.scratch import checkpointed
 
 SERIES = ("split", "service_id")
 FEED_METRICS = ("latency_p95_ms", "error_rate", "cpu_pct", "mem_pct")
@@ -53,7 +53,7 @@ def daily_volume(scored: DataFrame, hits: DataFrame) -> DataFrame:
 
 def highest_scoring(rows: DataFrame, count: int = 50) -> DataFrame:
     """The rows with the highest scores, numbered by `alert_rank`. Ties go to the earlier row."""
-    ranked = top(rows, count, [F.desc("score"), "ts", "prediction_id"], "alert_rank")
+    ranked = top(rows, count, [-F.col("score"), "ts", "prediction_id"], "alert_rank")
     return ranked.select("prediction_id", "alert_rank", "ts", "service_id", "score", LABEL)
 
 

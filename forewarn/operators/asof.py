@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from forewarn.functions.clock import HOUR, slot_number
 from forewarn.operators.joins import broadcast_if_small
 from forewarn.operators.segments import Segments
-from forewarn.sources.scratch import checkpointed
+from forewarn.scratch import checkpointed
 
 
 def with_latest(rows: DataFrame, at: Column, events: DataFrame, picks: Mapping[str, Column]) -> DataFrame:

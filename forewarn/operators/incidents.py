@@ -12,9 +12,9 @@ from forewarn.functions.clock import minutes_between, utc_date
 from forewarn.functions.numeric import present
 from forewarn.operators.minutes import BLOCK_KEYS, MINUTE_NO, by_service_minute, in_blocks, minute_ts
 from forewarn.operators.segments import OWN, SEGMENT, Segments
+from forewarn.schemas import LABEL
+from forewarn.scratch import checkpointed
 from forewarn.settings import IncidentRule
-from forewarn.sources.schemas import LABEL
-from forewarn.sources.scratch import checkpointed
 
 
 def _segments(readings: DataFrame, before: int = 0, after: int = 0) -> Segments:

@@ -10,7 +10,7 @@ from forewarn.operators.joins import on_dates_of
 from forewarn.operators.minutes import MINUTE_NO, by_service_minute, minute_ts
 from forewarn.operators.reports import top
 from forewarn.operators.segments import OWN, SEGMENT, Segments
-from forewarn.sources.schemas import LABEL
+from forewarn.schemas import LABEL
 
 # 2^14 registers give a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -62,7 +62,7 @@ def reason_counts(profile: DataFrame) -> DataFrame:
 def top_incident_services(profile: DataFrame, count: int = 10) -> DataFrame:
     """The services with the most declared incident starts among their good readings."""
     good = profile.where("reason is null")
-    ranked = top(good, count, [F.desc("incident_starts"), "service_id"], "service_rank")
+    ranked = top(good, count, [-F.col("incident_starts"), "service_id"], "service_rank")
     return ranked.select("service_id", "service_rank", "incident_starts")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forewarn.operators.segments import Segments
-from forewarn.sources.scratch import checkpointed
+from forewarn.scratch import checkpointed
 
 # An order-preserving coarse form of a value, in steps of 0.4%. All doubles together have under 400,000 buckets.
 _BUCKET = "floor(signum(value) * log1p(abs(value) * 1e9) * 256)"

@@ -1,41 +1,28 @@
-"""How well scores separate coming incidents from quiet minutes: curves, summaries and thresholds.
+"""How well scores separate coming incidents from quiet minutes: curves, average precision and ROC-AUC.
 
 Every function takes rows with a usable `score` and the label. Scores are never binned, and tied rows enter a curve
 together, except in `estimated_summary`, which says how far off it may be.
 """
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forewarn.functions.numeric import count_at_most, double_array, share
+from forewarn.functions.numeric import share
 from forewarn.operators.segments import OWN, SEGMENT, Segments
-from forewarn.operators.splits import in_split
-from forewarn.sources.inputs import small_table
-from forewarn.sources.schemas import LABEL
-from forewarn.sources.scratch import checkpointed
+from forewarn.schemas import LABEL
+from forewarn.scratch import checkpointed
 
-# The threshold that applies when no score reaches the precision target.
-UNREACHED_THRESHOLD = 1.0
-
-
-class Calibration(NamedTuple):
-    """What the validation days say about a model."""
-
-    threshold: float
-    average_precision: float | None
-
-
-def _class_counts() -> list[Column]:
+def class_counts() -> list[Column]:
+    """Aggregates: how many rows of each class share a place on a curve."""
     return [F.count_if(LABEL).alias("tied_positives"), F.count_if(~F.col(LABEL)).alias("tied_negatives")]
 
 
 def score_curve(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
     """One row per group and distinct `score`, with the true and false positives at that threshold."""
     segments = Segments.plan(scored, groups, ["score"])
-    ties = segments.assign(scored.groupBy(*groups, "score").agg(*_class_counts()))
+    ties = segments.assign(scored.groupBy(*groups, "score").agg(*class_counts()))
     positives, negatives = F.col("tied_positives"), F.col("tied_negatives")
     curve = segments.running(
         ties,
@@ -81,158 +68,6 @@ def summary(scored: DataFrame, groups: Sequence[str], precision_target: float |
     return score_curve(scored, groups).groupBy(*groups).agg(*measures)
 
 
-def calibrate(scored: DataFrame, precision_target: float) -> Calibration:
-    """The smallest validation score that reaches the precision target. Test rows play no part."""
-    found = summary(in_split(scored, "val"), ["split"], precision_target).collect()
-    if not found:
-        return Calibration(UNREACHED_THRESHOLD, None)
-    (val,) = found
-    return Calibration(UNREACHED_THRESHOLD if val.threshold is None else val.threshold, val.average_precision)
-
-
-def thresholds_for(scored: DataFrame, precision_targets: Sequence[float]) -> dict[float, float | None]:
-    """The calibrated threshold of many targets from one validation curve; None for a target that is out of reach."""
-    targets = sorted(set(precision_targets))
-    if not targets:
-        return {}
-    reached = count_at_most(double_array(targets), len(targets), precision())
-    curve = score_curve(in_split(scored, "val"), ["split"]).withColumn("reached", reached)
-    lowest = curve.groupBy("reached").agg(F.min("score")).collect()
-    return {
-        target: min((score for count, score in lowest if count > place), default=None)
-        for place, target in enumerate(targets)
-    }
-
-
-def counts_at(scored: DataFrame, thresholds: Sequence[float]) -> DataFrame:
-    """A curve per split with one row for each given `threshold`, in a single pass however many there are."""
-    ascending = sorted(set(thresholds))
-    values = double_array(ascending)
-    steps = _step_curve(scored, count_at_most(values, len(ascending), F.col("score")), len(ascending))
-    return steps.withColumn("threshold", F.get(values, "step_no")).drop("step_no")
-
-
-def sweep(scored: DataFrame, steps: int) -> DataFrame:
-    """A curve per split with one row for each `threshold` = `step_no / steps` from 0 to 1."""
-    nearest = F.rint(F.col("score") * steps)
-    reached = nearest + (nearest / steps <= F.col("score")).cast("int")
-    bounded = F.greatest(F.least(reached, F.lit(steps + 1)), F.lit(0)).cast("int")
-    return _step_curve(scored, bounded, steps + 1).withColumn("threshold", F.col("step_no") / steps)
-
-
-def _step_curve(scored: DataFrame, steps_reached: Column, step_count: int) -> DataFrame:
-    """Count rows by how many steps they reach. Each count then speaks for the empty steps below it."""
-    histogram = scored.withColumn("reached", steps_reached).groupBy("split", "reached").agg(*_class_counts())
-    downward = Window.partitionBy("split").orderBy(F.desc("reached"))
-    cumulative = histogram.withColumns(
-        {
-            "true_positives": F.sum("tied_positives").over(downward),
-            "false_positives": F.sum("tied_negatives").over(downward),
-            "all_positives": F.sum("tied_positives").over(Window.partitionBy("split")),
-            "from_step": F.lead("reached", 1, 0).over(downward),
-            "until_step": F.when(F.row_number().over(downward) == 1, step_count).otherwise(F.col("reached")),
-        }
-    )
-    steps = cumulative.withColumn("step_no", F.explode(F.sequence("from_step", "until_step")))
-    is_reached = F.col("step_no") < F.col("reached")
-    return steps.where("step_no < until_step").select(
-        "split",
-        "step_no",
-        *[F.when(is_reached, F.col(name)).otherwise(0).alias(name) for name in ("true_positives", "false_positives")],
-        "all_positives",
-    )
-
-
-def hit_quality(split: str) -> list[Column]:
-    """Aggregates over curve rows of one threshold: `<split>_hits`, `_precision` and `_recall`; 0 without rows."""
-    measures = {"hits": hits(), "precision": precision(), "recall": recall()}
-    return [
-        F.coalesce(F.max(F.when(F.col("split") == split, value)), F.lit(0)).alias(f"{split}_{name}")
-        for name, value in measures.items()
-    ]
-
-
-def calibration_table(scored: DataFrame, target_percents: Sequence[int]) -> DataFrame:
-    """For each precision target, its threshold and how that threshold does on the validation and test days."""
-    found = thresholds_for(scored, [percent / 100 for percent in target_percents])
-    rows = [
-        (percent, UNREACHED_THRESHOLD if threshold is None else threshold, threshold is not None)
-        for percent in target_percents
-        for threshold in [found[percent / 100]]
-    ]
-    targets = small_table(scored.sparkSession, rows, {"target_pct": "int", "threshold": "double", "reached": "boolean"})
-    outcomes = targets.join(counts_at(scored, [threshold for _, threshold, _ in rows]), "threshold", "left")
-    return outcomes.groupBy(*targets.columns).agg(*hit_quality("val"), *hit_quality("test"))
-
-
-def classification_report(scored: DataFrame, threshold: float) -> DataFrame:
-    """Precision, recall, F1 and support per split: for each class, their two averages, and as accuracy."""
-    actual, predicted = F.col(LABEL), F.col("score") >= threshold
-    measures = ("precision_score", "recall_score", "f1_score")
-
-    def entry(name, values, support):
-        scores = [value.alias(measure) for measure, value in zip(measures, values, strict=True)]
-        return F.struct(F.lit(name).alias("entry"), *scores, support.alias("support"))
-
-    def class_entry(name, is_member, is_chosen):
-        correct, members, chosen = F.count_if(is_member & is_chosen), F.count_if(is_member), F.count_if(is_chosen)
-        values = [share(correct, chosen), share(correct, members), share(2 * correct, chosen + members)]
-        return entry(name, values, members).alias(name)
-
-    classes = scored.groupBy("split").agg(
-        class_entry("positive", actual, predicted),
-        class_entry("negative", ~actual, ~predicted),
-        F.avg((actual == predicted).cast("double")).alias("accuracy"),
-    )
-    positive, negative = F.col("positive"), F.col("negative")
-    total = positive["support"] + negative["support"]
-    weighted = [(positive[m] * positive["support"] + negative[m] * negative["support"]) / total for m in measures]
-    entries = F.array(
-        positive,
-        negative,
-        entry("macro_avg", [(positive[m] + negative[m]) / 2 for m in measures], total),
-        entry("weighted_avg", weighted, total),
-        entry("accuracy", [F.col("accuracy")] * len(measures), total),
-    )
-    report = classes.select("split", F.inline(entries))
-    return report.select("split", "entry", F.lit(threshold).alias("threshold"), *measures, "support")
-
-
-def service_thresholds(scored: DataFrame, precision_target: float) -> DataFrame:
-    """Calibrate each service on its own validation rows and judge that threshold on its own test rows.
-
-    Both splits share one curve per service, so the test counts can be read off where the threshold is found and
-    the rows are never joined to their service's threshold.
-    """
-    label = F.col(LABEL)
-    counted = {
-        f"{split}_{kind}": F.count_if((F.col("split") == split) & condition)
-        for split in ("val", "test")
-        for kind, condition in (("rows", F.lit(True)), ("positives", label))
-    }
-    segments = Segments.plan(scored, ["service_id"], ["score"])
-    ties = scored.groupBy("service_id", "score").agg(*[count.alias(name) for name, count in counted.items()])
-    sums = {f"{name}_above": F.col(name) for name in counted}
-    curve = segments.running(segments.assign(ties), sums=sums, backward=True, aggregated=True)
-
-    val_precision = share("val_positives_above", "val_rows_above")
-    qualifies = (F.col("val_rows") > 0) & (val_precision >= precision_target)
-    point = F.struct("score", "test_rows_above", "test_positives_above")
-    calibrated = F.min(F.when(qualifies, point))
-    applied = F.coalesce(calibrated, F.min(F.when(F.col("score") >= UNREACHED_THRESHOLD, point)))
-    return curve.groupBy("service_id").agg(
-        F.sum("val_rows").alias("val_rows"),
-        F.try_divide(F.sum(F.col("val_positives") * val_precision), F.sum("val_positives")).alias(
-            "val_average_precision"
-        ),
-        F.coalesce(calibrated["score"], F.lit(UNREACHED_THRESHOLD)).alias("threshold"),
-        calibrated.isNotNull().alias("reached"),
-        F.coalesce(applied["test_rows_above"], F.lit(0)).alias("test_hits"),
-        share(applied["test_positives_above"], applied["test_rows_above"]).alias("test_precision"),
-        share(applied["test_positives_above"], F.sum("test_positives")).alias("test_recall"),
-    )
-
-
 def compare_runs(earlier: DataFrame, challenger: DataFrame, threshold: float) -> DataFrame:
     """Compare two runs per split on the service-minutes that both scored, taking each run's last received score."""
     runs = ("earlier", "challenger")
@@ -275,7 +110,7 @@ def estimated_summary(scored: DataFrame, groups: Sequence[str], tolerance: float
     inside = F.greatest(F.least("score", F.lit(1 - 1e-16)), F.lit(1e-17))
     log_odds = F.log(inside) - F.log1p(-inside)
     bins = scored.groupBy(*groups, F.floor(log_odds * 128).alias("bin")).agg(
-        *_class_counts(), (F.min("score") == F.max("score")).alias("is_tie")
+        *class_counts(), (F.min("score") == F.max("score")).alias("is_tie")
     )
     group = Window.partitionBy(*groups)
     downward = group.orderBy(F.desc("bin"))

@@ -53,7 +53,11 @@ def _segment_rows(rows: DataFrame, series: Sequence[str], smallest: int) -> int
 
 @dataclass(frozen=True, eq=False)
 class Segments:
-    """The cuts of a table's long series. They apply to any rows that have the same series and order columns."""
+    """The cuts of a table's long series. They apply to any rows that have the same series and order columns.
+
+    `cuts` is a sorted array literal. Each cut has the key of the `first` row after it, and the keys `shared_from` and
+    `shared_until` between which rows are copied across it.
+    """
 
     series: tuple[str, ...]
     order: tuple[str, ...]

@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forewarn.functions.clock import DAY, slot_number, slot_start
+from forewarn.schemas import LABEL
 from forewarn.settings import SplitDays
-from forewarn.sources.schemas import LABEL
 
 
 @dataclass(frozen=True)

@@ -14,9 +14,9 @@ from forewarn.operators.resends import newest_slices
 from forewarn.operators.rolling import last_readings, reach, with_rolling_features
 from forewarn.operators.splits import Calendar
 from forewarn.plans.validation import route
+from forewarn.scratch import checkpointed
 from forewarn.settings import Settings
 from forewarn.sources.lake import Lake
-from forewarn.sources.scratch import checkpointed
 from forewarn.sources.tables import SLICE, Table
 
 # The `run_no` of rows that a full build or a backfill wrote.

@@ -9,14 +9,14 @@ from forewarn.features import model_inputs
 from forewarn.models.boosted import BoostingResult, fit_boosted
 from forewarn.models.logistic import LogisticModel, fit_logistic
 from forewarn.models.store import Model, load_model, save_model
-from forewarn.operators import ranking
+from forewarn.operators import ranking, thresholds
 from forewarn.operators.sampling import downsample_negatives
 from forewarn.operators.splits import in_split
+from forewarn.schemas import GOLD_REQUIRED, SCORE, conform, require_columns
+from forewarn.scratch import checkpointed
 from forewarn.session import run_together
 from forewarn.settings import Settings
 from forewarn.sources.lake import Lake
-from forewarn.sources.schemas import GOLD_REQUIRED, SCORE, conform, require_columns
-from forewarn.sources.scratch import checkpointed
 
 BASELINE = "baseline"
 BOOSTED = "boosted"
@@ -61,7 +61,7 @@ def publish_scores(lake: Lake, scores: DataFrame, model_run: str) -> None:
 def _publish(lake: Lake, name: str, model: Model, silver: DataFrame, **more_tables: DataFrame) -> Model:
     """Score the held-out days once, calibrate the threshold, and store the scores, the model and its report."""
     scores = checkpointed(gold_rows(model, in_split(silver, "val", "test")))
-    model = replace(model, threshold=ranking.calibrate(scores, lake.settings.alerts.precision_target).threshold)
+    model = replace(model, threshold=thresholds.calibrate(scores, lake.settings.alerts.precision_target).threshold)
     headline = {"threshold": F.lit(model.threshold), "input_count": F.lit(len(model.inputs))}
     run_together(
         lake.spark,
@@ -70,7 +70,7 @@ def _publish(lake: Lake, name: str, model: Model, silver: DataFrame, **more_tabl
         lambda: lake.write_report(
             name,
             ranking=ranking.summary(scores, ["split"]).withColumns(headline),
-            classes=ranking.classification_report(scores, model.threshold),
+            classes=thresholds.classification_report(scores, model.threshold),
             **more_tables,
         ),
     )

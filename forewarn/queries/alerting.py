@@ -3,17 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from forewarn.operators import alerts, policies
+from forewarn.operators.budget import tune_to_budget
 from forewarn.operators.cooldown import Policy, apply_cooldown
 from forewarn.operators.incidents import declared_incidents
 from forewarn.operators.joins import on_dates_of
 from forewarn.operators.splits import in_split
 from forewarn.plans import alerting
-from forewarn.settings import Settings
+from forewarn.queries.shared import SETTINGS
+from forewarn.schemas import LABEL
 from forewarn.sources import inputs
 from forewarn.sources.lake import Lake
-from forewarn.sources.schemas import LABEL
 
-SETTINGS = Settings()
 MANUAL = Policy(SETTINGS.alerts.threshold, SETTINGS.alerts.cooldown_min)
 HORIZON_MIN = SETTINGS.incidents.horizon
 
@@ -104,4 +104,4 @@ def saved_policy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def tune_threshold_to_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each environment's lowest threshold at which validation alerts average at most five a day."""
     val = in_split(inputs.scores(spark, data_dir), "val")
-    return policies.tune_to_budget(val, MANUAL.cooldown_min, SETTINGS.alerts.daily_budget)
+    return tune_to_budget(val, MANUAL.cooldown_min, SETTINGS.alerts.daily_budget)

@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from forewarn.functions.clock import utc_date
 from forewarn.functions.numeric import f_beta
-from forewarn.operators import ranking
-from forewarn.settings import Settings
+from forewarn.operators import ranking, thresholds
+from forewarn.queries.shared import SETTINGS
 from forewarn.sources import inputs
 
-SETTINGS = Settings()
 SLIDER_STEPS = 10_000
 
 
@@ -39,17 +38,18 @@ def approx_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report precision, recall, F1 and support per class and on average, at the calibrated threshold."""
     scored = inputs.scores(spark, data_dir)
-    return ranking.classification_report(scored, ranking.calibrate(scored, SETTINGS.alerts.precision_target).threshold)
+    calibration = thresholds.calibrate(scored, SETTINGS.alerts.precision_target)
+    return thresholds.classification_report(scored, calibration.threshold)
 
 
 def calibrate_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calibrate a threshold for every precision target from 50% to 95%, and show how each holds up on test."""
-    return ranking.calibration_table(inputs.scores(spark, data_dir), range(50, 96))
+    return thresholds.calibration_table(inputs.scores(spark, data_dir), range(50, 96))
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precompute confusion counts, precision, recall and F-beta for every position of the threshold slider."""
-    return ranking.sweep(inputs.scores(spark, data_dir), SLIDER_STEPS).select(
+    return thresholds.sweep(inputs.scores(spark, data_dir), SLIDER_STEPS).select(
         "split",
         "step_no",
         "threshold",
@@ -64,7 +64,7 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def service_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge the model and calibrate a threshold for each service on its own."""
-    return ranking.service_thresholds(inputs.scores(spark, data_dir), SETTINGS.alerts.precision_target)
+    return thresholds.service_thresholds(inputs.scores(spark, data_dir), SETTINGS.alerts.precision_target)
 
 
 def compare_model_runs(spark: SparkSession, data_dir: str) -> DataFrame:

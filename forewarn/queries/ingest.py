@@ -6,16 +6,10 @@ from pyspark.sql import functions as F
 from forewarn.operators import requests, uploads
 from forewarn.operators.resends import source
 from forewarn.plans import ingest, validation
+from forewarn.queries.shared import with_destination
+from forewarn.schemas import LABEL, UPLOADED_READING
 from forewarn.sources import inputs
 from forewarn.sources.lake import Lake
-from forewarn.sources.schemas import LABEL, UPLOADED_READING
-
-
-def with_destination(bronze: DataFrame, quarantine: DataFrame) -> DataFrame:
-    """The rows of both outputs of a validation, with the `destination` that each went to."""
-    return bronze.withColumn("destination", F.lit("bronze")).unionByName(
-        quarantine.withColumn("destination", F.lit("quarantine")), allowMissingColumns=True
-    )
 
 
 def label_and_land_raw(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from forewarn.queries.shared_sql import (
     known,
     utc_date,
 )
-from forewarn.sources.schemas import SOURCE
+from forewarn.schemas import SOURCE
 
 _DESTINATION = "if(reason is null, 'bronze', 'quarantine') as destination"
 

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forewarn.operators import incidents
-from forewarn.settings import IncidentRule
+from forewarn.queries.shared import SETTINGS
 from forewarn.sources import inputs
 
-RULE = IncidentRule()
+RULE = SETTINGS.incidents
 
 
 def incident_episodes(spark: SparkSession, data_dir: str) -> DataFrame:

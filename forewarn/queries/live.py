@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from forewarn.models.store import load_model, save_model
 from forewarn.plans.training import BASELINE, fit_baseline
-from forewarn.queries.features import scratch_silver
-from forewarn.queries.ingest import with_destination
+from forewarn.queries.shared import scratch_silver, with_destination
+from forewarn.schemas import LABEL
 from forewarn.sources import inputs
 from forewarn.sources.lake import Lake
-from forewarn.sources.schemas import LABEL
 from forewarn.streaming.alerting import CooldownAlerts, DriftMonitor, PredictionOutcomes
 from forewarn.streaming.health import IncidentDetection, ReportingSessions, ServiceStatus
 from forewarn.streaming.ingest import ContractRouting, RequestRollup

@@ -7,13 +7,12 @@ from forewarn.functions.stability import BINS
 from forewarn.operators import concept_drift, drift
 from forewarn.operators.splits import Calendar
 from forewarn.plans import monitoring
-from forewarn.queries.features import lake_with_silver, split_telemetry
-from forewarn.settings import DriftSettings
+from forewarn.queries.shared import SETTINGS, lake_with_silver, split_telemetry
+from forewarn.schemas import MONITORED_METRICS
+from forewarn.scratch import checkpointed
 from forewarn.sources import inputs
-from forewarn.sources.schemas import MONITORED_METRICS
-from forewarn.sources.scratch import checkpointed
 
-LIMITS = DriftSettings()
+LIMITS = SETTINGS.drift
 
 
 def _held_out(spark: SparkSession, data_dir: str) -> DataFrame:

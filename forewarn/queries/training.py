@@ -11,10 +11,10 @@ from forewarn.models.store import save_model
 from forewarn.operators.cooldown import Policy
 from forewarn.operators.splits import in_split
 from forewarn.plans import monitoring, training, workflow
-from forewarn.queries.features import SETTINGS, lake_with_silver, scratch_silver
+from forewarn.queries.shared import SETTINGS, lake_with_silver, scratch_silver
+from forewarn.schemas import LABEL
 from forewarn.sources import inputs
 from forewarn.sources.lake import Lake
-from forewarn.sources.schemas import LABEL
 from forewarn.sources.tables import Table
 
 

@@ -1,8 +1,9 @@
 """The stated columns of every table, as ordered mappings from name to Spark SQL type."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
 Schema = Mapping[str, str]
 
@@ -123,6 +124,14 @@ def conform(rows: DataFrame, schema: Schema) -> DataFrame:
     return rows.selectExpr(*[column(name, kind) for name, kind in schema.items()])
 
 
+def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: Schema) -> DataFrame:
+    """A table of settings or fitted parameters. Arrow hands it to the JVM without starting Python workers."""
+    if not rows:
+        return conform(spark.range(0), schema)
+    columns = {name: pa.array(values) for name, values in zip(schema, zip(*rows), strict=True)}
+    return spark.createDataFrame(pa.table(columns), ddl(schema))
+
+
 def require_columns(rows: DataFrame, required: Iterable[str], what: str) -> None:
     """Fail, naming every required column that the rows lack."""
     have = set(rows.columns)

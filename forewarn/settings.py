@@ -42,10 +42,11 @@ class SplitDays:
 
 @dataclass(frozen=True)
 class FeatureSettings:
-    """The trailing windows and the statistics taken over them."""
+    """The trailing windows, the statistics taken over them, and further silver columns to give the models."""
 
     windows: tuple[int, ...] = (1, 5, 15, 30, 60)
     stats: tuple[str, ...] = ("mean", "std", "p95", "slope", "delta")
+    extra_inputs: tuple[str, ...] = ()
 
 
 @dataclass(frozen=True)

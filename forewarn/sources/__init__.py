@@ -1 +1 @@
-"""Reading and writing: schemas, input tables, the lake's layers, reports and scratch space."""
+"""Reading and writing: the delivered tables, and the lake's layers and reports."""

@@ -1,14 +1,13 @@
 """The delivered tables. Each lies in a data folder as `<name>.parquet`, a file or a folder of files."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forewarn import schemas
 from forewarn.functions.checks import has_key, is_good, is_scored
-from forewarn.sources import schemas
-from forewarn.sources.schemas import Schema, conform, ddl, require_columns
+from forewarn.schemas import Schema, conform, ddl, require_columns
 
 
 def read_parquet(spark: SparkSession, path: str, schema: Schema, required: Iterable[str] | None = None) -> DataFrame:
@@ -79,11 +78,3 @@ def scores(spark: SparkSession, data_dir: str, name: str = "predictions") -> Dat
 def alert_policies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert settings saved by on-call staff."""
     return read_parquet(spark, f"{data_dir}/alert_policies.parquet", schemas.ALERT_POLICY)
-
-
-def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: Schema) -> DataFrame:
-    """A table of settings or fitted parameters. Arrow hands it to the JVM without starting Python workers."""
-    if not rows:
-        return conform(spark.range(0), schema)
-    columns = {name: pa.array(values) for name, values in zip(schema, zip(*rows), strict=True)}
-    return spark.createDataFrame(pa.table(columns), ddl(schema))

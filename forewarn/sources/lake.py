@@ -6,11 +6,11 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forewarn import schemas
 from forewarn.features import silver_features
+from forewarn.scratch import new_folder
 from forewarn.session import run_together
 from forewarn.settings import Settings
-from forewarn.sources import schemas
-from forewarn.sources.scratch import new_folder
 from forewarn.sources.tables import BatchTable, Table
 
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from forewarn.functions.clock import utc_date
 from forewarn.operators.joins import without_keys
+from forewarn.schemas import Schema, conform, ddl, require_columns
 from forewarn.sources import files
-from forewarn.sources.schemas import Schema, conform, ddl, require_columns
 
 # A slice, the unit that reruns and resends replace, is one service's UTC date.
 SLICE = ("utc_date", "service_id")

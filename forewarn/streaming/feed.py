@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forewarn.functions.clock import MINUTE
+from forewarn.schemas import Schema, conform, ddl
 from forewarn.settings import StreamSettings
-from forewarn.sources.schemas import Schema, conform, ddl
 
 # Keeps the watermark strictly behind every on-time row, also after the row's time is cut down to its minute.
 _WATERMARK_MARGIN_MIN = 2

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from forewarn.functions.clock import utc_date
+from forewarn.schemas import Schema, conform, ddl
 from forewarn.session import persisted, session_options
 from forewarn.sources import files
 from forewarn.sources.lake import Lake
-from forewarn.sources.schemas import Schema, conform, ddl
 from forewarn.sources.tables import parquet_writer
 from forewarn.streaming.feed import Feed
 

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forewarn.functions.clock import DAY, MINUTE
+from forewarn.scratch import new_folder
 from forewarn.session import session_options
 from forewarn.sources.lake import Lake
-from forewarn.sources.scratch import new_folder
 from forewarn.streaming.feed import Feed
 from forewarn.streaming.job import LiveJob
 

@@ -10,7 +10,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 
-from forewarn.sources import schemas
+from forewarn import schemas
 from tests.rows import DAY, NAN, arrow_table, at, prediction, reading
 
 SERVICES = {"hot": 3, "a": 1, "A": 1, "a ": 1, "größe/=%": 1}

@@ -6,7 +6,7 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 
-from forewarn.sources import schemas
+from forewarn import schemas
 
 NAN = float("nan")
 DAY = 1440

@@ -3,13 +3,15 @@ from dataclasses import replace
 
 import pytest
 
-from forewarn.operators import alerts, policies, ranking
+from forewarn import schemas
+from forewarn.operators import alerts, policies, thresholds
+from forewarn.operators.budget import tune_to_budget
 from forewarn.operators.cooldown import Policy, apply_cooldown
 from forewarn.plans import alerting
 from forewarn.queries.alerting import tune_threshold_to_budget
 from forewarn.session import session_options
 from forewarn.settings import AlertSettings, GridSettings, Settings
-from forewarn.sources import inputs, schemas
+from forewarn.sources import inputs
 from tests.rows import DAY, NAN, at, fired_one_by_one, frame, prediction, predictions, values
 
 
@@ -39,9 +41,9 @@ def test_many_policies_over_cut_series_fire_as_one_by_one(spark, batch_rows):
 def test_calibration_takes_the_smallest_score_even_past_a_dip(spark):
     labels = [False, True, True, True, True, False, False]
     rows = predictions(spark, [prediction(0, 0.9 - i / 10, label=y, split="val") for i, y in enumerate(labels)])
-    assert ranking.calibrate(rows, 0.8).threshold == 0.5
-    assert ranking.calibrate(rows, 0.81).threshold == 1.0
-    assert ranking.calibrate(rows.limit(0), 0.8) == (1.0, None)
+    assert thresholds.calibrate(rows, 0.8).threshold == 0.5
+    assert thresholds.calibrate(rows, 0.81).threshold == 1.0
+    assert thresholds.calibrate(rows.limit(0), 0.8) == (1.0, None)
 
 
 def _tuned_one_by_one(rows, cooldown_min, daily_budget):
@@ -70,7 +72,7 @@ def test_budget_tuning_finds_the_exact_lowest_score(spark):
     ]
     rows += [prediction(step / 9, chance.random(), env="dense") for step in range(800)]
     rows += [prediction(0, 0.0, env="quiet")]
-    tuned = policies.tune_to_budget(predictions(spark, rows), 15, 5)
+    tuned = tune_to_budget(predictions(spark, rows), 15, 5)
     assert set(tuned.collect()) == set(_tuned_one_by_one(rows, 15, 5))
 
 

@@ -1,11 +1,11 @@
 import json
 from datetime import UTC, datetime
 
+from forewarn import schemas
 from forewarn.functions.checks import derived_error_metrics, is_good, is_unhealthy
 from forewarn.operators.quality import with_reason
 from forewarn.operators.uploads import parse_lines, with_upload_reason
 from forewarn.settings import IncidentRule
-from forewarn.sources import schemas
 from tests.rows import NAN, frame, reading, readings
 
 INT_MAX = 2**31 - 1

@@ -6,10 +6,10 @@ import pytest
 
 from forewarn.operators import quality, ranking
 from forewarn.queries.evaluation import approx_ranking_metrics
-from forewarn.queries.features import split_telemetry
 from forewarn.queries.ingest import approx_latency_quantiles
 from forewarn.queries.monitoring import approx_metric_drift
 from forewarn.queries.quality import approx_daily_cardinality
+from forewarn.queries.shared import split_telemetry
 from tests.rows import average_precision, prediction, predictions, readings, roc_auc
 
 

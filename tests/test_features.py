@@ -11,6 +11,7 @@ from forewarn.operators.rolling import with_rolling_features
 from forewarn.operators.sampling import downsample_negatives
 from forewarn.operators.splits import Calendar
 from forewarn.queries import features as queries
+from forewarn.queries.shared import split_telemetry
 from forewarn.settings import FeatureSettings, IncidentRule
 from tests.rows import DAY, NAN, reading, readings, values
 
@@ -100,7 +101,7 @@ def test_downsampling_keeps_every_positive_and_an_exact_share_of_negatives(spark
 
 
 def test_the_training_sample_is_even_across_services(spark, medium_dir):
-    train = queries.split_telemetry(spark, medium_dir).where("split = 'train' and not y_label_15min")
+    train = split_telemetry(spark, medium_dir).where("split = 'train' and not y_label_15min")
     sizes = Counter(values(train, "service_id"))
     drawn = Counter(values(queries.downsample_negatives(spark, medium_dir).where("not y_label_15min"), "service_id"))
     assert drawn.total() == sizes.total() // 5

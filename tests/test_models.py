@@ -15,8 +15,8 @@ from forewarn.models.reasons import alert_reasons
 from forewarn.models.store import load_model, save_model
 from forewarn.models.training_data import input_values
 from forewarn.operators.cooldown import Policy
+from forewarn.schemas import LABEL, MissingColumnsError
 from forewarn.settings import BoostingSettings, LogisticSettings
-from forewarn.sources.schemas import LABEL, MissingColumnsError
 from tests.compare import assert_same_rows
 from tests.rows import at, average_precision, fired_one_by_one, frame, values
 

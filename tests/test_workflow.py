@@ -1,12 +1,12 @@
 import numpy as np
 import pytest
 
+from forewarn import schemas
 from forewarn.__main__ import main
 from forewarn.models.logistic import LogisticModel
 from forewarn.models.store import save_model
 from forewarn.plans import monitoring, silver, workflow
 from forewarn.settings import FeatureSettings, Settings, SplitDays
-from forewarn.sources import schemas
 from forewarn.sources.lake import Lake
 from forewarn.streaming.feed import Feed
 from forewarn.streaming.health import ServiceStatus
