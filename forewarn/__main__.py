@@ -11,7 +11,8 @@ from forewarn.session import start_session
 from forewarn.settings import Settings
 from forewarn.sources import inputs
 from forewarn.sources.lake import Lake
-from forewarn.streaming.alerting import CooldownAlerts, DriftMonitor, PredictionOutcomes
+from forewarn.streaming.alerting import BudgetedAlerts, CooldownAlerts, PredictionOutcomes
+from forewarn.streaming.drift import DriftMonitor
 from forewarn.streaming.feed import Feed
 from forewarn.streaming.health import IncidentDetection, ReportingSessions, ServiceStatus
 from forewarn.streaming.ingest import ContractRouting, RequestRollup
@@ -42,6 +43,7 @@ LIVE_JOBS = {
         (RollingFeatures, "telemetry"),
         (ModelScoring, "telemetry"),
         (CooldownAlerts, "predictions"),
+        (BudgetedAlerts, "predictions"),
         (DriftMonitor, "predictions"),
         (PredictionOutcomes, "predictions", "telemetry"),
     )

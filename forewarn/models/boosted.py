@@ -6,12 +6,12 @@ from dataclasses import dataclass, replace
 from typing import NamedTuple, Self
 
 import numpy as np
-import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forewarn.models import shapley
+from forewarn.models.matrices import map_to_arrays, map_to_numbers
 from forewarn.models.training_data import class_sizes, input_values, training_frame
 from forewarn.operators import ranking, thresholds
 from forewarn.schemas import LABEL, require_columns, small_table
@@ -58,30 +58,16 @@ class BoostedModel:
     def score(self, rows: DataFrame) -> DataFrame:
         """Add `score`, the probability of an incident."""
         require_columns(rows, self.inputs, "the table to score")
-
-        @F.arrow_udf("double")
-        def probability(values: pa.Array) -> pa.Array:
-            return pa.array(_logistic(sum(self.tree_values(self._matrix(values)))))
-
-        return rows.withColumn("score", probability(input_values(self.inputs)))
+        values = input_values(self.inputs)
+        return rows.withColumn("score", map_to_numbers(values, lambda matrix: _logistic(sum(self.tree_values(matrix)))))
 
     def staged_scores(self, values: Column) -> Column:
         """A row's score after each tree, given the row's `input_values`."""
-
-        @F.arrow_udf("array<double>")
-        def staged(values: pa.Array) -> pa.Array:
-            return _as_lists(_logistic(np.cumsum(list(self.tree_values(self._matrix(values))), axis=0)).T)
-
-        return staged(values)
+        return map_to_arrays(values, lambda matrix: _logistic(np.cumsum(list(self.tree_values(matrix)), axis=0)).T)
 
     def contributions(self, values: Column) -> Column:
         """Each input's Shapley contribution to a row's log odds, given the row's `input_values`."""
-
-        @F.arrow_udf("array<double>")
-        def explained(values: pa.Array) -> pa.Array:
-            return _as_lists(shapley.contributions(self, self._matrix(values)))
-
-        return explained(values)
+        return map_to_arrays(values, lambda matrix: shapley.contributions(self, matrix))
 
     def tree_values(self, matrix: np.ndarray) -> Iterator[np.ndarray]:
         """What each tree in turn adds to the log odds of a batch of rows."""
@@ -93,18 +79,11 @@ class BoostedModel:
                 nodes = children[2 * nodes + (flat[row_starts + self.feature[nodes]] > self.cut[nodes])]
             yield self.value[nodes]
 
-    def _matrix(self, values: pa.Array) -> np.ndarray:
-        return values.flatten().to_numpy().reshape(-1, len(self.inputs))
-
 
 def _logistic(log_odds: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-log_odds))
 
 
-def _as_lists(matrix: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())
-
-
 class BoostingResult(NamedTuple):
     """The model cut at its best tree, and the validation quality after every tree until training stopped."""
 

@@ -1,17 +1,17 @@
 """The baseline: logistic regression on standardized inputs, with equal total weight for both classes."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import PCA, StandardScaler, VectorSlicer
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forewarn.functions.numeric import double_array
+from forewarn.models.matrices import gram_matrix, map_to_arrays
 from forewarn.models.training_data import class_sizes, input_sql, training_frame
 from forewarn.operators.thresholds import UNREACHED_THRESHOLD
 from forewarn.schemas import LABEL, require_columns, small_table
@@ -65,32 +65,28 @@ def fit_logistic(train: DataFrame, inputs: Sequence[str], settings: LogisticSett
     sizes = class_sizes(train)
     weight = sizes.rows / (2.0 * F.when(F.col(LABEL), sizes.positives).otherwise(sizes.negatives))
     frame = training_frame(train, inputs, sizes, weight, rows_worth_a_task=15_000)
-    scaler = StandardScaler(withMean=True, inputCol="features", outputCol="standard").fit(frame)
-    center, varies = scaler.mean.toArray(), scaler.std.toArray() > 0
-    # Spark divides by the sample deviation; the model and its penalty are stated for that of the population.
-    to_population = math.sqrt((sizes.rows - 1) / sizes.rows)
-    spread = np.where(varies, scaler.std.toArray() * to_population, 1.0)
+    center, spread, varies = _scaling(frame, sizes.rows)
     if not varies.any():
         return LogisticModel(list(inputs), center, spread, np.zeros(len(inputs)), 0.0)
 
-    rotated, axes = _on_principal_axes(scaler.transform(frame), len(inputs))
+    arrays = frame.withColumn("values", vector_to_array(F.col("features")))
+    variances, directions = np.linalg.eigh(gram_matrix(arrays, lambda matrix: (matrix - center) / spread))
+    axes = directions[:, variances > _NOISE_VARIANCE * variances.sum()]
+    rotated = array_to_vector(map_to_arrays(F.col("values"), lambda matrix: (matrix - center) / spread @ axes))
     fitted = LogisticRegression(
         weightCol="weight",
-        regParam=to_population**2 / (settings.inverse_penalty * sizes.rows),
+        regParam=1 / (settings.inverse_penalty * sizes.rows),
         standardization=False,
         maxIter=settings.max_iterations,
         tol=settings.tolerance,
-    ).fit(checkpointed(rotated))
-    coefficient = np.where(varies, axes @ fitted.coefficients.toArray() * to_population, 0.0)
+    ).fit(checkpointed(arrays.select(rotated.alias("features"), "label", "weight")))
+    coefficient = np.where(varies, axes @ fitted.coefficients.toArray(), 0.0)
     return LogisticModel(list(inputs), center, spread, coefficient, fitted.intercept)
 
 
-def _on_principal_axes(frame: DataFrame, width: int) -> tuple[DataFrame, np.ndarray]:
-    """The training frame with its `standard` vectors rotated, and the axes as the columns of a matrix."""
-    stretched = F.transform(vector_to_array(F.col("standard")), lambda value: value * F.sqrt("weight"))
-    weighted = frame.select(array_to_vector(stretched).alias("weighted"))
-    rotation = PCA(k=width, inputCol="weighted", outputCol="rotated").fit(weighted).setInputCol("standard")
-    rank = int((rotation.explainedVariance.toArray() > _NOISE_VARIANCE).sum())
-    leading = VectorSlicer(indices=list(range(rank)), inputCol="rotated", outputCol="features")
-    rotated = leading.transform(rotation.transform(frame.drop("features")))
-    return rotated.select("features", "label", "weight"), rotation.pc.toArray()[:, :rank]
+def _scaling(frame: DataFrame, rows: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each input's mean, its population standard deviation (1 if it is constant), and whether it varies."""
+    (summary,) = frame.select(Summarizer.metrics("mean", "variance", "min", "max").summary(F.col("features"))).first()
+    mean, sample_variance, lowest, highest = (vector.toArray() for vector in summary)
+    varies = lowest < highest
+    return np.where(varies, mean, lowest), np.where(varies, np.sqrt(sample_variance * (rows - 1) / rows), 1.0), varies

@@ -57,12 +57,12 @@ def highest_scoring(rows: DataFrame, count: int = 50) -> DataFrame:
     return ranked.select("prediction_id", "alert_rank", "ts", "service_id", "score", LABEL)
 
 
-def sustained_hits(scored: DataFrame, threshold: float, min_streak: int) -> DataFrame:
+def sustained_hits(scored: DataFrame, threshold: float, min_streak: int, series: Sequence[str] = SERIES) -> DataFrame:
     """The hits that end a streak of at least `min_streak` hits in a row, with its length as `streak_rows`.
 
     The result is checkpointed: it is small, and the cooldown that follows reads it more than once.
     """
-    segments = Segments.plan(scored, SERIES, ["ts", "prediction_id"])
+    segments = Segments.plan(scored, series, ["ts", "prediction_id"])
     numbered = segments.running(segments.assign(scored), sums={"position": F.lit(1)})
     miss_position = F.when(F.col("score") < threshold, F.col("position")).otherwise(0)
     streaks = segments.running(numbered, maxima={"last_miss": miss_position})

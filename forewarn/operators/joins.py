@@ -26,8 +26,8 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
 def without_keys(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys do not occur in `unwanted`. Null keys match each other."""
     key = F.struct(*keys)
-    distinct = unwanted.select(key.alias("_unwanted")).distinct()
-    return rows.join(broadcast_if_small(distinct), key == F.col("_unwanted"), "left_anti")
+    listed = broadcast_if_small(unwanted.select(key.alias("_unwanted")))
+    return rows.join(listed, key == F.col("_unwanted"), "left_anti")
 
 
 def on_dates_of(rows: DataFrame, other: DataFrame) -> DataFrame:

@@ -43,10 +43,10 @@ def reach(features: Sequence[Feature]) -> int:
     return max(feature.width for feature in features) - 1
 
 
-def last_readings(readings: DataFrame, groups: Sequence[str], count: int) -> DataFrame:
-    """The last readings of each group. Spark applies the limit before the shuffle too, so a busy group stays small."""
-    age = F.row_number().over(Window.partitionBy(*groups).orderBy(F.desc("ts"), F.desc("record_id")))
-    return readings.withColumn("_age", age).where(F.col("_age") <= count).drop("_age")
+def last_rows(rows: DataFrame, groups: Sequence[str], count: int, id_column: str = "record_id") -> DataFrame:
+    """The latest rows of each group. Spark applies the limit before the shuffle too, so a busy group stays small."""
+    age = F.row_number().over(Window.partitionBy(*groups).orderBy(F.desc("ts"), F.desc(id_column)))
+    return rows.withColumn("_age", age).where(F.col("_age") <= count).drop("_age")
 
 
 def clock_window_features(readings: DataFrame, windows: Sequence[int]) -> DataFrame:

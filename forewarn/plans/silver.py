@@ -11,7 +11,7 @@ from forewarn.functions.clock import epoch_day, utc_date
 from forewarn.operators.joins import broadcast_if_small
 from forewarn.operators.quality import with_reason
 from forewarn.operators.resends import newest_slices
-from forewarn.operators.rolling import last_readings, reach, with_rolling_features
+from forewarn.operators.rolling import last_rows, reach, with_rolling_features
 from forewarn.operators.splits import Calendar
 from forewarn.plans.validation import route
 from forewarn.scratch import checkpointed
@@ -100,7 +100,7 @@ def _recomputed(lake: Lake, bronze: DataFrame, slices: DataFrame, calendar: Cale
     """The silver rows of the stale slices. The other slices lend only their last readings."""
     (dates,) = slices.agg(F.collect_set("utc_date")).first()
     readings = bronze.where(F.col("utc_date").isin(dates)).join(broadcast_if_small(slices), list(SLICE))
-    history = last_readings(readings.where("not stale"), SLICE, reach(silver_features(lake.settings.features)))
+    history = last_rows(readings.where("not stale"), SLICE, reach(silver_features(lake.settings.features)))
     needed = readings.where("stale").unionByName(checkpointed(history))
     return _featured(needed, lake.settings, calendar, run_no).where("stale")
 

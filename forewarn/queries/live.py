@@ -9,7 +9,8 @@ from forewarn.queries.shared import scratch_silver, with_destination
 from forewarn.schemas import LABEL
 from forewarn.sources import inputs
 from forewarn.sources.lake import Lake
-from forewarn.streaming.alerting import CooldownAlerts, DriftMonitor, PredictionOutcomes
+from forewarn.streaming.alerting import BudgetedAlerts, CooldownAlerts, PredictionOutcomes
+from forewarn.streaming.drift import DriftMonitor
 from forewarn.streaming.health import IncidentDetection, ReportingSessions, ServiceStatus
 from forewarn.streaming.ingest import ContractRouting, RequestRollup
 from forewarn.streaming.job import LiveJob
@@ -57,6 +58,11 @@ def stream_cooldown_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replayed(CooldownAlerts, inputs.predictions(spark, data_dir)).alerts.read().drop("utc_date")
 
 
+def stream_budgeted_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the full hygiene policy live: two hits in a row, a long cooldown, five alerts per environment and day."""
+    return _replayed(BudgetedAlerts, inputs.predictions(spark, data_dir)).alerts.read().drop("utc_date")
+
+
 def stream_prediction_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join the score and telemetry streams to learn which high scores were followed by an incident."""
     job = _replayed(PredictionOutcomes, inputs.predictions(spark, data_dir), inputs.telemetry(spark, data_dir))

@@ -16,6 +16,7 @@ from forewarn.queries.shared_sql import (
     THROUGHPUT,
     UNHEALTHY,
     cooled,
+    utc_date,
     with_features,
 )
 
@@ -56,6 +57,17 @@ with recursive {SCORED}, {cooled(_HITS, "service_id")}
 select prediction_id, service_id, env, ts, score from cooled where fired
 """
 
+_SECOND_HITS = f"""
+    select * from scored where {ON_TIME}
+    qualify score >= 0.976 and lag(score) over (partition by service_id order by ts, prediction_id) >= 0.976"""
+
+STREAM_BUDGETED_ALERTS = f"""
+with recursive {SCORED}, {cooled(_SECOND_HITS, "service_id", "30")}
+select prediction_id, service_id, env, ts, score,
+       row_number() over (partition by env, {utc_date()} order by ts, prediction_id) <= 5 as delivered
+from cooled where fired
+"""
+
 STREAM_PREDICTION_OUTCOMES = f"""
 with {SCORED}, {_PUNCTUAL}
 select prediction_id, h.service_id, h.ts, score, min(i.ts) as incident_ts, count(i.ts) > 0 as confirmed

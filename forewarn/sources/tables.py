@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from forewarn.functions.clock import utc_date
 from forewarn.operators.joins import without_keys
 from forewarn.schemas import Schema, conform, ddl, require_columns
+from forewarn.scratch import checkpointed
 from forewarn.sources import files
 
 # A slice, the unit that reruns and resends replace, is one service's UTC date.
@@ -74,11 +75,14 @@ class Table:
         scope also spares computing costly `rows` just to learn their keys.
         """
         rows = self._shaped(rows)
-        scope = rows if scope is None else self._partitioned(scope)
-        if touched := self._stored_folders_of(scope):
-            self._rewrite(touched, lambda stored: without_keys(stored, scope, keys).unionByName(rows))
-        else:
-            self.overwrite_partitions(rows)
+        self._finish_interrupted_update()
+        if self.folders():
+            scope = rows if scope is None else self._partitioned(scope)
+            replaced = checkpointed(scope.select(*{self.partition, *keys}).distinct())
+            if touched := self._stored_folders_of(replaced):
+                self._rewrite(touched, lambda stored: without_keys(stored, replaced, keys).unionByName(rows))
+                return
+        self.overwrite_partitions(rows)
 
     def discard(self, unwanted: DataFrame, keys: Sequence[str]) -> None:
         """Rewrite the table without the rows that have these keys."""
@@ -87,6 +91,7 @@ class Table:
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Store what `combine` makes of the new rows together with the stored rows of the same partitions."""
         rows = self._shaped(rows)
+        self._finish_interrupted_update()
         if touched := self._stored_folders_of(rows):
             self._rewrite(touched, lambda stored: combine(stored.unionByName(rows)))
         else:
@@ -161,7 +166,6 @@ class Table:
 
     def _stored_folders_of(self, rows: DataFrame) -> set[str]:
         """The existing folders that the rows belong in."""
-        self._finish_interrupted_update()
         if not (stored := set(self.folders())):
             return stored
         values = rows.select(self.partition).distinct()
