@@ -36,7 +36,7 @@ MAX_CUTS = 32_768
 SAMPLES_PER_SEGMENT = 512
 
 # A table whose keys take less room than those of one smallest segment, at this width, is not even sampled.
-_KEY_BYTES = 64
+_KEY_BYTES = 40
 
 Columns = Mapping[str, Column]
 

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from forewarn.operators.splits import Calendar
 from forewarn.plans import silver
-from forewarn.scratch import checkpointed
+from forewarn.scratch import new_folder
 from forewarn.settings import Settings
 from forewarn.sources import inputs
 from forewarn.sources.lake import Lake
+from forewarn.sources.tables import written
 
 SETTINGS = Settings()
 
@@ -28,8 +29,7 @@ def lake_with_silver(spark: SparkSession, data_dir: str) -> Lake:
 
 def scratch_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver rows of the good readings, computed once, for queries that need no stored layer."""
-    rows = silver.silver_rows(inputs.good_telemetry(spark, data_dir).drop("env", "incident_start"), SETTINGS)
-    return checkpointed(rows.drop("day_idx", "run_no"))
+    return written(silver.silver_rows(inputs.good_telemetry(spark, data_dir), SETTINGS), new_folder(spark, "silver"))
 
 
 def with_destination(bronze: DataFrame, quarantine: DataFrame) -> DataFrame:

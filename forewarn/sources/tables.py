@@ -27,6 +27,12 @@ def parquet_writer(rows: DataFrame, *partitions: str) -> DataFrameWriter:
     return rows.write.mode("overwrite").options(partitionOverwriteMode="dynamic", **plain).partitionBy(*partitions)
 
 
+def written(rows: DataFrame, new_folder: str) -> DataFrame:
+    """Compute wide rows once into a new folder. Unlike a checkpoint, it lets later steps read only some columns."""
+    parquet_writer(rows).mode("append").parquet(new_folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(new_folder)
+
+
 @dataclass(frozen=True)
 class Table:
     """Parquet folders by UTC date, with rows sorted by service and time inside each file.

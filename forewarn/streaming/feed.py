@@ -10,7 +10,7 @@ from forewarn.schemas import Schema, conform, ddl
 from forewarn.settings import StreamSettings
 
 # Keeps the watermark strictly behind every on-time row, also after the row's time is cut down to its minute.
-_WATERMARK_MARGIN_MIN = 2
+_WATERMARK_MARGIN_MIN = 1
 
 
 @dataclass(frozen=True)
@@ -26,12 +26,13 @@ class Feed:
     schema: Schema
 
     def deliver(self, rows: DataFrame, quiet_until: Column | None = None) -> None:
-        """Add rows to the feed, followed by a heartbeat if `quiet_until` gives its time."""
-        rows = conform(rows, self.schema)
+        """Add rows to the feed, followed by a heartbeat if `quiet_until` gives its time.
+
+        The files of one delivery appear in no particular order, so deliver long stretches while the job is stopped.
+        """
+        conform(rows, self.schema).write.mode("append").parquet(self.path)
         if quiet_until is not None:
-            heartbeat = self.spark.range(1, numPartitions=1).select(quiet_until.alias("received_at"))
-            rows = rows.unionByName(heartbeat, allowMissingColumns=True)
-        rows.write.mode("append").parquet(self.path)
+            self.deliver(self.spark.range(1, numPartitions=1).select(quiet_until.alias("received_at")))
 
     def rows(self) -> DataFrame:
         """The stream of all rows, however late."""
