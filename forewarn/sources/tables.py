@@ -77,8 +77,8 @@ class Table:
     def replace(self, rows: DataFrame, keys: Sequence[str] = SLICE, scope: DataFrame | None = None) -> None:
         """Store `rows` in place of the stored rows that have the same keys and lie in the same partition.
 
-        With a `scope`, its keys are replaced instead, so that a slice for which no row is left becomes empty. A
-        scope also spares computing costly `rows` just to learn their keys.
+        A `scope` holds the keys of all the rows and possibly more, so that a slice for which no row is left becomes
+        empty. It also spares computing costly `rows` just to learn their keys.
         """
         rows = self._shaped(rows)
         self._finish_interrupted_update()

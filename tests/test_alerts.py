@@ -92,6 +92,13 @@ def test_any_number_of_saved_policies_is_replayed(spark, monkeypatch):
         assert sorted(compared.select("policy_id", "alerts").collect()) == expected
 
 
+def test_a_saved_threshold_of_nan_asks_for_calibration_and_harms_no_other_policy(spark):
+    scored = predictions(spark, [prediction(0, 0.7, label=True, split="val"), prediction(1, 0.6)])
+    saved = [{"policy_id": 1, "threshold": NAN, "precision_target": NAN}, {"policy_id": 2, "threshold": 0.5}]
+    compared = policies.compare_saved(scored, frame(spark, saved, schemas.ALERT_POLICY), AlertSettings())
+    assert sorted(compared.select("policy_id", "threshold_used", "alerts").collect()) == [(1, 0.7, 0), (2, 0.5, 1)]
+
+
 @pytest.fixture
 def gold(spark):
     val = [prediction(0, 0.99, label=True, split="val"), prediction(1, 0.2, split="val")]
