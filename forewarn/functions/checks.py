@@ -21,6 +21,7 @@ NON_NEGATIVE_COLUMNS = (
 
 # Each quarantine reason, in the order of reporting, with the condition that a good row makes true.
 # A condition that comes out null is broken. Counts are added as bigint so that sums cannot overflow.
+# NaN is not negative, so those checks are written in a form that Parquet's statistics, which omit NaN, never judge.
 EXPECTATIONS = {
     "counts_mismatch": "request_count = bigint(status_2xx) + status_4xx + status_5xx",
     "error_count_mismatch": "abs(bigint(error_count) - status_4xx - status_5xx) <= 1",
@@ -30,7 +31,7 @@ EXPECTATIONS = {
     "latency_p95_lt_p50": "latency_p95_ms >= latency_p50_ms and not isnan(latency_p95_ms)",
     "cpu_out_of_range": "cpu_pct >= 0 and cpu_pct <= 100",
     "mem_out_of_range": "mem_pct >= 0 and mem_pct <= 100",
-    **{f"{name}_negative": f"{name} >= 0 or {name} is null" for name in NON_NEGATIVE_COLUMNS},
+    **{f"{name}_negative": f"coalesce({name}, 0) >= 0" for name in NON_NEGATIVE_COLUMNS},
     "missing_key": "ts is not null and service_id is not null",
 }
 

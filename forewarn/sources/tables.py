@@ -84,7 +84,7 @@ class Table:
         self._finish_interrupted_update()
         if self.folders():
             scope = rows if scope is None else self._partitioned(scope)
-            replaced = checkpointed(scope.select(*{self.partition, *keys}).distinct())
+            replaced = checkpointed(scope.select(*sorted({self.partition, *keys})).distinct())
             if touched := self._stored_folders_of(replaced):
                 self._rewrite(touched, lambda stored: without_keys(stored, replaced, keys).unionByName(rows))
                 return

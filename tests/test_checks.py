@@ -1,12 +1,15 @@
 import json
 from datetime import UTC, datetime
 
+import pyarrow.parquet as pq
+
 from forewarn import schemas
 from forewarn.functions.checks import derived_error_metrics, is_good, is_unhealthy
 from forewarn.operators.quality import with_reason
 from forewarn.operators.uploads import parse_lines, with_upload_reason
 from forewarn.settings import IncidentRule
-from tests.rows import NAN, frame, reading, readings
+from forewarn.sources import inputs
+from tests.rows import NAN, arrow_table, frame, reading, readings
 
 INT_MAX = 2**31 - 1
 
@@ -32,6 +35,12 @@ def test_each_broken_contract_gives_its_reason_in_order(spark):
     assert [bool(row.ok) for row in found] == [reason is None for _, reason in cases]
 
 
+def test_parquet_statistics_never_hide_a_good_row_with_nan(spark, tmp_path):
+    rows = [reading(0, disk_io_mb_s=NAN), reading(1, disk_io_mb_s=-1.0)]
+    pq.write_table(arrow_table(rows, schemas.TELEMETRY), tmp_path / "telemetry.parquet")
+    assert inputs.good_telemetry(spark, str(tmp_path)).count() == 1
+
+
 def test_latency_must_exceed_its_limit_but_the_error_rate_need_only_reach_it(spark):
     cases = [(1200.0, 0.0, False), (1200.5, NAN, True), (NAN, 0.7, True), (NAN, NAN, False), (None, None, False)]
     rows = readings(spark, [reading(0, latency_p95_ms=latency, error_rate=rate) for latency, rate, _ in cases])
