@@ -1,10 +1,25 @@
 """Ready-made corpus queries. Each is a function of `(spark, data_dir)` and covers its whole table."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from forewarn.llm import packing, warc
+from forewarn.llm import (
+    fingerprints,
+    language,
+    licenses,
+    mixing,
+    near_copies,
+    packing,
+    quality_classifier,
+    quality_rules,
+    secret_scan,
+    warc,
+)
+from forewarn.llm.license_templates import BASE_PHRASES, TEMPLATES
 from forewarn.scratch import new_folder
 
+_MARKUP = r"(?is)<(script|style)\b.*?(</\1>|\z)|<!--.*?(-->|\z)|<[^<>]*>|&#?\w+;"
+
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the corpus tables: `documents`, `labels` or `pages`."""
@@ -16,8 +31,92 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.packing_plan(table(spark, data_dir, "documents"))
 
 
+def fingerprint_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class, where documents are linked if their shingle sets have a Jaccard similarity of 0.8."""
+    return fingerprints.fingerprint_classes(table(spark, data_dir, "documents"))
+
+
+def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the number of secrets of each known shape, a digest of those spans, and all spans as text."""
+
+    def listed(secrets: Column) -> Column:
+        return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
+
+    *shaped, random = (F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in secret_scan.KINDS)
+    digest = F.sha2(listed(of_kinds(*secret_scan.SHAPES)), 256).alias("base_sha256")
+    found = secret_scan.find_secrets(table(spark, data_dir, "documents").select("doc_id", "text"))
+    return found.select("doc_id", *shaped, digest, listed(F.col("secrets")).alias("spans"), random)
+
+
+def near_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of exact and near copies, named by the one document of it that would be kept."""
+    return near_copies.near_copy_classes(table(spark, data_dir, "documents"))
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages in the shared folder, and describe each record as it is read back through the index."""
     folder = new_folder(spark, "warc")
     records = warc.read_records(warc.write_archives(table(spark, data_dir, "pages"), folder), folder)
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's learned quality. Documents have no URL, so their source is the host and their language the path."""
+    docs = table(spark, data_dir, "documents")
+    return quality_classifier.score_quality(docs, _classifier(spark, data_dir), F.col("source"), F.col("lang"))
+
+
+def page_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's learned quality, from its text without markup and from the host and section of its URL."""
+    text, url = F.regexp_replace(F.regexp_replace("html", _MARKUP, " "), "  +", " "), F.col("url")
+    pages = table(spark, data_dir, "pages").select(F.col("page_id").alias("doc_id"), text.alias("text"), url)
+    site = quality_classifier.url_host(url), quality_classifier.url_section(url)
+    scored = quality_classifier.score_quality(pages, _classifier(spark, data_dir), *site)
+    return scored.withColumnRenamed("doc_id", "page_id")
+
+
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its main text counts, whether the quality rules keep it, and its posterior quality."""
+    counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    judged = quality_rules.judge_quality(table(spark, data_dir, "documents"))
+    return judged.select("doc_id", *counts, "base_failed", "kept", "quality")
+
+
+def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how often and where it has a base phrase, its license labels, and the best match's score."""
+
+    def labels(spans: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(spans["label"])), ",")
+
+    found = F.col("licenses")
+    base = F.filter(found, lambda span: span["template"].isin([TEMPLATES.index(each) for each in BASE_PHRASES]))
+    return licenses.scan_licenses(table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base["first_word"]).alias("first_word"),
+        F.array_max(base["first_word"]).alias("last_word"),
+        labels(base).alias("base_labels"),
+        labels(found).alias("labels"),
+        F.coalesce(F.array_max(found["score"]), F.lit(0.0)).alias("score"),
+    )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language. A third of the documents, chosen by their id, is held out of training."""
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+    docs = table(spark, data_dir, "documents").select("doc_id", held_out.alias("held_out"), "text", "lang")
+    model = language.fit_languages(docs.where("not held_out"))
+    return language.identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A corpus of the same size in which the sources are more even: large ones are thinned and small ones repeated."""
+    return mixing.mix_sources(table(spark, data_dir, "documents"))
+
+
+def _classifier(spark: SparkSession, data_dir: str) -> quality_classifier.TextClassifier:
+    return quality_classifier.fit_classifier(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
