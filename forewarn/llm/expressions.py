@@ -47,11 +47,6 @@ def running_totals(values: Column) -> Column:
     return let(values, by_blocks)
 
 
-def share(part: Column, whole: Column) -> Column:
-    """A ratio of two counts, 0 if the whole is 0."""
-    return part / F.greatest(whole, F.lit(1))
-
-
 def sigmoid(log_odds: Column) -> Column:
     """The probability that has these log-odds."""
     return 1 / (1 + F.exp(-log_odds))
