@@ -1,9 +1,11 @@
 """DataFrame helpers that the corpus operators share."""
 
 import math
+import pickle
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forewarn.scratch import new_folder
@@ -21,6 +23,16 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def broadcast_model(spark: SparkSession, model: object) -> Broadcast:
+    """Send an object of bounded size to the executors together with its code, which a plain broadcast leaves out."""
+
+    class Parcel:
+        def __reduce__(self) -> tuple:
+            return pickle.loads, (cloudpickle.dumps(model),)
+
+    return spark.sparkContext.broadcast(Parcel())
+
+
 def text_of(column: str = "text") -> Column:
     """A text column with null read as the empty text."""
     return F.coalesce(F.col(column), F.lit(""))

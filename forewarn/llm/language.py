@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forewarn.llm.expressions import matches
-from forewarn.llm.frames import enclose, release, stored
+from forewarn.llm.frames import broadcast_model, enclose, release, stored
 from forewarn.llm.words import Words, ranges, slabs
 from forewarn.operators.joins import broadcast_if_small
 
@@ -112,7 +112,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A text that is null or has no letter gets `und` and 0, as does every text if the model learned no language. Ties,
     such as a text in an unseen script, go to the language with the most training words.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = broadcast_model(docs.sparkSession, model)
 
     @F.arrow_udf("struct<lang: string, score: double>")
     def best_language(texts: pa.Array) -> pa.Array:

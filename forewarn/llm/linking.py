@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forewarn.llm.components import LINKS, components, smallest_connected
-from forewarn.llm.frames import salted_join, stored, text_of
+from forewarn.llm.frames import broadcast_model, salted_join, stored, text_of
 from forewarn.llm.words import mixed, shingles
 from forewarn.operators.joins import broadcast_if_small
 
@@ -69,7 +69,7 @@ def copy_classes(docs: DataFrame, fit: Callable[[DataFrame], Measure], likeness:
     spare = broadcast_if_small(copies.drop("first"))
     distinct = texts.where("doc_id is not null").join(spare, ["doc_id", "digest"], "left_anti").drop("digest")
 
-    measure = docs.sparkSession.sparkContext.broadcast(fit(distinct))
+    measure = broadcast_model(docs.sparkSession, fit(distinct))
     members = _cell_members(distinct, measure, likeness)
     loads = members.groupBy("cell").agg(F.sum("load").alias("cell_load"))
     large = stored(loads.where("cell_load > 1"), "large-cells")
