@@ -103,13 +103,13 @@ def url_section(url: Column) -> Column:
 
 
 def score_quality(
-    docs: DataFrame, classifier: TextClassifier, host: Column, path: Column, min_quality: float = 0.5
+    docs: DataFrame, classifier: TextClassifier, host: str = "host", path: str = "path", min_quality: float = 0.5
 ) -> DataFrame:
     """Per row: `doc_id`, `host`, `path`, and the columns of `shrink_by_site`. The texts are read once.
 
     A null, empty or blank text scores near 0 and is not kept.
     """
-    evidence = docs.select("doc_id", host.alias("host"), path.alias("path"), classifier.log_odds("text").alias("odds"))
+    evidence = docs.select("doc_id", host, path, classifier.log_odds("text")).toDF("doc_id", "host", "path", "odds")
     return shrink_by_site(stored(evidence, "quality-evidence"), min_quality)
 
 

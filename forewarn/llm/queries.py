@@ -66,16 +66,15 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's learned quality. Documents have no URL, so their source is the host and their language the path."""
     docs = table(spark, data_dir, "documents")
-    return quality_classifier.score_quality(docs, _classifier(spark, data_dir), F.col("source"), F.col("lang"))
+    return quality_classifier.score_quality(docs, _classifier(spark, data_dir), host="source", path="lang")
 
 
 def page_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's learned quality, from its text without markup and from the host and section of its URL."""
     text, url = F.regexp_replace(F.regexp_replace("html", _MARKUP, " "), "  +", " "), F.col("url")
-    pages = table(spark, data_dir, "pages").select(F.col("page_id").alias("doc_id"), text.alias("text"), url)
     site = quality_classifier.url_host(url), quality_classifier.url_section(url)
-    scored = quality_classifier.score_quality(pages, _classifier(spark, data_dir), *site)
-    return scored.withColumnRenamed("doc_id", "page_id")
+    pages = table(spark, data_dir, "pages").select("page_id", text, *site).toDF("doc_id", "text", "host", "path")
+    return quality_classifier.score_quality(pages, _classifier(spark, data_dir)).withColumnRenamed("doc_id", "page_id")
 
 
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
