@@ -7,6 +7,7 @@ tokens give the tests little power. The p-value that a token needs is therefore
 
 import math
 import re
+import sys
 from collections import defaultdict
 from string import ascii_lowercase, ascii_uppercase, digits
 
@@ -30,6 +31,9 @@ CUTOFFS = (0.001, 0.003, 0.01, 0.03, 0.1, 0.25)
 _SURELY_RANDOM = 0.5
 _NOISE_DEVIATIONS = 2
 
+# The correlation of the runs score and the serial score of uniform symbols.
+_TEST_CORRELATION = 0.75
+
 
 def assess(token: Column) -> Column:
     """A struct of the token's `stratum` (its encoding, and its length rounded down to a power of two) and `p_value`.
@@ -93,7 +97,7 @@ def uniformity_score(values: Column, size: Column) -> Column:
     """
     n = F.size(values).cast("double")
     squares = F.transform(F.array_distinct(values), lambda value: (n - F.size(F.array_remove(values, value))) ** 2)
-    excess = total(squares, "double") * size / n - n - (size - 1)
+    excess = (total(squares, "double") + _jitter(values, "uniformity")) * size / n - n - (size - 1)
     variance = 2 * (size - 1) * (n - 1) / n
     third_moment = 2 * variance * (size + 2 * n - 6) / n
 
@@ -106,29 +110,38 @@ def uniformity_score(values: Column, size: Column) -> Column:
 
 def runs_score(values: Column, size: Column) -> Column:
     """How far the number of runs in the lower and upper half of the alphabet is from chance, in standard deviations."""
-    return _neighbour_score(F.transform(values, lambda value: F.signum(value - (size - 1) / 2)))
+    sides = F.transform(values, lambda value: F.signum(value - (size - 1) / 2))
+    return (_neighbour_products(sides) + _jitter(values, "runs")) / F.sqrt(F.size(values) - 1)
 
 
 def serial_score(values: Column, size: Column) -> Column:
     """The correlation of neighbouring symbols, in standard deviations."""
-    return _neighbour_score(F.transform(values, lambda value: (value - (size - 1) / 2) / F.sqrt((size**2 - 1) / 12)))
+    standardized = F.transform(values, lambda value: (value - (size - 1) / 2) / F.sqrt((size**2 - 1) / 12))
+    return _neighbour_products(standardized) / F.sqrt(F.size(values) - 1)
+
 
+def _neighbour_products(numbers: Column) -> Column:
+    return let(numbers, lambda x: total(F.transform(indexes(F.size(x) - 1), lambda n: x[n] * x[n + 1]), "double"))
 
-def _neighbour_score(standardized: Column) -> Column:
-    def score(values: Column) -> Column:
-        pairs = F.size(values) - 1
-        return total(F.transform(indexes(pairs), lambda n: values[n] * values[n + 1]), "double") / F.sqrt(pairs)
 
-    return let(standardized, score)
+def _jitter(values: Column, test: str) -> Column:
+    """A fixed draw from -1 to 1 per token. It smooths a count that moves in steps of two, so p-values spread evenly."""
+    return F.hash(values, F.lit(test)) / float(1 << 31)
 
 
 def _battery(values: Column, size: Column) -> Column:
-    """The Šidák-corrected p-value of the most extreme of the tests."""
-    tests = uniformity_score, runs_score, serial_score
+    """The tests' joint p-value by Fisher's method. Runs and serial correlation are judged together, as they overlap."""
+
+    def surprise(scores: Column) -> Column:
+        uniformity, runs, serial = (scores[place] for place in range(3))
+        order = (runs**2 - 2 * _TEST_CORRELATION * runs * serial + serial**2) / (1 - _TEST_CORRELATION**2)
+        return order / 2 - F.log(F.greatest(_upper_tail(uniformity), F.lit(sys.float_info.min)))
+
+    scores = F.array(*(test(values, size) for test in (uniformity_score, runs_score, serial_score)))
+    return let(let(scores, surprise), lambda x: F.exp(-x) * (1 + x))
 
-    def p_value(z: Column) -> Column:
-        # The normal tail as approximated by Börjesson and Sundberg (1979), good to 0.3% for any z >= 0.
-        tail = F.exp(-z * z / 2) / math.sqrt(2 * math.pi) / (0.661 * z + 0.339 * F.sqrt(z * z + 5.51))
-        return 1 - F.greatest(1 - 2 * tail, F.lit(0.0)) ** len(tests)
 
-    return let(F.greatest(*(F.abs(test(values, size)) for test in tests)), p_value)
+def _upper_tail(z: Column) -> Column:
+    """The standard normal tail as approximated by Börjesson and Sundberg (1979), good to 0.3%."""
+    tail = F.exp(-z * z / 2) / math.sqrt(2 * math.pi) / (0.661 * F.abs(z) + 0.339 * F.sqrt(z * z + 5.51))
+    return F.when(z >= 0, tail).otherwise(1 - tail)

@@ -38,8 +38,9 @@ class Shape:
         return let(matches(text, self.pattern, self.group), placed)
 
 
+_ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 SHAPES = {
-    "assign": Shape(r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
+    "assign": Shape(_ASSIGNMENT, group=2, min_length=12),
     "access": Shape("AKIA[A-Z0-9]{14,}"),
     "hex": Shape("[0-9a-f]{16,}"),
 }
@@ -65,7 +66,7 @@ def find_secrets(docs: DataFrame, policy: SecretPolicy = SecretPolicy()) -> Data
 
 
 def mask_secrets(docs: DataFrame, policy: SecretPolicy = SecretPolicy()) -> DataFrame:
-    """Replace every secret in `text` by the mask, overlapping ones together. Other texts, also null ones, stay as is."""
+    """Replace every secret in `text` by the mask, overlapping ones together. Null texts stay null."""
     secrets = F.col("secrets")
     masked = _masked(F.col("text"), secrets["value_start"], secrets["end"], policy.mask)
     return release(_scanned(docs, policy), text=F.when(F.size(secrets) > 0, masked).otherwise(F.col("row.text")))
@@ -84,7 +85,7 @@ def candidates(text: Column, min_length: int) -> Column:
     def tokens_in(run: Column) -> Column:
         inner = F.filter(F.concat(*(shape.locate(run["value"]) for shape in alphabets)), has_both)
         shifted = F.transform(inner, lambda m: _match(run["start"] + m["start"], run["start"] + m["end"], m["value"]))
-        return let(F.sort_array(shifted), lambda found: F.filter(found, lambda m, n: ~m.eqNullSafe(F.get(found, n - 1))))
+        return let(F.sort_array(shifted), lambda own: F.filter(own, lambda m, n: ~m.eqNullSafe(F.get(own, n - 1))))
 
     runs = Shape(f"(?<![\\w+/-])(?=[A-Za-z_+/-]*+[0-9])[\\w+/-]{{{min_length},}}")
     return F.flatten(F.transform(runs.locate(text), tokens_in))
