@@ -1,68 +1,70 @@
 """Learning how far to trust each of several voters, without labels (Dawid and Skene, 1979).
 
-A vote is +1 (good), -1 (bad) or 0 (abstain). Voters are taken to err independently, given the truth.
+A vote is +1 (good), -1 (bad) or 0 (abstain). Every item is either good or one of a few kinds of bad, and given that,
+voters are taken to err independently. With a single bad class, the voters that know the commonest kind would vouch
+for all the others.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forewarn.llm.expressions import sigmoid
-
-# What is assumed before any votes are seen, and how many votes that counts for. A rule seldom rejects a good text,
-# but it knows only one kind of junk, so it misses most of the bad ones.
-_START_GOOD_SHARE, _START_ON_GOOD, _START_ON_BAD = 0.7, 0.98, 0.4
+# What is assumed before any votes are seen, and how many votes that counts for: the share of good items, and how
+# often a voter objects to a kind that it knows and to anything else.
+_START_GOOD_SHARE, _START_ON_KNOWN, _START_ON_OTHER = 0.7, 0.7, 0.02
 _START_WEIGHT = 10
+_LEAST_ON_KNOWN = 0.3
 _MAX_STEPS, _TOLERANCE = 500, 1e-9
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class LabelModel:
-    """The share of good items, and each voter's accuracy when it votes on a good and on a bad item."""
+    """The share of each class, the good one first, and per class how often each voter that votes says bad."""
 
-    good_share: float
-    accuracy_on_good: tuple[float, ...]
-    accuracy_on_bad: tuple[float, ...]
+    shares: np.ndarray
+    objections: np.ndarray
 
-    def evidence(self) -> tuple[float, np.ndarray, np.ndarray]:
-        """The prior log-odds of being good, and what each voter's vote for and against adds to them."""
-        on_good, on_bad = np.array(self.accuracy_on_good), np.array(self.accuracy_on_bad)
-        prior = np.log(self.good_share / (1 - self.good_share))
-        return float(prior), np.log(on_good / (1 - on_bad)), np.log((1 - on_good) / on_bad)
+    @property
+    def accuracies(self) -> np.ndarray:
+        """Per class and voter, the chance that a vote is right."""
+        return np.vstack([1 - self.objections[0], self.objections[1:]])
 
     def posterior(self, votes: list[Column]) -> Column:
         """The probability that an item with these votes is good."""
-        log_odds, in_favour, against = self.evidence()
-        for vote, plus, minus in zip(votes, in_favour.tolist(), against.tolist(), strict=True):
-            log_odds += F.lit([minus, 0.0, plus])[vote + 1]
-        return sigmoid(log_odds)
+        chances = np.log(np.stack([self.objections, np.ones_like(self.objections), 1 - self.objections], axis=-1))
+        odds = F.lit(1.0)
+        for share, evidence in zip(self.shares[1:] / self.shares[0], chances[1:] - chances[0], strict=True):
+            terms = (F.lit(weights)[vote + 1] for weights, vote in zip(evidence.tolist(), votes, strict=True))
+            odds += float(share) * F.exp(sum(terms))
+        return 1 / odds
 
 
-def fit_label_model(rows: DataFrame, votes: list[Column]) -> LabelModel:
-    """Estimate the model from all rows by expectation-maximisation.
+def fit_label_model(rows: DataFrame, votes: list[Column], kinds: Sequence[Sequence[bool]]) -> LabelModel:
+    """Estimate the model from all rows by expectation-maximisation. `kinds` tells which voters know each bad kind.
 
     One aggregation counts the rows per pattern of votes. There are at most 3 ** len(votes) patterns, and they are all
-    that the iterations need. No voter is taken to be worse than chance, which keeps good and bad from changing places.
+    that the iterations need. No voter is taken to be worse than chance, and each keeps objecting to the kinds that it
+    knows, so a bad class can't turn into a second good one.
     """
     counted = rows.groupBy(*(vote.alias(f"vote_{number}") for number, vote in enumerate(votes))).count().collect()
     table = np.array(sorted(counted), np.int64).reshape(-1, len(votes) + 1)
-    says_good, says_bad, counts = table[:, :-1] > 0, table[:, :-1] < 0, table[:, -1]
-
-    def smoothed(right: np.ndarray, total: np.ndarray, start: float) -> np.ndarray:
-        return (right + _START_WEIGHT * start) / (total + _START_WEIGHT)
+    says_good, says_bad, counts = table[:, :-1] > 0, table[:, :-1] < 0, table[:, -1:]
 
-    model = LabelModel(_START_GOOD_SHARE, (_START_ON_GOOD,) * len(votes), (_START_ON_BAD,) * len(votes))
-    earlier = np.zeros(len(counts))
+    knows = np.array([[False] * len(votes), *kinds])
+    shares = np.array([_START_GOOD_SHARE, *[(1 - _START_GOOD_SHARE) / len(kinds)] * len(kinds)])
+    model = start = LabelModel(shares, np.where(knows, _START_ON_KNOWN, _START_ON_OTHER))
+    earlier = 0.0
     for _ in range(_MAX_STEPS):
-        prior, in_favour, against = model.evidence()
-        chances = 1 / (1 + np.exp(-(prior + says_good @ in_favour + says_bad @ against)))
+        joint = np.log(model.shares) + says_bad @ np.log(model.objections.T) + says_good @ np.log1p(-model.objections.T)
+        chances = np.exp(joint - np.logaddexp.reduce(joint, axis=1, keepdims=True))
         if np.allclose(chances, earlier, rtol=0, atol=_TOLERANCE):
             break
-        good, bad, earlier = counts * chances, counts * (1 - chances), chances
-        on_good = smoothed(good @ says_good, good @ (says_good | says_bad), _START_ON_GOOD)
-        on_bad = np.maximum(smoothed(bad @ says_bad, bad @ (says_good | says_bad), _START_ON_BAD), 1 - on_good)
-        good_share = float(smoothed(good.sum(), counts.sum(), _START_GOOD_SHARE))
-        model = LabelModel(good_share, tuple(on_good.tolist()), tuple(on_bad.tolist()))
+        members, earlier = (counts * chances).T, chances
+        voted = members @ (says_good | says_bad) + _START_WEIGHT
+        objections = (members @ says_bad + _START_WEIGHT * start.objections) / voted
+        shares = (members.sum(axis=1) + _START_WEIGHT * start.shares) / (counts.sum() + _START_WEIGHT)
+        model = LabelModel(shares, np.maximum(objections, np.maximum(objections[0], _LEAST_ON_KNOWN * knows)))
     return model

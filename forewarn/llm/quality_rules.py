@@ -24,6 +24,7 @@ class Rule:
     """Votes good if `part / whole` is at most `good`, bad if it is at least `bad`, and otherwise abstains.
 
     `part` and `whole` are SQL over the counts of `text_counts`. A rule also abstains where the whole is zero.
+    `knows` names the kinds of junk that it is meant to catch.
     """
 
     name: str
@@ -31,6 +32,7 @@ class Rule:
     whole: str
     good: float
     bad: float
+    knows: tuple[str, ...] = ("junk",)
 
     def vote(self) -> Column:
         ratio = F.try_divide(F.expr(self.part), F.expr(self.whole))
@@ -38,17 +40,18 @@ class Rule:
 
 
 RULES = (
-    Rule("symbols", "n_symbols", "n_words", 0.02, 0.1),
-    Rule("non_letters", "word_chars - n_letters", "word_chars", 0.08, 0.2),
-    Rule("letterless_words", "n_words - n_letter_words", "n_words", 0.05, 0.15),
-    Rule("irregular_words", "n_words - n_plain_words", "n_words", 0.1, 0.2),
-    Rule("doubled_marks", "n_mark_runs", "n_words", 0.01, 0.1),
-    Rule("capitals", "n_capitals", "n_letters", 0.15, 0.4),
-    Rule("long_words", "word_chars", "n_words", 8, 15),
-    Rule("stutter", "n_stutters", "n_words", 0.08, 0.2),
-    Rule("small_vocabulary", "ln(n_words) - ln(n_distinct_words)", "ln(n_words)", 0.15, 0.3),
-    Rule("repeated_passages", "n_repeat_words", "n_words", 0.05, 0.2),
-    Rule("repeated_lines", "n_dup_lines", "n_lines", 0.1, 0.4),
+    Rule("symbols", "n_symbols", "n_words", 0.02, 0.1, ("noise", "tables")),
+    Rule("non_letters", "word_chars - n_letters", "word_chars", 0.08, 0.2, ("noise", "tables", "shouting")),
+    Rule("letterless_words", "n_words - n_letter_words", "n_words", 0.05, 0.15, ("tables",)),
+    Rule("irregular_words", "n_words - n_plain_words", "n_words", 0.1, 0.2, ("noise", "tables", "shouting")),
+    Rule("doubled_marks", "n_mark_runs", "n_words", 0.01, 0.1, ("noise", "shouting")),
+    Rule("capitals", "n_capitals", "n_letters", 0.15, 0.4, ("shouting",)),
+    Rule("long_words", "word_chars", "n_words", 8, 15, ("noise",)),
+    Rule("stutter", "n_stutters", "n_words", 0.08, 0.2, ("repetition",)),
+    Rule("long_stutter", "n_long_stutters", "n_words", 0.02, 0.1, ("repetition",)),
+    Rule("small_vocabulary", "ln(n_words) - ln(n_distinct_words)", "ln(n_words)", 0.15, 0.3, ("repetition",)),
+    Rule("repeated_passages", "n_repeat_words", "n_words", 0.05, 0.2, ("repetition",)),
+    Rule("repeated_lines", "n_dup_lines", "n_lines", 0.1, 0.4, ("repetition",)),
 )
 
 
@@ -64,6 +67,11 @@ class QualityPolicy:
     def votes(self) -> list[Column]:
         return [rule.vote() for rule in self.rules]
 
+    def fit(self, counts: DataFrame) -> LabelModel:
+        """Learn the rules' accuracies from the counts of all texts."""
+        kinds = sorted({kind for rule in self.rules for kind in rule.knows})
+        return fit_label_model(counts, self.votes(), [[kind in rule.knows for rule in self.rules] for kind in kinds])
+
     def verdict(self, model: LabelModel) -> dict[str, Column]:
         """`base_failed` (an absolute limit is broken), `kept` and the posterior `quality`, from the counts."""
         words, quality = F.col("n_words"), model.posterior(self.votes())
@@ -95,6 +103,9 @@ def text_counts(rows: DataFrame) -> DataFrame:
         "n_plain_words": F.size(matches(text, _PLAIN_WORD)),
         "n_mark_runs": F.size(matches(text, r"[!?#*$%&|~=_]{2,}")),
         "n_stutters": F.size(F.filter(words, lambda word, place: word == F.get(words, place - 1))),
+        "n_long_stutters": F.size(
+            F.filter(words, lambda word, n: (word == F.get(words, n - 1)) & (word == F.get(words, n - 2)))
+        ),
         "n_distinct_words": F.size(F.array_distinct(words)),
     }
     counted = computed_once(computed_once(rows, **parts), **{name: n.cast("long") for name, n in counts.items()})
@@ -107,13 +118,13 @@ def judge_quality(docs: DataFrame, policy: QualityPolicy = QualityPolicy()) -> D
     A null or empty text has no words, so it fails. Repeated rows are judged alike, and each counts in the estimate.
     """
     counts = stored(text_counts(docs.select("doc_id", text_of().alias("text"))), "text-counts")
-    return counts.withColumns(policy.verdict(fit_label_model(counts, policy.votes())))
+    return counts.withColumns(policy.verdict(policy.fit(counts)))
 
 
 def keep_good_documents(docs: DataFrame, policy: QualityPolicy = QualityPolicy()) -> DataFrame:
     """The rows that `judge_quality` keeps, with all their columns. The texts are read twice and never shuffled."""
     counts = text_counts(enclose(docs, text=text_of()))
-    return release(counts.where(policy.verdict(fit_label_model(counts, policy.votes()))["kept"]))
+    return release(counts.where(policy.verdict(policy.fit(counts))["kept"]))
 
 
 def _words_in_repeated_windows(words: Column) -> Column:
