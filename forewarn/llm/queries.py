@@ -64,7 +64,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's learned quality. Documents have no URL, so their source is the host and their language the path."""
+    """Each document's learned quality. For want of a URL, its source is the host and its language the path."""
     docs = table(spark, data_dir, "documents")
     return quality_classifier.score_quality(docs, _classifier(spark, data_dir), host="source", path="lang")
 
