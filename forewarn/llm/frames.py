@@ -8,6 +8,7 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forewarn.operators.joins import MAX_BROADCAST_ROWS
 from forewarn.scratch import new_folder
 
 MAX_HOT_KEYS = 4096
@@ -23,6 +24,11 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def broadcast_if_few(lookup: DataFrame) -> DataFrame:
+    """Mark a narrow table for broadcast if counting shows it to be small. A larger one takes a shuffle join."""
+    return F.broadcast(lookup) if lookup.count() <= MAX_BROADCAST_ROWS else lookup
+
+
 def broadcast_model(spark: SparkSession, model: object) -> Broadcast:
     """Send an object of bounded size to the executors together with its code, which a plain broadcast leaves out."""
 

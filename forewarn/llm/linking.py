@@ -21,9 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forewarn.llm.components import LINKS, components, smallest_connected
-from forewarn.llm.frames import broadcast_model, salted_join, stored, text_of
+from forewarn.llm.frames import broadcast_if_few, broadcast_model, salted_join, stored, text_of
 from forewarn.llm.words import mixed, shingles
-from forewarn.operators.joins import broadcast_if_small
 
 _MATRIX_CELLS = 1 << 21
 _ROUNDING = 1e-6
@@ -66,18 +65,22 @@ def copy_classes(docs: DataFrame, fit: Callable[[DataFrame], Measure], likeness:
     texts = texts.withColumn("digest", F.unhex(F.sha2("text", 256)))
     digests = stored(texts.drop("text"), "text-digests")
     copies = stored(_with_first(digests, "digest").where("doc_id > first").distinct(), "equal-texts")
-    spare = broadcast_if_small(copies.drop("first"))
-    distinct = texts.where("doc_id is not null").join(spare, ["doc_id", "digest"], "left_anti").drop("digest")
+    named, spare = texts.where("doc_id is not null"), broadcast_if_few(copies.drop("first"))
 
-    measure = broadcast_model(docs.sparkSession, fit(distinct))
-    members = _cell_members(distinct, measure, likeness)
+    def without_copies(rows: DataFrame) -> DataFrame:
+        return rows.join(spare, ["doc_id", "digest"], "left_anti").drop("digest")
+
+    measure = broadcast_model(docs.sparkSession, fit(without_copies(named)))
+    members = _cell_members(without_copies(stored(_banded(named, measure, likeness), "bands")))
+    wanted = broadcast_if_few(stored(members.select("doc_id").distinct(), "candidates"))
+    candidates = stored(named.drop("digest").join(wanted, "doc_id", "left_semi").distinct(), "candidate-texts")
     loads = members.groupBy("cell").agg(F.sum("load").alias("cell_load"))
     large = stored(loads.where("cell_load > 1"), "large-cells")
 
-    found = _verified_links(_random_blocks(members, large), distinct, measure, likeness)
+    found = _verified_links(_random_blocks(members, large), candidates, measure, likeness)
     classes = components(found.union(copies.select("doc_id", "first")))
     if not large.isEmpty():
-        found = _verified_links(_block_pairs(members, large, classes), distinct, measure, likeness)
+        found = _verified_links(_block_pairs(members, large, classes), candidates, measure, likeness)
         classes = components(found.union(classes))
     return _with_class(digests, classes).select("doc_id", "class_id")
 
@@ -117,8 +120,8 @@ def _with_class(rows: DataFrame, classes: DataFrame) -> DataFrame:
     return known.withColumn("class_id", F.coalesce("class_id", "doc_id"))
 
 
-def _cell_members(texts: DataFrame, measure: Broadcast, likeness: Likeness) -> DataFrame:
-    """`cell`, `doc_id` and the document's `load`, as a share of one block."""
+def _banded(texts: DataFrame, measure: Broadcast, likeness: Likeness) -> DataFrame:
+    """Replace each text by its `buckets` and its `load`, as a share of one block."""
     places = np.arange(likeness.bands * likeness.band_size, dtype=np.uint64)
 
     @F.arrow_udf("array<long>")
@@ -131,8 +134,11 @@ def _cell_members(texts: DataFrame, measure: Broadcast, likeness: Likeness) -> D
         return pa.ListArray.from_arrays(offsets, keys.view(np.int64).ravel())
 
     load = F.greatest(F.octet_length("text") / likeness.block_bytes, F.lit(1 / likeness.block_documents))
-    banded = texts.select("doc_id", load.cast("decimal(18, 9)").alias("load"), buckets("text").alias("bucket"))
-    postings = stored(banded.withColumn("bucket", F.explode_outer("bucket")), "bands")
+    return texts.withColumns({"load": load.cast("decimal(18, 9)"), "buckets": buckets("text")}).drop("text")
+
+
+def _cell_members(banded: DataFrame) -> DataFrame:
+    postings = banded.select("doc_id", "load", F.explode("buckets").alias("bucket"))
     return stored(_with_first(postings, "bucket").selectExpr("first as cell", "doc_id", "load").distinct(), "cells")
 
 
@@ -186,5 +192,5 @@ def _verified_links(seats: DataFrame, texts: DataFrame, measure: Broadcast, like
         for found in batched(links(batches), 10_000):
             yield pa.record_batch(list(np.array(found).T), ["node", "root"])
 
-    tiles = texts.join(broadcast_if_small(stored(seats, "seats")), "doc_id").select("tile", "node", "text")
+    tiles = texts.join(seats, "doc_id").select("tile", "node", "text")
     return tiles.repartition("tile").sortWithinPartitions("tile").mapInArrow(verify, LINKS)

@@ -3,6 +3,7 @@
 Boilerplate that much of the corpus has weighs little, so it neither makes nor breaks a match.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -10,10 +11,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forewarn.llm.frames import enclose, release, stored, text_of
+from forewarn.llm.frames import broadcast_if_few, enclose, release, stored, text_of
 from forewarn.llm.linking import Likeness, copy_classes
 from forewarn.llm.words import ranges, shingles
-from forewarn.operators.joins import broadcast_if_small
 
 # Every shingle is taken to occur in this share of the texts besides those that have it. Without that, the more near
 # copies a text had, the less its own shingles would weigh against their edits, until they no longer matched.
@@ -56,7 +56,7 @@ class WeightedMinHash:
         return chosen
 
     def features(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each repeat of a shingle is a feature with the weight it adds, so shared features sum to the lesser weight."""
+        """Each repeat of a shingle is a feature with the weight it adds, so shared ones sum to the lesser weight."""
         ids, counts = np.unique(hashes, return_counts=True)
         ids, earlier = np.repeat(ids, counts), ranges(np.zeros_like(counts), counts)
         added = np.where(earlier == 0, 1, np.log1p(1 / np.maximum(earlier, 1), dtype=np.float32))
@@ -71,28 +71,31 @@ def inverse_document_frequencies(texts: DataFrame, shingle_words: int) -> np.nda
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(_COUNTERS, np.uint32)
+        counts, seen = np.zeros(_COUNTERS, np.uint32), 0
         for batch in batches:
+            seen += len(batch)
             for hashes in shingles(batch["text"], shingle_words):
                 counts[_counter(hashes)] += 1
-        if counts.any():
-            shards = [shard.tobytes() for shard in counts.reshape(_COUNTER_SHARDS, -1)]
-            yield pa.record_batch([np.arange(_COUNTER_SHARDS), shards], ["shard", "counts"])
+        if seen:
+            shards = np.insert(counts.reshape(_COUNTER_SHARDS, -1), 0, seen, axis=1)
+            yield pa.record_batch([np.arange(_COUNTER_SHARDS), list(map(bytes, shards))], ["shard", "counts"])
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((_COUNTER_SHARDS, _COUNTERS // _COUNTER_SHARDS), np.int64)
+        sums = defaultdict(np.int64)
         for batch in batches:
             for shard, counts in zip(batch["shard"].to_pylist(), batch["counts"], strict=True):
                 sums[shard] += np.frombuffer(counts.as_buffer(), np.uint32)
-        for shard in np.flatnonzero(sums.any(axis=1)):
-            yield pa.record_batch([[shard], [sums[shard].tobytes()]], ["shard", "counts"])
+        for shard, counts in sums.items():
+            yield pa.record_batch([[shard], [bytes(counts)]], ["shard", "counts"])
 
+    # Each shard of the counters begins with the number of texts.
     schema = "shard long, counts binary"
-    totals = np.zeros((_COUNTER_SHARDS, _COUNTERS // _COUNTER_SHARDS), np.int64)
+    shares = np.zeros((_COUNTER_SHARDS, _COUNTERS // _COUNTER_SHARDS))
     summed = texts.select("text").mapInArrow(count, schema).repartition("shard").mapInArrow(add_up, schema)
-    for shard, counts in summed.collect():
-        totals[shard] = np.frombuffer(counts, np.int64)
-    return np.log1p(1 / (totals.ravel() / max(texts.count(), 1) + IDF_SMOOTHING))
+    for shard, packed in summed.collect():
+        counts = np.frombuffer(packed, np.int64)
+        shares[shard] = counts[1:] / counts[0]
+    return np.log1p(1 / (shares.ravel() + IDF_SMOOTHING))
 
 
 def near_copy_classes(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
@@ -116,10 +119,10 @@ def drop_near_copies(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFr
     crowded = classes.where("doc_id != class_id or count > 1").selectExpr("doc_id", "doc_id = class_id as stays")
     crowded = stored(crowded, "near-copies")
     rows = enclose(docs, doc_id=F.col("doc_id").cast("long"), text=text_of())
-    alone = rows.join(broadcast_if_small(crowded), "doc_id", "left_anti")
+    alone = rows.join(broadcast_if_few(crowded), "doc_id", "left_anti")
     if crowded.where("stays").isEmpty():
         return release(alone)
-    repeated = rows.join(broadcast_if_small(crowded.where("stays")), "doc_id", "left_semi")
+    repeated = rows.join(broadcast_if_few(crowded.where("stays")), "doc_id", "left_semi")
     return release(alone).union(release(repeated.groupBy("doc_id").agg(F.min_by("row", "text").alias("row"))))
 
 
