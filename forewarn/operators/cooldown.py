@@ -106,21 +106,27 @@ def _seeds(rows: DataFrame, segments: Segments, policies: Sequence[Policy]) -> D
     """For each segment of a cut series and each policy, the time of the last alert before the segment."""
     keys, series = segments.keys, segments.series
     hits = rows.where(segments.is_cut).select(*keys, "_micros", "score")
-    outcomes = hits.groupBy(*keys).applyInArrow(
-        lambda segment: _outcomes(segment, keys, policies),
-        _schema(hits, keys, "_seed_of int, prior_by bigint, last_alert bigint"),
-    )
+
+    def outcomes_of(segment: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _outcomes(segment, keys, policies).to_batches()
+
+    schema = _schema(hits, keys, "_seed_of int, prior_by bigint, last_alert bigint")
+    outcomes = hits.groupBy(*keys).applyInArrow(outcomes_of, schema)
     chains = outcomes.repartition(*series, "_seed_of").sortWithinPartitions(*series, "_seed_of", SEGMENT, "prior_by")
     return chains.mapInArrow(partial(_link, series=series), _schema(hits, keys, "_seed_of int, _micros bigint"))
 
 
-def _outcomes(segment: pa.Table, keys: Sequence[str], policies: Sequence[Policy]) -> pa.Table:
+def _outcomes(segment: Iterator[pa.RecordBatch], keys: Sequence[str], policies: Sequence[Policy]) -> pa.Table:
     """How a segment can end: with `last_alert`, if the alert before the segment was at `prior_by` at the latest.
 
     The first row that applies holds. Only hits up to one cooldown into the segment can be its first alert, and
-    neighbours among them that end alike share a row.
+    neighbours among them that end alike share a row. Of each batch, only the best score per instant is held.
     """
-    micros, scores = segment["_micros"].to_numpy(), segment["score"].to_numpy()
+    instants = []
+    for batch in segment:
+        first_row = batch.select(keys).take([0])
+        instants.append(pa.table(batch).group_by("_micros", use_threads=False).aggregate([("score", "max")]))
+    micros, scores = (pa.concat_tables(instants)[name].to_numpy() for name in ("_micros", "score_max"))
     numbers, limits, lasts = [], [], []
     for number, policy in enumerate(policies):
         times = np.unique(micros[scores >= policy.threshold])
@@ -134,7 +140,7 @@ def _outcomes(segment: pa.Table, keys: Sequence[str], policies: Sequence[Policy]
         limits.append(times[: len(endings)][distinct] - policy.cooldown)
         lasts.append(endings[distinct])
     added = [np.concatenate(parts) for parts in (numbers, limits, lasts)]
-    identity = segment.select(keys).take(np.zeros(len(added[0]), dtype=int))
+    identity = first_row.take(np.zeros(len(added[0]), dtype=int))
     return pa.table([*identity.columns, *added], names=[*keys, "_seed_of", "prior_by", "last_alert"])
 
 

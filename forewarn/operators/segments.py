@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from forewarn.functions.numeric import count_at_most
-from forewarn.session import estimated_bytes
+from forewarn.session import estimated_bytes, persisted
 
 SEGMENT = "_segment"
 OWN = "_own"
@@ -41,12 +41,11 @@ _KEY_BYTES = 40
 Columns = Mapping[str, Column]
 
 
-def _segment_rows(rows: DataFrame, series: Sequence[str], smallest: int) -> int | None:
+def _segment_rows(sample: DataFrame, rate: float, series: Sequence[str], smallest: int) -> int | None:
     """A segment size that gives each shuffle partition several segments, or None if no series is long enough to cut."""
-    rate = min(SAMPLES_PER_SEGMENT / smallest, 1.0)
-    lengths = rows.select(*series).sample(rate, seed=0).groupBy(*series).agg((F.count("*") / rate).alias("_length"))
+    lengths = sample.groupBy(*series).agg((F.count("*") / rate).alias("_length"))
     total, longest = (int(value or 0) for value in lengths.agg(F.sum("_length"), F.max("_length")).first())
-    balanced = total // (4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    balanced = total // (4 * int(sample.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     size = max(smallest, min(balanced, PREFERRED_MAX_ROWS), total // MAX_CUTS + 1)
     return size if longest >= 1.5 * size else None
 
@@ -72,20 +71,26 @@ class Segments:
     ) -> Self:
         """Choose cuts for work that looks up to `before` rows back and `after` rows ahead.
 
-        This reads the key columns up to twice, so give it rows that are cheap to compute. If the work looks back
-        or ahead, the order must be unique within a series.
+        This reads the key columns once, so give it rows that are cheap to compute. If the work looks back or ahead,
+        the order must be unique within a series.
         """
         whole = cls(tuple(series), tuple(order))
         overlap = 2 * (before + after + 1)
         smallest = max(int(rows.sparkSession.conf.get(MIN_ROWS_OPTION, str(MIN_ROWS))), overlap)
-        is_small = estimated_bytes(rows.select(*series, *order)) < smallest * _KEY_BYTES
-        if is_small or not (size := _segment_rows(rows, series, smallest)):
+        if estimated_bytes(rows.select(*series, *order)) < smallest * _KEY_BYTES:
             return whole
-        stride = max(min(SAMPLES_PER_SEGMENT, size), overlap)
-        sample = rows.select(*series, whole._key(rows).alias("_key")).sample(stride / size, seed=0)
-
+        rate = min(max(SAMPLES_PER_SEGMENT, overlap) / smallest, 1.0)
+        keys = rows.select(*series, *order).sample(rate, seed=0).select(*series, whole._key(rows).alias("_key"))
+        with persisted(keys) as sample:
+            if not (size := _segment_rows(sample, rate, series, smallest)):
+                return whole
+            stride = max(min(SAMPLES_PER_SEGMENT, size), overlap)
+            return whole._cut(sample.sample(min(stride / size / rate, 1.0), seed=1 << 32), stride, before, after)
+
+    def _cut(self, sample: DataFrame, stride: int, before: int, after: int) -> Self:
+        """Cut at every `stride`-th sampled key of a series."""
         # Sampled rows are real rows, so at least n rows lie between a cut and the n-th sample next to it.
-        along = Window.partitionBy(*series).orderBy("_key")
+        along = Window.partitionBy(*self.series).orderBy("_key")
         cut = F.struct(
             F.col("_key").alias("first"),
             F.lag("_key", before).over(along).alias("shared_from"),
@@ -93,11 +98,11 @@ class Segments:
         )
         chosen = (F.row_number().over(along) % stride == 0) & F.lead("_key", stride // 2).over(along).isNotNull()
         cuts = sample.withColumns({"_cut": cut, "_chosen": chosen}).where("_chosen")
-        found = dict(cuts.select(F.to_json("_cut"), F.xxhash64(*series)).collect())
+        found = dict(cuts.select(F.to_json("_cut"), F.xxhash64(*self.series)).collect())
         if not found:
-            return whole
+            return self
         return replace(
-            whole,
+            self,
             overlaps=bool(before or after),
             cuts=F.sort_array(F.from_json(F.lit(f"[{','.join(found)}]"), ArrayType(cuts.schema["_cut"].dataType))),
             cut_count=len(found),
