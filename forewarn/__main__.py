@@ -17,7 +17,7 @@ from forewarn.streaming.feed import Feed
 from forewarn.streaming.health import IncidentDetection, ReportingSessions, ServiceStatus
 from forewarn.streaming.ingest import ContractRouting, RequestRollup
 from forewarn.streaming.job import LiveJob
-from forewarn.streaming.scoring import ModelScoring, RollingFeatures
+from forewarn.streaming.scoring import FeatureJob, ModelScoring, RollingFeatures
 
 # Each kind of delivery, with its reader and the job that takes it in.
 DELIVERIES = {
@@ -27,8 +27,13 @@ DELIVERIES = {
     "uploads": (inputs.upload_lines, ingest.ingest_uploads),
     "requests": (inputs.request_log, ingest.roll_up_requests),
     "resends": (inputs.telemetry_resends, workflow.take_resends),
+    "minutes": (inputs.telemetry, ingest.upsert_minutes),
+    "resent-minutes": (inputs.telemetry_resends, ingest.upsert_resends),
+    "outside-gold": (inputs.outside_gold, training.import_gold),
 }
 
+RUNS = {"run": workflow.FULL_RUN, "refresh": workflow.REFRESH}
+
 FEEDS = {"telemetry": schemas.TELEMETRY, "request_log": schemas.REQUEST, "predictions": schemas.PREDICTION}
 
 # Each live job, with the feeds that it reads.
@@ -60,8 +65,9 @@ def _parser() -> argparse.ArgumentParser:
     take_in.add_argument("kind", choices=DELIVERIES)
     take_in.add_argument("data_dir", help="folder that holds the delivered tables")
 
-    run = commands.add_parser("run", help=f"run {', '.join(workflow.FULL_RUN)}")
-    run.add_argument("run_id", help="name of the run; give it again to resume after a stop")
+    for name, stages in RUNS.items():
+        run = commands.add_parser(name, help=f"run {', '.join(stages)}")
+        run.add_argument("run_id", help="name of the run; give it again to resume after a stop")
 
     stage = commands.add_parser("stage", help="run single stages")
     stage.add_argument("stages", nargs="+", choices=workflow.STAGES)
@@ -71,6 +77,7 @@ def _parser() -> argparse.ArgumentParser:
     live.add_argument("feeds_dir", help=f"folder that holds the feeds {', '.join(FEEDS)}")
     live.add_argument("--every", help="trigger interval such as '1 minute'; without it, catch up and stop")
     live.add_argument("--model", default=training.BOOSTED, help="saved model that model_scoring uses")
+    live.add_argument("--from-silver", action="store_true", help="let rolling features continue where silver ends")
     return parser
 
 
@@ -95,14 +102,17 @@ def main(argv: Sequence[str] | None = None) -> None:
         case "ingest":
             read, take_in = DELIVERIES[args.kind]
             take_in(lake, read(lake.spark, args.data_dir))
-        case "run":
-            workflow.run(lake, args.run_id)
+        case "run" | "refresh":
+            workflow.run(lake, args.run_id, RUNS[args.command])
         case "stage":
             for stage in args.stages:
                 workflow.STAGES[stage](lake)
         case "live":
             trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
-            _live_job(lake, args.job, args.feeds_dir, args.model).start(**trigger).awaitTermination()
+            job = _live_job(lake, args.job, args.feeds_dir, args.model)
+            if args.from_silver and isinstance(job, FeatureJob):
+                job.continue_from_silver()
+            job.start(**trigger).awaitTermination()
 
 
 if __name__ == "__main__":

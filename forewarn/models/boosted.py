@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from itertools import accumulate, islice
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -10,10 +11,12 @@ from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forewarn.functions.numeric import double_array
 from forewarn.models import shapley
+from forewarn.models.deployment import Deployable
 from forewarn.models.matrices import map_to_arrays, map_to_numbers
 from forewarn.models.training_data import class_sizes, input_values, training_frame
-from forewarn.operators import ranking, thresholds
+from forewarn.operators import ranking
 from forewarn.schemas import LABEL, require_columns, small_table
 from forewarn.scratch import checkpointed, shared_folder
 from forewarn.settings import BoostingSettings
@@ -31,7 +34,7 @@ _CURVE = {
 
 
 @dataclass(frozen=True, eq=False)
-class BoostedModel:
+class BoostedModel(Deployable):
     """The nodes of all trees, tree after tree, starting at `roots`.
 
     A row goes `left` if its input number `feature` is at most `cut`. A leaf points to itself and adds its `value`
@@ -47,7 +50,6 @@ class BoostedModel:
     value: np.ndarray
     cover: np.ndarray
     depth: int
-    threshold: float = thresholds.UNREACHED_THRESHOLD
 
     def first_trees(self, count: int) -> Self:
         """The model as it stood after `count` trees."""
@@ -61,13 +63,23 @@ class BoostedModel:
         values = input_values(self.inputs)
         return rows.withColumn("score", map_to_numbers(values, lambda matrix: _logistic(sum(self.tree_values(matrix)))))
 
-    def staged_scores(self, values: Column) -> Column:
-        """A row's score after each tree, given the row's `input_values`."""
-        return map_to_arrays(values, lambda matrix: _logistic(np.cumsum(list(self.tree_values(matrix)), axis=0)).T)
+    def begins_with(self, other: Self) -> bool:
+        """Whether another model's trees are, up to rounding, the first trees of this one."""
+        start = self.first_trees(len(other.roots))
+        same_splits = all(np.array_equal(getattr(start, n), getattr(other, n)) for n in ("feature", "cut", "left"))
+        return same_splits and np.allclose(start.value, other.value, rtol=0, atol=1e-12)
+
+    def staged_scores(self, values: Column, skipped: int = 0) -> Column:
+        """A row's score after each tree but the first `skipped`, given the row's `input_values`."""
+
+        def staged(matrix: np.ndarray) -> np.ndarray:
+            return _logistic(np.stack(list(islice(accumulate(self.tree_values(matrix)), skipped, None)), axis=1))
+
+        return map_to_arrays(values, staged)
 
     def contributions(self, values: Column) -> Column:
         """Each input's Shapley contribution to a row's log odds, given the row's `input_values`."""
-        return map_to_arrays(values, lambda matrix: shapley.contributions(self, matrix))
+        return map_to_arrays(values, shapley.LeafPaths(self).contributions)
 
     def tree_values(self, matrix: np.ndarray) -> Iterator[np.ndarray]:
         """What each tree in turn adds to the log odds of a batch of rows."""
@@ -94,11 +106,13 @@ class BoostingResult(NamedTuple):
 def fit_boosted(train: DataFrame, val: DataFrame, inputs: Sequence[str], settings: BoostingSettings) -> BoostingResult:
     """Boost on `train`, with positives weighted up to match the negatives, until `val` stops improving.
 
-    Spark ML can neither watch average precision nor add trees to a fitted model. So a batch of trees is fitted and
-    all its prefixes are judged in one pass. If the stop has not come by then, a much longer batch is fitted anew.
+    Spark ML can neither watch average precision nor add trees to a fitted model. So a batch of trees is fitted, and
+    its prefixes are judged up to the stop. If that has not come, a longer batch is fitted anew; having the same seed,
+    it begins with the same trees, which are not judged again.
     """
     sizes = class_sizes(train)
-    if val.where(LABEL).isEmpty():
+    val_rows, val_positives = val.agg(F.count("*"), F.count_if(LABEL)).first()
+    if not val_positives:
         raise ValueError("early stopping needs at least one positive validation row")
     weight = F.when(F.col(LABEL), sizes.negatives / sizes.positives).otherwise(1.0)
     frame = training_frame(train, inputs, sizes, weight, rows_worth_a_task=5_000)
@@ -111,17 +125,21 @@ def fit_boosted(train: DataFrame, val: DataFrame, inputs: Sequence[str], setting
         checkpointInterval=5,
         seed=settings.seed,
     )
-    trees = min(2 * settings.patience, settings.max_trees)
-    while True:
-        model = from_spark(train.sparkSession, booster.setMaxIter(trees).fit(frame), inputs)
-        stages = _validation_stages(model, val)
-        best = best_stage([stage.average_precision for stage in stages], settings.patience)
-        if best + settings.patience <= trees or trees == settings.max_trees:
-            break
-        trees = min(4 * best, settings.max_trees)
-        log.info("Validation quality still rose at tree %d; fitting %d trees.", best, trees)
 
-    rows = [(*stage, stage.round_no == best) for stage in stages[: best + settings.patience]]
+    def fit(trees: int) -> BoostedModel:
+        log.info("Fitting %d trees.", trees := min(trees, settings.max_trees))
+        return from_spark(train.sparkSession, booster.setMaxIter(trees).fit(frame), inputs)
+
+    model, quality, best = fit(2 * settings.patience), [], 1
+    while len(quality) < (stop := min(best + settings.patience, settings.max_trees)):
+        if len(quality) == len(model.roots):
+            shorter, model = model, fit(4 * best)
+            quality = quality if model.begins_with(shorter) else []
+        else:
+            quality += _average_precisions(model.first_trees(stop), val, skipped=len(quality))
+        best = best_stage(quality, settings.patience)
+
+    rows = [(number, val_rows, val_positives, value, number == best) for number, value in enumerate(quality, 1)]
     return BoostingResult(model.first_trees(best), small_table(train.sparkSession, rows, _CURVE))
 
 
@@ -136,12 +154,16 @@ def best_stage(quality: Sequence[float], patience: int) -> int:
     return best + 1
 
 
-def _validation_stages(model: BoostedModel, val: DataFrame) -> list:
-    """One row per tree, in order, with the exact average precision of the model cut after that tree."""
-    staged = checkpointed(val.select(LABEL, model.staged_scores(input_values(model.inputs)).alias("scores")))
-    scores = staged.select(LABEL, F.posexplode("scores").alias("stage", "score"))
-    stages = ranking.summary(scores, ["stage"]).withColumn("round_no", F.col("stage") + 1)
-    return sorted(stages.select("round_no", "row_count", "positives", "average_precision").collect())
+def _average_precisions(model: BoostedModel, val: DataFrame, skipped: int) -> list[float]:
+    """The exact average precision of the model cut after each tree but the first `skipped`.
+
+    Scores below a stage's lowest positive can't affect it, so they are left out before anything is stored or ranked.
+    """
+    staged = F.posexplode(model.staged_scores(input_values(model.inputs), skipped)).alias("stage", "score")
+    lowest = sorted(val.where(LABEL).select(staged).groupBy("stage").min("score").collect())
+    floor = double_array([score for _, score in lowest])[F.col("stage")]
+    scores = checkpointed(val.select(LABEL, staged).where(F.col("score") >= floor))
+    return [stage.average_precision for stage in sorted(ranking.summary(scores, ["stage"]).collect())]
 
 
 def from_spark(spark: SparkSession, fitted: GBTClassificationModel, inputs: Sequence[str]) -> BoostedModel:

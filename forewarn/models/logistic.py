@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forewarn.functions.numeric import double_array
+from forewarn.models.deployment import Deployable
 from forewarn.models.matrices import gram_matrix, map_to_arrays
 from forewarn.models.training_data import class_sizes, input_sql, training_frame
-from forewarn.operators.thresholds import UNREACHED_THRESHOLD
 from forewarn.schemas import LABEL, require_columns, small_table
 from forewarn.scratch import checkpointed
 from forewarn.settings import LogisticSettings
@@ -23,7 +23,7 @@ _NOISE_VARIANCE = 1e-12
 
 
 @dataclass(frozen=True, eq=False)
-class LogisticModel:
+class LogisticModel(Deployable):
     """The log odds of an incident are `intercept + sum(coefficient * (input - center) / spread)`."""
 
     inputs: Sequence[str]
@@ -31,7 +31,6 @@ class LogisticModel:
     spread: np.ndarray
     coefficient: np.ndarray
     intercept: float
-    threshold: float = UNREACHED_THRESHOLD
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add `score`, the probability of an incident, as a plain column expression."""

@@ -17,22 +17,37 @@ if TYPE_CHECKING:
 # The bounds and training proportion of an input that a path does not test.
 _UNTESTED = (-np.inf, np.inf, 1.0)
 
+# Rows times leaves worked on at once.
+_BLOCK_CELLS = 1 << 16
 
-def contributions(model: "BoostedModel", matrix: np.ndarray) -> np.ndarray:
-    """One value per row and input. A row's values add up to its log odds minus the training rows' mean log odds."""
-    leaves, paths = zip(*_leaf_paths(model), strict=True)
-    feature, low, high, proportion = np.array(paths).transpose(2, 0, 1)
-    feature, leaf_values = feature.astype(int), model.value[list(leaves), None]
-    points, weights = np.polynomial.legendre.leggauss(model.depth // 2 + 1)
-    known, weights = (points[:, None, None] + 1) / 2, weights[:, None, None] / 2
-
-    result = np.empty(matrix.shape)
-    for number, row in enumerate(matrix):
-        gain = ((row[feature] > low) & (row[feature] <= high)) - proportion
-        factors = proportion + known * gain
-        others = (weights * factors.prod(axis=2, keepdims=True) / factors).sum(axis=0)
-        result[number] = np.bincount(feature.ravel(), (leaf_values * gain * others).ravel(), len(row))
-    return result
+
+class LeafPaths:
+    """Every leaf's conditions, laid out once per model as arrays of path position by leaf."""
+
+    def __init__(self, model: "BoostedModel"):
+        leaves, paths = zip(*_leaf_paths(model), strict=True)
+        feature, self._low, self._high, self._proportion = np.array(paths).transpose(2, 1, 0)[..., None]
+        self._feature, self._values = feature[..., 0].astype(int), model.value[list(leaves), None]
+        points, weights = np.polynomial.legendre.leggauss(model.depth // 2 + 1)
+        self._quadrature = list(zip((points + 1) / 2, weights / 2, strict=True))
+
+    def contributions(self, matrix: np.ndarray) -> np.ndarray:
+        """One value per row and input. A row's values add up to its log odds minus the training rows' mean."""
+        by_input = np.ascontiguousarray(matrix.T)
+        result = np.zeros(by_input.shape)
+        step = max(1, _BLOCK_CELLS // len(matrix))
+        for first in range(0, len(self._values), step):
+            block = np.s_[:, first : first + step]
+            tested, proportion = by_input[self._feature[block]], self._proportion[block]
+            gain = ((tested > self._low[block]) & (tested <= self._high[block])) - proportion
+            others = 0.0
+            for known, weight in self._quadrature:
+                factors = proportion + known * gain
+                others += weight * factors.prod(axis=0) / factors
+            cells = self._feature[block][..., None] * len(matrix) + np.arange(len(matrix))
+            shares = self._values[first : first + step] * gain * others
+            result += np.bincount(cells.ravel(), shares.ravel(), result.size).reshape(result.shape)
+        return result.T
 
 
 def _leaf_paths(model: "BoostedModel") -> Iterator[tuple[int, list[tuple]]]:

@@ -15,6 +15,10 @@ from forewarn.scratch import checkpointed
 _MAX_PARTITION_ROWS = 500_000
 
 
+class OneClassError(ValueError):
+    """The training rows lack positives or negatives."""
+
+
 class ClassSizes(NamedTuple):
     """How many training rows each class has."""
 
@@ -40,7 +44,7 @@ def class_sizes(train: DataFrame) -> ClassSizes:
     """Count both classes, and fail if one is absent."""
     sizes = ClassSizes(*train.agg(F.count_if(LABEL), F.count_if(~F.col(LABEL))).first())
     if not all(sizes):
-        raise ValueError(f"training needs both classes, but has {sizes.positives} positive rows of {sizes.rows}")
+        raise OneClassError(f"training needs both classes, but has {sizes.positives} positive rows of {sizes.rows}")
     return sizes
 
 

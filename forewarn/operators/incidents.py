@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from forewarn.functions.checks import is_unhealthy
 from forewarn.functions.clock import minutes_between, utc_date
 from forewarn.functions.numeric import present
+from forewarn.operators.joins import broadcast_if_small
 from forewarn.operators.minutes import BLOCK_KEYS, MINUTE_NO, by_service_minute, in_blocks, minute_ts
 from forewarn.operators.segments import OWN, SEGMENT, Segments
 from forewarn.schemas import LABEL
@@ -176,6 +177,20 @@ def rearmed_episodes(readings: DataFrame, rule: IncidentRule) -> DataFrame:
     )
 
 
+def with_rearmed_labels(readings: DataFrame, rule: IncidentRule) -> DataFrame:
+    """The columns of `with_rule_labels` under the non-overlap rule: only `rearmed_episodes` count as starts."""
+    keys = ["service_id", "ts", "record_id"]
+    starts = rearmed_episodes(readings, rule).select("service_id", "start_ts", "start_record_id", F.lit(True))
+    starts = broadcast_if_small(checkpointed(starts.toDF(*keys, "is_start")))
+    segments = _segments(readings, after=rule.horizon)
+    return (
+        segments.assign(readings.join(starts, keys, "left").fillna({"is_start": False}))
+        .withColumn("horizon_label", F.max("is_start").over(segments.window.rowsBetween(0, rule.horizon)))
+        .where(OWN)
+        .drop(SEGMENT, OWN)
+    )
+
+
 def frequency(readings: DataFrame, rule: IncidentRule) -> DataFrame:
     """Per service, how often incidents happen, how long they last and how far apart they start."""
     days = readings.groupBy("service_id").agg(F.count_distinct(utc_date()).alias("reported_days"))

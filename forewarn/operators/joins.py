@@ -23,11 +23,19 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     return F.broadcast(lookup) if lookup.count() <= MAX_BROADCAST_ROWS else lookup
 
 
+def with_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys, which are SQL expressions, occur in `wanted`. Null keys match each other."""
+    return _by_keys(rows, wanted, keys, "left_semi")
+
+
 def without_keys(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose keys do not occur in `unwanted`. Null keys match each other."""
-    key = F.struct(*keys)
-    listed = broadcast_if_small(unwanted.select(key.alias("_unwanted")))
-    return rows.join(listed, key == F.col("_unwanted"), "left_anti")
+    """The rows that `with_keys` leaves out."""
+    return _by_keys(rows, unwanted, keys, "left_anti")
+
+
+def _by_keys(rows: DataFrame, listed: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    key = F.struct(*map(F.expr, keys))
+    return rows.join(broadcast_if_small(listed.select(key.alias("_listed"))), key == F.col("_listed"), how)
 
 
 def on_dates_of(rows: DataFrame, other: DataFrame) -> DataFrame:

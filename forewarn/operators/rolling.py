@@ -30,10 +30,10 @@ _CHUNK_ROWS = 2048
 def with_rolling_features(readings: DataFrame, features: Sequence[Feature], as_float: bool = False) -> DataFrame:
     """Add features over each reading and the readings before it, whatever time they span.
 
-    A series is one service in order of `ts` and `record_id`. Null and NaN values are missing but keep their place.
-    All arithmetic is in doubles; `as_float` only narrows the results.
+    A series is one service in order of `ts`, `source` if there is one, and `record_id`. Null and NaN values are
+    missing but keep their place. All arithmetic is in doubles; `as_float` only narrows the results.
     """
-    segments = Segments.plan(readings, ["service_id"], ["ts", "record_id"], before=reach(features))
+    segments = Segments.plan(readings, ["service_id"], _order(readings, "record_id"), before=reach(features))
     ordered = segments.in_order(segments.assign(readings))
     return _apply(ordered, segments.keys, readings.columns, features, None, as_float)
 
@@ -45,7 +45,7 @@ def reach(features: Sequence[Feature]) -> int:
 
 def last_rows(rows: DataFrame, groups: Sequence[str], count: int, id_column: str = "record_id") -> DataFrame:
     """The latest rows of each group. Spark applies the limit before the shuffle too, so a busy group stays small."""
-    age = F.row_number().over(Window.partitionBy(*groups).orderBy(F.desc("ts"), F.desc(id_column)))
+    age = F.row_number().over(Window.partitionBy(*groups).orderBy(*map(F.desc, _order(rows, id_column))))
     return rows.withColumn("_age", age).where(F.col("_age") <= count).drop("_age")
 
 
@@ -69,6 +69,10 @@ def clock_window_features(readings: DataFrame, windows: Sequence[int]) -> DataFr
     )
 
 
+def _order(rows: DataFrame, id_column: str) -> list[str]:
+    return [name for name in ("ts", "source", id_column) if name in rows.columns]
+
+
 def _apply(
     ordered: DataFrame,
     keys: Sequence[str],

@@ -1,5 +1,7 @@
 """From bronze to silver: the full feature build, daily increments, and repair after resends."""
 
+import zlib
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, Row, Window
@@ -12,12 +14,13 @@ from forewarn.operators.joins import broadcast_if_small
 from forewarn.operators.quality import with_reason
 from forewarn.operators.resends import newest_slices
 from forewarn.operators.rolling import last_rows, reach, with_rolling_features
-from forewarn.operators.splits import Calendar
+from forewarn.operators.splits import Calendar, in_split
 from forewarn.plans.validation import route
 from forewarn.scratch import checkpointed
-from forewarn.settings import Settings
+from forewarn.settings import Settings, SplitDays
+from forewarn.sources.changes import SLICE
 from forewarn.sources.lake import Lake
-from forewarn.sources.tables import SLICE, Table
+from forewarn.sources.tables import Table
 
 # The `run_no` of rows that a full build or a backfill wrote.
 BULK_RUN = 0
@@ -33,24 +36,45 @@ def build_silver(lake: Lake, bronze: DataFrame) -> None:
     lake.silver.replace(silver_rows(bronze, lake.settings), scope=bronze)
 
 
+def refresh_silver(lake: Lake) -> None:
+    """Make silver equal to a full build of bronze, recomputing only what bronze's changes reach.
+
+    The first run, and one with other feature or split settings, builds everything.
+    """
+    with lake.bronze.changes("silver", _version(lake.settings)) as changes:
+        if changes.last_version != _version(lake.settings):
+            _rebuild(lake)
+        elif changes.slices is not None:
+            _repair(lake, changes.slices, _slice_sizes(lake))
+
+
 def extend_silver(lake: Lake, day: date) -> None:
     """Write one date of silver, exactly as a full build would. Repeating it changes nothing, not even `run_no`."""
-    bronze = lake.bronze.read().where(F.col("utc_date") <= day)
     before = _any_row(lake.silver, [folder for folder in reversed(lake.silver.folders()) if folder <= str(day)])
     if before:
         calendar, run_no = _calendar_of(lake, before), before.run_no + (before.utc_date < day)
     else:
         calendar, run_no = _bronze_calendar(lake), BULK_RUN + 1
-    slices = _slices_to_read(lake, bronze, bronze.where(F.col("utc_date") == day))
-    lake.silver.overwrite_partitions(_recomputed(lake, bronze, slices, calendar, run_no))
+    sizes = _slice_sizes(lake).where(F.col("utc_date") <= day)
+    new = sizes.where(F.col("utc_date") == day)
+    lake.silver.overwrite(_recomputed(lake, _slices_to_read(lake, sizes, new), calendar, run_no), [str(day)], scope=new)
 
 
 def catch_up_silver(lake: Lake) -> None:
-    """Add the dates of bronze that silver lacks, oldest first. After a stop this resumes where it left off."""
-    finished = set(lake.silver.folders())
-    for folder in lake.bronze.folders():
-        if folder not in finished:
-            extend_silver(lake, date.fromisoformat(folder))
+    """Mend the stored dates that bronze has changed, then add the dates that silver lacks, one run each.
+
+    After a stop this resumes where it left off.
+    """
+    with lake.bronze.changes("silver", _version(lake.settings)) as changes:
+        if changes.last_version not in (None, _version(lake.settings)):
+            _rebuild(lake)
+        elif changes.slices is not None and (stored := lake.silver.folders()):
+            so_far = F.col("utc_date") <= date.fromisoformat(stored[-1])
+            _repair(lake, changes.slices.where(so_far), _slice_sizes(lake).where(so_far))
+        finished = set(lake.silver.folders())
+        for folder in lake.bronze.folders():
+            if folder not in finished:
+                extend_silver(lake, date.fromisoformat(folder))
 
 
 def backfill_resends(lake: Lake, resends: DataFrame) -> None:
@@ -59,15 +83,59 @@ def backfill_resends(lake: Lake, resends: DataFrame) -> None:
     route(lake, resent)
     if lake.settings.keep_quarantine:
         lake.quarantine.replace(with_reason(resends.where(~has_key())), ["batch_no", "record_id"])
+    _repair(lake, resent, _slice_sizes(lake))
+
+
+def newest_day(lake: Lake) -> int:
+    """The `day_idx` of silver's last date; 0 if it has no rows."""
+    last = _any_row(lake.silver, lake.silver.folders()[::-1])
+    return last.day_idx if last else 0
+
+
+def silver_days(lake: Lake, days: SplitDays, first: int, last: int) -> DataFrame:
+    """The silver rows of a range of days, split by `days`. The folders of other dates are not read."""
+    stored = _any_row(lake.silver, lake.silver.folders())
+    calendar = Calendar(_calendar_of(lake, stored).first_day if stored else 0, days)
+    dates = (F.date_from_unix_date(F.lit(calendar.first_day + day - 1)) for day in (first, last))
+    return lake.silver.read().where(F.col("utc_date").between(*dates)).withColumn("split", calendar.split())
 
-    # A resend can add an earlier first date, or empty the first date, and so renumber every day.
-    calendar, stored = _bronze_calendar(lake), _any_row(lake.silver, lake.silver.folders())
-    if stored and _calendar_of(lake, stored) != calendar:
-        lake.silver.update(calendar.stamp)
 
+def held_out_silver(lake: Lake, days: SplitDays) -> DataFrame:
+    """The silver rows of the validation and test days."""
+    return in_split(silver_days(lake, days, min(*days.val, *days.test), max(*days.val, *days.test)), "val", "test")
+
+
+def _version(settings: Settings) -> str:
+    return str(zlib.crc32(repr((silver_features(settings.features), settings.splits)).encode()))
+
+
+def _rebuild(lake: Lake) -> None:
     bronze = lake.bronze.read()
-    slices = _slices_to_read(lake, bronze, resent)
-    lake.silver.replace(_recomputed(lake, bronze, slices, calendar, BULK_RUN), scope=slices.where("stale"))
+    lake.silver.overwrite(silver_rows(bronze, lake.settings), scope=bronze)
+
+
+def _repair(lake: Lake, changed: DataFrame, sizes: DataFrame) -> None:
+    # A change can add an earlier first date, or empty the first date, and so renumber every day.
+    calendar, stored = _bronze_calendar(lake), _any_row(lake.silver.recovered(), lake.silver.folders())
+    if stored and _calendar_of(lake, stored) != calendar:
+        lake.silver.overwrite(calendar.stamp(lake.silver.read()))
+    slices = _slices_to_read(lake, sizes, changed)
+    lake.silver.replace(_recomputed(lake, slices, calendar, BULK_RUN), scope=slices.where("stale"))
+
+
+def _slice_sizes(lake: Lake) -> DataFrame:
+    """The stored `count` of each bronze slice. Only the slices that have changed are counted again."""
+    sizes = Table(lake.spark, lake.path("bronze_sizes"), {"service_id": "string", "ts": "timestamp", "count": "bigint"})
+
+    def counted(readings: DataFrame) -> DataFrame:
+        return readings.groupBy(*SLICE).agg(F.min("ts").alias("ts"), F.count("*").alias("count"))
+
+    with lake.bronze.changes("sizes") as changes:
+        if not changes.last_version:
+            sizes.overwrite(counted(lake.bronze.read()))
+        elif changes.slices is not None:
+            sizes.replace(counted(lake.bronze.read_slices(changes.slices)), scope=changes.slices)
+    return sizes.read().drop("ts")
 
 
 def _featured(readings: DataFrame, settings: Settings, calendar: Calendar, run_no: int) -> DataFrame:
@@ -76,15 +144,14 @@ def _featured(readings: DataFrame, settings: Settings, calendar: Calendar, run_n
     return calendar.stamp(rows).withColumn("run_no", F.lit(run_no))
 
 
-def _slices_to_read(lake: Lake, bronze: DataFrame, changed: DataFrame) -> DataFrame:
+def _slices_to_read(lake: Lake, sizes: DataFrame, changed: DataFrame) -> DataFrame:
     """The slices whose features are `stale` once the `changed` rows' slices have changed, and those they look into.
 
-    Windows count readings, so they reach across any number of quiet dates. How far follows from the slices' row
-    counts, for which only the service column is read.
+    Windows count readings, so they reach across any number of quiet dates. How far follows from the slices' sizes.
     """
     rows_back = reach(silver_features(lake.settings.features))
     changed = changed.select(*SLICE).distinct()
-    stored = bronze.groupBy(*SLICE).count().join(changed.select("service_id"), "service_id", "left_semi")
+    stored = sizes.join(changed.select("service_id"), "service_id", "left_semi")
     sizes = stored.join(changed.withColumn("changed", F.lit(True)), list(SLICE), "full").fillna({"count": 0})
 
     dates = Window.partitionBy("service_id").orderBy("utc_date")
@@ -96,18 +163,19 @@ def _slices_to_read(lake: Lake, bronze: DataFrame, changed: DataFrame) -> DataFr
     return checkpointed(needed.where("needed").select(*SLICE, "stale"))
 
 
-def _recomputed(lake: Lake, bronze: DataFrame, slices: DataFrame, calendar: Calendar, run_no: int) -> DataFrame:
+def _recomputed(lake: Lake, slices: DataFrame, calendar: Calendar, run_no: int) -> DataFrame:
     """The silver rows of the stale slices. The other slices lend only their last readings."""
     (dates,) = slices.agg(F.collect_set("utc_date")).first()
-    readings = bronze.where(F.col("utc_date").isin(dates)).join(broadcast_if_small(slices), list(SLICE))
+    readings = lake.bronze.read().where(F.col("utc_date").isin(dates)).join(broadcast_if_small(slices), list(SLICE))
     history = last_rows(readings.where("not stale"), SLICE, reach(silver_features(lake.settings.features)))
     needed = readings.where("stale").unionByName(checkpointed(history))
     return _featured(needed, lake.settings, calendar, run_no).where("stale")
 
 
 def _any_row(table: Table, folders: list[str]) -> Row | None:
-    """A row from the first of some date folders that has one."""
-    rows = (table.read([folder]).first() for folder in folders)
+    """The date and day numbers of a row from the first of some date folders that has one."""
+    wanted = {name: kind for name, kind in table.schema.items() if name in ("ts", "day_idx", "run_no")}
+    rows = (replace(table, schema=wanted, required=()).read([folder]).first() for folder in folders)
     return next(filter(None, rows), None)
 
 

@@ -10,12 +10,16 @@ from forewarn.models.boosted import BoostingResult, fit_boosted
 from forewarn.models.logistic import LogisticModel, fit_logistic
 from forewarn.models.store import Model, load_model, save_model
 from forewarn.operators import ranking, thresholds
+from forewarn.operators.joins import with_keys
 from forewarn.operators.sampling import downsample_negatives
 from forewarn.operators.splits import in_split
-from forewarn.schemas import GOLD_REQUIRED, SCORE, conform, require_columns
+from forewarn.plans.silver import held_out_silver, newest_day
+from forewarn.schemas import GOLD_REQUIRED, SCORE, conform, require_columns, small_table
 from forewarn.scratch import checkpointed
 from forewarn.session import run_together
-from forewarn.settings import Settings
+from forewarn.settings import Settings, SplitDays
+from forewarn.sources import files
+from forewarn.sources.changes import SLICE
 from forewarn.sources.lake import Lake
 
 BASELINE = "baseline"
@@ -34,17 +38,25 @@ def fit_primary(silver: DataFrame, settings: Settings) -> BoostingResult:
     return fit_boosted(train, val, model_inputs(settings.features), settings.boosting)
 
 
+def fit_named(name: str, silver: DataFrame, settings: Settings) -> Model:
+    """Fit the baseline or the boosted trees."""
+    return fit_baseline(silver, settings) if name == BASELINE else fit_primary(silver, settings).model
+
+
 def train_baseline(lake: Lake) -> Model:
     """Fit the baseline on stored silver and publish it."""
-    silver = lake.silver.read()
-    return _publish(lake, BASELINE, fit_baseline(silver, lake.settings), silver)
+    return publish_model(lake, BASELINE, fit_baseline(lake.silver.recovered().read(), lake.settings))
 
 
 def train_boosted(lake: Lake) -> Model:
     """Fit the boosted trees on stored silver and publish them, with their validation curve."""
-    silver = lake.silver.read()
-    model, curve = fit_primary(silver, lake.settings)
-    return _publish(lake, BOOSTED, model, silver, validation_curve=curve)
+    model, curve = fit_primary(lake.silver.recovered().read(), lake.settings)
+    return publish_model(lake, BOOSTED, model, validation_curve=curve)
+
+
+def held_out_days(model: Model, settings: Settings) -> SplitDays:
+    """The days on which a model was calibrated and tested."""
+    return settings.retrain.periods(model.newest_day) if model.retrained else settings.splits
 
 
 def gold_rows(model: Model, silver: DataFrame) -> DataFrame:
@@ -58,27 +70,61 @@ def publish_scores(lake: Lake, scores: DataFrame, model_run: str) -> None:
     lake.gold.replace(scores.withColumn("model_run", F.lit(model_run)))
 
 
-def _publish(lake: Lake, name: str, model: Model, silver: DataFrame, **more_tables: DataFrame) -> Model:
-    """Score the held-out days once, calibrate the threshold, and store the scores, the model and its report."""
-    scores = checkpointed(gold_rows(model, in_split(silver, "val", "test")))
-    model = replace(model, threshold=thresholds.calibrate(scores, lake.settings.alerts.precision_target).threshold)
-    headline = {"threshold": F.lit(model.threshold), "input_count": F.lit(len(model.inputs))}
-    run_together(
-        lake.spark,
-        lambda: publish_scores(lake, scores, name),
-        lambda: save_model(lake.spark, model, lake.model_path(name)),
-        lambda: lake.write_report(
-            name,
-            ranking=ranking.summary(scores, ["split"]).withColumns(headline),
-            classes=thresholds.classification_report(scores, model.threshold),
-            **more_tables,
-        ),
-    )
+def publish_model(lake: Lake, name: str, model: Model, **more_tables: DataFrame) -> Model:
+    """Score and rank the held-out days once, and store the calibrated model, its report, and its scores as gold."""
+    with lake.silver.changes("gold"):
+        scores = checkpointed(gold_rows(model, held_out_silver(lake, held_out_days(model, lake.settings))))
+        ranked = ranking.summary(scores, ["split"], lake.settings.alerts.precision_target)
+        splits, newest = run_together(lake.spark, ranked.collect, lambda: newest_day(lake))
+        reached = (row.threshold for row in splits if row.split == "val" and row.threshold is not None)
+        model = replace(model, threshold=next(reached, thresholds.UNREACHED_THRESHOLD), newest_day=newest)
+        headline = {"threshold": F.lit(model.threshold), "input_count": F.lit(len(model.inputs))}
+        run_together(
+            lake.spark,
+            lambda: lake.gold.overwrite(scores.withColumn("model_run", F.lit(name))),
+            lambda: save_model(lake.spark, model, lake.model_path(name)),
+            lambda: lake.write_report(
+                name,
+                ranking=small_table(lake.spark, splits, dict(ranked.dtypes)).withColumns(headline),
+                classes=thresholds.classification_report(scores, model.threshold),
+                **more_tables,
+            ),
+        )
     return model
 
 
+def days_of_gold(lake: Lake) -> SplitDays:
+    """The validation and test days of gold, which move up when a retrained model is deployed."""
+    return held_out_days(model_of_gold(lake)[1], lake.settings) if _saved_models(lake) else lake.settings.splits
+
+
+def model_of_gold(lake: Lake) -> tuple[str, Model]:
+    """The name and the saved form of the model whose scores gold holds."""
+    names = _saved_models(lake) or [BOOSTED]
+    (name,) = lake.gold.read().select("model_run").where(F.col("model_run").isin(names)).first() or names[:1]
+    return name, load_model(lake.spark, lake.model_path(name))
+
+
+def rescore_changes(lake: Lake) -> None:
+    """Bring gold up to date with the silver slices that have changed, by the saved model and without fitting."""
+    with lake.silver.changes("gold") as changes:
+        if changes.slices is not None:
+            name, model = model_of_gold(lake)
+            changed = with_keys(held_out_silver(lake, held_out_days(model, lake.settings)), changes.slices, SLICE)
+            lake.gold.replace(gold_rows(model, changed).withColumn("model_run", F.lit(name)), scope=changes.slices)
+
+
+def import_gold(lake: Lake, scores: DataFrame) -> None:
+    """Adopt the scores of an outside trainer, in place of the slices that they cover."""
+    publish_scores(lake, scores, "outside")
+
+
 def score_history(lake: Lake, name: str = BOOSTED) -> None:
     """Load a saved model and score every day of silver with it, without fitting anything."""
     silver = lake.silver.read()
     scores = gold_rows(load_model(lake.spark, lake.model_path(name)), silver)
     lake.score_history.replace(scores.withColumn("model_run", F.lit(name)), scope=silver)
+
+
+def _saved_models(lake: Lake) -> list[str]:
+    return [name for name in (BOOSTED, BASELINE) if files.exists(lake.spark, lake.model_path(name))]

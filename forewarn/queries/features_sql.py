@@ -6,8 +6,10 @@ from forewarn.queries.shared_sql import (
     GOOD,
     KEYED,
     MINUTE_US,
+    ON_TIME,
     REASON,
     RESENT,
+    SERIES,
     SILVER_FEATURES,
     SPLIT,
     STAMPED,
@@ -105,3 +107,23 @@ def _standardized(metric: str) -> str:
 STANDARDIZE_METRICS = f"""
 with {GOOD}, {STAMPED} select record_id, split, {", ".join(map(_standardized, _METRICS))} from stamped
 """
+
+
+def _skew_of(name: str) -> str:
+    width = 2 if "_delta_" in name else int(name.rpartition("_")[2].removesuffix("m"))
+    return f"{{feature: '{name}', changed: since_late < {width}, gap: abs(offline.{name} - live.{name})}}"
+
+
+TRAINING_SERVING_SKEW = f"""
+with {GOOD}, punctual as (select * from good where {ON_TIME}),
+offline as (
+    with {with_features("good", SILVER_FEATURES, "double")}
+    select *, n - max(n) filter (not {ON_TIME}) over ({SERIES}) as since_late from featured),
+live as (with {with_features("punctual", SILVER_FEATURES, "double")} select * from featured),
+compared as (
+    select unnest([{", ".join(map(_skew_of, SILVER_FEATURES))}], recursive := true)
+    from offline join live using (record_id))
+select feature, count(gap) as compared_rows, count(*) filter (changed) as changed_windows, avg(gap) as mean_abs_diff,
+       max(gap) as max_abs_diff
+from (select unnest({list(SILVER_FEATURES)}) as feature) left join compared using (feature) group by feature
+"""

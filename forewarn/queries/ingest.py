@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forewarn.functions.checks import has_key
 from forewarn.operators import requests, uploads
+from forewarn.operators.incidents import with_rule_labels
 from forewarn.operators.resends import source
 from forewarn.plans import ingest, validation
 from forewarn.queries.shared import with_destination
 from forewarn.schemas import LABEL, UPLOADED_READING
+from forewarn.settings import IncidentRule, Settings
 from forewarn.sources import inputs
 from forewarn.sources.lake import Lake
 
@@ -16,7 +19,7 @@ def label_and_land_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive error metrics and labels, land the raw layer, and count what each stored service-day holds."""
     lake = Lake.scratch(spark)
     ingest.label_and_land(lake, inputs.telemetry(spark, data_dir))
-    slices = lake.raw.read().groupBy("utc_date", "service_id")
+    slices = lake.raw.read().where(has_key()).groupBy("utc_date", "service_id")
     return slices.agg(
         F.count("*").alias("row_count"),
         F.coalesce(F.sum("error_count"), F.lit(0)).alias("error_total"),
@@ -25,6 +28,17 @@ def label_and_land_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def land_non_overlap_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land raw with labels that ignore a flapping service's relapses, and show which positives that drops."""
+    lake = Lake.scratch(spark, Settings(incidents=IncidentRule(non_overlap=True)))
+    ingest.label_and_land(lake, inputs.telemetry(spark, data_dir))
+    raw, shown = lake.raw.read(), ("record_id", "service_id", "ts", "error_rate", "incident_start", LABEL)
+    plain = with_rule_labels(raw.where(has_key()), lake.settings.incidents)
+    dropped = F.coalesce(F.col("horizon_label") & ~F.col(LABEL), F.lit(False))
+    compared = plain.unionByName(raw.where(~has_key()), allowMissingColumns=True)
+    return compared.select(*shown, dropped.alias("label_dropped"))
+
+
 def validate_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enforce the data contracts, and show where each reading was stored and why."""
     lake = Lake.scratch(spark)
@@ -72,7 +86,8 @@ def replace_resent_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.scratch(spark)
     ingest.land(lake, inputs.telemetry(spark, data_dir))
     ingest.apply_resends(lake, inputs.telemetry_resends(spark, data_dir))
-    return lake.raw.read().select(
+    stored = lake.raw.read().where(has_key())
+    return stored.select(
         source(), "record_id", "batch_no", "utc_date", "service_id", "ts", "request_count", "latency_p95_ms"
     )
 

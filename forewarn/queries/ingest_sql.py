@@ -5,6 +5,7 @@ from forewarn.queries.shared_sql import (
     LABELLED,
     REASON,
     RESENT,
+    SERIES,
     SOURCE_COLUMNS,
     derived_errors,
     known,
@@ -22,6 +23,19 @@ select {utc_date()} as utc_date, service_id, count(*) as row_count,
 from labelled group by all
 """
 
+LAND_NON_OVERLAP_LABELS = f"""
+with derived as {derived_errors("telemetry")}, keyed as (select * from derived where {HAS_KEY}), {LABELLED},
+armed as (select *, count(*) filter (not unhealthy and place = 5) over ({SERIES}) as recoveries from labelled),
+opened as (select *, n = min(n) filter (is_start) over (partition by service_id, recoveries) as opens from armed),
+relabelled as (
+    select record_id, opens, horizon_label,
+           bool_or(opens) over ({SERIES} rows between current row and 15 following) as positive
+    from opened)
+select record_id, service_id, ts, error_rate, opens is true as incident_start, positive is true as y_label_15min,
+       horizon_label is true and positive is not true as label_dropped
+from derived left join relabelled using (record_id)
+"""
+
 VALIDATE_TO_BRONZE = f"""
 select record_id, {utc_date()} as utc_date, service_id, {_DESTINATION}, reason
 from (select *, {REASON} as reason from telemetry)

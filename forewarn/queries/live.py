@@ -4,9 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forewarn.models.store import load_model, save_model
-from forewarn.plans.training import BASELINE, fit_baseline
-from forewarn.queries.shared import scratch_silver, with_destination
+from forewarn.operators.splits import Calendar
+from forewarn.plans import ingest, silver, workflow
+from forewarn.plans.training import BASELINE, BOOSTED, fit_baseline, train_boosted
+from forewarn.queries.features import SHOWN_FEATURES
+from forewarn.queries.shared import SETTINGS, scratch_silver, with_destination
 from forewarn.schemas import LABEL
+from forewarn.settings import AlertSettings, Settings
 from forewarn.sources import inputs
 from forewarn.sources.lake import Lake
 from forewarn.streaming.alerting import BudgetedAlerts, CooldownAlerts, PredictionOutcomes
@@ -85,12 +89,43 @@ def stream_rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the live path with the saved baseline: validate, build features, score, and fire alerts."""
-    lake = Lake.scratch(spark)
+    """Run the live path with the saved baseline: validate, build features, score, and alert at the manual threshold."""
+    lake = Lake.scratch(spark, settings=Settings(alerts=AlertSettings(model_threshold=SETTINGS.alerts.threshold)))
     save_model(spark, fit_baseline(scratch_silver(spark, data_dir), lake.settings), lake.model_path(BASELINE))
     replay = Replay.of(lake, inputs.telemetry(spark, data_dir))
-    job = ModelScoring(replay.lake, *replay.feeds, load_model(spark, lake.model_path(BASELINE)))
+    job = ModelScoring(lake, *replay.feeds, load_model(spark, lake.model_path(BASELINE)))
     replay.run(job)
+    return _scores_and_alerts(job)
+
+
+def stream_deployed_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the boosted trees up to the last validation day, then score and alert live where that history ends."""
+    lake, good = Lake.scratch(spark), inputs.good_telemetry(spark, data_dir)
+    silver.build_silver(lake, good.where(Calendar.of(good).during(1, lake.settings.splits.val[1])))
+    train_boosted(lake)
+    replay = Replay.of(lake, inputs.telemetry(spark, data_dir))
+    job = ModelScoring(lake, *replay.feeds, load_model(spark, lake.model_path(BOOSTED)))
+    job.continue_from_silver()
+    replay.run(job)
+    live = _scores_and_alerts(job).withColumn("phase", F.lit("live"))
+    val = lake.gold.read().selectExpr("prediction_id as record_id", "split as phase", "false as fired", "*")
+    both = live.union(val.select(*live.columns)).withColumn("threshold", F.lit(job.threshold))
+    return both.select("record_id", "phase", "service_id", "ts", LABEL, "score", "threshold", "fired")
+
+
+def all_sources_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring streamed, uploaded and resent readings together in silver, so that all of them can be trained on."""
+    lake, telemetry = Lake.scratch(spark), inputs.telemetry(spark, data_dir)
+    replay = Replay.of(lake, telemetry)
+    replay.run(ContractRouting(lake, *replay.feeds))
+    ingest.ingest_uploads(lake, inputs.upload_lines(spark, data_dir))
+    ingest.upsert_minutes(lake, telemetry.unionByName(inputs.telemetry_resends(spark, data_dir), True))
+    workflow.run(lake, "first", ("gather", "features"))
+    key = "source", F.col("record_id").alias("source_id")
+    return lake.silver.read().select(*key, "service_id", "ts", "day_idx", "split", LABEL, *SHOWN_FEATURES)
+
+
+def _scores_and_alerts(job: ModelScoring) -> DataFrame:
     fired = job.alerts.read().select("prediction_id", F.lit(True).alias("fired"))
     scores = job.scores.read().join(fired, "prediction_id", "left").fillna({"fired": False})
     return scores.select(F.col("prediction_id").alias("record_id"), "service_id", "ts", LABEL, "score", "fired")

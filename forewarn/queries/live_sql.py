@@ -1,6 +1,7 @@
 """What the live jobs have stored once their feeds are closed, in DuckDB SQL."""
 
-from forewarn.queries.ingest_sql import VALIDATE_TO_BRONZE, request_minutes
+from forewarn.queries.features import SHOWN_FEATURES
+from forewarn.queries.ingest_sql import INGEST_UPLOADS, UPSERT_SERVICE_MINUTES, VALIDATE_TO_BRONZE, request_minutes
 from forewarn.queries.labels_sql import EPISODES
 from forewarn.queries.shared_sql import (
     CORE,
@@ -10,8 +11,10 @@ from forewarn.queries.shared_sql import (
     KEYED,
     MINUTE_US,
     ON_TIME,
+    REASON,
     SCORED,
     SILVER_FEATURES,
+    STAMPED,
     STATUS,
     THROUGHPUT,
     UNHEALTHY,
@@ -89,3 +92,20 @@ with {GOOD}, {with_features(f"(select * from good where {ON_TIME})", SILVER_FEAT
 select record_id, service_id, env, ts, y_label_15min, {", ".join([*CORE, *STATUS, *THROUGHPUT, *SILVER_FEATURES])}
 from featured
 """
+
+ALL_SOURCES_TO_SILVER = f"""
+with winners as (
+    select * from telemetry_resends
+    where {REASON} is null and record_id in (select record_id from ({UPSERT_SERVICE_MINUTES}) where source = 'resend')),
+readings as (
+    select 'resend' as source, record_id as source_id, * exclude (record_id) from winners
+    union all by name
+    select 'telemetry' as source, record_id as source_id, * exclude (record_id) from telemetry t
+    where {REASON} is null and not exists (
+        from winners w where w.service_id = t.service_id and date_trunc('minute', w.ts) = date_trunc('minute', t.ts))
+    union all by name
+    select 'upload' as source, line_id as source_id, * from ({INGEST_UPLOADS}) where reason is null),
+good as (select *, row_number() over (order by source, source_id) as record_id from readings), {STAMPED},
+{with_features("stamped", {name: SILVER_FEATURES[name] for name in SHOWN_FEATURES})}
+select source, source_id, service_id, ts, day_idx, split, y_label_15min, {", ".join(SHOWN_FEATURES)} from featured
+"""

@@ -30,10 +30,12 @@ def ratio(part: str, whole: str) -> str:
     return f"coalesce(({part})::double / nullif({whole}, 0), 0)"
 
 
-_NEGATIVE = ", ".join(
-    f"case when {name} < 0 then '{name}_negative' end"
-    for name in ("request_count", "error_count", *THROUGHPUT, *reversed(STATUS), "latency_p50_ms", "latency_p95_ms")
-)
+# The columns that may not be negative, in the order in which their reasons are listed.
+_NEVER_NEGATIVE = (
+    "request_count error_count disk_io_mb_s net_in_mb_s net_out_mb_s status_2xx status_4xx status_5xx "
+    "latency_p50_ms latency_p95_ms"
+).split()
+_NEGATIVE = ", ".join(f"case when {name} < 0 then '{name}_negative' end" for name in _NEVER_NEGATIVE)
 
 REASON = f"""nullif(concat_ws(';',
     case when (request_count = status_2xx::bigint + status_4xx + status_5xx) is not true then 'counts_mismatch' end,

@@ -1,19 +1,23 @@
 """Training, publishing, explaining and replacing models."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forewarn.features import model_inputs
+from forewarn.functions.checks import is_good
 from forewarn.functions.numeric import present
 from forewarn.models.logistic import fit_logistic
 from forewarn.models.reasons import alert_reasons
 from forewarn.models.store import save_model
 from forewarn.operators.cooldown import Policy
 from forewarn.operators.splits import in_split
-from forewarn.plans import monitoring, training, workflow
+from forewarn.plans import backtest, feed, ingest, retraining, training, workflow
 from forewarn.queries.shared import SETTINGS, lake_with_silver, scratch_silver
 from forewarn.schemas import LABEL
 from forewarn.sources import inputs
+from forewarn.sources.changes import SLICE
 from forewarn.sources.lake import Lake
 from forewarn.sources.tables import Table
 
@@ -92,12 +96,50 @@ def retrain_on_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deploy the baseline; on a drift alarm retrain it on recent days and keep whichever model is better."""
     lake = lake_with_silver(spark, data_dir)
     training.train_baseline(lake)
-    return monitoring.retrain_on_drift(lake, inputs.predictions(spark, data_dir), training.BASELINE)
+    return retraining.retrain_on_drift(lake, training.BASELINE)
 
 
 def end_to_end_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every stage from raw telemetry to evaluated scores, and describe the stored layers."""
     lake = Lake.scratch(spark)
-    lake.raw.replace(inputs.telemetry(spark, data_dir))
+    ingest.land(lake, inputs.telemetry(spark, data_dir))
     workflow.run(lake, "first")
     return workflow.describe_layers(lake)
+
+
+def refresh_corrected_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run a lake, repair it, land the resends and refresh it; then count what each layer holds per service-day."""
+    lake = Lake.scratch(spark)
+    ingest.land(lake, inputs.telemetry(spark, data_dir))
+    workflow.run(lake, "first", ("validate", "features", "baseline"))
+    workflow.run(lake, "repair", ("repair",))
+    ingest.apply_resends(lake, inputs.telemetry_resends(spark, data_dir))
+    workflow.run(lake, "refresh", workflow.REFRESH)
+
+    layers = ("raw", "bronze", "quarantine", "silver", "gold")
+    measures = {"raw": is_good().cast("double"), "silver": F.col("latency_p95_ms_mean_60m").cast("double")}
+    parts = (getattr(lake, name).read().select(*SLICE, F.lit(name), measures.get(name, F.lit(0.0))) for name in layers)
+    rows = reduce(DataFrame.union, parts).toDF(*SLICE, "layer", "measure")
+    counts = {name: F.count_if(F.col("layer") == name) for name in layers}
+    sums = {name: F.coalesce(F.sum(F.when(F.col("layer") == name, F.col("measure"))), F.lit(0.0)) for name in measures}
+    return rows.groupBy(*SLICE).agg(
+        *(count.alias(f"{name}_rows") for name, count in counts.items()),
+        (counts["bronze"] - sums["raw"].cast("long")).alias("recovered"),
+        sums["silver"].alias("latency_feature_sum"),
+    )
+
+
+def publish_explained_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the boosted trees and store their alert feed; return every gold row beside its feed entry, if any."""
+    lake = lake_with_silver(spark, data_dir)
+    threshold = lake.settings.alerts.threshold_for(training.train_boosted(lake).threshold)
+    feed.publish_feed(lake)
+    scores = _stored_scores(lake.gold).withColumn("threshold", F.lit(threshold))
+    entries = lake.alert_feed.read_so_far().drop(*scores.columns[1:]).select(F.lit(True).alias("fired"), "*")
+    return scores.join(entries, "record_id", "left").fillna({"fired": False, "delivered": False})
+
+
+def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrain and recalibrate the baseline every four days of history, and return each fold's held-out scores."""
+    scores = backtest.backtest(Lake.scratch(spark), scratch_silver(spark, data_dir))
+    return scores.withColumnRenamed("prediction_id", "record_id").drop("env")

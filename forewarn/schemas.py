@@ -32,9 +32,11 @@ SOURCE: Schema = {
 }
 
 TELEMETRY: Schema = {"record_id": "bigint", **SOURCE, "received_at": "timestamp"}
+RESEND: Schema = {**TELEMETRY, "batch_no": "int"}
 
-# A stored reading. `batch_no` names the resend that brought it and is null for a first delivery.
-READING: Schema = {**TELEMETRY, "batch_no": "int"}
+# A stored reading. `batch_no` names the resend that brought it and is null for a first delivery. `source` names the
+# side path by which it reached bronze, and is null if it came through the raw layer.
+READING: Schema = {**RESEND, "source": "string"}
 QUARANTINED_READING: Schema = {**READING, "reason": "string"}
 
 UPLOAD_LINE: Schema = {"line_id": "bigint", "file_path": "string", "body": "string"}
@@ -75,6 +77,21 @@ PREDICTION: Schema = {**SCORE, "received_at": "timestamp"}
 GOLD: Schema = {**SCORE, "model_run": "string"}
 GOLD_REQUIRED = ("prediction_id", "ts", "service_id", "split", LABEL, "score")
 
+FEED_REASONS = 3
+FEED_ENTRY: Schema = {
+    **{name: TELEMETRY[name] for name in ("record_id", "ts", "service_id", "env")},
+    "split": "string",
+    "score": "double",
+    "threshold": "double",
+    "delivered": "boolean",
+    **{name: SOURCE[name] for name in ("latency_p95_ms", "error_rate", "cpu_pct", "mem_pct")},
+    **{
+        f"{name}_{place}": kind
+        for place in range(1, FEED_REASONS + 1)
+        for name, kind in (("reason", "string"), ("contribution", "double"))
+    },
+}
+
 ALERT_POLICY: Schema = {
     "policy_id": "bigint",
     "policy_name": "string",
@@ -103,7 +120,7 @@ def silver_schema(feature_names: Iterable[str]) -> Schema:
         "day_idx": "int",
         **{name: READING[name] for name in METRICS},
         **dict.fromkeys(feature_names, "float"),
-        **{name: READING[name] for name in (LABEL, "incident_start", "batch_no")},
+        **{name: READING[name] for name in (LABEL, "incident_start", "batch_no", "source")},
         "run_no": "int",
     }
 

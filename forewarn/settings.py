@@ -22,7 +22,8 @@ class Folders:
 class IncidentRule:
     """An incident is a run of `min_run` readings above the latency limit or at the error rate limit.
 
-    Labels look `horizon` readings ahead, and a service has recovered after `recovery_run` healthy readings.
+    Labels look `horizon` readings ahead, and a service has recovered after `recovery_run` healthy readings. With
+    `non_overlap`, landed labels ignore the relapses of a service that has not yet recovered.
     """
 
     latency_p95_ms: float = 1200.0
@@ -30,6 +31,7 @@ class IncidentRule:
     min_run: int = 5
     horizon: int = 15
     recovery_run: int = 5
+    non_overlap: bool = False
 
 
 @dataclass(frozen=True)
@@ -39,6 +41,10 @@ class SplitDays:
     val: tuple[int, int] = (22, 26)
     test: tuple[int, int] = (27, 30)
 
+    def holds_out(self, day: int) -> bool:
+        """Whether a day is for validation or test."""
+        return any(first <= day <= last for first, last in (self.val, self.test))
+
 
 @dataclass(frozen=True)
 class FeatureSettings:
@@ -79,7 +85,8 @@ class AlertSettings:
 
     The manual policy uses `threshold` and `cooldown_min`. The automatic one calibrates its threshold to
     `precision_target` and uses `auto_cooldown_min`. The budgeted one also asks for `consecutive_hits`, uses
-    `budget_cooldown_min` and delivers `daily_budget` alerts per environment.
+    `budget_cooldown_min` and delivers `daily_budget` alerts per environment. Jobs that score with a saved model
+    alert at its calibrated threshold, unless `model_threshold` is set.
     """
 
     threshold: float = 0.976
@@ -89,6 +96,11 @@ class AlertSettings:
     consecutive_hits: int = 2
     budget_cooldown_min: int = 30
     daily_budget: int = 5
+    model_threshold: float | None = None
+
+    def threshold_for(self, calibrated: float) -> float:
+        """The threshold at which a saved model alerts."""
+        return calibrated if self.model_threshold is None else self.model_threshold
 
 
 @dataclass(frozen=True)
@@ -128,20 +140,41 @@ class DriftSettings:
 
 @dataclass(frozen=True)
 class RetrainSettings:
-    """A retrained model's three periods, which end with the test days, and the gain that earns it deployment."""
+    """A retrained model's three periods, which end with the newest day, and the gain that earns it deployment."""
 
     train_days: int = 21
     calibration_days: int = 2
     holdout_days: int = 2
     min_gain: float = 0.0
 
+    def periods(self, newest_day: int) -> SplitDays:
+        """The calibration days as `val`, and the holdout as `test`."""
+        holdout = newest_day - self.holdout_days + 1
+        return SplitDays((holdout - self.calibration_days, holdout - 1), (holdout, newest_day))
+
+    def first_training_day(self, newest_day: int) -> int:
+        return self.periods(newest_day).val[0] - self.train_days
+
+
+@dataclass(frozen=True)
+class BacktestSettings:
+    """Each fold tests the days after those of the fold before, and is calibrated on the days just before its own."""
+
+    first_test_day: int = 15
+    val_days: int = 5
+    test_days: int = 4
+
+    def fold(self, number: int) -> SplitDays:
+        """The periods of a fold, counted from 1."""
+        first = self.first_test_day + (number - 1) * self.test_days
+        return SplitDays((first - self.val_days, first - 1), (first, first + self.test_days - 1))
+
 
 @dataclass(frozen=True)
 class StreamSettings:
-    """A row is on time if it arrives at most `lateness_min` after its timestamp and `clock_skew_min` before it."""
+    """A row is on time if it arrives at most `lateness_min` after its timestamp, however early."""
 
     lateness_min: int = 10
-    clock_skew_min: int = 1
 
 
 @dataclass(frozen=True)
@@ -160,6 +193,7 @@ class Settings:
     release: ReleaseCriteria = ReleaseCriteria()
     drift: DriftSettings = DriftSettings()
     retrain: RetrainSettings = RetrainSettings()
+    backtest: BacktestSettings = BacktestSettings()
     stream: StreamSettings = StreamSettings()
 
     @classmethod

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,22 +38,40 @@ def service_folders(spark: SparkSession, folder: str) -> DataFrame:
     Such files call the time `timestamp` and have no record numbers or arrival times, so those are taken from each
     row's place and its file's age. Nanosecond times need `spark.sql.legacy.parquet.nanosAsLong` in the session.
     """
-    found = spark.read.parquet(folder)
-    stated = {"timestamp" if name == "ts" else name: kind for name, kind in schemas.SOURCE.items()}
-    require_columns(found, stated, folder)
-    in_nanos = dict(found.dtypes)["timestamp"] == "bigint"
-    rows = spark.read.schema(ddl({**stated, "timestamp": "bigint" if in_nanos else "timestamp"})).parquet(folder)
+    return _read_service_folders(spark, folder, schemas.TELEMETRY, required=schemas.SOURCE)
+
+
+def outside_gold(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores that an outside trainer left in the layout of `service_folders`. `env` may be absent."""
+    return _read_service_folders(spark, folder, schemas.PREDICTION, required=schemas.GOLD_REQUIRED[1:])
+
+
+def _read_service_folders(spark: SparkSession, folder: str, schema: Schema, required: Iterable[str]) -> DataFrame:
+    """Read into a schema that begins with the id and ends with `received_at`."""
+    try:
+        in_files = dict(spark.read.parquet(folder, recursiveFileLookup=True).dtypes)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise FileNotFoundError(f"no Parquet files under {folder}") from error
+        raise
+    # A path can't hold every name faithfully, so it names the service only if the files don't.
+    reader = spark.read.option("recursiveFileLookup", "service_id" in in_files)
+    id_column, *given, _ = schema
+    as_stored = {name: "timestamp" if name == "ts" else name for name in given}
+    require_columns(reader.parquet(folder), [as_stored[name] for name in required], folder)
+    in_nanos = in_files["timestamp"] == "bigint"
+    stated = {**{as_stored[name]: schema[name] for name in given}, "timestamp": "bigint" if in_nanos else "timestamp"}
     derived = {
-        "record_id": F.expr("shiftright(xxhash64(_metadata.file_path), 1) + _metadata.row_index"),
+        id_column: F.expr("shiftright(xxhash64(_metadata.file_path), 1) + _metadata.row_index"),
         "ts": F.expr("timestamp_micros(`timestamp` div 1000)" if in_nanos else "`timestamp`"),
         "received_at": F.col("_metadata.file_modification_time"),
     }
-    return conform(rows.withColumns(derived), schemas.TELEMETRY)
+    return conform(reader.schema(ddl(stated)).parquet(folder).withColumns(derived), schema)
 
 
 def telemetry_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Service-days that were sent again, in numbered batches."""
-    return read_parquet(spark, f"{data_dir}/telemetry_resends.parquet", schemas.READING)
+    return read_parquet(spark, f"{data_dir}/telemetry_resends.parquet", schemas.RESEND)
 
 
 def upload_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,8 @@ from forewarn.features import silver_features
 from forewarn.scratch import new_folder
 from forewarn.session import run_together
 from forewarn.settings import Settings
-from forewarn.sources.tables import BatchTable, Table
+from forewarn.sources.changes import ChangeLog
+from forewarn.sources.tables import Log, Table
 
 
 @dataclass(frozen=True)
@@ -31,20 +32,24 @@ class Lake:
         """A folder under the root, unless it is absolute."""
         return folder if folder.startswith("/") or ":/" in folder else f"{self.root}/{folder}"
 
-    @property
-    def raw(self) -> Table:
-        """Readings as delivered."""
-        return Table(self.spark, self.path(self.settings.folders.raw), schemas.READING, required=(*schemas.SOURCE,))
+    def _log(self, table: str) -> ChangeLog:
+        return ChangeLog(self.spark, self.path(f"changes/{table}"))
 
     @property
-    def set_aside(self) -> Table:
-        """Delivered readings that belong to no slice of the raw layer, because they lack a time or a service."""
-        return BatchTable(self.spark, self.path("set_aside"), schemas.READING)
+    def raw(self) -> Table:
+        """Readings as delivered, also those that lack a time or a service."""
+        path = self.path(self.settings.folders.raw)
+        return Table(self.spark, path, schemas.READING, required=(*schemas.SOURCE,), log=self._log("raw"))
 
     @property
     def bronze(self) -> Table:
         """Readings that meet the data contracts."""
-        return Table(self.spark, self.path(self.settings.folders.bronze), schemas.READING)
+        return Table(self.spark, self.path(self.settings.folders.bronze), schemas.READING, log=self._log("bronze"))
+
+    @property
+    def streamed_bronze(self) -> Log:
+        """The good readings that live contract routing has passed."""
+        return Log(self.spark, self.path("live/contract_routing/bronze"), schemas.READING, log=self._log("streamed"))
 
     @property
     def quarantine(self) -> Table:
@@ -56,14 +61,19 @@ class Lake:
         """Good readings with their split and rolling features."""
         names = [feature.name for feature in silver_features(self.settings.features)]
         required = ("record_id", "ts", "service_id", "split", schemas.LABEL, *schemas.METRICS, *names)
-        schema = schemas.silver_schema(names)
-        return Table(self.spark, self.path(self.settings.folders.silver), schema, required=required)
+        path = self.path(self.settings.folders.silver)
+        return Table(self.spark, path, schemas.silver_schema(names), required=required, log=self._log("silver"))
 
     @property
     def gold(self) -> Table:
         """The latest model's scores for the validation and test days."""
         return Table(self.spark, self.path(self.settings.folders.gold), schemas.GOLD, required=schemas.GOLD_REQUIRED)
 
+    @property
+    def alert_feed(self) -> Table:
+        """The alerts among gold's scores, each with its reading and reasons."""
+        return Table(self.spark, self.path("alert_feed"), schemas.FEED_ENTRY)
+
     @property
     def score_history(self) -> Table:
         """A saved model's scores for all days."""
@@ -72,7 +82,7 @@ class Lake:
     @property
     def upload_bronze(self) -> Table:
         """Good readings from uploaded files. They have line numbers where the collector's have record numbers."""
-        return Table(self.spark, self.path("uploads/bronze"), schemas.UPLOADED_READING)
+        return Table(self.spark, self.path("uploads/bronze"), schemas.UPLOADED_READING, log=self._log("uploads"))
 
     @property
     def upload_quarantine(self) -> Table:
@@ -87,7 +97,8 @@ class Lake:
     @property
     def current_minutes(self) -> Table:
         """The most recently received reading of each service and minute."""
-        return Table(self.spark, self.path("current_minutes"), {**schemas.READING, "minute_ts": "timestamp"})
+        schema = {**schemas.READING, "minute_ts": "timestamp"}
+        return Table(self.spark, self.path("current_minutes"), schema, log=self._log("current_minutes"))
 
     def model_path(self, name: str) -> str:
         """The folder of a saved model."""

@@ -1,19 +1,19 @@
 """Partitioned Parquet tables whose updates can be repeated or interrupted without losing or doubling rows."""
 
 from collections.abc import Callable, Collection, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from forewarn.functions.clock import utc_date
-from forewarn.operators.joins import without_keys
+from forewarn.operators.joins import with_keys, without_keys
 from forewarn.schemas import Schema, conform, ddl, require_columns
 from forewarn.scratch import checkpointed
 from forewarn.sources import files
-
-# A slice, the unit that reruns and resends replace, is one service's UTC date.
-SLICE = ("utc_date", "service_id")
+from forewarn.sources.changes import SLICE, ChangeLog, Changes
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
@@ -38,7 +38,8 @@ class Table:
     """Parquet folders by UTC date, with rows sorted by service and time inside each file.
 
     Services get no folders of their own: that would mean millions of tiny files, and row group statistics prune
-    by service just as well. An update rewrites only the folders that it touches.
+    by service just as well. An update writes each row once, and rewrites only the files that hold rows it replaces.
+    Those files are kept under `_history`, so that an update can be undone by hand.
     """
 
     spark: SparkSession
@@ -46,6 +47,7 @@ class Table:
     schema: Schema
     time_column: str = "ts"
     required: Sequence[str] = ()
+    log: ChangeLog | None = None
 
     partition = "utc_date"
     partition_type = "date"
@@ -66,88 +68,124 @@ class Table:
         """The stored rows, or those of some folders. Fails if the table or a required column is absent."""
         if not self.exists():
             raise FileNotFoundError(f"no table at {self.path}; run the stage that writes it first")
-        if self.required and (checked := folders or self.folders()):
-            require_columns(self.spark.read.parquet(self._folder(max(checked))), self.required, self.path)
-        return self._scan(self.path, folders)
+        newest_first = (f"{self.path}/{self._folder(value)}" for value in sorted(folders or self.folders())[::-1])
+        filled = (folder for folder in newest_first if files.children(self.spark, folder))
+        if self.required and (checked := next(filled, None)):
+            require_columns(self.spark.read.parquet(checked), self.required, self.path)
+        return self._scan([self._folder(value) for value in folders] or [""])
 
     def read_so_far(self) -> DataFrame:
         """The stored rows in the stated columns; none if nothing has been written yet."""
         return conform(self.read() if self.exists() else self.spark.range(0), self.schema)
 
+    def read_slices(self, slices: DataFrame) -> DataFrame:
+        """The stored rows of the slices in which `slices` has a row. Other dates are not read."""
+        paths = [self._folder(value) for value in self._stored_folders_of(slices)]
+        return with_keys(self._scan(paths), slices, SLICE)
+
+    def recovered(self) -> Self:
+        """The table, after finishing an update that was stopped while it was being published."""
+        for name in files.children(self.spark, f"{self.path}/_staged"):
+            staged = f"{self.path}/_staged/{name}"
+            markers = files.children(self.spark, staged)
+            if "_complete" in markers and "_published" not in markers:
+                self._publish(staged)
+        return self
+
+    def changes(self, reader: str, version: str = "1") -> AbstractContextManager[Changes]:
+        """The changes that a stage has yet to deal with; see `ChangeLog.unread`."""
+        return self.recovered().log.unread(reader, version)
+
     def replace(self, rows: DataFrame, keys: Sequence[str] = SLICE, scope: DataFrame | None = None) -> None:
         """Store `rows` in place of the stored rows that have the same keys and lie in the same partition.
 
-        A `scope` holds the keys of all the rows and possibly more, so that a slice for which no row is left becomes
-        empty. It also spares computing costly `rows` just to learn their keys.
+        Keys are SQL expressions. A `scope` holds the keys of all the rows and possibly more, so that a slice for which
+        no row is left becomes empty. It also spares computing costly `rows` just to learn their keys.
         """
         rows = self._shaped(rows)
-        self._finish_interrupted_update()
-        if self.folders():
-            scope = rows if scope is None else self._partitioned(scope)
-            replaced = checkpointed(scope.select(*sorted({self.partition, *keys})).distinct())
-            if touched := self._stored_folders_of(replaced):
-                self._rewrite(touched, lambda stored: without_keys(stored, replaced, keys).unionByName(rows))
-                return
-        self.overwrite_partitions(rows)
+        scope = rows if scope is None else conform(self._partitioned(scope), self._columns)
+        self.recovered()
+        if not self.folders():
+            self._note(scope)
+            self._swap([], rows)
+            return
+        key = F.struct(*map(F.expr, sorted({self.partition, *keys})))
+        noted = SLICE if self.log else [self.partition]
+        replaced = checkpointed(scope.select(*noted, key.alias("_key")).distinct())
+        self._note(replaced)
+        stored = self._scan([self._folder(value) for value in self._stored_folders_of(replaced)], with_file=True)
+        holding = with_keys(stored.withColumn("_key", key), replaced, ["_key"])
+        outdated = [name for (name,) in holding.select("_file").distinct().collect()]
+        kept = without_keys(self._scan(outdated).withColumn("_key", key), replaced, ["_key"])
+        self._swap(outdated, kept.drop("_key").unionByName(rows))
 
     def discard(self, unwanted: DataFrame, keys: Sequence[str]) -> None:
         """Rewrite the table without the rows that have these keys."""
         self.replace(unwanted.limit(0), keys, scope=unwanted)
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Store what `combine` makes of the new rows together with the stored rows of the same partitions."""
+        """Store what `combine` makes of the new rows together with the stored rows of the same slices."""
         rows = self._shaped(rows)
-        self._finish_interrupted_update()
-        if touched := self._stored_folders_of(rows):
-            self._rewrite(touched, lambda stored: combine(stored.unionByName(rows)))
-        else:
-            self.overwrite_partitions(combine(rows))
-
-    def update(self, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Store what `change` makes of all stored rows."""
-        self._finish_interrupted_update()
-        self._rewrite(set(self.folders()), change)
-
-    def overwrite_partitions(self, rows: DataFrame) -> None:
-        """Make `rows` the whole content of the partitions in which they lie."""
-        self._finish_interrupted_update()
-        self._write(self._clustered(rows))
-
-    def _rewrite(self, folders: set[str], change: Callable[[DataFrame], DataFrame]) -> None:
-        """Store what `change` makes of the rows of some folders.
-
-        Spark drops a partition's old files before it moves the new ones in, so a stop in between would lose rows
-        that the caller cannot bring again. The new content is therefore staged in full first, and an update that
-        finds a complete staged copy publishes it before doing anything else.
+        self.recovered()
+        slices = rows.select(*SLICE).distinct()
+        self.replace(combine(self.read_slices(slices).unionByName(rows) if self.folders() else rows), scope=slices)
+
+    def overwrite(
+        self, rows: DataFrame, folders: Collection[str] | None = None, scope: DataFrame | None = None
+    ) -> None:
+        """Make `rows` the whole content of the table, or of some folders. `scope` is as in `replace`."""
+        self.recovered()
+        outdated = [self._folder(value) for value in self.folders() if folders is None or value in folders]
+        if self.log:
+            incoming = self._partitioned(rows if scope is None else scope)
+            self._note(incoming.select(*SLICE).union(self._scan(outdated).select(*SLICE)))
+        self._swap(outdated, rows)
+
+    @property
+    def _columns(self) -> Schema:
+        return {**self.schema, self.partition: self.partition_type}
+
+    def _note(self, changed: DataFrame) -> None:
+        """Log a change before it is made. A first write needs no entry, as a stage's first run reads everything."""
+        if self.log and (self.folders() or self.log.has_readers()):
+            self.log.record(changed)
+
+    def _swap(self, outdated: Sequence[str], rows: DataFrame) -> None:
+        """Store rows in place of some files or folders, named relative to the table.
+
+        A stop between taking out the old files and putting in the new would lose rows that the caller cannot bring
+        again. The new files are therefore staged in full first, and an update that finds a complete staged set
+        publishes it before doing anything else.
         """
-        content = self._clustered(change(self._scan(self.path, folders)))
+        writer = parquet_writer(self._clustered(rows), self.partition)
+        if not self.folders():
+            writer.parquet(self.path)
+            return
         with files.staging_folder(self.spark, f"{self.path}/_staged") as staged:
-            parquet_writer(content, self.partition).mode("append").parquet(staged)
-            for emptied in folders - set(self._folders_under(staged)):
-                files.mark(self.spark, f"{staged}/_emptied/{emptied}")
+            writer.mode("append").parquet(staged)
+            files.write_lines(self.spark, f"{staged}/_outdated", outdated)
             files.mark(self.spark, f"{staged}/_complete")
             self._publish(staged)
 
     def _publish(self, staged: str) -> None:
-        self._write(self._sorted(self._scan(staged)))
-        for emptied in files.children(self.spark, f"{staged}/_emptied"):
-            conform(self.spark.range(0), self.schema).write.mode("overwrite").parquet(self._folder(emptied))
+        history = staged.replace(f"{self.path}/_staged", f"{self.path}/_history")
+        for name in files.read_lines(self.spark, f"{staged}/_outdated"):
+            kept_as = f"{history}/{name.replace('/', '-')}"
+            if not files.exists(self.spark, kept_as):
+                files.move(self.spark, f"{self.path}/{name}", kept_as)
+        for folder in map(self._folder, self._folders_under(staged)):
+            for name in files.children(self.spark, f"{staged}/{folder}"):
+                files.move(self.spark, f"{staged}/{folder}/{name}", f"{self.path}/{folder}/{name}")
         files.mark(self.spark, f"{staged}/_published")
 
-    def _finish_interrupted_update(self) -> None:
-        for name in files.children(self.spark, f"{self.path}/_staged"):
-            staged = f"{self.path}/_staged/{name}"
-            markers = files.children(self.spark, staged)
-            if "_complete" in markers and "_published" not in markers:
-                self._publish(staged)
-
-    def _write(self, rows: DataFrame) -> None:
-        parquet_writer(rows, self.partition).parquet(self.path)
-
-    def _scan(self, root: str, folders: Collection[str] = ()) -> DataFrame:
-        reader = self.spark.read.schema(ddl({**self.schema, self.partition: self.partition_type}))
-        paths = [f"{root}/{self.partition}={value}" for value in sorted(folders)] or [root]
-        return reader.option("basePath", root).parquet(*paths)
+    def _scan(self, names: Sequence[str], with_file: bool = False) -> DataFrame:
+        """The rows of some files or folders, named relative to the table, as is the `_file` that can be added."""
+        if not names:
+            return conform(self.spark.range(0), {**self._columns, **({"_file": "string"} if with_file else {})})
+        reader = self.spark.read.schema(ddl(self._columns)).option("basePath", self.path)
+        rows = reader.parquet(*(f"{self.path}/{name}" for name in sorted(names)))
+        file = F.format_string(f"{self._folder('%s')}/%s", self._folder_value(), "_metadata.file_name")
+        return rows.withColumn("_file", file) if with_file else rows
 
     def _partitioned(self, rows: DataFrame) -> DataFrame:
         return rows if self.partition in rows.columns else rows.withColumn(self.partition, self.partition_value())
@@ -157,14 +195,14 @@ class Table:
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Rebalancing gives a quiet date one file and spreads a busy date over as many tasks as it needs."""
-        return self._sorted(self._shaped(rows).hint("rebalance", self.partition))
-
-    def _sorted(self, rows: DataFrame) -> DataFrame:
         order = [name for name in ("service_id", self.time_column) if name in self.schema]
-        return rows.sortWithinPartitions(self.partition, *order)
+        return self._shaped(rows).hint("rebalance", self.partition).sortWithinPartitions(self.partition, *order)
 
     def _folder(self, value: str) -> str:
-        return f"{self.path}/{self.partition}={value}"
+        return f"{self.partition}={value}"
+
+    def _folder_value(self) -> Column:
+        return F.coalesce(F.col(self.partition).cast("string"), F.lit(_NULL_FOLDER))
 
     def _folders_under(self, root: str) -> list[str]:
         prefix = f"{self.partition}="
@@ -174,8 +212,7 @@ class Table:
         """The existing folders that the rows belong in."""
         if not (stored := set(self.folders())):
             return stored
-        values = rows.select(self.partition).distinct()
-        names = values.select(F.coalesce(F.col(self.partition).cast("string"), F.lit(_NULL_FOLDER)))
+        names = rows.select(self.partition).distinct().select(self._folder_value())
         return stored & {name for (name,) in names.collect()}
 
 
@@ -190,11 +227,40 @@ class ServiceTable(Table):
         return F.pmod(F.xxhash64("service_id"), F.lit(self.shards)).cast("int")
 
 
-class BatchTable(Table):
-    """Readings by the resend batch that brought them, 0 standing for first deliveries."""
+@dataclass(frozen=True)
+class Log:
+    """An append-only table by UTC date. Each micro-batch has folders of its own, which a repeat overwrites."""
 
-    partition = "batch"
-    partition_type = "int"
+    spark: SparkSession
+    path: str
+    schema: Schema
+    time_column: str = "ts"
+    log: ChangeLog | None = None
 
-    def partition_value(self) -> Column:
-        return F.coalesce("batch_no", F.lit(0))
+    def exists(self) -> bool:
+        """Whether anything has been appended."""
+        return files.exists(self.spark, self.path)
+
+    def append(self, rows: DataFrame, batch_no: int) -> None:
+        """Add the rows of one micro-batch."""
+        folders = {"utc_date": utc_date(self.time_column), "micro_batch": F.lit(batch_no)}
+        placed = conform(rows, self.schema).withColumns(folders)
+        parquet_writer(placed.hint("rebalance", "utc_date"), *folders).parquet(self.path)
+        if self.log:
+            self.log.record(placed)
+
+    def read(self) -> DataFrame:
+        """All rows so far, with their `utc_date`."""
+        columns = {**self.schema, "utc_date": "date"}
+        if not self.exists():
+            return conform(self.spark.range(0), columns)
+        return self.spark.read.schema(ddl({**columns, "micro_batch": "bigint"})).parquet(self.path).select(*columns)
+
+    def read_slices(self, slices: DataFrame) -> DataFrame:
+        """The rows of the slices in which `slices` has a row. Other dates are not read."""
+        (dates,) = slices.agg(F.collect_set("utc_date")).first()
+        return with_keys(self.read().where(F.col("utc_date").isin(dates)), slices, SLICE)
+
+    def changes(self, reader: str) -> AbstractContextManager[Changes]:
+        """The changes that a stage has yet to deal with; see `ChangeLog.unread`."""
+        return self.log.unread(reader)

@@ -9,8 +9,13 @@ from forewarn.functions.clock import MINUTE
 from forewarn.schemas import Schema, conform, ddl
 from forewarn.settings import StreamSettings
 
-# Keeps the watermark strictly behind every on-time row, also after the row's time is cut down to its minute.
-_WATERMARK_MARGIN_MIN = 1
+# Keeps the watermark strictly behind every on-time row.
+_MARGIN_MIN = 1
+
+
+def _is_punctual(settings: StreamSettings) -> Column:
+    delay = F.unix_micros("received_at") - F.unix_micros("ts")
+    return (delay <= settings.lateness_min * MINUTE) & F.col("service_id").isNotNull()
 
 
 @dataclass(frozen=True)
@@ -38,22 +43,26 @@ class Feed:
         """The stream of all rows, however late."""
         return self._read().where(~self._is_heartbeat())
 
-    def on_time(self, settings: StreamSettings, wanted: Column | bool = True, time: Column | None = None) -> DataFrame:
-        """The stream of `wanted` rows that arrived on time, watermarked on `ts`, which `time` may redefine.
+    def punctual_rows(self, settings: StreamSettings) -> DataFrame:
+        """The stream of rows that name a service and arrived on time, without a watermark."""
+        return self.rows().where(_is_punctual(settings))
+
+    def on_time(self, settings: StreamSettings, wanted: Column | bool = True) -> DataFrame:
+        """The `wanted` ones of the punctual rows, with a watermark on `ts` that follows the arrival clock.
 
-        Lateness is judged from each row's own `received_at`. The watermark trails far enough never to drop a row
-        that passes, so results do not depend on how arrivals are cut into batches.
+        Lateness is judged from each row's own `received_at`, and the watermark trails far enough never to drop a row
+        that passes. A row stamped ahead of its arrival waits until its time has come, and holds up no other row.
         """
-        arrivals, heartbeat = self._read(), self._is_heartbeat()
-        delay = F.unix_micros("received_at") - F.unix_micros("ts")
-        punctual = delay.between(-settings.clock_skew_min * MINUTE, settings.lateness_min * MINUTE)
-        rows = arrivals.where(~heartbeat & punctual & F.col("service_id").isNotNull() & wanted)
+        arrivals, id_column = self._read(), next(iter(self.schema))
+        counts = ~self._is_heartbeat() & _is_punctual(settings) & wanted
         # Spark moves every filter that does not mention `ts` ahead of the watermark, including the null checks that
-        # it infers for join keys. So heartbeats get a service, and are dropped by a condition on `ts`.
-        ticks = arrivals.where(heartbeat).withColumns({"ts": F.col("received_at"), "service_id": F.lit("")})
-        clocked = (rows if time is None else rows.withColumn("ts", time)).unionByName(ticks)
-        trail = settings.lateness_min + settings.clock_skew_min + _WATERMARK_MARGIN_MIN
-        return clocked.withWatermark("ts", f"{trail} minutes").where(F.when(~heartbeat, F.col("ts")).isNotNull())
+        # it infers for join keys. So other rows become ticks that have a service, and go by a condition on `ts`.
+        tick = {id_column: F.lit(None).cast("long"), "ts": F.col("received_at"), "service_id": F.lit("")}
+        rows = arrivals.withColumns({name: F.when(counts, F.col(name)).otherwise(tick[name]) for name in tick})
+        # Of two watermarks Spark takes the lower, which is always that of the ticks.
+        clock = arrivals.withColumns(tick).withWatermark("ts", f"{settings.lateness_min + _MARGIN_MIN} minutes")
+        clocked = clock.union(rows.withWatermark("ts", "0 minutes"))
+        return clocked.where(F.when(~self._is_heartbeat(), F.col("ts")).isNotNull())
 
     def _read(self) -> DataFrame:
         return self.spark.readStream.schema(ddl(self.schema)).parquet(self.path)

@@ -1,15 +1,16 @@
 """Live views of the fleet: each service's status, its stretches of reporting, and its incidents."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forewarn.functions.checks import has_key, is_unhealthy
 from forewarn.functions.clock import MINUTE, floor_to, minutes_between
 from forewarn.operators.incidents import unhealthy_runs
+from forewarn.schemas import conform
 from forewarn.session import persisted, run_together
 from forewarn.sources.tables import ServiceTable, Table
 from forewarn.streaming.feed import settled_minutes
-from forewarn.streaming.job import Handover, LiveJob, Log
+from forewarn.streaming.job import Handover, LiveJob, with_earlier
 
 STATUS = {
     "service_id": "string",
@@ -61,29 +62,50 @@ class ServiceStatus(LiveJob):
 
 
 class ReportingSessions(LiveJob):
-    """Logs each service's unbroken stretches of reported minutes, each once a silent minute has ended it."""
+    """Keeps each service's unbroken stretches of reported minutes, the open ones included, as of the last arrival.
+
+    Stretches can be joined in any order, so nothing waits. Those that an on-time reading could still reach are handed
+    over, and replaced in the table when they grow or merge.
+    """
 
     name = "reporting_sessions"
 
     @property
-    def stretches(self) -> Log:
-        return Log(self.lake.spark, self.path("stretches"), STRETCH, "first_minute")
+    def stretches(self) -> Table:
+        return Table(self.lake.spark, self.path("stretches"), STRETCH, "first_minute")
 
     def stream(self) -> DataFrame:
-        minutes = self.feed.on_time(self.lake.settings.stream, time=floor_to("ts", MINUTE))
-        # Adjacent minutes are 60 seconds apart and the next nearest 120. Spark merges the readings of a minute
-        # before the shuffle, so a busy service brings no more rows to its session than any other.
-        sessions = minutes.groupBy("service_id", F.session_window("ts", "90 seconds"))
-        first, last = (F.timestamp_micros(extreme(F.unix_micros("ts"))) for extreme in (F.min, F.max))
-        return sessions.agg(
-            first.alias("first_minute"),
-            last.alias("last_minute"),
-            (minutes_between(first, last) + 1).alias("minute_count"),
-            F.count("*").alias("row_count"),
-        )
+        return self.feed.punctual_rows(self.lake.settings.stream).select("service_id", "ts", "received_at")
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
-        self.stretches.append(batch, batch_no)
+        reachable = Handover(self.lake.spark, self.path("open_stretches"))
+        minute = floor_to("ts", MINUTE)
+        minutes = batch.groupBy("service_id", minute.alias("first_minute"), minute.alias("last_minute"))
+        pieces = conform(minutes.agg(F.count("*").alias("row_count")), STRETCH)
+        pieces = with_earlier(pieces, reachable.received_by(batch_no))
+        (arrived,) = batch.agg(F.unix_micros(F.max("received_at"))).first()
+        in_reach = F.unix_micros("last_minute") > arrived - (self.lake.settings.stream.lateness_min + 2) * MINUTE
+        with persisted(_joined_stretches(pieces)) as stretches:
+            run_together(
+                self.lake.spark,
+                lambda: self.stretches.replace(stretches, ["service_id", "first_minute"], scope=pieces),
+                lambda: reachable.leave(stretches.where(in_reach), batch_no),
+            )
+
+
+def _joined_stretches(pieces: DataFrame) -> DataFrame:
+    """Join the stretches that touch. A service brings at most one new piece per minute, however busy it is."""
+    in_order = Window.partitionBy("service_id").orderBy("first_minute")
+    reached = F.max("last_minute").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    marked = pieces.withColumn("opens", minutes_between(reached, "first_minute") > 1)
+    first, last = F.min("first_minute"), F.max("last_minute")
+    return (
+        marked.withColumn("stretch", F.count_if("opens").over(in_order))
+        .groupBy("service_id", "stretch")
+        .agg(first, last, (minutes_between(first, last) + 1).cast("long"), F.sum("row_count"))
+        .drop("stretch")
+        .toDF(*STRETCH)
+    )
 
 
 class IncidentDetection(LiveJob):

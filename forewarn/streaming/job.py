@@ -8,12 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from forewarn.functions.clock import utc_date
-from forewarn.schemas import Schema, conform, ddl
 from forewarn.session import persisted, session_options
 from forewarn.sources import files
 from forewarn.sources.lake import Lake
-from forewarn.sources.tables import parquet_writer
 from forewarn.streaming.feed import Feed
 
 
@@ -45,6 +42,8 @@ class LiveJob(ABC):
 
     def start(self, **trigger) -> StreamingQuery:
         """Start or resume the job, for example with `processingTime="1 minute"` or `availableNow=True`."""
+        if self.lake.spark.conf.get("spark.sql.streaming.multipleWatermarkPolicy") != "min":
+            raise ValueError("live jobs need spark.sql.streaming.multipleWatermarkPolicy=min, or they would drop rows")
         writer = self.stream().writeStream.outputMode(self.output_mode).foreachBatch(self._on_batch)
         return writer.option("checkpointLocation", self.path("checkpoint")).trigger(**trigger).start()
 
@@ -61,29 +60,6 @@ class LiveJob(ABC):
                     self.process(cached.drop("_batch_no"), batch_no)
 
 
-@dataclass(frozen=True)
-class Log:
-    """An append-only table by UTC date. Each micro-batch has folders of its own, which a repeat overwrites."""
-
-    spark: SparkSession
-    path: str
-    schema: Schema
-    time_column: str = "ts"
-
-    def append(self, rows: DataFrame, batch_no: int) -> None:
-        """Add the rows of one micro-batch."""
-        folders = {"utc_date": utc_date(self.time_column), "micro_batch": F.lit(batch_no)}
-        placed = conform(rows, self.schema).withColumns(folders).hint("rebalance", "utc_date")
-        parquet_writer(placed, *folders).parquet(self.path)
-
-    def read(self) -> DataFrame:
-        """All rows so far, with their `utc_date`."""
-        columns = {**self.schema, "utc_date": "date"}
-        if not files.exists(self.spark, self.path):
-            return conform(self.spark.range(0), columns)
-        return self.spark.read.schema(ddl({**columns, "micro_batch": "bigint"})).parquet(self.path).select(*columns)
-
-
 @dataclass(frozen=True)
 class Handover:
     """Rows that one micro-batch leaves for the next, such as each service's last readings.

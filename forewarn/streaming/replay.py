@@ -2,18 +2,19 @@
 
 import math
 import threading
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import reduce
-from itertools import pairwise
 from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forewarn.functions.clock import DAY, MINUTE
+from forewarn.functions.clock import floor_div
 from forewarn.scratch import new_folder
 from forewarn.session import session_options
+from forewarn.sources import files
 from forewarn.sources.lake import Lake
+from forewarn.sources.tables import parquet_writer
 from forewarn.streaming.feed import Feed
 from forewarn.streaming.job import LiveJob
 
@@ -25,6 +26,9 @@ _STARTING = threading.Lock()
 _MIN_PARTITION_ROWS = 40_000
 _MAX_PARTITION_ROWS = 500_000
 
+# The time of the heartbeat that closes a feed, in microseconds: some 70,000 years from now.
+_END_OF_TIME = 1 << 61
+
 
 @dataclass(frozen=True, eq=False)
 class Replay:
@@ -33,47 +37,47 @@ class Replay:
     lake: Lake
     tables: tuple[DataFrame, ...]
     feeds: tuple[Feed, ...]
-    row_count: int
-    first_arrival: int
-    last_arrival: int
 
     @classmethod
     def of(cls, lake: Lake, *tables: DataFrame) -> Self:
-        """Prepare a replay. History is known in full, so the allowed clock skew is widened to cover all of it."""
-        times = reduce(DataFrame.union, [table.select("ts", "received_at") for table in tables])
-        arrival = F.unix_micros("received_at")
-        extent = times.agg(F.count("*"), F.min(arrival), F.max(arrival), F.max(F.unix_micros("ts") - arrival))
-        row_count, first, last, skew = (value or 0 for value in extent.first())
-        stream = lake.settings.stream
-        stream = replace(stream, clock_skew_min=max(stream.clock_skew_min, math.ceil(skew / MINUTE)))
+        """Prepare a replay, with an empty feed for each table."""
         feeds = tuple(Feed(lake.spark, new_folder(lake.spark, "feed"), dict(table.dtypes)) for table in tables)
-        return cls(replace(lake, settings=replace(lake.settings, stream=stream)), tables, feeds, row_count, first, last)
+        return cls(lake, tables, feeds)
 
     def run(self, job: LiveJob, min_deliveries: int = 3) -> None:
         """Deliver the rows unchanged, in order of arrival, in as many equal spans of time as their number calls for.
 
-        The job resumes from its checkpoint for each delivery, as a scheduled one would. The last delivery closes
-        the feeds, which releases whatever the job was still waiting on.
+        The job has the settings that it has live, and resumes from its checkpoint for each delivery as a scheduled
+        one would. The last delivery closes the feeds, which releases whatever the job was still waiting on.
         """
-        spark, stream = self.lake.spark, self.lake.settings.stream
+        spark, arrival = self.lake.spark, F.unix_micros("received_at")
+        times = reduce(DataFrame.union, [table.select("received_at") for table in self.tables])
+        rows, first, last = (value or 0 for value in times.agg(F.count("*"), F.min(arrival), F.max(arrival)).first())
         with _STARTING:
             available = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        partitions = min(available, self.row_count // _MIN_PARTITION_ROWS + 2)
-        deliveries = max(min_deliveries, math.ceil(self.row_count / (partitions * _MAX_PARTITION_ROWS)))
-
-        span = self.last_arrival + 1 - self.first_arrival
-        bounds = [self.first_arrival + span * step // deliveries for step in range(deliveries + 1)]
-        closing_time = self.last_arrival + (stream.lateness_min + 2 * stream.clock_skew_min) * MINUTE + DAY
-        for start, end in pairwise(bounds):
-            is_last = end == bounds[-1]
-            since, until, closing = (F.timestamp_micros(F.lit(micros)) for micros in (start, end, closing_time))
-            for table, feed in zip(self.tables, self.feeds, strict=True):
-                arrived = table.where((F.col("received_at") >= since) & (F.col("received_at") < until))
-                feed.deliver(arrived, closing if is_last else None)
+        partitions = min(available, rows // _MIN_PARTITION_ROWS + 2)
+        deliveries = max(min_deliveries, math.ceil(rows / (partitions * _MAX_PARTITION_ROWS)))
+
+        number = F.least(floor_div(arrival - first, (last - first) // deliveries + 1), F.lit(deliveries - 1))
+        closing = spark.range(1, numPartitions=1).select(F.timestamp_micros(F.lit(_END_OF_TIME)).alias("received_at"))
+        waiting = [new_folder(spark, "deliveries") for _ in self.tables]
+        for table, folder in zip(self.tables, waiting, strict=True):
+            closed = table.unionByName(closing, allowMissingColumns=True)
+            parquet_writer(closed.withColumn("delivery", number), "delivery").mode("append").parquet(folder)
+
+        for delivery in range(deliveries):
+            for feed, folder in zip(self.feeds, waiting, strict=True):
+                _hand_over(f"{folder}/delivery={delivery}", feed, delivery)
             options = {
                 "spark.sql.shuffle.partitions": str(partitions),
-                "spark.sql.streaming.noDataMicroBatches.enabled": str(is_last),
+                "spark.sql.streaming.noDataMicroBatches.enabled": str(delivery == deliveries - 1),
             }
             with _STARTING, session_options(spark, options):
                 query = job.start(availableNow=True)
             query.awaitTermination()
+
+
+def _hand_over(folder: str, feed: Feed, delivery: int) -> None:
+    files.mark(feed.spark, f"{feed.path}/_delivery_{delivery}")
+    for name in files.children(feed.spark, folder):
+        files.move(feed.spark, f"{folder}/{name}", f"{feed.path}/{delivery}-{name}")

@@ -27,7 +27,7 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> None:
     policies = [(0.976, None, 15), (None, 0.5, 0), (None, None, None), (0.0, 0.9, 1), (1.0, None, 7), (None, 1.0, 2000)]
     tables = {
         "telemetry": (_readings(chance, MIDNIGHTS, SERVICES) + [reading(21 * DAY, "")], schemas.TELEMETRY),
-        "telemetry_resends": (resent, schemas.READING),
+        "telemetry_resends": (resent, schemas.RESEND),
         "upload_lines": (_upload_lines(chance), schemas.UPLOAD_LINE),
         "request_log": (_requests(chance), schemas.REQUEST),
         "predictions": (_predictions(chance, SERVICES), schemas.PREDICTION),

@@ -110,3 +110,8 @@ def roc_auc(scores, labels):
     if labels.all() or not labels.any():
         return None
     return np.mean([(np.sign(score - scores[~labels]).mean() + 1) / 2 for score in scores[labels]])
+
+
+def calibrated_threshold(scores, labels):
+    scores, labels = np.asarray(scores), np.asarray(labels)
+    return min((score for score in set(scores) if labels[scores >= score].mean() >= 0.8), default=1.0)

@@ -141,14 +141,14 @@ def test_shapley_values_equal_the_sum_over_all_coalitions(val, trees):
 
     matrix = val[1][:6]
     expected = [[shapley_value(row, player) for player in range(len(INPUTS))] for row in matrix]
-    np.testing.assert_allclose(shapley.contributions(trees, matrix), expected, atol=1e-12)
+    np.testing.assert_allclose(shapley.LeafPaths(trees).contributions(matrix), expected, atol=1e-12)
 
 
 @pytest.mark.parametrize("kind", ["logistic", "trees"])
 def test_reasons_are_the_strongest_contributions_of_the_fired_rows(request, val, kind):
     model, (rows, matrix, _) = request.getfixturevalue(kind), val
     if kind == "trees":
-        contributions = shapley.contributions(model, matrix)
+        contributions = shapley.LeafPaths(model).contributions(matrix)
     else:
         contributions = model.coefficient * (matrix - model.center) / model.spread
     reasons = sorted(alert_reasons(model, rows, Policy(0.7, 15)).collect())

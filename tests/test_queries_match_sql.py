@@ -15,7 +15,8 @@ CASES = {
     for area in AREAS
     for statements in [import_module(f"forewarn.queries.{area}_sql")]
     for name, query in vars(import_module(f"forewarn.queries.{area}")).items()
-    if isinstance(getattr(statements, name.upper(), None), str) and callable(query) and not name.startswith("_")
+    if isinstance(getattr(statements, name.upper(), None), str) and not name.startswith("_")
+    if getattr(query, "__module__", None) == f"forewarn.queries.{area}"
 }
 
 # The awkward tables are also read with tiny segments and in a time zone that is neither UTC nor whole hours off.

@@ -5,8 +5,10 @@ import re
 import pytest
 
 from forewarn.operators.splits import Calendar
+from forewarn.plans import silver
 from forewarn.queries import evaluation, features, labels, monitoring, quality
 from forewarn.sources import inputs
+from tests.rows import DAY, reading, readings, values
 
 
 @pytest.fixture
@@ -55,3 +57,10 @@ def test_held_out_days_are_pushed_into_the_scan(spark, small_dir, plan_of):
     good = inputs.good_telemetry(spark, small_dir)
     (pushed,) = re.findall("PushedFilters: .*", plan_of(Calendar.of(good).held_out(good)))
     assert "GreaterThanOrEqual(ts," in pushed
+
+
+def test_held_out_silver_is_read_from_its_own_date_folders(spark, lake, plan_of):
+    silver.build_silver(lake, readings(spark, [reading(day * DAY) for day in (0, 20, 21, 29, 30)]))
+    held_out = silver.held_out_silver(lake, lake.settings.splits)
+    assert values(held_out, "day_idx") == [22, 30]
+    assert re.search(r"PartitionFilters: \[[^]]*>= 2026-03-23[^]]*<= 2026-03-31", plan_of(held_out))

@@ -5,14 +5,20 @@ from functools import partial
 
 import pytest
 
+from forewarn.plans.training import train_boosted
 from forewarn.queries import features, live, training
+from forewarn.queries.shared import lake_with_silver
 from forewarn.settings import BoostingSettings, Settings
 from forewarn.sources.lake import Lake
-from tests.rows import fired_one_by_one, roc_auc, values
+from tests.rows import calibrated_threshold, fired_one_by_one, roc_auc, values
 
 QUERIES = (
     training.end_to_end_run,
+    training.refresh_corrected_lake,
     training.retrain_on_drift,
+    training.walk_forward_backtest,
+    training.publish_explained_feed,
+    live.stream_deployed_model,
     live.stream_model_scoring,
     training.train_boosted_trees,
     training.tree_alert_reasons,
@@ -100,3 +106,52 @@ def test_live_scores_rank_well_and_fire_by_the_cooldown(result):
     assert fired and sorted(scored.query("fired").record_id) == values(fired, "record_id")
     held_out = scored[scored.record_id.isin(result["train_logistic_baseline"].record_id)]
     assert roc_auc(held_out.score, held_out.y_label_15min) >= 0.75
+
+
+def test_the_deployed_model_fires_live_at_its_calibrated_threshold(result):
+    val, live_rows = (result["stream_deployed_model"].query(f"phase == '{phase}'") for phase in ("val", "live"))
+    (threshold,) = set(result["stream_deployed_model"].threshold)
+    assert threshold == calibrated_threshold(val.score, val.y_label_15min)
+    fired = fired_one_by_one(live_rows.to_dict("records"), threshold, 15, "record_id")
+    assert fired and sorted(result["stream_deployed_model"].query("fired").record_id) == values(fired, "record_id")
+    assert live_rows.ts.min() > val.ts.max() and roc_auc(live_rows.score, live_rows.y_label_15min) >= 0.75
+
+
+def test_exactly_the_fired_gold_rows_have_an_explained_feed_entry(result):
+    feed = result["publish_explained_feed"].sort_values(["ts", "record_id"])
+    val, (threshold,) = feed.query("split == 'val'"), set(feed.threshold)
+    assert threshold == calibrated_threshold(val.score, val.y_label_15min)
+    sustained = feed[feed.groupby(["split", "service_id"]).score.shift() >= threshold]
+    splits = (rows.to_dict("records") for _, rows in sustained.groupby("split"))
+    fired = [row for rows in splits for row in fired_one_by_one(rows, threshold, 30, "record_id")]
+    entries = feed.query("fired")
+    assert fired and sorted(entries.record_id) == values(fired, "record_id")
+    assert feed.reason_3.notna().equals(feed.fired) and feed.cpu_pct.notna().equals(feed.fired)
+    assert entries.delivered.equals(entries.groupby([entries.env, entries.ts.dt.date], dropna=False).cumcount() < 5)
+    assert entries.eval("contribution_1 >= contribution_2 >= contribution_3").all()
+
+
+def test_a_refreshed_lake_keeps_its_layers_in_agreement(result):
+    slices = result["refresh_corrected_lake"]
+    assert slices.eval("raw_rows == bronze_rows + quarantine_rows and silver_rows == bronze_rows").all()
+    held_out = slices.utc_date.isin(set(result["train_logistic_baseline"].ts.dt.date))
+    assert slices.gold_rows.equals(slices.silver_rows.where(held_out, 0))
+    assert slices.recovered.min() == 0 < slices.recovered.sum()
+
+
+def test_each_fold_is_calibrated_on_its_own_days(result):
+    folds = result["walk_forward_backtest"]
+    for _, val in folds.query("split == 'val'").groupby("fold_no"):
+        assert set(val.threshold) == {calibrated_threshold(val.score, val.y_label_15min)}
+    days = folds.merge(result["build_silver_features"][["record_id", "day_idx"]]).eval("day = day_idx - 4 * fold_no")
+    assert days.groupby("split").day.agg(["min", "max"]).to_dict("list") == {"min": [11, 6], "max": [14, 10]}
+    test = folds.query("split == 'test'")
+    assert sorted(test.record_id) == sorted(result["build_silver_features"].query("day_idx >= 15").record_id)
+    assert roc_auc(test.score, test.y_label_15min) >= 0.75
+
+
+def test_the_default_boosted_model_stops_early_and_can_alert(spark, medium_dir):
+    lake = lake_with_silver(spark, medium_dir)
+    model = train_boosted(lake)
+    assert lake.read_report("boosted", "validation_curve").count() == len(model.roots) + 50 < 1000
+    assert lake.gold.read().where(f"split = 'test' and score >= {model.threshold}").count() > 0

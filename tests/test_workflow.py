@@ -1,3 +1,5 @@
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
@@ -5,8 +7,8 @@ from forewarn import schemas
 from forewarn.__main__ import main
 from forewarn.models.logistic import LogisticModel
 from forewarn.models.store import save_model
-from forewarn.plans import monitoring, silver, workflow
-from forewarn.settings import FeatureSettings, Settings, SplitDays
+from forewarn.plans import monitoring, retraining, silver, workflow
+from forewarn.settings import FeatureSettings, RetrainSettings, Settings, SplitDays
 from forewarn.sources.lake import Lake
 from forewarn.streaming.feed import Feed
 from forewarn.streaming.health import ServiceStatus
@@ -19,7 +21,7 @@ def test_a_restarted_run_skips_the_finished_stages(lake, monkeypatch):
     def stage(name):
         def run(_):
             started.append(name)
-            if started == ["validate", "features"]:
+            if started == ["validate", "gather"]:
                 raise InterruptedError
 
         return run
@@ -28,7 +30,7 @@ def test_a_restarted_run_skips_the_finished_stages(lake, monkeypatch):
     with pytest.raises(InterruptedError):
         workflow.run(lake, "nightly")
     workflow.run(lake, "nightly")
-    assert started == ["validate", "features", *workflow.FULL_RUN[1:]]
+    assert started == ["validate", "gather", *workflow.FULL_RUN[1:]]
 
 
 def test_the_command_line_runs_jobs_with_shared_settings(spark, lake, tmp_path):
@@ -48,7 +50,7 @@ def test_the_command_line_runs_jobs_with_shared_settings(spark, lake, tmp_path):
 
 def test_without_drift_the_report_is_calm_and_nothing_is_retrained(spark, tmp_path):
     settings = Settings(splits=SplitDays((1, 1), (2, 2)), features=FeatureSettings(windows=(1,), stats=("mean",)))
-    lake = Lake(spark, str(tmp_path), settings)
+    lake = Lake(spark, str(tmp_path), replace(settings, retrain=RetrainSettings(holdout_days=1)))
     steps = [(day, step) for day in (0, 1) for step in range(20)]
     silver.build_silver(lake, readings(spark, [reading(day * DAY + step, cpu_pct=step) for day, step in steps]))
     gold = predictions(spark, [prediction(0, i / 20, label=i > 15, split=("val", "test")[day]) for day, i in steps])
@@ -58,6 +60,6 @@ def test_without_drift_the_report_is_calm_and_nothing_is_retrained(spark, tmp_pa
     assert lake.read_report("drift", "most_severe").where("severity_rank = 1").first().feature == "day_idx"
 
     save_model(spark, LogisticModel(["cpu_pct"], np.zeros(1), np.ones(1), np.ones(1), 0.0), lake.model_path("baseline"))
-    decision = monitoring.retrain_on_drift(lake, gold, "baseline")
+    decision = retraining.retrain_on_drift(lake, "baseline")
     verdict = decision.select("model", "drift_alarms", "health_alarms", "in_service")
     assert verdict.collect() == [("deployed", 0, 0, True)]
