@@ -15,8 +15,9 @@ from forewarn.llm.frames import computed_once, enclose, release, stored, text_of
 from forewarn.llm.label_model import LabelModel, fit_label_model
 
 WINDOW_WORDS = 8
-_PLAIN_WORD = r"(?<!\S)\p{P}?[\p{L}\p{M}'’-]++\p{P}?(?!\S)"
-_WORD_WITH_LETTER = r"\p{L}\S*"
+_LOWER_CASE_WORD = r"(?<!\S)\p{Ll}++\s"
+_IRREGULAR_WORD = r"(?<!\S)(?!\p{P}?[\p{L}\p{M}'’-]++\p{P}?(?!\S))\S++"
+_LETTERLESS_WORD = r"(?<!\S)[^\s\p{L}]++(?!\S)"
 
 
 @dataclass(frozen=True)
@@ -41,11 +42,11 @@ class Rule:
 
 RULES = (
     Rule("symbols", "n_symbols", "n_words", 0.02, 0.1, ("noise", "tables")),
-    Rule("non_letters", "word_chars - n_letters", "word_chars", 0.08, 0.2, ("noise", "tables", "shouting")),
-    Rule("letterless_words", "n_words - n_letter_words", "n_words", 0.05, 0.15, ("tables",)),
-    Rule("irregular_words", "n_words - n_plain_words", "n_words", 0.1, 0.2, ("noise", "tables", "shouting")),
+    Rule("non_letters", "n_non_letters", "word_chars", 0.08, 0.2, ("noise", "tables", "shouting")),
+    Rule("letterless_words", "n_letterless_words", "n_words", 0.05, 0.15, ("tables",)),
+    Rule("irregular_words", "n_irregular_words", "n_words", 0.1, 0.2, ("noise", "tables", "shouting")),
     Rule("doubled_marks", "n_mark_runs", "n_words", 0.01, 0.1, ("noise", "shouting")),
-    Rule("capitals", "n_capitals", "n_letters", 0.15, 0.4, ("shouting",)),
+    Rule("capitals", "n_capitals", "word_chars - n_non_letters", 0.15, 0.4, ("shouting",)),
     Rule("long_words", "word_chars", "n_words", 8, 15, ("noise",)),
     Rule("stutter", "n_stutters", "n_words", 0.08, 0.2, ("repetition",)),
     Rule("long_stutter", "n_long_stutters", "n_words", 0.02, 0.1, ("repetition",)),
@@ -84,28 +85,34 @@ def text_counts(rows: DataFrame) -> DataFrame:
 
     Words are split at ASCII white space, and lines at line feeds; a line without a word is not counted.
     """
-    text, words, lines = F.col("text"), F.col("words"), F.col("lines")
-    parts = {"words": matches(text, WORD), "lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))}
+    text, words, lines, unusual = map(F.col, ("text", "words", "lines", "unusual"))
+    parts = {
+        "words": matches(text, WORD),
+        "lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)),
+        # Most words are plain lower case, and none of the patterns below needs to see those.
+        "unusual": F.regexp_replace(text, _LOWER_CASE_WORD, ""),
+    }
+
+    def occurrences(pattern: str) -> Column:
+        return F.size(matches(unusual, pattern))
 
-    def characters(of: str) -> Column:
-        return F.length(F.array_join(matches(text, f"[{of}]+"), ""))
+    def stutters(word: Column, place: Column) -> Column:
+        return word.eqNullSafe(F.get(words, place - 1))
 
     counts = {
         "n_words": F.size(words),
         "word_chars": F.length(F.concat_ws("", words)),
-        "n_symbols": characters("#*$%&|<>"),
+        "n_symbols": occurrences("[#*$%&|<>]"),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_repeat_words": _words_in_repeated_windows(words),
         "n_lines": F.size(lines),
-        "n_letters": characters(r"\p{L}\p{M}"),
-        "n_capitals": characters(r"\p{Lu}"),
-        "n_letter_words": F.size(matches(text, _WORD_WITH_LETTER)),
-        "n_plain_words": F.size(matches(text, _PLAIN_WORD)),
-        "n_mark_runs": F.size(matches(text, r"[!?#*$%&|~=_]{2,}")),
-        "n_stutters": F.size(F.filter(words, lambda word, place: word == F.get(words, place - 1))),
-        "n_long_stutters": F.size(
-            F.filter(words, lambda word, n: (word == F.get(words, n - 1)) & (word == F.get(words, n - 2)))
-        ),
+        "n_non_letters": occurrences(r"[^\p{L}\p{M}\s]"),
+        "n_capitals": occurrences(r"\p{Lu}"),
+        "n_letterless_words": occurrences(_LETTERLESS_WORD),
+        "n_irregular_words": occurrences(_IRREGULAR_WORD),
+        "n_mark_runs": occurrences(r"[!?#*$%&|~=_]{2,}"),
+        "n_stutters": F.size(F.filter(words, stutters)),
+        "n_long_stutters": F.size(F.filter(words, lambda word, n: stutters(word, n) & stutters(word, n - 1))),
         "n_distinct_words": F.size(F.array_distinct(words)),
     }
     counted = computed_once(computed_once(rows, **parts), **{name: n.cast("long") for name, n in counts.items()})
@@ -128,7 +135,10 @@ def keep_good_documents(docs: DataFrame, policy: QualityPolicy = QualityPolicy()
 
 
 def _words_in_repeated_windows(words: Column) -> Column:
-    """How many words lie in a window that the text has more than once, its first occurrence included."""
+    """How many words lie in a window that the text has more than once, its first occurrence included.
+
+    Windows are compared by a 64-bit hash, and only within one text, so a collision is not to be expected.
+    """
 
     def recurring_starts(ordered: Column) -> Column:
         def recurs(entry: Column, place: Column) -> Column:
@@ -144,7 +154,9 @@ def _words_in_repeated_windows(words: Column) -> Column:
         all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
         return F.when(all_differ, 0).otherwise(let(let(F.sort_array(entries), recurring_starts), covered))
 
-    def window_at(start: Column) -> Column:
-        return F.concat_ws(" ", *(words[start + offset] for offset in range(WINDOW_WORDS)))
+    def window_hashes(pairs: Column) -> Column:
+        starts = indexes(F.size(words) - WINDOW_WORDS + 1)
+        return F.transform(starts, lambda start: F.xxhash64(*(pairs[start + n] for n in range(0, WINDOW_WORDS, 2))))
 
-    return let(F.transform(indexes(F.size(words) - WINDOW_WORDS + 1), window_at), count)
+    pair_hashes = F.transform(words, lambda word, place: F.xxhash64(word, F.get(words, place + 1)))
+    return let(let(pair_hashes, window_hashes), count)
