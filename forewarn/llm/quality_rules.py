@@ -42,11 +42,11 @@ class Rule:
 
 RULES = (
     Rule("symbols", "n_symbols", "n_words", 0.02, 0.1, ("noise", "tables")),
-    Rule("non_letters", "n_non_letters", "word_chars", 0.08, 0.2, ("noise", "tables", "shouting")),
+    Rule("marks", "n_marks", "word_chars", 0.08, 0.2, ("noise", "tables", "shouting")),
     Rule("letterless_words", "n_letterless_words", "n_words", 0.05, 0.15, ("tables",)),
     Rule("irregular_words", "n_irregular_words", "n_words", 0.1, 0.2, ("noise", "tables", "shouting")),
     Rule("doubled_marks", "n_mark_runs", "n_words", 0.01, 0.1, ("noise", "shouting")),
-    Rule("capitals", "n_capitals", "word_chars - n_non_letters", 0.15, 0.4, ("shouting",)),
+    Rule("capitals", "n_capitals", "word_chars - n_marks", 0.15, 0.4, ("shouting",)),
     Rule("long_words", "word_chars", "n_words", 8, 15, ("noise",)),
     Rule("stutter", "n_stutters", "n_words", 0.08, 0.2, ("repetition",)),
     Rule("long_stutter", "n_long_stutters", "n_words", 0.02, 0.1, ("repetition",)),
@@ -106,7 +106,7 @@ def text_counts(rows: DataFrame) -> DataFrame:
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_repeat_words": _words_in_repeated_windows(words),
         "n_lines": F.size(lines),
-        "n_non_letters": occurrences(r"[^\p{L}\p{M}\s]"),
+        "n_marks": occurrences(r"[^\p{L}\p{M}\p{N}\s]"),
         "n_capitals": occurrences(r"\p{Lu}"),
         "n_letterless_words": occurrences(_LETTERLESS_WORD),
         "n_irregular_words": occurrences(_IRREGULAR_WORD),
