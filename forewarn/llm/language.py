@@ -16,9 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forewarn.llm.expressions import matches
-from forewarn.llm.frames import broadcast_model, enclose, release, stored
+from forewarn.llm.frames import broadcast_if_few, broadcast_model, enclose, release, stored
 from forewarn.llm.words import Words, ranges, slabs
-from forewarn.operators.joins import broadcast_if_small
 
 UNDETERMINED = "und"
 WHOLE_WORD = 0
@@ -89,7 +88,7 @@ def fit_languages(docs: DataFrame, longest_gram: int = 5, max_entries: int = 1_0
     widths = [WHOLE_WORD, *range(longest_gram, 0, -1)]
     counts = stored(_feature_counts(vocabulary, widths), "language-counts")
     totals = stored(counts.groupBy("lang", "width").agg(F.sum("count").alias("total")), "language-totals")
-    costed = counts.join(broadcast_if_small(totals), ["lang", "width"])
+    costed = counts.join(broadcast_if_few(totals), ["lang", "width"])
     costed = costed.select(*_FEATURE, "total", F.log10(F.col("total") / F.col("count")).alias("cost"))
 
     step = F.floor(F.col("cost") * _COST_STEPS)
