@@ -5,7 +5,8 @@
 3. Buckets with the same smallest document form a *cell*, so that a text travels a few times, not once per band.
 4. A task verifies all pairs of a cell exactly, as one matrix product, and emits at most one link per document.
 5. A cell too large for a task is verified in random blocks first. That joins a big group of copies into one class at
-   linear cost. Its other documents are then compared with the whole cell, block against block, so no link is lost.
+   linear cost. Documents that merely share a template are ruled out exactly, by the weight that they alone have.
+   Any others are then compared with the whole cell, block against block, so no link is lost.
 """
 
 from collections.abc import Callable, Iterator
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from forewarn.llm.components import LINKS, components, smallest_connected
 from forewarn.llm.frames import broadcast_if_few, broadcast_model, salted_join, stored, text_of
-from forewarn.llm.words import mixed, shingles
+from forewarn.llm.words import mixed, shingles, slabs
 
 _MATRIX_CELLS = 1 << 21
 _ROUNDING = 1e-6
@@ -80,7 +81,11 @@ def copy_classes(docs: DataFrame, fit: Callable[[DataFrame], Measure], likeness:
     found = _verified_links(_random_blocks(members, large), candidates, measure, likeness)
     classes = components(found.union(copies.select("doc_id", "first")))
     if not large.isEmpty():
-        found = _verified_links(_block_pairs(members, large, classes), candidates, measure, likeness)
+        crowded = stored(salted_join(members, large, ["cell"], "doc_id", "left_semi"), "cells")
+        crowd = candidates.join(crowded.select("doc_id").distinct(), "doc_id")
+        hopeful = crowded.join(_able_to_link(crowd, measure, likeness), "doc_id")
+        seats = _block_pairs(stored(_with_class(hopeful, classes), "cells"))
+        found = _verified_links(seats, crowd, measure, likeness)
         classes = components(found.union(classes))
     return _with_class(digests, classes).select("doc_id", "class_id")
 
@@ -154,9 +159,29 @@ def _random_blocks(members: DataFrame, large: DataFrame) -> DataFrame:
     return dealt.select(F.xxhash64("cell", "draw", block).alias("tile"), "doc_id", F.col("doc_id").alias("node"))
 
 
-def _block_pairs(members: DataFrame, large: DataFrame, classes: DataFrame) -> DataFrame:
+def _able_to_link(texts: DataFrame, measure: Broadcast, likeness: Likeness) -> DataFrame:
+    """The ids of the texts in which features that no other text has weigh little enough to reach the threshold."""
+
+    def lone_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in (batch[slab] for slab in slabs(batch["text"])):
+                ids, weights = zip(*map(measure.value.features, shingles(part["text"], likeness.shingle_words)))
+                owners = np.repeat(part["owner"].to_numpy(), list(map(len, ids)))
+                shares = np.concatenate([own / own.sum(dtype=np.float64) for own in weights]).astype(np.float32)
+                distinct, first, counts = np.unique(np.concatenate(ids), return_index=True, return_counts=True)
+                columns = [distinct.view(np.int64), owners[first], shares[first] * (counts == 1)]
+                yield pa.record_batch(columns, ["feature", "owner", "share"])
+
+    owned = texts.withColumn("owner", F.xxhash64("doc_id", "text"))
+    features = owned.mapInArrow(lone_shares, "feature long, owner long, share float").groupBy("feature")
+    lone = features.agg(F.min("owner").alias("owner"), F.expr("if(count(*) = 1, min(share), 0)").alias("share"))
+    sums = lone.where("share > 0").groupBy("owner").agg(F.sum("share").alias("share"))
+    hopeless = sums.where(F.col("share") > 1 - likeness.threshold + 2 * _ROUNDING)
+    return owned.join(hopeless, "owner", "left_anti").select("doc_id").distinct()
+
+
+def _block_pairs(classed: DataFrame) -> DataFrame:
     """Seat every pair of blocks of a large cell together, except pairs within its largest class, the core."""
-    classed = stored(_with_class(salted_join(members, large, ["cell"], "doc_id", "left_semi"), classes), "cells")
     loads = classed.groupBy("cell", "class_id").agg(F.sum("load").alias("load"))
     cores = loads.groupBy("cell").agg(
         F.max_by("class_id", F.struct("load", "class_id")).alias("core"),

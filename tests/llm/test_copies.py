@@ -10,6 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from forewarn.llm import linking
 from forewarn.llm.fingerprints import fingerprint, fingerprint_classes, resemblance
 from forewarn.llm.linking import Likeness, copy_classes, similarities
 from forewarn.llm.near_copies import IDF_SMOOTHING, WeightedMinHash, drop_near_copies, near_copy_classes
@@ -124,6 +125,16 @@ def test_no_link_is_lost_if_all_documents_share_one_bucket(spark):
     assert sorted(found.collect()) == [(number, number % 30) for number in range(60)]
 
 
+def test_neither_true_copies_nor_a_shared_template_are_compared_block_against_block(spark, monkeypatch):
+    seats, block_pairs = [], linking._block_pairs
+    monkeypatch.setattr(linking, "_block_pairs", lambda cells: seats.append(block_pairs(cells)) or seats[-1])
+    copies = [edited(prose(0, 400), 1, seed) for seed in range(200)]
+    templated = [f"{prose(1, 100)} {prose(seed, 20)}" for seed in range(200, 400)]
+    found = near_copy_classes(documents(spark, enumerate(copies + templated)), Likeness(block_documents=20))
+    assert sorted(found.collect()) == [(number, number * (number >= 200)) for number in range(400)]
+    assert seats[0].isEmpty()
+
+
 def test_one_row_of_each_class_stays_with_its_columns(spark):
     text, other = prose(0, 200), prose(1)
     rows = [(5, text), (3, edited(text, 1, 0)), (9, text), (7, other), (7, other), (None, text), (1, None), (2, "")]
