@@ -1,5 +1,9 @@
 """Preparing a text corpus for language-model training. Nothing else in the library depends on this package.
 
-Operators take a DataFrame with `doc_id` and `text`, and a null text counts as an empty one. Those that add columns
-keep every input row and column, and replace an input column that has the name of one they add.
+Operators take a DataFrame with `doc_id` and `text`. What holds for all of them:
+
+* Texts are processed whole, however long, and a null text counts as an empty one.
+* An empty table gives an empty result with the usual columns.
+* Extra columns may have any name. An operator that returns its own columns ignores them. One that adds columns keeps
+  them, and replaces only those that have the name of a column it adds.
 """

@@ -109,7 +109,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add `lang_pred` and `score` (0 to 1), from the whole `text` alone. Nothing is shuffled.
 
     A text that is null or has no letter gets `und` and 0, as does every text if the model learned no language. Ties,
-    such as a text in an unseen script, go to the language with the most training words.
+    such as a text in an unseen script, go to the language with the most training words. Every row stays, repeated or
+    not, with all its other columns.
     """
     shared = broadcast_model(docs.sparkSession, model)
 

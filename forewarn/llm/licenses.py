@@ -48,7 +48,11 @@ def license_spans(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, gr
 
 
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, gram_words: int = 3) -> DataFrame:
-    """Per input row: `doc_id`, `n_words`, and its `licenses` from `license_spans` in order, as an array of structs."""
+    """Per input row: `doc_id`, `n_words`, and its `licenses` from `license_spans` in order, as an array of structs.
+
+    A null or empty text has no words and an empty array. Rows that repeat or lack an id each get the spans of their
+    own text. Other columns are ignored, and no rows give no rows.
+    """
     spans = license_spans(docs, templates, gram_words)
     span = F.struct("first_word", "last_word", "template", "label", "score")
     found = spans.groupBy(F.struct("doc_id", "text_hash").alias("document")).agg(F.collect_list(span).alias("found"))

@@ -61,6 +61,7 @@ def copy_classes(docs: DataFrame, fit: Callable[[DataFrame], Measure], likeness:
     `fit` gets the distinct texts and returns the measure. Words are split at white space and lower-cased. A text
     shorter than a shingle is similar only to texts of the same words, so null, empty and blank ones form one class.
     Rows that share an id are one document, linked by any of their texts. A row without an id has a null class.
+    A pair exactly at the threshold is linked. Other columns are ignored, and no rows give no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long"), text_of().alias("text"))
     texts = texts.withColumn("digest", F.unhex(F.sha2("text", 256)))

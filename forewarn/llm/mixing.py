@@ -71,6 +71,7 @@ def mix_sources(
 
     `tokens` defaults to the words of the text and one more for its end, and a null or smaller value counts as 1. A
     null source is a source of its own. Repeated rows are separate documents. The draw does not depend on partitioning.
+    Sources of equal size get equal weights, all other columns are kept, and no rows give no rows.
     """
     tokens = F.size(matches(text_of(), WORD)) + 1 if tokens is None else tokens
     draw = F.xxhash64("doc_id", "text", F.lit(mixture.seed))

@@ -107,7 +107,8 @@ def score_quality(
 ) -> DataFrame:
     """Per row: `doc_id`, `host`, `path`, and the columns of `shrink_by_site`. The texts are read once.
 
-    A null, empty or blank text scores near 0 and is not kept.
+    A null, empty or blank text scores near 0 and is not kept, and a score of exactly `min_quality` is kept. Null ids
+    are passed on, other columns are ignored, and no rows give no rows.
     """
     evidence = docs.select("doc_id", host, path, classifier.log_odds("text")).toDF("doc_id", "host", "path", "odds")
     return shrink_by_site(stored(evidence, "quality-evidence"), min_quality)

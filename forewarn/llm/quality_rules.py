@@ -123,6 +123,7 @@ def judge_quality(docs: DataFrame, policy: QualityPolicy = QualityPolicy()) -> D
     """Per row: `doc_id`, the counts, `base_failed`, `kept` and `quality`. The texts are read once.
 
     A null or empty text has no words, so it fails. Repeated rows are judged alike, and each counts in the estimate.
+    A text exactly at a limit passes. Null ids are passed on, other columns are ignored, and no rows give no rows.
     """
     counts = stored(text_counts(docs.select("doc_id", text_of().alias("text"))), "text-counts")
     return counts.withColumns(policy.verdict(policy.fit(counts)))

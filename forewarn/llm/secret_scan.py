@@ -60,7 +60,8 @@ def find_secrets(docs: DataFrame, policy: SecretPolicy = SecretPolicy()) -> Data
     """Add `secrets`: structs of `kind`, `start`, `end` and `value_start`, ordered by start and then as in `KINDS`.
 
     Places count code points from 0, the end excluded. An `assign` span includes its keyword, and the secret itself
-    begins at `value_start`. Spans of different kinds may overlap. A null or empty text has none.
+    begins at `value_start`. Spans of different kinds may overlap. A null or empty text has none, and a long
+    one is searched whole. Every row stays, repeated or not, with all its columns but an earlier `secrets`.
     """
     return release(_scanned(docs, policy), secrets=F.col("secrets"))
 
