@@ -1,6 +1,8 @@
 """From raw documents to a packing plan for training: filter, deduplicate, mask, mix and pack.
 
-Each stage takes `(spark, docs, sf_dir)`, and all but the last return the columns that they were given.
+Each stage takes `(spark, docs, sf_dir)`, and all but the last return the columns that they were given, extra
+ones included. Null and empty texts go in the first stage and repeated rows in the second. Nulls in other columns are
+kept, a null source being mixed as one of its own. An empty table passes through as an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
