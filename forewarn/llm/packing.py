@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forewarn.llm.frames import enclose, release, text_of
+from forewarn.llm.frames import broadcast_model, enclose, release, text_of
 from forewarn.llm.tokens import Encoder
 
 _ID_TYPE = "<u4"
@@ -81,14 +81,14 @@ def cut_into_pieces(docs: DataFrame, packing: Packing = Packing()) -> DataFrame:
     unsigned 32-bit). A null or empty text is the end id alone. Repeated rows give repeated pieces, as upsampled
     documents should, and a null `doc_id` is passed on.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(packing.tokenizer_definition())
+    encoder = broadcast_model(docs.sparkSession, Encoder(packing.tokenizer_definition()))
     texts = docs.select("doc_id", text_of().alias("text"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = Encoder(definition.value), np.array([packing.end_id], _ID_TYPE)
+        end = np.array([packing.end_id], _ID_TYPE)
         for batch in batches:
             pieces = []
-            for row, encoded in enumerate(encoder.encode(batch["text"])):
+            for row, encoded in enumerate(encoder.value.encode(batch["text"])):
                 ids = np.concatenate([encoded, end], dtype=_ID_TYPE)
                 for start in range(0, len(ids), packing.sequence_length):
                     piece = ids[start : start + packing.sequence_length]

@@ -1,17 +1,22 @@
 """Token ids of many texts at once, by a `tokenizers` vocabulary."""
 
+import json
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
 from forewarn.llm.words import slabs
 
-# In UTF-8, every white-space character begins with one of these bytes.
-_SPACE_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
+# How byte-level BPE splits a text before it merges bytes.
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# All first bytes but those of white space in UTF-8 and of an added token.
+_BEGINS_WORD = ~np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3, ord("<")])
 _CHUNKS_PER_CALL = 128
+_MAX_RUN_CHARACTERS = 4096
 
 
 def _bytes_and_offsets(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -21,55 +26,82 @@ def _bytes_and_offsets(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def _chunk_starts(data: np.ndarray) -> np.ndarray:
+    """Mark the spaces that stand before a word."""
+    marks = np.zeros(len(data), bool)
+    spaces = np.flatnonzero(data[:-1] == ord(" "))
+    marks[spaces] = _BEGINS_WORD[data[spaces + 1]]
+    return marks
+
+
 def _cut_at(data: np.ndarray, starts: np.ndarray) -> pa.Array:
     offsets = np.append(starts, len(data)).astype(np.int32)
     return pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(data))
 
 
+def _byte_ranks(definition: dict) -> dict[bytes, int] | None:
+    """The bytes of each token, if the tokenizer is a plain byte-level BPE whose ids follow the order of its merges."""
+    model, splitter = definition["model"], definition["pre_tokenizer"] or {}
+    plain = (
+        "merges" in model
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and definition["normalizer"] is None
+        and splitter.get("type") == "ByteLevel"
+        and splitter.get("use_regex", True)
+        and not splitter["add_prefix_space"]
+        and all(re.fullmatch(r"<\S+", token["content"]) and not token["rstrip"] for token in definition["added_tokens"])
+    )
+    if not plain:
+        return None
+    merged = [model["vocab"]["".join(merge).replace(" ", "")] for merge in model["merges"]]
+    if merged != list(range(256, 256 + len(merged))):
+        return None
+    # In a byte-level vocabulary, the bytes that don't print are spelled by the characters from U+0100 on.
+    hidden = (byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable())
+    spelled = dict(enumerate(hidden, 0x100))
+    ranks = model["vocab"].items()
+    return {token.translate(spelled).encode("latin-1"): rank for token, rank in ranks if rank < 256 + len(merged)}
+
+
 class Encoder:
     """Encodes whole texts without adding special tokens.
 
     A byte-level BPE tokenizer always starts a new token at the space before a word. With such a tokenizer, texts are
-    cut into chunks there and each distinct chunk of a batch is encoded only once, which gives the same ids several
-    times faster.
+    cut into chunks there, and each distinct chunk of a batch is encoded only once, mostly by `tiktoken`. That gives
+    the same ids several times faster.
     """
 
     def __init__(self, definition: str):
-        self._tokenizer = tokenizer = Tokenizer.from_str(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
-        self._by_chunks = (
-            tokenizer.normalizer is None
-            and isinstance(splitter, ByteLevel)
-            and splitter.use_regex
-            and not splitter.add_prefix_space
-            and all(token.content.isascii() and " " not in token.content and not token.rstrip for token in added)
-        )
-        self._begins_word = np.ones(256, bool)
-        self._begins_word[[*_SPACE_LEADS, *(token.content.encode()[0] for token in added)]] = False
-        vocabulary = tokenizer.get_vocab()
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
-        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._added = {token.content: number for number, token in self._tokenizer.get_added_tokens_decoder().items()}
+        self._merger = None
+        if ranks := _byte_ranks(json.loads(definition)):
+            self._merger = tiktoken.Encoding("chunks", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+            ranks = ranks | {content.encode(): number for content, number in self._added.items()}
+            self._token_bytes = np.zeros(max(ranks.values()) + 1, np.int32)
+            self._token_bytes[list(ranks.values())] = list(map(len, ranks))
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text, none of which may be null."""
-        return self._encode_chunks(texts) if self._by_chunks else map(self._encode_one, texts)
+        return self._encode_chunks(texts) if self._merger else (self._encode_whole(text.as_py()) for text in texts)
 
-    def _encode_one(self, text: pa.Scalar) -> np.ndarray:
-        (encoding,) = self._tokenizer.encode_batch_fast([text.as_py()], add_special_tokens=False)
+    def _encode_whole(self, text: str) -> np.ndarray:
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return np.array(encoding.ids, np.uint32)
 
-    def _chunk_starts(self, data: np.ndarray) -> np.ndarray:
-        marks = np.zeros(len(data), bool)
-        marks[:-1] = (data[:-1] == ord(" ")) & self._begins_word.take(data[1:])
-        return marks
+    def _encode_run(self, run: str) -> np.ndarray:
+        """The faster library knows no added tokens, and it can't take an endless word."""
+        if len(run) > _MAX_RUN_CHARACTERS or any(content in run for content in self._added):
+            return self._encode_whole(run)
+        return np.array(self._merger.encode_ordinary(run), np.uint32)
 
     def _encode_chunks(self, texts: pa.Array) -> Iterator[np.ndarray]:
         chunks, counts = [], []
         for slab in slabs(texts):
             data, offsets = _bytes_and_offsets(texts[slab])
-            marks = self._chunk_starts(data)
+            marks = _chunk_starts(data)
             marks[offsets[offsets < len(data)]] = True
             starts = np.flatnonzero(marks)
             chunks.append(_cut_at(data, starts))
@@ -85,9 +117,9 @@ class Encoder:
     def _encode_distinct(self, chunks: pa.Array) -> pa.ListArray:
         """Encode runs of chunks in one call each, and part the ids again by the bytes that they stand for."""
         data, offsets = _bytes_and_offsets(chunks)
-        continues_run = self._chunk_starts(data)[offsets[:-1]] & (np.diff(offsets) > 1)
+        continues_run = _chunk_starts(data)[offsets[:-1]] & (np.diff(offsets) > 1)
         continues_run[::_CHUNKS_PER_CALL] = False
         runs = _cut_at(data, offsets[:-1][~continues_run])
-        ids = np.concatenate([np.empty(0, np.uint32), *map(self._encode_one, runs)])
+        ids = np.concatenate([np.empty(0, np.uint32), *map(self._encode_run, runs.to_pylist())])
         bounds = np.searchsorted(np.cumsum(self._token_bytes[ids], dtype=np.int32), offsets, side="right")
         return pa.ListArray.from_arrays(bounds.astype(np.int32), ids)
