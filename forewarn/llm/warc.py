@@ -31,7 +31,8 @@ _IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-
 _BLANK_LINE = b"\r\n\r\n"
 _GZIP = 16 + zlib.MAX_WBITS
 _MAX_FILE_RECORDS = 50_000
-_TASK_BYTES = 8 << 20
+_TASK_BYTES = 16 << 20
+_MAX_TASKS = 100_000
 _READ_BYTES = 4 << 20
 
 _DESCRIPTION = [
@@ -93,8 +94,10 @@ def read_records(selected: DataFrame, folder: str, max_gap_bytes: int = 64 << 10
             yield pa.RecordBatch.from_pylist([parse_record(zlib.decompress(m, _GZIP)) for m in members], RECORD)
 
     places = selected.select("file", "offset", "length", "payload_bytes")
-    in_order = places.repartition("file", F.expr(f"offset div {_TASK_BYTES}")).sortWithinPartitions("file", "offset")
-    return in_order.mapInArrow(read, from_arrow_schema(RECORD))
+    # Index rows are far smaller than their records, so Spark would make too few tasks of them by itself.
+    tasks = min((places.agg(F.sum("length")).first()[0] or 0) // _TASK_BYTES + 1, _MAX_TASKS)
+    stretches = places.repartition(tasks, "file", F.expr(f"offset div {_READ_BYTES}"))
+    return stretches.sortWithinPartitions("file", "offset").mapInArrow(read, from_arrow_schema(RECORD))
 
 
 def read_pages(selected: DataFrame, index: DataFrame, folder: str) -> DataFrame:
