@@ -102,8 +102,9 @@ def read_records(selected: DataFrame, folder: str, max_gap_bytes: int = 64 << 10
 
 def read_pages(selected: DataFrame, index: DataFrame, folder: str) -> DataFrame:
     """`page_id`, `url` and `html` of the selected index rows. Each distinct payload is read once, from a response."""
-    responses = index.where(F.col("record_type") == RESPONSE).dropDuplicates(["payload_digest"])
-    needed = responses.join(selected.select("payload_digest").distinct(), "payload_digest", "left_semi")
+    first = F.min(F.struct("file", "offset", "length", "payload_bytes")).alias("first")
+    responses = index.where(F.col("record_type") == RESPONSE).groupBy("payload_digest").agg(first)
+    needed = responses.join(selected.select("payload_digest").distinct(), "payload_digest").select("first.*")
     payloads = read_records(needed, folder).select("payload_digest", F.col("payload").cast("string").alias("html"))
     wanted = selected.select("page_id", "url", "payload_digest")
     return salted_join(wanted, payloads, ["payload_digest"], "page_id").drop("payload_digest")
