@@ -45,10 +45,12 @@ def distance_to_incident(readings: DataFrame, rule: IncidentRule) -> DataFrame:
     segments = _segments(readings, before=1, after=rule.min_run - 1)
     marked = segments.assign(readings.select("record_id", "service_id", "ts", is_unhealthy(rule).alias("_unhealthy")))
     marked = marked.withColumn("is_start", _starts_incident(segments.window, rule.min_run)).where(OWN)
-    numbered = segments.running(marked, sums={"position": F.lit(1)})
-    start_position = F.when(F.col("is_start"), F.col("position"))
-    ahead = segments.running(numbered, minima={"next_start": start_position}, backward=True)
-    distance = F.col("next_start") - F.col("position")
+    # Counting the starts as well makes both summaries need the window, so they share its shuffle and scan nothing.
+    left = {"rows_left": F.lit(1), "starts_left": F.col("is_start").cast("long")}
+    numbered = segments.running(marked, sums=left, backward=True, shuffled=True)
+    at_start = {"next_start": F.when(F.col("is_start"), F.struct(*left))}
+    ahead = segments.running(numbered, maxima=at_start, backward=True, shuffled=True)
+    distance = F.col("rows_left") - F.col("next_start.rows_left")
     return ahead.select(
         "record_id",
         "service_id",

@@ -20,7 +20,7 @@ _BUCKET = "floor(signum(value) * log1p(abs(value) * 1e9) * 256)"
 def with_ranks(rows: DataFrame, segments: Segments, weight: Column) -> DataFrame:
     """Prepare distinct rows for `quantile`. The segments are ordered by the value; a row counts `weight` times."""
     ranks, sizes = {"rank_through": weight}, {"value_count": weight}
-    return segments.running(segments.assign(rows), sums=ranks, totals=sizes, aggregated=True)
+    return segments.running(segments.assign(rows), sums=ranks, totals=sizes, shuffled=True)
 
 
 def quantile(value: str, fraction: Fraction) -> Column:

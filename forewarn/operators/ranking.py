@@ -29,7 +29,7 @@ def score_curve(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
         sums={"true_positives": positives, "false_positives": negatives},
         totals={"all_positives": positives, "all_negatives": negatives},
         backward=True,
-        aggregated=True,
+        shuffled=True,
     )
     return curve.drop(SEGMENT, OWN)
 

@@ -153,13 +153,13 @@ class Segments:
         minima: Columns | None = None,
         totals: Columns | None = None,
         backward: bool = False,
-        aggregated: bool = False,
+        shuffled: bool = False,
     ) -> DataFrame:
         """Add running sums and extremes from the series' start up to each row, and totals over the whole series.
 
         With `backward` they run from the series' end. Rows that tie in the order count together. Summed values must
         not be null, and rows that are not a segment's `OWN` must have been dropped. Say that the rows are
-        `aggregated` to have the summaries read the shuffle of that aggregation instead of repeating it.
+        `shuffled` already, by an aggregation or a window, to have the summaries read that shuffle and not the source.
         """
         folds: list[tuple[str, Column, Callable, Callable]] = [
             (name, value, aggregate, combine)
@@ -184,7 +184,7 @@ class Segments:
             return local
 
         summarize = [fold(value).alias(name) for name, value, fold, _ in folds]
-        if aggregated:
+        if shuffled:
             # Spark cannot move a filter on an aggregate toward the scan, so both branches keep the same plan below.
             summaries = assigned.groupBy(*self.keys).agg(*summarize, F.max(self.is_cut).alias("_cut")).where("_cut")
         else:

@@ -158,7 +158,7 @@ def service_thresholds(scored: DataFrame, precision_target: float) -> DataFrame:
     segments = Segments.plan(scored, ["service_id"], ["score"])
     ties = scored.groupBy("service_id", "score").agg(*[count.alias(name) for name, count in counted.items()])
     sums = {f"{name}_above": F.col(name) for name in counted}
-    curve = segments.running(segments.assign(ties), sums=sums, backward=True, aggregated=True)
+    curve = segments.running(segments.assign(ties), sums=sums, backward=True, shuffled=True)
 
     val_precision = share("val_positives_above", "val_rows_above")
     qualifies = (F.col("val_rows") > 0) & (val_precision >= precision_target)

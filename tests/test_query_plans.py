@@ -64,3 +64,11 @@ def test_held_out_silver_is_read_from_its_own_date_folders(spark, lake, plan_of)
     held_out = silver.held_out_silver(lake, lake.settings.splits)
     assert values(held_out, "day_idx") == [22, 30]
     assert re.search(r"PartitionFilters: \[[^]]*>= 2026-03-23[^]]*<= 2026-03-31", plan_of(held_out))
+
+
+@pytest.mark.usefixtures("tiny_segments")
+def test_cut_labels_scan_once_after_the_sample(spark, small_dir):
+    labelled = labels.horizon_labels(spark, small_dir)
+    labelled.collect()
+    final_plan = labelled._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    assert "ReusedExchange" in final_plan and final_plan.count("FileScan") == 1
