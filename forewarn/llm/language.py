@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from forewarn.llm.expressions import matches
 from forewarn.llm.frames import broadcast_if_few, broadcast_model, enclose, release, stored
-from forewarn.llm.words import Words, ranges, slabs
+from forewarn.llm.words import Words, ranges, slabs, words_in_parts
 
 UNDETERMINED = "und"
 WHOLE_WORD = 0
@@ -59,8 +59,18 @@ class LanguageModel:
         """Each text's language, and that language's share of the likelihood, tempered by the root of the length."""
         if not self.languages:
             return [UNDETERMINED] * len(texts), np.zeros(len(texts))
-        words = Words(texts, _in_word)
-        scores = np.zeros((len(texts), len(self.languages)))
+        scores, lengths = np.zeros((len(texts), len(self.languages))), 0
+        for words in words_in_parts(texts, _in_word):
+            self._add_gains(scores, words)
+            lengths += np.diff(words.bounds)
+
+        behind = (scores - scores.max(axis=1, keepdims=True)) / np.sqrt(np.maximum(lengths, 1))[:, None]
+        lettered = [any(map(str.isalpha, text or "")) for text in texts.to_pylist()]
+        best = zip(scores.argmax(axis=1), lettered, strict=True)
+        names = [self.languages[number] if has_letter else UNDETERMINED for number, has_letter in best]
+        return names, lettered / (10**behind).sum(axis=1)
+
+    def _add_gains(self, scores: np.ndarray, words: Words) -> None:
         owners, unseen = words.owners(), np.arange(len(words.hashes))
         for width, table in self.tables.items():
             hashes, of_word = _features(words, unseen, width)
@@ -70,12 +80,6 @@ class LanguageModel:
             table.add_gains(scores, found, owners[of_word], 1 / known[of_word])
             unseen = unseen[known[unseen] == 0]
 
-        behind = (scores - scores.max(axis=1, keepdims=True)) / np.sqrt(np.maximum(np.diff(words.bounds), 1))[:, None]
-        lettered = [any(map(str.isalpha, text or "")) for text in texts.to_pylist()]
-        best = zip(scores.argmax(axis=1), lettered, strict=True)
-        names = [self.languages[number] if has_letter else UNDETERMINED for number, has_letter in best]
-        return names, lettered / (10**behind).sum(axis=1)
-
 
 def fit_languages(docs: DataFrame, longest_gram: int = 5, max_entries: int = 1_000_000) -> LanguageModel:
     """Learn from `text` and `lang` of all rows in which neither is null. Repeated rows count again.

@@ -127,7 +127,7 @@ def _with_class(rows: DataFrame, classes: DataFrame) -> DataFrame:
 
 
 def _banded(texts: DataFrame, measure: Broadcast, likeness: Likeness) -> DataFrame:
-    """Replace each text by its `buckets` and its `load`, as a share of one block."""
+    """Replace each text by its `buckets` and its `load`, as a share of one block. No text is cut, so any two fit."""
     places = np.arange(likeness.bands * likeness.band_size, dtype=np.uint64)
 
     @F.arrow_udf("array<long>")
@@ -139,7 +139,8 @@ def _banded(texts: DataFrame, measure: Broadcast, likeness: Likeness) -> DataFra
         offsets = np.arange(len(batch) + 1, dtype=np.int32) * likeness.bands
         return pa.ListArray.from_arrays(offsets, keys.view(np.int64).ravel())
 
-    load = F.greatest(F.octet_length("text") / likeness.block_bytes, F.lit(1 / likeness.block_documents))
+    by_size = F.least(F.octet_length("text") / likeness.block_bytes, F.lit(0.5))
+    load = F.greatest(by_size, F.lit(1 / likeness.block_documents))
     return texts.withColumns({"load": load.cast("decimal(18, 9)"), "buckets": buckets("text")}).drop("text")
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from forewarn.llm.expressions import sigmoid
 from forewarn.llm.frames import salted_join, stored
-from forewarn.llm.words import Words, slabs
+from forewarn.llm.words import slabs, word_hashes
 from forewarn.scratch import checkpointed
 
 _BYTES, _WORD_BUCKETS, _SHAPES = 256, 256, 4
@@ -28,9 +28,9 @@ _MIN_STRENGTH, _MAX_STRENGTH = 1.0, 1e9
 
 def text_features(texts: pa.Array) -> np.ndarray:
     """Per text, the roots of its byte and hashed word frequencies, its length, and three measures of repetition."""
-    words = Words(texts)
+    words, bounds = word_hashes(texts)
     features = np.zeros((len(texts), _BYTES + _WORD_BUCKETS + _SHAPES), np.float32)
-    for row, text, own in zip(features, texts.fill_null(""), np.split(words.hashes, words.bounds[1:-1]), strict=True):
+    for row, text, own in zip(features, texts.fill_null(""), np.split(words, bounds[1:-1]), strict=True):
         if len(own):
             data = np.frombuffer(text.as_buffer(), np.uint8)
             row[:_BYTES] = np.sqrt(np.bincount(data, minlength=_BYTES) / len(data))

@@ -1,5 +1,6 @@
 """Words and shingles as 64-bit hashes, computed in NumPy for many texts at once inside a task."""
 
+import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -12,10 +13,13 @@ _BASE = 0x9E3779B97F4A7C15
 
 
 def slabs(texts: pa.Array) -> Iterator[slice]:
-    """Cut a batch into stretches of whole texts that are small enough to work on in the processor's cache."""
+    """Cut a batch into stretches of whole texts that are small enough to work on in the processor's cache.
+
+    A longer text is a stretch of its own.
+    """
     sizes = pc.binary_length(texts).fill_null(0).to_numpy() + _ROW_BYTES
     numbers = (np.cumsum(sizes, dtype=np.int64) - sizes) // SLAB_BYTES
-    starts = np.flatnonzero(np.diff(numbers, prepend=-1)).tolist()
+    starts = np.flatnonzero(np.diff(numbers, prepend=-1) | (sizes > SLAB_BYTES)).tolist()
     return map(slice, starts, [*starts[1:], len(texts)])
 
 
@@ -56,7 +60,7 @@ class Words:
     each word. Word `i` covers `starts[i]:ends[i]` there, and text `t` holds the words `bounds[t]:bounds[t + 1]`.
     """
 
-    def __init__(self, texts: pa.Array, in_word: Callable[[str], bool] = lambda character: not character.isspace()):
+    def __init__(self, texts: pa.Array, in_word: Callable[[str], bool]):
         lowered = pc.utf8_lower(texts.fill_null("")).to_pylist()
         codes = np.frombuffer(" ".join(["", *lowered, ""]).encode("utf-32-le"), np.uint32).astype(np.intp)
         accepted = np.zeros(codes.max() + 1, bool)
@@ -75,12 +79,28 @@ class Words:
         return np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
 
 
+def words_in_parts(slab: pa.Array, in_word: Callable[[str], bool]) -> Iterator[Words]:
+    """The words of a slab. A lone text comes in parts that end at white space, so the working arrays stay small."""
+    if len(slab) > 1:
+        yield Words(slab, in_word)
+        return
+    for part in re.finditer(rf"(?s).{{1,{SLAB_BYTES}}}\S*", slab[0].as_py() or " "):
+        yield Words(pa.array([part[0]]), in_word)
+
+
+def word_hashes(slab: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The `hashes` and `bounds` of a slab's words, split at white space."""
+    parts = words_in_parts(slab, lambda character: not character.isspace())
+    hashes, bounds = zip(*((words.hashes, words.bounds) for words in parts), strict=True)
+    return np.concatenate(hashes), sum(bounds)
+
+
 def shingles(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     """For each text, the hashes of all its runs of `width` words. A text with fewer words, or none, is one shingle."""
     for slab in slabs(texts):
-        words = Words(texts[slab])
-        lengths = np.diff(words.bounds)
+        words, bounds = word_hashes(texts[slab])
+        lengths = np.diff(bounds)
         counts = np.maximum(lengths - width + 1, 1)
-        starts = ranges(words.bounds[:-1], counts)
-        hashes = RollingHash(words.hashes).of(starts, starts + np.repeat(np.minimum(lengths, width), counts))
+        starts = ranges(bounds[:-1], counts)
+        hashes = RollingHash(words).of(starts, starts + np.repeat(np.minimum(lengths, width), counts))
         yield from np.split(hashes, np.cumsum(counts)[:-1])

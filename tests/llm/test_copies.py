@@ -71,6 +71,13 @@ def test_hashes_are_equal_exactly_for_equal_shingles(batch):
     assert sorted(Counter(np.concatenate(hashed)).values()) == sorted(expected.values())
 
 
+def test_a_long_text_has_the_same_shingles_as_its_parts():
+    parts = [prose(seed, 9000) for seed in range(12)]
+    _, whole, *own = shingles(pa.array(["short", " ".join(parts), *parts]), 5)
+    assert len(whole) == 12 * 9000 - 4
+    assert all(np.array_equal(whole[9000 * number :][: len(part)], part) for number, part in enumerate(own))
+
+
 def test_fingerprints_estimate_jaccard_similarity(spark):
     text = prose(0, 3000)
     pairs = [(text, edited(text, edits, 0)) for edits in (0, 30, 100, 300, 3000 - 250)] + [(None, ""), ("a b", "A  b")]
