@@ -142,4 +142,5 @@ def publish_explained_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retrain and recalibrate the baseline every four days of history, and return each fold's held-out scores."""
     scores = backtest.backtest(Lake.scratch(spark), scratch_silver(spark, data_dir))
-    return scores.withColumnRenamed("prediction_id", "record_id").drop("env")
+    record_id = F.col("prediction_id").alias("record_id")
+    return scores.select("fold_no", record_id, "service_id", "ts", "split", LABEL, "score", "threshold")

@@ -1,6 +1,16 @@
-"""What publishing a model run leaves in gold, in DuckDB SQL. Fitting a model has no SQL form."""
+"""What publishing and refreshing leave in the lake, in DuckDB SQL. Fitting a model has no SQL form."""
 
-from forewarn.queries.shared_sql import known, utc_date
+from forewarn.queries.shared_sql import (
+    HAS_KEY,
+    REASON,
+    RESENT,
+    SILVER_FEATURES,
+    STAMPED,
+    derived_errors,
+    known,
+    utc_date,
+    with_features,
+)
 
 OVERWRITE_GOLD_SCORES = f"""
 select {utc_date()} as utc_date, service_id, model_run, count(*) as row_count, count({known("score")}) as scored_rows,
@@ -12,3 +22,23 @@ from (
 group by 1, 2, 3
 qualify row_number() over (partition by utc_date, service_id order by model_run = 'challenger' desc) = 1
 """
+
+_SUMMED = "latency_p95_ms_mean_60m"
+
+CORRECTED_LAKE_COUNTS = f"""
+with {RESENT},
+landed as (
+    select * from resent
+    union all by name select * from telemetry where not ({HAS_KEY})
+    union all by name select * from telemetry_resends where not ({HAS_KEY})),
+rejected as (select * from landed where batch_no is null and {REASON} is not null),
+good as (
+    select *, false as recovered from landed where {REASON} is null
+    union all select *, true from {derived_errors("rejected")} where {REASON} is null),
+{STAMPED}, {with_features("stamped", {_SUMMED: SILVER_FEATURES[_SUMMED]})}
+select {utc_date()} as utc_date, service_id, count(*) - count(split) as raw_rows, count(split) as bronze_rows,
+       raw_rows - bronze_rows as quarantine_rows, bronze_rows as silver_rows,
+       count(*) filter (split != 'train') as gold_rows, count(*) filter (recovered) as recovered,
+       coalesce(sum({_SUMMED}), 0) as latency_feature_sum
+from (select * from landed union all by name select * from featured) group by 1, 2
+"""

@@ -3,13 +3,15 @@
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
+import pyarrow as pa
 import pytest
 
 from forewarn.plans.training import train_boosted
 from forewarn.queries import features, live, training
-from forewarn.queries.shared import lake_with_silver
+from forewarn.queries.training_sql import CORRECTED_LAKE_COUNTS
 from forewarn.settings import BoostingSettings, Settings
 from forewarn.sources.lake import Lake
+from tests.compare import assert_same_rows, run_sql
 from tests.rows import calibrated_threshold, fired_one_by_one, roc_auc, values
 
 QUERIES = (
@@ -18,7 +20,6 @@ QUERIES = (
     training.retrain_on_drift,
     training.walk_forward_backtest,
     training.publish_explained_feed,
-    live.stream_deployed_model,
     live.stream_model_scoring,
     training.train_boosted_trees,
     training.tree_alert_reasons,
@@ -108,15 +109,6 @@ def test_live_scores_rank_well_and_fire_by_the_cooldown(result):
     assert roc_auc(held_out.score, held_out.y_label_15min) >= 0.75
 
 
-def test_the_deployed_model_fires_live_at_its_calibrated_threshold(result):
-    val, live_rows = (result["stream_deployed_model"].query(f"phase == '{phase}'") for phase in ("val", "live"))
-    (threshold,) = set(result["stream_deployed_model"].threshold)
-    assert threshold == calibrated_threshold(val.score, val.y_label_15min)
-    fired = fired_one_by_one(live_rows.to_dict("records"), threshold, 15, "record_id")
-    assert fired and sorted(result["stream_deployed_model"].query("fired").record_id) == values(fired, "record_id")
-    assert live_rows.ts.min() > val.ts.max() and roc_auc(live_rows.score, live_rows.y_label_15min) >= 0.75
-
-
 def test_exactly_the_fired_gold_rows_have_an_explained_feed_entry(result):
     feed = result["publish_explained_feed"].sort_values(["ts", "record_id"])
     val, (threshold,) = feed.query("split == 'val'"), set(feed.threshold)
@@ -131,8 +123,9 @@ def test_exactly_the_fired_gold_rows_have_an_explained_feed_entry(result):
     assert entries.eval("contribution_1 >= contribution_2 >= contribution_3").all()
 
 
-def test_a_refreshed_lake_keeps_its_layers_in_agreement(result):
+def test_a_refreshed_lake_keeps_its_layers_in_agreement(result, medium_dir):
     slices = result["refresh_corrected_lake"]
+    assert_same_rows(pa.table(slices), run_sql(CORRECTED_LAKE_COUNTS, medium_dir))
     assert slices.eval("raw_rows == bronze_rows + quarantine_rows and silver_rows == bronze_rows").all()
     held_out = slices.utc_date.isin(set(result["train_logistic_baseline"].ts.dt.date))
     assert slices.gold_rows.equals(slices.silver_rows.where(held_out, 0))
@@ -150,8 +143,15 @@ def test_each_fold_is_calibrated_on_its_own_days(result):
     assert roc_auc(test.score, test.y_label_15min) >= 0.75
 
 
-def test_the_default_boosted_model_stops_early_and_can_alert(spark, medium_dir):
-    lake = lake_with_silver(spark, medium_dir)
-    model = train_boosted(lake)
+def test_the_default_model_stops_early_and_fires_live_at_its_calibrated_threshold(spark, medium_dir, monkeypatch):
+    trained = []
+    monkeypatch.setattr(live, "train_boosted", lambda lake: trained.append((lake, train_boosted(lake))))
+    rows = live.stream_deployed_model(spark, medium_dir).toArrow().to_pandas()
+    ((lake, model),) = trained
     assert lake.read_report("boosted", "validation_curve").count() == len(model.roots) + 50 < 1000
-    assert lake.gold.read().where(f"split = 'test' and score >= {model.threshold}").count() > 0
+
+    val, scored = rows.query("phase == 'val'"), rows.query("phase == 'live'")
+    assert set(rows.threshold) == {calibrated_threshold(val.score, val.y_label_15min)}
+    fired = fired_one_by_one(scored.to_dict("records"), model.threshold, 15, "record_id")
+    assert fired and sorted(rows.query("fired").record_id) == values(fired, "record_id")
+    assert scored.ts.min() > val.ts.max() and roc_auc(scored.score, scored.y_label_15min) >= 0.75
