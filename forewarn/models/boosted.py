@@ -133,7 +133,7 @@ def fit_boosted(train: DataFrame, val: DataFrame, inputs: Sequence[str], setting
     model, quality, best = fit(2 * settings.patience), [], 1
     while len(quality) < (stop := min(best + settings.patience, settings.max_trees)):
         if len(quality) == len(model.roots):
-            shorter, model = model, fit(4 * best)
+            shorter, model = model, fit(3 * best)
             quality = quality if model.begins_with(shorter) else []
         else:
             quality += _average_precisions(model.first_trees(stop), val, skipped=len(quality))
