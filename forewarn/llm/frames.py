@@ -44,6 +44,11 @@ def text_of(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
+def document_key() -> Column:
+    """A join key that tells documents apart even where ids are null or repeated."""
+    return F.struct("doc_id", F.xxhash64(text_of()).alias("text_hash"))
+
+
 def enclose(rows: DataFrame, **working: Column) -> DataFrame:
     """Fold each row into the struct `row`, where no working column can clash with the caller's columns."""
     return rows.select(F.struct("*").alias("row"), *(column.alias(name) for name, column in working.items()))

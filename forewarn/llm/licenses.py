@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forewarn.llm.expressions import indexes, matches
-from forewarn.llm.frames import computed_once, text_of
+from forewarn.llm.frames import computed_once, document_key, text_of
 from forewarn.llm.license_templates import TEMPLATES, Template
 from forewarn.operators.joins import MAX_BROADCAST_ROWS
 
@@ -62,8 +62,7 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, gr
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    key = F.struct("doc_id", F.xxhash64(text_of()).alias("text_hash"))
-    return docs.select(key.alias("document"), text_of().alias("text"))
+    return docs.select(document_key().alias("document"), text_of().alias("text"))
 
 
 def _words(text: Column) -> Column:

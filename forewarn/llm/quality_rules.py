@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forewarn.llm.expressions import WORD, indexes, let, matches, total
-from forewarn.llm.frames import computed_once, enclose, release, stored, text_of
+from forewarn.llm.frames import broadcast_if_few, computed_once, document_key, enclose, release, stored, text_of
 from forewarn.llm.label_model import LabelModel, fit_label_model
 
 WINDOW_WORDS = 8
@@ -130,9 +130,10 @@ def judge_quality(docs: DataFrame, policy: QualityPolicy = QualityPolicy()) -> D
 
 
 def keep_good_documents(docs: DataFrame, policy: QualityPolicy = QualityPolicy()) -> DataFrame:
-    """The rows that `judge_quality` keeps, with all their columns. The texts are read twice and never shuffled."""
-    counts = text_counts(enclose(docs, text=text_of()))
-    return release(counts.where(policy.verdict(policy.fit(counts))["kept"]))
+    """The rows that `judge_quality` keeps, with all their columns."""
+    judged = judge_quality(docs.select(document_key().alias("doc_id"), "text"), policy)
+    rejected = stored(judged.where("not kept").select("doc_id").distinct(), "rejected")
+    return release(enclose(docs, doc_id=document_key()).join(broadcast_if_few(rejected), "doc_id", "left_anti"))
 
 
 def _words_in_repeated_windows(words: Column) -> Column:

@@ -62,7 +62,7 @@ def test_junk_goes_while_a_single_objection_is_outvoted(spark):
     assert kept.columns == docs.columns
     assert Counter(kept.select("doc_id", "text").collect()) == Counter(rows)
     assert_native(kept)
-    assert "Exchange" not in plan_of(kept)
+    assert "hashpartitioning" not in plan_of(kept)
 
 
 def test_a_clean_corpus_is_kept_whole(spark):
