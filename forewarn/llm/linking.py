@@ -24,7 +24,9 @@ from pyspark.sql import functions as F
 from forewarn.llm.components import LINKS, components, smallest_connected
 from forewarn.llm.frames import broadcast_if_few, broadcast_model, salted_join, stored, text_of
 from forewarn.llm.words import mixed, shingles, slabs
+from forewarn.operators.joins import MAX_BROADCAST_ROWS
 
+_FILE_DOCUMENTS = 50_000
 _MATRIX_CELLS = 1 << 21
 _ROUNDING = 1e-6
 
@@ -66,28 +68,31 @@ def copy_classes(docs: DataFrame, fit: Callable[[DataFrame], Measure], likeness:
     texts = docs.select(F.col("doc_id").cast("long"), text_of().alias("text"))
     texts = texts.withColumn("digest", F.unhex(F.sha2("text", 256)))
     digests = stored(texts.drop("text"), "text-digests")
-    copies = stored(_with_first(digests, "digest").where("doc_id > first").distinct(), "equal-texts")
+    files = max(docs.sparkSession.sparkContext.defaultParallelism, digests.count() // _FILE_DOCUMENTS)
+
+    def kept(narrow: DataFrame, purpose: str) -> DataFrame:
+        return stored(narrow.repartition(files), purpose)
+
+    copies = kept(_with_first(digests, "digest").where("doc_id > first").distinct(), "equal-texts")
     named, spare = texts.where("doc_id is not null"), broadcast_if_few(copies.drop("first"))
 
     def without_copies(rows: DataFrame) -> DataFrame:
         return rows.join(spare, ["doc_id", "digest"], "left_anti").drop("digest")
 
     measure = broadcast_model(docs.sparkSession, fit(without_copies(named)))
-    members = _cell_members(without_copies(stored(_banded(named, measure, likeness), "bands")))
-    wanted = broadcast_if_few(stored(members.select("doc_id").distinct(), "candidates"))
-    candidates = stored(named.drop("digest").join(wanted, "doc_id", "left_semi").distinct(), "candidate-texts")
-    loads = members.groupBy("cell").agg(F.sum("load").alias("cell_load"))
-    large = stored(loads.where("cell_load > 1"), "large-cells")
-
-    found = _verified_links(_random_blocks(members, large), candidates, measure, likeness)
-    classes = components(found.union(copies.select("doc_id", "first")))
+    members = kept(_cell_members(without_copies(stored(_banded(named, measure, likeness), "bands"))), "cells")
+    candidates = stored(_texts_of(members, named.drop("digest")).distinct().coalesce(files), "candidate-texts")
+    large = kept(members.groupBy("cell").agg(F.sum("load").alias("cell_load")).where("cell_load > 1"), "large-cells")
+    sized = _with_cell_load(members, large)
+
+    found = _verified_links(_random_blocks(sized), candidates, measure, likeness)
+    classes = components(found.union(copies.select("doc_id", "first")).repartition(files))
     if not large.isEmpty():
-        crowded = stored(salted_join(members, large, ["cell"], "doc_id", "left_semi"), "cells")
-        crowd = candidates.join(crowded.select("doc_id").distinct(), "doc_id")
+        crowded = sized.where("cell_load is not null")
+        crowd = _texts_of(crowded, candidates)
         hopeful = crowded.join(_able_to_link(crowd, measure, likeness), "doc_id")
-        seats = _block_pairs(stored(_with_class(hopeful, classes), "cells"))
-        found = _verified_links(seats, crowd, measure, likeness)
-        classes = components(found.union(classes))
+        found = _verified_links(_block_pairs(kept(_with_class(hopeful, classes), "cells")), crowd, measure, likeness)
+        classes = components(found.union(classes).repartition(files))
     return _with_class(digests, classes).select("doc_id", "class_id")
 
 
@@ -122,10 +127,20 @@ def _with_first(rows: DataFrame, key: str) -> DataFrame:
 
 
 def _with_class(rows: DataFrame, classes: DataFrame) -> DataFrame:
-    known = rows.join(classes.toDF("doc_id", "class_id"), "doc_id", "left")
+    known = rows.join(broadcast_if_few(classes.toDF("doc_id", "class_id")), "doc_id", "left")
     return known.withColumn("class_id", F.coalesce("class_id", "doc_id"))
 
 
+def _texts_of(members: DataFrame, texts: DataFrame) -> DataFrame:
+    return texts.join(broadcast_if_few(members.select("doc_id")), "doc_id", "left_semi")
+
+
+def _with_cell_load(members: DataFrame, large: DataFrame) -> DataFrame:
+    if large.count() <= MAX_BROADCAST_ROWS:
+        return members.join(F.broadcast(large), "cell", "left")
+    return salted_join(members, large, ["cell"], "doc_id", "left")
+
+
 def _banded(texts: DataFrame, measure: Broadcast, likeness: Likeness) -> DataFrame:
     """Replace each text by its `buckets` and its `load`, as a share of one block. No text is cut, so any two fit."""
     places = np.arange(likeness.bands * likeness.band_size, dtype=np.uint64)
@@ -146,16 +161,15 @@ def _banded(texts: DataFrame, measure: Broadcast, likeness: Likeness) -> DataFra
 
 def _cell_members(banded: DataFrame) -> DataFrame:
     postings = banded.select("doc_id", "load", F.explode("buckets").alias("bucket"))
-    return stored(_with_first(postings, "bucket").selectExpr("first as cell", "doc_id", "load").distinct(), "cells")
+    return _with_first(postings, "bucket").selectExpr("first as cell", "doc_id", "load").distinct()
 
 
 def _block(count: Column, draw: Column | int = 0) -> Column:
     return F.pmod(F.xxhash64("cell", "doc_id", F.lit(draw)), count)
 
 
-def _random_blocks(members: DataFrame, large: DataFrame) -> DataFrame:
+def _random_blocks(sized: DataFrame) -> DataFrame:
     """Seat a small cell whole. Deal a large one into blocks twice, so that the blocks overlap and links chain up."""
-    sized = salted_join(members, large, ["cell"], "doc_id", "left")
     dealt = sized.withColumn("draw", F.expr("explode(if(cell_load is null, array(0), array(0, 1)))"))
     block = _block(F.coalesce(F.ceil("cell_load"), F.lit(1)).cast("long"), F.col("draw"))
     return dealt.select(F.xxhash64("cell", "draw", block).alias("tile"), "doc_id", F.col("doc_id").alias("node"))
