@@ -112,6 +112,6 @@ def roc_auc(scores, labels):
     return np.mean([(np.sign(score - scores[~labels]).mean() + 1) / 2 for score in scores[labels]])
 
 
-def calibrated_threshold(scores, labels):
+def calibrated_threshold(scores, labels, target=0.8):
     scores, labels = np.asarray(scores), np.asarray(labels)
-    return min((score for score in set(scores) if labels[scores >= score].mean() >= 0.8), default=1.0)
+    return min((score for score in set(scores) if labels[scores >= score].mean() >= target), default=1.0)
