@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forewarn.functions.clock import HOUR, slot_number
-from forewarn.operators.joins import broadcast_if_small
+from forewarn.operators.joins import lookup_join
 from forewarn.operators.segments import Segments
 from forewarn.scratch import checkpointed
 
@@ -49,7 +49,7 @@ def _condensed(events: DataFrame, seekers: DataFrame, picks: Mapping[str, Column
     """Merge events before the shuffle: to one per instant in the hours in which a row looks, else one per hour."""
     hours = seekers.select("service_id", slot_number("_at", HOUR).alias("_hour"), F.lit(True).alias("_sought"))
     placed = events.withColumn("_hour", slot_number("ts", HOUR))
-    placed = placed.join(broadcast_if_small(hours.distinct()), ["service_id", "_hour"], "left")
+    placed = lookup_join(placed, hours.distinct(), ["service_id", "_hour"], F.struct("ts", *picks.values()), "left")
     merged = placed.groupBy("service_id", "_hour", F.when(F.col("_sought"), F.col("ts")).alias("_instant")).agg(
         extreme("ts").alias("_at"), *[extreme(pick).alias(f"_pick_{name}") for name, pick in picks.items()]
     )

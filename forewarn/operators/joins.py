@@ -1,15 +1,36 @@
-"""Joins that spare the large side a shuffle where that is safe."""
+"""Joins that spare the large side a shuffle where that is safe, and spread its hot keys where it is not."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forewarn.functions.clock import DAY, slot_number, slot_start
 from forewarn.session import estimated_bytes
 
+# The most rows of a narrow table that are broadcast. The session option overrides it.
+MAX_BROADCAST_OPTION = "spark.forewarn.maxBroadcastRows"
 MAX_BROADCAST_ROWS = 200_000
-_EVIDENTLY_SMALL_BYTES = 4 << 20
+_NARROW_ROW_BYTES = 21
+
+MAX_HOT_KEYS = 4096
+_MIN_HOT_ROWS = 256
+_SAMPLE_ROWS = 100 * MAX_HOT_KEYS
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most rows of a narrow table that this session broadcasts."""
+    return int(spark.conf.get(MAX_BROADCAST_OPTION, str(MAX_BROADCAST_ROWS)))
+
+
+def fits_broadcast(lookup: DataFrame) -> bool:
+    """Whether counting shows a narrow table to be within the limit."""
+    return lookup.count() <= broadcast_limit(lookup.sparkSession)
+
+
+def _is_evidently_small(lookup: DataFrame) -> bool:
+    return estimated_bytes(lookup) <= _NARROW_ROW_BYTES * broadcast_limit(lookup.sparkSession)
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
@@ -18,9 +39,55 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     A larger one takes a shuffle join, in which adaptive execution splits the partitions of hot keys. If even the
     optimizer's estimate is small there is no need to count, and the choice is left to Spark.
     """
-    if estimated_bytes(lookup) <= _EVIDENTLY_SMALL_BYTES:
-        return lookup
-    return F.broadcast(lookup) if lookup.count() <= MAX_BROADCAST_ROWS else lookup
+    return F.broadcast(lookup) if not _is_evidently_small(lookup) and fits_broadcast(lookup) else lookup
+
+
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread: Column | str, how: str = "inner"
+) -> DataFrame:
+    """Join rows to a narrow table that is cheap to compute: by broadcast if it is small, else by `salted_join`."""
+    if _is_evidently_small(lookup) or fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(rows, lookup, keys, spread, how)
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread: Column | str, how: str = "inner"
+) -> DataFrame:
+    """Join rows to a lookup by keys of which some may be very frequent; `how` is inner or one of the left joins.
+
+    A sample finds the hot keys, of which there can be only about `MAX_HOT_KEYS`. Their rows are spread over several
+    tasks by the value of `spread`, and each of those tasks gets a copy of the key's lookup rows. The sample shapes
+    only the plan, never the result. `rows` is read more than once.
+    """
+    # Equal numbers of different widths hash differently, so both sides hash the type that they have in common.
+    common = rows.select(*keys).union(lookup.select(*keys)).schema
+    key = F.xxhash64(*(F.col(name).cast(field.dataType) for name, field in zip(keys, common, strict=True)))
+    salts = _salt_counts(rows.select(key.alias("key")))
+    if not salts:
+        return rows.join(lookup, list(keys), how)
+
+    listed = ", ".join(f"({value}L, {count})" for value, count in salts.items())
+    hot_keys = F.broadcast(rows.sparkSession.sql(f"select * from values {listed} as hot(_hot_key, _salts)"))
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(hot_keys, key == F.col("_hot_key"), "left").withColumn("_salt", salt).drop(*hot_keys.columns)
+
+    count = F.coalesce("_salts", F.lit(1)).cast("long")
+    spread_rows = with_salt(rows, F.pmod(F.xxhash64(spread), count))
+    copies = with_salt(lookup, F.explode(F.sequence(F.lit(0), count - 1)))
+    return spread_rows.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def _salt_counts(keys: DataFrame) -> dict[int, int]:
+    """The number of tasks that each hot `key` needs."""
+    total = keys.count()
+    if total <= _MIN_HOT_ROWS:
+        return {}
+    rate = min(1.0, _SAMPLE_ROWS / total)
+    per_task = rate * max(_MIN_HOT_ROWS, total / MAX_HOT_KEYS)
+    hot = keys.sample(rate, seed=0).groupBy("key").count().where(F.col("count") > per_task)
+    return {value: math.ceil(count / per_task) for value, count in hot.collect()}
 
 
 def with_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -34,8 +101,9 @@ def without_keys(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> D
 
 
 def _by_keys(rows: DataFrame, listed: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    key = F.struct(*map(F.expr, keys))
-    return rows.join(broadcast_if_small(listed.select(key.alias("_listed"))), key == F.col("_listed"), how)
+    key = F.struct(*map(F.expr, keys)).alias("_listed")
+    joined = lookup_join(rows.select("*", key), listed.select(key), ["_listed"], F.struct(*rows.columns), how)
+    return joined.drop("_listed")
 
 
 def on_dates_of(rows: DataFrame, other: DataFrame) -> DataFrame:

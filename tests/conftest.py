@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from forewarn.operators.joins import MAX_BROADCAST_OPTION
 from forewarn.operators.segments import MIN_ROWS_OPTION
 from forewarn.session import session_options, start_session
 from forewarn.sources.lake import Lake
@@ -10,6 +11,9 @@ from tests.awkward import write_awkward_tables
 # Small inputs take the same route as huge ones: every longer series is cut, and tasks see many Arrow batches.
 TINY_SEGMENTS = {MIN_ROWS_OPTION: "12", "spark.sql.execution.arrow.maxRecordsPerBatch": "50"}
 
+# Likewise for joins: no table that grows with the input is broadcast.
+NO_BROADCASTS = {MAX_BROADCAST_OPTION: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -52,6 +56,12 @@ def tiny_segments(spark):
         yield
 
 
+@pytest.fixture
+def no_broadcasts(spark):
+    with session_options(spark, NO_BROADCASTS):
+        yield
+
+
 @pytest.fixture
 def lake(spark, tmp_path):
     return Lake(spark, str(tmp_path / "lake"))
