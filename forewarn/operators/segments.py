@@ -16,7 +16,7 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -35,19 +35,32 @@ PREFERRED_MAX_ROWS = 4_000_000
 MAX_CUTS = 32_768
 SAMPLES_PER_SEGMENT = 512
 
+# One task sorts the sample of about this many segments.
+_SEGMENTS_PER_SORT = 256
+
 # A table whose keys take less room than those of one smallest segment, at this width, is not even sampled.
 _KEY_BYTES = 40
 
 Columns = Mapping[str, Column]
 
 
-def _segment_rows(sample: DataFrame, rate: float, series: Sequence[str], smallest: int) -> int | None:
-    """A segment size that gives each shuffle partition several segments, or None if no series is long enough to cut."""
+def _estimated_rows(sample: DataFrame, rate: float, series: Sequence[str]) -> list[int]:
+    """The rows of all series together, and of the longest."""
     lengths = sample.groupBy(*series).agg((F.count("*") / rate).alias("_length"))
-    total, longest = (int(value or 0) for value in lengths.agg(F.sum("_length"), F.max("_length")).first())
-    balanced = total // (4 * int(sample.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    size = max(smallest, min(balanced, PREFERRED_MAX_ROWS), total // MAX_CUTS + 1)
-    return size if longest >= 1.5 * size else None
+    return [int(value or 0) for value in lengths.agg(F.sum("_length"), F.max("_length")).first()]
+
+
+def _segment_rows(spark: SparkSession, total: int, smallest: int) -> int:
+    """A segment size that gives each shuffle partition several segments."""
+    balanced = total // (4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(smallest, min(balanced, PREFERRED_MAX_ROWS), total // MAX_CUTS + 1)
+
+
+def _in_ranges(sample: DataFrame, count: int) -> DataFrame:
+    """Add `_range`, which parts the sampled keys in order, so that no task sorts all those of a very long series."""
+    if count <= 1:
+        return sample.withColumn("_range", F.lit(0))
+    return sample.repartitionByRange(count, "_key").withColumn("_range", F.spark_partition_id())
 
 
 @dataclass(frozen=True, eq=False)
@@ -82,15 +95,18 @@ class Segments:
         rate = min(max(SAMPLES_PER_SEGMENT, overlap) / smallest, 1.0)
         keys = rows.select(*series, *order).sample(rate, seed=0).select(*series, whole._key(rows).alias("_key"))
         with persisted(keys) as sample:
-            if not (size := _segment_rows(sample, rate, series, smallest)):
+            total, longest = _estimated_rows(sample, rate, series)
+            size = _segment_rows(rows.sparkSession, total, smallest)
+            if longest < 1.5 * size:
                 return whole
             stride = max(min(SAMPLES_PER_SEGMENT, size), overlap)
-            return whole._cut(sample.sample(min(stride / size / rate, 1.0), seed=1 << 32), stride, before, after)
+            thinned = sample.sample(min(stride / size / rate, 1.0), seed=1 << 32)
+            return whole._cut(_in_ranges(thinned, total // (size * _SEGMENTS_PER_SORT)), stride, before, after)
 
     def _cut(self, sample: DataFrame, stride: int, before: int, after: int) -> Self:
-        """Cut at every `stride`-th sampled key of a series."""
+        """Cut at every `stride`-th sampled key of a series, counting anew in each `_range` of the sample."""
         # Sampled rows are real rows, so at least n rows lie between a cut and the n-th sample next to it.
-        along = Window.partitionBy(*self.series).orderBy("_key")
+        along = Window.partitionBy(*self.series, "_range").orderBy("_key")
         cut = F.struct(
             F.col("_key").alias("first"),
             F.lag("_key", before).over(along).alias("shared_from"),
