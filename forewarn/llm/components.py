@@ -8,7 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forewarn.llm.frames import salted_join, stored
+from forewarn.llm.frames import stored
+from forewarn.operators.joins import salted_join
 
 LINKS = "node long, root long"
 

@@ -1,20 +1,14 @@
 """DataFrame helpers that the corpus operators share."""
 
-import math
 import pickle
-from collections.abc import Sequence
 
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forewarn.operators.joins import MAX_BROADCAST_ROWS
+from forewarn.operators.joins import fits_broadcast
 from forewarn.scratch import new_folder
 
-MAX_HOT_KEYS = 4096
-_MIN_HOT_ROWS = 256
-_SAMPLE_ROWS = 100 * MAX_HOT_KEYS
-
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute the rows once into a Parquet table in the shared folder, which outlives any executor."""
@@ -26,7 +20,7 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
 
 def broadcast_if_few(lookup: DataFrame) -> DataFrame:
     """Mark a narrow table for broadcast if counting shows it to be small. A larger one takes a shuffle join."""
-    return F.broadcast(lookup) if lookup.count() <= MAX_BROADCAST_ROWS else lookup
+    return F.broadcast(lookup) if fits_broadcast(lookup) else lookup
 
 
 def broadcast_model(spark: SparkSession, model: object) -> Broadcast:
@@ -67,31 +61,3 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns behind a generator, so that Catalyst can't inline them into later filters and lambdas."""
     values = F.struct(*(column.alias(name) for name, column in columns.items()))
     return rows.select("*", F.inline(F.array(values)))
-
-
-def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread: str, how: str = "inner") -> DataFrame:
-    """Join rows to a lookup by keys of which some may be very frequent; `how` is inner or one of the left joins.
-
-    A sample finds the hot keys, of which there can be only about `MAX_HOT_KEYS`. Their rows are spread over several
-    tasks by the column `spread`, and each of those tasks gets a copy of the key's lookup rows. The sample shapes only
-    the plan, never the result. `rows` is read more than once.
-    """
-    key = F.xxhash64(*keys)
-    total = rows.count()
-    rate = min(1.0, _SAMPLE_ROWS / max(total, 1))
-    per_task = rate * max(_MIN_HOT_ROWS, total / MAX_HOT_KEYS)
-    hot = rows.select(key.alias("key")).sample(rate, seed=0).groupBy("key").count().where(F.col("count") > per_task)
-    salts = {value: math.ceil(count / per_task) for value, count in hot.collect()} if total > _MIN_HOT_ROWS else {}
-    if not salts:
-        return rows.join(lookup, list(keys), how)
-
-    listed = ", ".join(f"({value}L, {count})" for value, count in salts.items())
-    hot_keys = F.broadcast(rows.sparkSession.sql(f"select * from values {listed} as hot(_hot_key, _salts)"))
-
-    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
-        return side.join(hot_keys, key == F.col("_hot_key"), "left").withColumn("_salt", salt).drop(*hot_keys.columns)
-
-    count = F.coalesce("_salts", F.lit(1)).cast("long")
-    spread_rows = with_salt(rows, F.pmod(F.xxhash64(spread), count))
-    copies = with_salt(lookup, F.explode(F.sequence(F.lit(0), count - 1)))
-    return spread_rows.join(copies, [*keys, "_salt"], how).drop("_salt")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from forewarn.llm.expressions import indexes, matches
 from forewarn.llm.frames import computed_once, document_key, text_of
 from forewarn.llm.license_templates import TEMPLATES, Template
-from forewarn.operators.joins import MAX_BROADCAST_ROWS
+from forewarn.operators.joins import broadcast_limit
 
 # Runs of anything but ASCII punctuation, space and control characters.
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -29,7 +29,7 @@ def license_spans(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, gr
     """
     index = _template_grams(docs.sparkSession, templates, gram_words)
     sizes = dict(index.groupBy("width").count().collect())
-    if sum(sizes.values()) <= MAX_BROADCAST_ROWS:
+    if sum(sizes.values()) <= broadcast_limit(docs.sparkSession):
         index = F.broadcast(index)
 
     texts = computed_once(_keyed(docs), words=_words(F.col("text")))

@@ -22,9 +22,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forewarn.llm.components import LINKS, components, smallest_connected
-from forewarn.llm.frames import broadcast_if_few, broadcast_model, salted_join, stored, text_of
+from forewarn.llm.frames import broadcast_if_few, broadcast_model, stored, text_of
 from forewarn.llm.words import mixed, shingles, slabs
-from forewarn.operators.joins import MAX_BROADCAST_ROWS
+from forewarn.operators.joins import lookup_join, salted_join
 
 _FILE_DOCUMENTS = 50_000
 _MATRIX_CELLS = 1 << 21
@@ -83,7 +83,7 @@ def copy_classes(docs: DataFrame, fit: Callable[[DataFrame], Measure], likeness:
     members = kept(_cell_members(without_copies(stored(_banded(named, measure, likeness), "bands"))), "cells")
     candidates = stored(_texts_of(members, named.drop("digest")).distinct().coalesce(files), "candidate-texts")
     large = kept(members.groupBy("cell").agg(F.sum("load").alias("cell_load")).where("cell_load > 1"), "large-cells")
-    sized = _with_cell_load(members, large)
+    sized = lookup_join(members, large, ["cell"], "doc_id", "left")
 
     found = _verified_links(_random_blocks(sized), candidates, measure, likeness)
     classes = components(found.union(copies.select("doc_id", "first")).repartition(files))
@@ -135,12 +135,6 @@ def _texts_of(members: DataFrame, texts: DataFrame) -> DataFrame:
     return texts.join(broadcast_if_few(members.select("doc_id")), "doc_id", "left_semi")
 
 
-def _with_cell_load(members: DataFrame, large: DataFrame) -> DataFrame:
-    if large.count() <= MAX_BROADCAST_ROWS:
-        return members.join(F.broadcast(large), "cell", "left")
-    return salted_join(members, large, ["cell"], "doc_id", "left")
-
-
 def _banded(texts: DataFrame, measure: Broadcast, likeness: Likeness) -> DataFrame:
     """Replace each text by its `buckets` and its `load`, as a share of one block. No text is cut, so any two fit."""
     places = np.arange(likeness.bands * likeness.band_size, dtype=np.uint64)

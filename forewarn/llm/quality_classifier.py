@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forewarn.llm.expressions import sigmoid
-from forewarn.llm.frames import salted_join, stored
+from forewarn.llm.frames import stored
 from forewarn.llm.words import slabs, word_hashes
+from forewarn.operators.joins import salted_join
 from forewarn.scratch import checkpointed
 
 _BYTES, _WORD_BUCKETS, _SHAPES = 256, 256, 4

@@ -23,8 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from forewarn.llm.frames import salted_join, stored, text_of
-from forewarn.operators.joins import broadcast_if_small
+from forewarn.llm.frames import stored, text_of
+from forewarn.operators.joins import broadcast_if_small, salted_join
 
 RESPONSE, REVISIT = "response", "revisit"
 _IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from forewarn.llm.components import components
 from forewarn.llm.expressions import running_totals
-from forewarn.llm.frames import enclose, release, salted_join
+from forewarn.llm.frames import enclose, release
+from forewarn.operators.joins import salted_join
 from forewarn.schemas import small_table
 from forewarn.session import session_options
 
