@@ -1,6 +1,6 @@
 """Classes of similar documents from banded signatures, for any Jaccard-like measure.
 
-1. Equal texts are linked by their digest, and only one of each takes part in the rest.
+1. Equal texts are linked by their digest, and only one of each enters the buckets.
 2. Signatures are cut into bands, and documents that agree in a band meet in a bucket.
 3. Buckets with the same smallest document form a *cell*, so that a text travels a few times, not once per band.
 4. A task verifies all pairs of a cell exactly, as one matrix product, and emits at most one link per document.
@@ -26,6 +26,9 @@ from forewarn.llm.frames import broadcast_if_few, broadcast_model, stored, text_
 from forewarn.llm.words import mixed, shingles, slabs
 from forewarn.operators.joins import lookup_join, salted_join
 
+# A text is *mass-copied* if more than one row in this many has it, so there are fewer such texts than this.
+MASS_COPY_ODDS = 10_000
+
 _FILE_DOCUMENTS = 50_000
 _MATRIX_CELLS = 1 << 21
 _ROUNDING = 1e-6
@@ -60,28 +63,29 @@ class Measure(Protocol):
 def copy_classes(docs: DataFrame, fit: Callable[[DataFrame], Measure], likeness: Likeness) -> DataFrame:
     """Per input row, `doc_id` and `class_id`: the smallest id that a chain of similar documents leads to.
 
-    `fit` gets the distinct texts and returns the measure. Words are split at white space and lower-cased. A text
-    shorter than a shingle is similar only to texts of the same words, so null, empty and blank ones form one class.
+    `fit` gets all texts, a mass-copied one only under its first id, and returns the measure. Words are split at white
+    space and lower-cased. A text shorter than a shingle is similar only to texts of the same words, so null, empty and
+    blank ones form one class.
+
     Rows that share an id are one document, linked by any of their texts. A row without an id has a null class.
     A pair exactly at the threshold is linked. Other columns are ignored, and no rows give no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long"), text_of().alias("text"))
     texts = texts.withColumn("digest", F.unhex(F.sha2("text", 256)))
     digests = stored(texts.drop("text"), "text-digests")
-    files = max(docs.sparkSession.sparkContext.defaultParallelism, digests.count() // _FILE_DOCUMENTS)
+    total = digests.count()
+    files = max(docs.sparkSession.sparkContext.defaultParallelism, total // _FILE_DOCUMENTS)
 
     def kept(narrow: DataFrame, purpose: str) -> DataFrame:
         return stored(narrow.repartition(files), purpose)
 
     copies = kept(_with_first(digests, "digest").where("doc_id > first").distinct(), "equal-texts")
-    named, spare = texts.where("doc_id is not null"), broadcast_if_few(copies.drop("first"))
-
-    def without_copies(rows: DataFrame) -> DataFrame:
-        return rows.join(spare, ["doc_id", "digest"], "left_anti").drop("digest")
-
-    measure = broadcast_model(docs.sparkSession, fit(without_copies(named)))
-    members = kept(_cell_members(without_copies(stored(_banded(named, measure, likeness), "bands"))), "cells")
-    candidates = stored(_texts_of(members, named.drop("digest")).distinct().coalesce(files), "candidate-texts")
+    named = _without_mass_copies(texts.where("doc_id is not null"), copies, total)
+    measure = broadcast_model(docs.sparkSession, fit(named.drop("digest")))
+    bands = stored(_banded(named, measure, likeness), "bands")
+    originals = bands.join(broadcast_if_few(copies.drop("first")), ["doc_id", "digest"], "left_anti")
+    members = kept(_cell_members(originals), "cells")
+    candidates = stored(_texts_of(members, texts.drop("digest")).distinct().coalesce(files), "candidate-texts")
     large = kept(members.groupBy("cell").agg(F.sum("load").alias("cell_load")).where("cell_load > 1"), "large-cells")
     sized = lookup_join(members, large, ["cell"], "doc_id", "left")
 
@@ -126,6 +130,13 @@ def _with_first(rows: DataFrame, key: str) -> DataFrame:
     return salted_join(rows, groups.where("first < last").drop("last"), [key], "doc_id")
 
 
+def _without_mass_copies(texts: DataFrame, copies: DataFrame, total: int) -> DataFrame:
+    """Keep a mass-copied text only under its first id. Their number is bounded, so this never shuffles a text."""
+    mass = copies.groupBy("digest", "first").count().where((F.col("count") + 1) * MASS_COPY_ODDS > total)
+    listed = F.broadcast(mass.selectExpr("digest as mass_digest", "first"))
+    return texts.join(listed, F.expr("digest = mass_digest and doc_id > first"), "left_anti")
+
+
 def _with_class(rows: DataFrame, classes: DataFrame) -> DataFrame:
     known = rows.join(broadcast_if_few(classes.toDF("doc_id", "class_id")), "doc_id", "left")
     return known.withColumn("class_id", F.coalesce("class_id", "doc_id"))

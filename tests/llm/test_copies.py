@@ -11,13 +11,13 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from forewarn.llm import linking
-from forewarn.llm.fingerprints import fingerprint, fingerprint_classes, resemblance
+from forewarn.llm.fingerprints import MinHash, fingerprint, fingerprint_classes, resemblance
 from forewarn.llm.linking import Likeness, copy_classes, similarities
 from forewarn.llm.near_copies import IDF_SMOOTHING, WeightedMinHash, drop_near_copies, near_copy_classes
 from forewarn.llm.queries import table
 from forewarn.llm.words import shingles
 from forewarn.schemas import small_table
-from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, documents, edited, plan_of, prose, with_clashing_columns
 
 TINY_BLOCKS = Likeness(block_documents=6)
 
@@ -113,6 +113,24 @@ def test_weighted_classes_equal_brute_force(spark, texts, likeness):
     assert sorted(found.collect()) == brute_force_classes(tf_idf(texts))
 
 
+@pytest.mark.usefixtures("no_broadcasts")
+def test_the_same_rows_stay_if_nothing_fits_a_broadcast(spark, texts):
+    kept = drop_near_copies(with_clashing_columns(documents(spark, enumerate(texts))), TINY_BLOCKS)
+    firsts = {class_id for _, class_id in brute_force_classes(tf_idf(texts))}
+    assert sorted(row.doc_id for row in kept.collect()) == sorted(firsts)
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_the_measure_is_fitted_on_unshuffled_texts_without_mass_copies(spark, monkeypatch):
+    monkeypatch.setattr(linking, "MASS_COPY_ODDS", 10)
+    seeds, fitted = [*range(23), 0, 0, *[1] * 5], []
+    docs = documents(spark, enumerate(map(prose, seeds)))
+    found = copy_classes(docs, lambda rows: fitted.append(rows) or MinHash(Likeness()), Likeness())
+    assert sorted(found.collect()) == list(enumerate(seeds))
+    assert sorted(row.doc_id for row in fitted[0].collect()) == list(range(25))
+    assert "SortMergeJoin" not in plan_of(fitted[0])
+
+
 def test_weighted_classes_of_the_sample_corpus_equal_brute_force(spark, small_dir):
     docs = table(spark, small_dir, "documents")
     in_order = [text for _, text in sorted(docs.select("doc_id", "text").collect())]

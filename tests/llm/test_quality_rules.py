@@ -65,6 +65,13 @@ def test_junk_goes_while_a_single_objection_is_outvoted(spark):
     assert "hashpartitioning" not in plan_of(kept)
 
 
+@pytest.mark.usefixtures("no_broadcasts")
+def test_junk_goes_if_there_is_too_much_to_broadcast(spark):
+    rows = [*enumerate(map(prose, range(60))), (0, prose(0)), (None, prose(500))]
+    kept = keep_good_documents(documents(spark, [*rows, (None, None), *enumerate(map(junk, range(20)))]))
+    assert Counter(kept.select("doc_id", "text").collect()) == Counter(rows)
+
+
 def test_a_clean_corpus_is_kept_whole(spark):
     assert keep_good_documents(documents(spark, ((n, prose(n, 20 + 5 * n)) for n in range(100)))).count() == 100
 
