@@ -1,4 +1,4 @@
-"""WARC archives that are written together with an index and read through it.
+"""WARC archives that are read through an index, which is written with them or made from them afterwards.
 
 Every record is a gzip member of its own, and the index holds its file, offset, length, URL and payload digest. To
 read, select index rows with ordinary filters and joins: they are sorted by position, neighbouring ones are merged
@@ -8,28 +8,23 @@ Tasks reach the archives through PyArrow's file systems: shared POSIX folders, H
 """
 
 import hashlib
-import json
 import re
 import zlib
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
-from itertools import chain
-from urllib.parse import quote
-from uuid import NAMESPACE_URL, uuid4, uuid5
+from itertools import batched, chain
+from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from forewarn.llm.frames import stored, text_of
+from forewarn.llm.warc_records import GZIP, RESPONSE, REVISIT, format_record, gzip_members, parse_record
 from forewarn.operators.joins import broadcast_if_small, salted_join
 
-RESPONSE, REVISIT = "response", "revisit"
-_IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_BLANK_LINE = b"\r\n\r\n"
-_GZIP = 16 + zlib.MAX_WBITS
 _MAX_FILE_RECORDS = 50_000
 _TASK_BYTES = 16 << 20
 _MAX_TASKS = 100_000
@@ -65,15 +60,41 @@ def write_archives(
     revisits = broadcast_if_small(_revisits(stored(large, "payload-digests")))
     records = payloads.join(revisits, ["page_id", "digest"], "left")
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    location = _qualified(pages, folder)
+    location = _qualified(pages.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = _rows(batches)
         for first in rows:
             yield _write_file(chain([first], rows), location, date, file_bytes)
 
-    records.mapInArrow(write, from_arrow_schema(INDEX)).write.parquet(f"{folder}/index")
-    return pages.sparkSession.read.schema(from_arrow_schema(INDEX)).parquet(f"{folder}/index")
+    return _saved(records.mapInArrow(write, from_arrow_schema(INDEX)), f"{folder}/index")
+
+
+def index_archives(spark: SparkSession, folder: str, index_folder: str, max_record_bytes: int = 256 << 20) -> DataFrame:
+    """Index every record of the `.warc.gz` and `.wet.gz` files below a folder, such as a crawler left them.
+
+    Tasks stream through the files one record at a time, and the archives are only read. `page_id` and `refers_to` are
+    null unless `write_archives` wrote the record. A damaged file, a record over `max_record_bytes`, or a file that was
+    compressed as a whole is an error that names the file. No files give an empty index.
+    """
+    location = _qualified(spark, folder)
+
+    def entries(name: str) -> Iterator[dict]:
+        file_system, root = _file_system(location)
+        with file_system.open_input_stream(f"{root}/{name}", compression=None, buffer_size=_READ_BYTES) as archive:
+            try:
+                for offset, length, record in gzip_members(archive, max_record_bytes):
+                    yield parse_record(record) | {"payload": None, "file": name, "offset": offset, "length": length}
+            except (KeyError, ValueError, zlib.error) as error:
+                raise ValueError(f"can't index {name}: {error}") from error
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            for some in batched(entries(row["path"].removeprefix(location).lstrip("/")), _MAX_FILE_RECORDS):
+                yield pa.RecordBatch.from_pylist(some, INDEX)
+
+    listing = spark.read.load(folder, "binaryFile", pathGlobFilter="*.{warc,wet}.gz", recursiveFileLookup=True)
+    return _saved(listing.select("path").mapInArrow(scan, from_arrow_schema(INDEX)), index_folder)
 
 
 def read_records(selected: DataFrame, folder: str, max_gap_bytes: int = 64 << 10) -> DataFrame:
@@ -82,7 +103,7 @@ def read_records(selected: DataFrame, folder: str, max_gap_bytes: int = 64 << 10
     Records at most `max_gap_bytes` apart are fetched in one read. A revisit has the size and digest of the full
     payload but a null `payload`; `read_pages` fills that in. A payload that does not match its digest is an error.
     """
-    location = _qualified(selected, folder)
+    location = _qualified(selected.sparkSession, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = _file_system(location)
@@ -91,7 +112,7 @@ def read_records(selected: DataFrame, folder: str, max_gap_bytes: int = 64 << 10
             with file_system.open_input_file(f"{root}/{entries[0]['file']}") as archive:
                 data = memoryview(archive.read_at(end - start, start))
             members = (data[entry["offset"] - start :][: entry["length"]] for entry in entries)
-            yield pa.RecordBatch.from_pylist([parse_record(zlib.decompress(m, _GZIP)) for m in members], RECORD)
+            yield pa.RecordBatch.from_pylist([parse_record(zlib.decompress(m, GZIP)) for m in members], RECORD)
 
     places = selected.select("file", "offset", "length", "payload_bytes")
     # Index rows are far smaller than their records, so Spark would make too few tasks of them by itself.
@@ -101,13 +122,17 @@ def read_records(selected: DataFrame, folder: str, max_gap_bytes: int = 64 << 10
 
 
 def read_pages(selected: DataFrame, index: DataFrame, folder: str) -> DataFrame:
-    """`page_id`, `url` and `html` of the selected index rows. Each distinct payload is read once, from a response."""
+    """`page_id`, `url` and `html` of the selected index rows. Each distinct payload is read once, from a response.
+
+    Bytes that are not UTF-8 become U+FFFD. `html` is null if the index has no response with the row's digest.
+    """
     first = F.min(F.struct("file", "offset", "length", "payload_bytes")).alias("first")
     responses = index.where(F.col("record_type") == RESPONSE).groupBy("payload_digest").agg(first)
     needed = responses.join(selected.select("payload_digest").distinct(), "payload_digest").select("first.*")
-    payloads = read_records(needed, folder).select("payload_digest", F.col("payload").cast("string").alias("html"))
+    html = F.make_valid_utf8(F.col("payload").cast("string")).alias("html")
+    payloads = read_records(needed, folder).select("payload_digest", html)
     wanted = selected.select("page_id", "url", "payload_digest")
-    return salted_join(wanted, payloads, ["payload_digest"], "page_id").drop("payload_digest")
+    return salted_join(wanted, payloads, ["payload_digest"], F.struct("page_id", "url"), "left").drop("payload_digest")
 
 
 def coalesce_ranges(entries: Iterable[dict], max_gap_bytes: int) -> Iterator[list[dict]]:
@@ -119,54 +144,14 @@ def coalesce_ranges(entries: Iterable[dict], max_gap_bytes: int) -> Iterator[lis
             yield run
             run, size, gap = [], 0, 0
         run.append(entry)
-        size += max(gap, 0) + max(entry["length"], entry["payload_bytes"])
+        size += max(gap, 0) + max(entry["length"], entry["payload_bytes"] or 0)
     if run:
         yield run
 
 
-def format_record(page: dict, date: str) -> bytes:
-    """The WARC record of a page with `page_id`, `url`, `payload`, `digest` and, for a revisit, `refers_to`.
-
-    Extension fields hold the page ids, and the URL as JSON if it is null or had to be escaped.
-    """
-    revisit, url, payload = page["refers_to"] is not None, page["url"], page["payload"]
-    http = _head("HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)})
-    block = http if revisit else http + payload
-    target = quote(url or "about:blank", safe="%/:?#[]@!$&'()*+,;=")
-    fields = {
-        "WARC-Type": REVISIT if revisit else RESPONSE,
-        "WARC-Record-ID": _record_id(page["page_id"], page["digest"]),
-        "WARC-Date": date,
-        "WARC-Target-URI": target,
-        "WARC-Payload-Digest": f"sha1:{page['digest']}",
-        "WARC-Profile": _IDENTICAL_PAYLOAD if revisit else None,
-        "WARC-Refers-To": _record_id(page["refers_to"], page["digest"]) if revisit else None,
-        "Page-ID": page["page_id"],
-        "Refers-To-Page-ID": page["refers_to"],
-        "Page-URL": None if url == target else json.dumps(url),
-        "Content-Type": "application/http; msgtype=response",
-        "Content-Length": len(block),
-    }
-    return _head("WARC/1.1", fields) + block + _BLANK_LINE
-
-
-def parse_record(record: bytes) -> dict:
-    """A response or revisit record as a row of `RECORD`."""
-    fields, rest = _split_head(record)
-    http, payload = _split_head(rest[: int(fields["content-length"])])
-    revisit, digest = fields["warc-type"] == REVISIT, fields["warc-payload-digest"].removeprefix("sha1:")
-    if not revisit and hashlib.sha1(payload).hexdigest() != digest:
-        raise ValueError(f"the payload of record {fields['warc-record-id']} does not match its digest")
-    page_id, refers_to = (int(fields[name]) if name in fields else None for name in ("page-id", "refers-to-page-id"))
-    return {
-        "page_id": page_id,
-        "url": json.loads(fields["page-url"]) if "page-url" in fields else fields["warc-target-uri"],
-        "record_type": fields["warc-type"],
-        "refers_to": refers_to,
-        "payload_bytes": int(http["content-length"]) if revisit else len(payload),
-        "payload_digest": digest,
-        "payload": None if revisit else payload,
-    }
+def _saved(index: DataFrame, path: str) -> DataFrame:
+    index.write.parquet(path)
+    return index.sparkSession.read.schema(index.schema).parquet(path)
 
 
 def _revisits(digests: DataFrame) -> DataFrame:
@@ -183,7 +168,7 @@ def _write_file(pages: Iterator[dict], location: str, date: str, file_bytes: int
     draft, contents, entries, offset = f"{root}/{uuid4().hex}.open", hashlib.sha1(), [], 0
     with file_system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as archive:
         for page in pages:
-            member = zlib.compress(format_record(page, date), level=1, wbits=_GZIP)
+            member = zlib.compress(format_record(page, date), level=1, wbits=GZIP)
             archive.write(member)
             contents.update(member)
             kind = RESPONSE if page["refers_to"] is None else REVISIT
@@ -198,30 +183,14 @@ def _write_file(pages: Iterator[dict], location: str, date: str, file_bytes: int
     return pa.RecordBatch.from_pylist(rows, INDEX)
 
 
-def _head(first_line: str, fields: dict) -> bytes:
-    lines = [first_line, *(f"{name}: {value}" for name, value in fields.items() if value is not None)]
-    return "\r\n".join(lines).encode() + _BLANK_LINE
-
-
-def _split_head(message: bytes) -> tuple[dict[str, str], bytes]:
-    head, _, rest = message.partition(_BLANK_LINE)
-    pairs = (line.partition(":") for line in head.decode().split("\r\n")[1:])
-    return {name.lower(): value.strip() for name, _, value in pairs}, rest
-
-
-def _record_id(page_id: int | None, digest: str) -> str:
-    return f"<{uuid5(NAMESPACE_URL, f'{page_id}/{digest}').urn}>"
-
-
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         for start in range(0, len(batch), 256):
             yield from batch.slice(start, 256).to_pylist()
 
 
-def _qualified(rows: DataFrame, folder: str) -> str:
+def _qualified(spark: SparkSession, folder: str) -> str:
     """The folder as Spark resolves it, with the cluster's default file system filled in."""
-    spark = rows.sparkSession
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
 

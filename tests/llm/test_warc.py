@@ -53,6 +53,12 @@ def test_the_files_are_plain_gzipped_warc_that_the_index_covers(archive):
     assert all(gzip.decompress((folder / name).read_bytes()).startswith(b"WARC/1.1\r\n") for name in sizes)
 
 
+def test_indexing_the_files_gives_the_index_that_was_written(spark, archive, tmp_path):
+    folder, index = archive
+    rebuilt = warc.index_archives(spark, str(folder), str(tmp_path / "index"))
+    assert Counter(rebuilt.collect()) == Counter(index.collect())
+
+
 def test_selected_revisits_get_their_payload(archive):
     folder, index = archive
     pages = warc.read_pages(index.where("page_id in (1, 3)"), index, str(folder))
