@@ -2,9 +2,12 @@
 
 A word that any language knows is scored by its log frequency in each. An unseen word is scored by the mean over its
 known 5-grams, or if it has none, its 4-grams, and so on down to single letters. A text gets the best total.
+
+The most frequent words and n-grams are broadcast. Any others are reached by joins, so all of them count at any size.
 """
 
 import unicodedata
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate
@@ -12,19 +15,23 @@ from itertools import accumulate
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forewarn.llm.expressions import matches
-from forewarn.llm.frames import broadcast_if_few, broadcast_model, enclose, release, stored
+from forewarn.llm.frames import broadcast_if_few, broadcast_model, enclose, release, stored, text_of
 from forewarn.llm.words import Words, ranges, slabs, words_in_parts
 
 UNDETERMINED = "und"
 WHOLE_WORD = 0
 _FEATURE = ["lang", "width", "feature"]
 _UNSEEN_MARGIN = 1.0
-_COST_STEPS = 50
+_FREQUENCY_STEPS = 50
 _BUFFER_ROWS = 1 << 19
+_VERDICT = "struct<lang: string, score: double>"
+_OPEN_WORDS = pa.list_(pa.struct({"word": pa.int64(), "spelling": pa.string(), "count": pa.int64()}))
 
 
 class _Table:
@@ -49,7 +56,7 @@ class _Table:
 
 
 @dataclass(frozen=True)
-class LanguageModel:
+class _Scorer:
     """The languages, that with the most words first, and the tables in the order in which they are tried."""
 
     languages: tuple[str, ...]
@@ -63,13 +70,41 @@ class LanguageModel:
         for words in words_in_parts(texts, _in_word):
             self._add_gains(scores, words)
             lengths += np.diff(words.bounds)
+        return self.verdicts(scores, lengths, _lettered(texts))
 
+    def verdicts(self, scores: np.ndarray, lengths: np.ndarray, lettered: np.ndarray) -> tuple[list[str], np.ndarray]:
+        """The result of `predict`, from each text's total gains, number of words and whether it has a letter."""
         behind = (scores - scores.max(axis=1, keepdims=True)) / np.sqrt(np.maximum(lengths, 1))[:, None]
-        lettered = [any(map(str.isalpha, text or "")) for text in texts.to_pylist()]
         best = zip(scores.argmax(axis=1), lettered, strict=True)
         names = [self.languages[number] if has_letter else UNDETERMINED for number, has_letter in best]
         return names, lettered / (10**behind).sum(axis=1)
 
+    def subtotals(self, texts: pa.Array) -> pa.StructArray:
+        """Per text, the total gains of the words that the tables hold, and the counts of the others, the open words."""
+        scores, lengths = np.zeros((len(texts), len(self.languages))), 0
+        table, left = self.tables[WHOLE_WORD], [Counter() for _ in range(len(texts))]
+        for words in words_in_parts(texts, _in_word):
+            owners, found = words.owners(), table.find(words.hashes)
+            held, missed = np.flatnonzero(found >= 0), np.flatnonzero(found < 0)
+            table.add_gains(scores, found[held], owners[held], np.ones(len(held)))
+            lengths += np.diff(words.bounds)
+            hashes = words.hashes[missed].view(np.int64).tolist()
+            for owner, word, spelling in zip(owners[missed].tolist(), hashes, words.spellings(missed), strict=True):
+                left[owner][word, spelling] += 1
+        open_words = pa.array([[(*word, count) for word, count in own.items()] for own in left], _OPEN_WORDS)
+        columns = [scores.tolist(), lengths, _lettered(texts), open_words]
+        return pa.StructArray.from_arrays(columns, ["scores", "length", "lettered", "open_words"])
+
+    def deciding_grams(self, words: Words) -> Iterator[pa.RecordBatch]:
+        """The n-grams that unseen words may back off to. Once the tables hold one, shorter ones can't matter."""
+        unseen = np.arange(len(words.hashes))
+        for width, table in self.tables.items():
+            if width != WHOLE_WORD:
+                hashes, of_word = _features(words, unseen, width)
+                columns = [words.hashes[of_word].view(np.int64), np.full(len(hashes), width, np.int32)]
+                yield pa.record_batch([*columns, hashes.view(np.int64)], ["word", "width", "feature"])
+                unseen = np.setdiff1d(unseen, of_word[table.find(hashes) >= 0])
+
     def _add_gains(self, scores: np.ndarray, words: Words) -> None:
         owners, unseen = words.owners(), np.arange(len(words.hashes))
         for width, table in self.tables.items():
@@ -81,49 +116,130 @@ class LanguageModel:
             unseen = unseen[known[unseen] == 0]
 
 
+@dataclass(frozen=True)
+class LanguageModel:
+    """The frequent features, each with all its languages, and the table of all entries unless those are all."""
+
+    frequent: _Scorer
+    entries: DataFrame | None
+
+    @property
+    def languages(self) -> tuple[str, ...]:
+        """The languages learned, that with the most words first."""
+        return self.frequent.languages
+
+    def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
+        """The languages and scores that `identify_languages` gives, for a few texts at hand."""
+        if self.entries is None:
+            return self.frequent.predict(texts)
+        docs = self.entries.sparkSession.createDataFrame(pa.table({"place": np.arange(len(texts)), "text": texts}))
+        found = sorted(identify_languages(docs, self).drop("text").collect())
+        return [row.lang_pred for row in found], np.array([row.score for row in found])
+
+
 def fit_languages(docs: DataFrame, longest_gram: int = 5, max_entries: int = 1_000_000) -> LanguageModel:
     """Learn from `text` and `lang` of all rows in which neither is null. Repeated rows count again.
 
-    All words are counted. The model keeps the relatively most frequent words and n-grams, at most `max_entries`,
-    which bounds what is collected and broadcast. Rarer words are scored through their n-grams.
+    The model keeps every word and n-gram. At most `max_entries`, the most frequent, are collected and broadcast, and
+    the others stay in the shared folder. That limit shapes only the plan, never the result.
     """
     word = F.explode(matches(F.col("text"), r"[\p{L}\p{M}]+")).alias("word")
     vocabulary = docs.where("lang is not null").select("lang", word).groupBy("lang", "word").count()
     widths = [WHOLE_WORD, *range(longest_gram, 0, -1)]
     counts = stored(_feature_counts(vocabulary, widths), "language-counts")
-    totals = stored(counts.groupBy("lang", "width").agg(F.sum("count").alias("total")), "language-totals")
-    costed = counts.join(broadcast_if_few(totals), ["lang", "width"])
-    costed = costed.select(*_FEATURE, "total", F.log10(F.col("total") / F.col("count")).alias("cost"))
-
-    step = F.floor(F.col("cost") * _COST_STEPS)
-    histogram = sorted(costed.groupBy(step).count().collect())
+    totals = counts.groupBy("lang", "width").agg(F.sum("count").alias("total"), F.min("count").alias("least"))
+    totals = stored(totals, "language-totals")
+    sizes = dict(totals.where(F.col("width") == WHOLE_WORD).select("lang", "total").collect())
+    languages = tuple(sorted(sizes, key=lambda name: (-sizes[name], name)))
+    (highest_cost,) = totals.agg(F.max(F.log10(F.col("total") / F.col("least")))).first()
+    gain = (highest_cost or 0) + _UNSEEN_MARGIN - F.log10(F.col("total") / F.col("count"))
+    entries = counts.join(broadcast_if_few(totals), ["lang", "width"]).withColumn("gain", gain.cast("float"))
+
+    step = F.floor(F.log10("uses") * _FREQUENCY_STEPS)
+    histogram = sorted(counts.groupBy(step).count().collect(), reverse=True)
     filled = accumulate(count for _, count in histogram)
-    last_step = max((level for (level, _), size in zip(histogram, filled) if size <= max_entries), default=-1)
-    entries = costed.where(step <= last_step).toArrow().to_pandas(strings_to_categorical=True)
+    rare_step = max((level for (level, _), size in zip(histogram, filled) if size > max_entries), default=-1)
+    held = entries.where(step > rare_step).select(*_FEATURE, "gain").toArrow().to_pandas(strings_to_categorical=True)
 
-    sizes = entries[entries["width"] == WHOLE_WORD].groupby("lang", observed=False)["total"].max().fillna(0)
-    languages = tuple(sorted(sizes.index, key=lambda name: (-sizes[name], name)))
-    numbers = entries["lang"].cat.set_categories(languages).cat.codes.to_numpy()
-    gains = (entries["cost"].max() + _UNSEEN_MARGIN - entries["cost"]).to_numpy(np.float32)
-    features, chosen = entries["feature"].to_numpy(), {width: entries["width"].to_numpy() == width for width in widths}
-    return LanguageModel(languages, {w: _Table(features[at], numbers[at], gains[at]) for w, at in chosen.items()})
+    numbers, gains = held["lang"].cat.set_categories(languages).cat.codes.to_numpy(), held["gain"].to_numpy()
+    features, chosen = held["feature"].to_numpy(), {width: held["width"].to_numpy() == width for width in widths}
+    frequent = _Scorer(languages, {w: _Table(features[at], numbers[at], gains[at]) for w, at in chosen.items()})
+    return LanguageModel(frequent, entries.select(*_FEATURE, "gain", "leads") if rare_step >= 0 else None)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add `lang_pred` and `score` (0 to 1), from the whole `text` alone. Nothing is shuffled.
+    """Add `lang_pred` and `score` (0 to 1), from the whole `text` alone.
 
     A text that is null or has no letter gets `und` and 0, as does every text if the model learned no language. Ties,
     such as a text in an unseen script, go to the language with the most training words. Every row stays, repeated or
     not, with all its other columns.
-    """
-    shared = broadcast_model(docs.sparkSession, model)
 
-    @F.arrow_udf("struct<lang: string, score: double>")
+    Nothing is shuffled if the whole model is broadcast. Otherwise the rarer words are, and the verdicts are joined to
+    the rows by a digest of the text.
+    """
+    shared = broadcast_model(docs.sparkSession, model.frequent)
+    results = {"lang_pred": F.col("best.lang"), "score": F.col("best.score")}
+    if model.entries is not None:
+        digest = F.unhex(F.sha2(text_of(), 256))
+        verdicts = _joined_verdicts(docs.select(digest.alias("digest"), "text"), model.entries, shared)
+        return release(enclose(docs, digest=digest).join(broadcast_if_few(verdicts), "digest", "left"), **results)
+
+    @F.arrow_udf(_VERDICT)
     def best_language(texts: pa.Array) -> pa.Array:
         parts = (shared.value.predict(texts[slab]) for slab in slabs(texts))
         return pa.concat_arrays([pa.StructArray.from_arrays(part, ["lang", "score"]) for part in parts])
 
-    return release(enclose(docs, best=best_language("text")), lang_pred=F.col("best.lang"), score=F.col("best.score"))
+    return release(enclose(docs, best=best_language("text")), **results)
+
+
+def _joined_verdicts(texts: DataFrame, entries: DataFrame, shared: Broadcast) -> DataFrame:
+    """The `best` language per `digest`: frequent words are scored in place, and the open ones through `entries`."""
+    open_words = "array<struct<word: long, spelling: string, count: long>>"
+
+    @F.arrow_udf(f"struct<scores: array<double>, length: long, lettered: boolean, open_words: {open_words}>")
+    def subtotal(batch: pa.Array) -> pa.Array:
+        return pa.concat_arrays([shared.value.subtotals(batch[slab]) for slab in slabs(batch)])
+
+    @F.arrow_udf(_VERDICT)
+    def verdict(scores: pa.Array, added: pa.Array, lengths: pa.Array, lettered: pa.Array) -> pa.Array:
+        totals, gains = np.array(scores.flatten()).reshape(len(scores), -1), added.flatten()
+        numbers = pc.index_in(gains.field("lang"), pa.array(shared.value.languages))
+        totals[np.asarray(pc.list_parent_indices(added)), np.asarray(numbers)] += np.asarray(gains.field("gain"))
+        best = shared.value.verdicts(totals, np.asarray(lengths), np.asarray(lettered))
+        return pa.StructArray.from_arrays(best, ["lang", "score"])
+
+    begun = texts.select("digest", subtotal("text").alias("own")).select("digest", "own.*")
+    begun = stored(begun.withColumn("number", F.monotonically_increasing_id()), "language-subtotals")
+    words = begun.select("number", F.inline("open_words"))
+    scored = words.join(_word_gains(words.select("word", "spelling"), entries, shared), "word")
+    sums = scored.groupBy("number", "lang").agg(F.sum(F.col("gain").cast("double") * F.col("count")).alias("gain"))
+    added = sums.groupBy("number").agg(F.collect_list(F.struct("lang", "gain")).alias("added"))
+    best = verdict("scores", "added", "length", "lettered").alias("best")
+    verdicts = begun.join(added, "number", "left").select("digest", best)
+    return stored(verdicts.dropDuplicates(["digest"]), "language-verdicts")
+
+
+def _word_gains(words: DataFrame, entries: DataFrame, shared: Broadcast) -> DataFrame:
+    """`word`, `lang` and `gain`: the entries of all known words, and the back-off of those `words` that have none."""
+
+    def take_apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for slab in slabs(batch["spelling"]):
+                yield from shared.value.deciding_grams(Words(batch["spelling"][slab], _in_word))
+
+    is_word = F.col("width") == WHOLE_WORD
+    known = entries.where(is_word).select(F.col("feature").alias("word"), "lang", "gain")
+    unseen = words.dropDuplicates(["word"]).join(known, "word", "left_anti").select("spelling")
+    grams = unseen.mapInArrow(take_apart, "word long, width int, feature long")
+    found = grams.join(entries.where(~is_word), ["width", "feature"])
+    sums = found.groupBy("word", "width", "lang").agg(F.sum("gain").alias("gain"), F.count_if("leads").alias("grams"))
+    mean = F.col("gain") / F.sum("grams").over(Window.partitionBy("word").orderBy(F.desc("width")))
+    means = sums.withColumns({"gain": mean.cast("float"), "widest": F.max("width").over(Window.partitionBy("word"))})
+    return known.union(means.where("width = widest").select("word", "lang", "gain"))
+
+
+def _lettered(texts: pa.Array) -> np.ndarray:
+    return np.array([any(map(str.isalpha, text or "")) for text in texts.to_pylist()])
 
 
 def _in_word(character: str) -> bool:
@@ -142,7 +258,10 @@ def _features(words: Words, chosen: np.ndarray, width: int) -> tuple[np.ndarray,
 
 
 def _feature_counts(vocabulary: DataFrame, widths: list[int]) -> DataFrame:
-    """Count words and n-grams per language from the word counts, so that each distinct word is taken apart once."""
+    """Count words and n-grams per language from the word counts, so that each distinct word is taken apart once.
+
+    `uses` is a feature's count over all languages, and `leads` marks one of its rows.
+    """
 
     def summed(parts: list[pa.Table]) -> pa.Table:
         grouped = pa.concat_tables(parts).group_by(_FEATURE, use_threads=False).aggregate([("count", "sum")])
@@ -164,4 +283,6 @@ def _feature_counts(vocabulary: DataFrame, widths: list[int]) -> DataFrame:
             yield from summed(held).to_batches()
 
     partial = vocabulary.mapInArrow(count, "lang string, width int, feature long, count long")
-    return partial.groupBy(*_FEATURE).agg(F.sum("count").alias("count"))
+    counts = partial.groupBy(*_FEATURE).agg(F.sum("count").alias("count"))
+    alike = Window.partitionBy("width", "feature")
+    return counts.withColumns({"uses": F.sum("count").over(alike), "leads": F.col("lang") == F.min("lang").over(alike)})

@@ -62,7 +62,8 @@ class Words:
 
     def __init__(self, texts: pa.Array, in_word: Callable[[str], bool]):
         lowered = pc.utf8_lower(texts.fill_null("")).to_pylist()
-        codes = np.frombuffer(" ".join(["", *lowered, ""]).encode("utf-32-le"), np.uint32).astype(np.intp)
+        self._joined = " ".join(["", *lowered, ""])
+        codes = np.frombuffer(self._joined.encode("utf-32-le"), np.uint32).astype(np.intp)
         accepted = np.zeros(codes.max() + 1, bool)
         accepted[codes] = True
         present = np.flatnonzero(accepted)
@@ -78,6 +79,10 @@ class Words:
         """For each word, the number of its text."""
         return np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
 
+    def spellings(self, chosen: np.ndarray) -> list[str]:
+        """The lower-cased characters of some words."""
+        return [self._joined[part] for part in map(slice, self.starts[chosen].tolist(), self.ends[chosen].tolist())]
+
 
 def words_in_parts(slab: pa.Array, in_word: Callable[[str], bool]) -> Iterator[Words]:
     """The words of a slab. A lone text comes in parts that end at white space, so the working arrays stay small."""

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from forewarn.llm.language import fit_languages, identify_languages
 from forewarn.llm.queries import document_languages, table
-from tests.llm.corpus import documents, prose, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 
 # Two invented languages. They share the word "gift", which the first uses more.
 TRAINING = [
@@ -56,6 +56,30 @@ def test_a_bounded_model_still_tells_alphabets_apart(spark):
     assert small.predict(pa.array([prose(99, 5, letters) for letters in alphabets.values()]))[0] == list(alphabets)
 
 
+def test_a_word_that_is_rare_in_the_largest_language_still_counts_for_it(spark):
+    rows = [(1, "the " * 500 + "gift " * 4 + "undo", "large"), (2, "gift und und", "small")]
+    bounded = fit_languages(documents(spark, rows), max_entries=50)
+    names, scores = bounded.predict(pa.array(["undo", "gift"]))
+    assert names == ["large", "small"]
+    assert scores[1] == pytest.approx((1 / 3) / (1 / 3 + 4 / 505))
+
+
+@pytest.mark.usefixtures("no_broadcasts", "tiny_segments")
+@pytest.mark.parametrize("max_entries", [0, 2000])
+def test_the_size_of_the_broadcast_does_not_change_the_result(spark, max_entries):
+    alphabets = {"north": "aeikmnst", "south": "aeoulnst"}
+    rows = [(n, prose(n, 100, letters), name) for name, letters in alphabets.items() for n in range(30)]
+    others = [*enumerate([*ODD_TEXTS, "XKX qlq", prose(7, 60_000)], 100), rows[0], (None, rows[1][1])]
+    training, docs = documents(spark, rows[::2]), with_clashing_columns(documents(spark, rows + others))
+
+    def identified(model):
+        return identify_languages(docs, model).orderBy("doc_id", "text").toPandas()
+
+    whole, bounded = identified(fit_languages(training)), identified(fit_languages(training, max_entries=max_entries))
+    assert bounded.drop(columns="score").equals(whole.drop(columns="score"))
+    assert list(bounded["score"]) == pytest.approx(list(whole["score"]), abs=1e-5)
+
+
 def test_held_out_documents_are_recognised_and_never_learned_from(spark, medium_dir, tmp_path):
     docs = table(spark, medium_dir, "documents")
     hidden = F.when(F.expr("crc32(string(doc_id)) % 3 = 1"), "leaked").otherwise(F.col("lang"))
