@@ -3,6 +3,7 @@
 A token's encoding is the smallest alphabet that holds it. Three tests ask whether its symbols could be uniform and
 independent draws from that alphabet, so a random token gets a uniform p-value and an ordinary one a small one. Short
 tokens give the tests little power. The p-value that a token needs is therefore set per encoding and length.
+Tokens without a digit have encodings of their own, so long words and names don't raise the bar for other keys.
 """
 
 import math
@@ -16,10 +17,22 @@ from pyspark.sql import functions as F
 
 from forewarn.llm.expressions import indexes, let, total
 
-# The alphabets in which keys are commonly written, from the smallest to the largest.
+# The letters from the commonest in prose to the rarest. Keys are uniform in any order, but in this one words keep to
+# the lower half of the alphabet, which the runs and serial tests notice.
+_LOWER = "etaoinsrhldcumfpgwybvkxjqz"
+_LETTER_ENCODINGS = {
+    "lower_letters": _LOWER,
+    "upper_letters": _LOWER.upper(),
+    "letters": _LOWER + _LOWER.upper(),
+    "base64_letters": "/" + _LOWER + _LOWER.upper() + "+",
+    "base64url_letters": "-_" + _LOWER + _LOWER.upper(),
+}
+
+# The alphabets in which keys are commonly written, each before those that contain it.
 ENCODINGS = {
     "hex": digits + "abcdef",
     "upper_hex": digits + "ABCDEF",
+    **_LETTER_ENCODINGS,
     "base32": ascii_uppercase + "234567",
     "base36": digits + ascii_lowercase,
     "upper_base36": digits + ascii_uppercase,
@@ -38,7 +51,8 @@ _TEST_CORRELATION = 0.75
 def assess(token: Column) -> Column:
     """A struct of the token's `stratum` (its encoding, and its length rounded down to a power of two) and `p_value`.
 
-    The token must fit one of the encodings and have at least two characters.
+    The token must fit one of the encodings and have at least two characters. Capitalized words have strata apart, or
+    they would hide the keys of mixed case.
     """
     fitting = (
         F.when(token.rlike(f"^[{re.escape(alphabet)}]+$"), F.lit([name, alphabet]))
@@ -50,7 +64,8 @@ def assess(token: Column) -> Column:
         symbols = F.transform(F.split(token, ""), lambda character: F.instr(alphabet, character) - 1)
         length_class = F.pow(2, F.length(F.bin(F.length(token))) - 1).cast("long")
         p_value = let(symbols, lambda values: _battery(values, F.length(alphabet).cast("double")))
-        return F.struct(F.concat_ws("/", name, length_class).alias("stratum"), p_value.alias("p_value"))
+        stratum = F.concat_ws("/", name, length_class, F.when(token.rlike("^[A-Z][a-z]+$"), "capitalized"))
+        return F.struct(stratum.alias("stratum"), p_value.alias("p_value"))
 
     return let(F.coalesce(*fitting), in_encoding)
 
@@ -64,6 +79,9 @@ def fit_cutoffs(tokens: DataFrame, false_discovery_rate: float) -> dict[str, flo
     levels = (F.count_if(F.col("p_value") >= level) for level in (_SURELY_RANDOM, *CUTOFFS))
     allowed = defaultdict(list)
     for stratum, surely_random, *passing in assessed.groupBy("stratum").agg(*levels).collect():
+        # A handful of long words would pass as sampling noise, so strata without digits need some sign of a key.
+        if not surely_random and stratum.partition("/")[0] in _LETTER_ENCODINGS:
+            continue
         for cutoff, count in zip(CUTOFFS, passing, strict=True):
             if false_discoveries(cutoff, count, surely_random) <= false_discovery_rate * count:
                 allowed[stratum].append(cutoff)

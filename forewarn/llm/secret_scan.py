@@ -1,6 +1,6 @@
 """Finding and masking credentials, in built-in Spark functions only. No text is shuffled.
 
-Three patterns find secrets of a known shape. Any other long token of letters and digits is a secret of the kind
+Three patterns find secrets of a known shape. Any other long token that has a letter is a secret of the kind
 `random` if it passes the tests in `randomness`, at cutoffs that a first pass over the whole corpus sets.
 """
 
@@ -51,7 +51,7 @@ KINDS = (*SHAPES, RANDOM)
 class SecretPolicy:
     """How long a token must be to be tested, the share of false finds to accept among those, and the mask."""
 
-    min_token_length: int = 20
+    min_token_length: int = 16
     false_discovery_rate: float = 0.05
     mask: str = "[REDACTED]"
 
@@ -74,21 +74,21 @@ def mask_secrets(docs: DataFrame, policy: SecretPolicy = SecretPolicy()) -> Data
 
 
 def candidates(text: Column, min_length: int) -> Column:
-    """The tokens worth testing, in order: long runs of one alphabet that have both a digit and a letter.
+    """The tokens worth testing, in order: long runs of one alphabet that have a letter. Digits alone are `hex`.
 
     A run that `+/` or `-_` joins is a candidate whole and in its parts, so a prefix or a path can't hide a key.
     """
     alphabets = [Shape(f"[A-Za-z0-9{extra}]{{{min_length},}}") for extra in ("", "+/", "_-")]
 
-    def has_both(match: Column) -> Column:
-        return match["value"].rlike("[0-9]") & match["value"].rlike("[A-Za-z]")
+    def has_letter(match: Column) -> Column:
+        return match["value"].rlike("[A-Za-z]")
 
     def tokens_in(run: Column) -> Column:
-        inner = F.filter(F.concat(*(shape.locate(run["value"]) for shape in alphabets)), has_both)
+        inner = F.filter(F.concat(*(shape.locate(run["value"]) for shape in alphabets)), has_letter)
         shifted = F.transform(inner, lambda m: _match(run["start"] + m["start"], run["start"] + m["end"], m["value"]))
         return let(F.sort_array(shifted), lambda own: F.filter(own, lambda m, n: ~m.eqNullSafe(F.get(own, n - 1))))
 
-    runs = Shape(f"(?<![\\w+/-])(?=[A-Za-z_+/-]*+[0-9])[\\w+/-]{{{min_length},}}")
+    runs = Shape(f"(?<![\\w+/-])[\\w+/-]{{{min_length},}}")
     return F.flatten(F.transform(runs.locate(text), tokens_in))
 
 

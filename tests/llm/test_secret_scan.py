@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 from collections import Counter
+from string import ascii_letters, ascii_lowercase
 
 import numpy as np
 import pytest
@@ -99,6 +100,26 @@ def test_random_keys_are_found_behind_prefixes_and_prose_is_left_alone(spark):
     assert "Exchange" not in plan_of(found)
 
 
+def test_short_and_digit_free_keys_are_masked(spark):
+    draw = random.Random(0)
+    kinds = [(ENCODINGS["base32"], 16), (ENCODINGS["upper_hex"], 18), (ascii_letters, 20), (ascii_lowercase, 32)]
+    rows = [(n, "".join(draw.choices(symbols, k=size))) for n, (symbols, size) in enumerate(kinds) for _ in range(100)]
+    masked = Counter(row.doc_id for row in mask_secrets(documents(spark, rows)).collect() if row.text == "[REDACTED]")
+    assert min(masked[number] for number in range(len(kinds))) >= 97
+
+
+def test_long_words_do_not_hide_keys_of_mixed_case(spark):
+    draw = random.Random(0)
+    words = ["".join(draw.sample("inter nation alis ation contra sent ment".split(), 5)) for _ in range(500)]
+    tokens = [*words, *map(str.capitalize, words), *random_tokens("letters", 20, 30)]
+    assert fit_cutoffs(token_table(spark, tokens), 0.05) == {"letters/16": 0.001}
+
+
+def test_long_words_and_names_are_not_masked(spark):
+    text = "internationalization responsibilities Verantwortlichkeit state-of-the-art usr/share/dictionary"
+    assert mask_secrets(documents(spark, [(1, text)])).first().text == text
+
+
 def test_masking_changes_only_the_secrets(spark):
     cases = {
         f'😀 token = "{"0a1b2c3d" * 3}" \ufeffend': '😀 token = "[REDACTED]" \ufeffend',
