@@ -29,6 +29,7 @@ from forewarn.operators.joins import lookup_join, salted_join
 # A text is *mass-copied* if more than one row in this many has it, so there are fewer such texts than this.
 MASS_COPY_ODDS = 10_000
 
+_DIGEST_SLOTS = 1 << 21
 _FILE_DOCUMENTS = 50_000
 _MATRIX_CELLS = 1 << 21
 _ROUNDING = 1e-6
@@ -63,9 +64,9 @@ class Measure(Protocol):
 def copy_classes(docs: DataFrame, fit: Callable[[DataFrame], Measure], likeness: Likeness) -> DataFrame:
     """Per input row, `doc_id` and `class_id`: the smallest id that a chain of similar documents leads to.
 
-    `fit` gets all texts, a mass-copied one only under its first id, and returns the measure. Words are split at white
-    space and lower-cased. A text shorter than a shingle is similar only to texts of the same words, so null, empty and
-    blank ones form one class.
+    `fit` gets each distinct text once, under its first id, and returns the measure. Words are split at white space and
+    lower-cased. A text shorter than a shingle is similar only to texts of the same words, so null, empty and blank
+    ones form one class.
 
     Rows that share an id are one document, linked by any of their texts. A row without an id has a null class.
     A pair exactly at the threshold is linked. Other columns are ignored, and no rows give no rows.
@@ -81,7 +82,7 @@ def copy_classes(docs: DataFrame, fit: Callable[[DataFrame], Measure], likeness:
 
     copies = kept(_with_first(digests, "digest").where("doc_id > first").distinct(), "equal-texts")
     named = _without_mass_copies(texts.where("doc_id is not null"), copies, total)
-    measure = broadcast_model(docs.sparkSession, fit(named.drop("digest")))
+    measure = broadcast_model(docs.sparkSession, fit(_distinct_texts(texts, digests)))
     bands = stored(_banded(named, measure, likeness), "bands")
     originals = bands.join(broadcast_if_few(copies.drop("first")), ["doc_id", "digest"], "left_anti")
     members = kept(_cell_members(originals), "cells")
@@ -130,6 +131,20 @@ def _with_first(rows: DataFrame, key: str) -> DataFrame:
     return salted_join(rows, groups.where("first < last").drop("last"), [key], "doc_id")
 
 
+def _distinct_texts(texts: DataFrame, digests: DataFrame) -> DataFrame:
+    """Each text once, under its first id. Rows without an id are left out.
+
+    Repeated digests mark some of a fixed number of slots, which are broadcast. A text in any other slot is unique and
+    needs no shuffle. The slots shape only the plan, never the result.
+    """
+    slot = F.pmod(F.xxhash64("digest"), F.lit(_DIGEST_SLOTS)).alias("slot")
+    repeated = digests.where("doc_id is not null").groupBy("digest").count().where("count > 1")
+    marked = F.broadcast(repeated.select(slot).distinct())
+    slotted = texts.where("doc_id is not null").select("doc_id", "text", slot)
+    firsts = slotted.join(marked, "slot", "left_semi").groupBy("text").agg(F.min("doc_id").alias("doc_id"))
+    return slotted.join(marked, "slot", "left_anti").drop("slot").unionByName(firsts)
+
+
 def _without_mass_copies(texts: DataFrame, copies: DataFrame, total: int) -> DataFrame:
     """Keep a mass-copied text only under its first id. Their number is bounded, so this never shuffles a text."""
     mass = copies.groupBy("digest", "first").count().where((F.col("count") + 1) * MASS_COPY_ODDS > total)

@@ -101,8 +101,8 @@ def inverse_document_frequencies(texts: DataFrame, shingle_words: int) -> np.nda
 def near_copy_classes(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """`doc_id` and `class_id` per row, where links are pairs whose weighted Jaccard similarity reaches the threshold.
 
-    `copy_classes` says how large groups, nulls and repeated rows are treated. The IDF covers all documents, but a
-    mass-copied text counts once.
+    `copy_classes` says how large groups, nulls and repeated rows are treated. The IDF covers all documents, and
+    equal texts count once.
     """
 
     def fit(texts: DataFrame) -> WeightedMinHash:

@@ -121,16 +121,27 @@ def test_the_same_rows_stay_if_nothing_fits_a_broadcast(spark, texts):
 
 
 @pytest.mark.usefixtures("no_broadcasts")
-def test_the_measure_is_fitted_on_unshuffled_texts_without_mass_copies(spark, monkeypatch):
+def test_the_measure_is_fitted_on_each_text_once_without_a_shuffle_join(spark, monkeypatch):
     monkeypatch.setattr(linking, "MASS_COPY_ODDS", 10)
     seeds, fitted = [*range(23), 0, 0, *[1] * 5], []
     docs = documents(spark, enumerate(map(prose, seeds)))
     found = copy_classes(docs, lambda rows: fitted.append(rows) or MinHash(Likeness()), Likeness())
     assert sorted(found.collect()) == list(enumerate(seeds))
-    assert sorted(row.doc_id for row in fitted[0].collect()) == list(range(25))
+    assert sorted(row.doc_id for row in fitted[0].collect()) == list(range(23))
     assert "SortMergeJoin" not in plan_of(fitted[0])
 
 
+def test_copies_that_are_a_small_share_of_the_rows_do_not_move_the_weights(spark, monkeypatch):
+    monkeypatch.setattr(linking, "MASS_COPY_ODDS", 1)
+    passage = prose(0, 200)
+    texts = [f"{passage} {prose(1, 17)}", f"{passage} {prose(2, 17)}", *map(prose, range(3, 40))]
+    texts += [f"{passage} {prose(40, 200)}"] * 20
+    repeats = [(39, texts[39])] * 20
+    expected = brute_force_classes(tf_idf(texts))
+    assert expected[1] == (1, 0)
+    assert sorted(set(near_copy_classes(documents(spark, [*enumerate(texts), *repeats])).collect())) == expected
+
+
 def test_weighted_classes_of_the_sample_corpus_equal_brute_force(spark, small_dir):
     docs = table(spark, small_dir, "documents")
     in_order = [text for _, text in sorted(docs.select("doc_id", "text").collect())]
