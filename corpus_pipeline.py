@@ -1,4 +1,4 @@
-"""From raw documents to a packing plan for training: filter, deduplicate, mask, mix and pack.
+"""From raw documents to packed token ids for training: filter, deduplicate, mask, mix and pack.
 
 Each stage takes `(spark, docs, sf_dir)`, and all but the last return the columns that they were given, extra
 ones included. Null and empty texts go in the first stage and repeated rows in the second. Nulls in other columns are
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from forewarn.llm.frames import stored
 from forewarn.llm.mixing import mix_sources
 from forewarn.llm.near_copies import drop_near_copies
-from forewarn.llm.packing import packing_plan
+from forewarn.llm.packing import pack_documents
 from forewarn.llm.quality_rules import keep_good_documents
 from forewarn.llm.queries import table
 from forewarn.llm.secret_scan import mask_secrets
@@ -38,8 +38,8 @@ def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every token in a sequence, once for each time that its document was drawn."""
-    return packing_plan(docs)
+    """Place every token in a sequence, once for each time that its document was drawn. Pieces carry their `ids`."""
+    return pack_documents(docs)
 
 
 STAGES = [

@@ -158,6 +158,13 @@ def padded_sequences(placed: DataFrame, packing: Packing = Packing()) -> DataFra
     )
 
 
+def pack_documents(docs: DataFrame, packing: Packing = Packing()) -> DataFrame:
+    """The rows of `packing_plan` together with each piece's `ids`, ready for `padded_sequences`."""
+    pieces = cut_into_pieces(docs, packing)
+    checked = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "ids")
+    return place_pieces(checked, packing, docs.count())
+
+
 def packing_plan(docs: DataFrame, packing: Packing = Packing()) -> DataFrame:
     """Where every piece goes, with the CRC-32 of its ids in place of the ids, so that only narrow rows are shuffled."""
     pieces = cut_into_pieces(docs, packing)

@@ -1,7 +1,10 @@
 from collections import Counter
 
+from tokenizers import Tokenizer
+
 import corpus_pipeline
 from forewarn.llm.frames import stored
+from forewarn.llm.packing import Packing, packing_plan, padded_sequences
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, with_clashing_columns
 
 
@@ -30,6 +33,18 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark):
     assert Counter(piece.doc_id for piece in after["packing"] if piece.start == 0) == ids["source_mixing"]
 
 
+def test_the_last_stage_yields_the_ids_that_a_trainer_reads(spark):
+    texts = [prose(seed, 100) for seed in range(10)]
+    docs = documents(spark, enumerate(texts))
+    placed = stored(corpus_pipeline.packing(spark, docs, ""), "packing")
+    tokenizer, found = Tokenizer.from_str(Packing().tokenizer_definition()), {}
+    for row in padded_sequences(placed).collect():
+        for doc_id, offset in zip(row.doc_ids, row.offsets, strict=True):
+            found[doc_id] = row.input_ids[offset : row.input_ids.index(Packing().end_id, offset)]
+    assert found == {doc_id: tokenizer.encode(text).ids for doc_id, text in enumerate(texts)}
+    assert sorted(placed.drop("ids").collect()) == sorted(packing_plan(docs).collect())
+
+
 def test_the_sample_corpus_ends_in_full_sequences(spark, small_dir):
     fills = [fill for _, fill in corpus_pipeline.run(spark, small_dir).groupBy("sequence_id").sum("length").collect()]
     assert max(fills) == 1024 and sum(fills) > 0.95 * 1024 * len(fills)
