@@ -8,10 +8,8 @@ Groups of a few thousand documents, drawn at random by a hash, are packed indepe
 well under one percent of padding, and no source, however large, makes a group any larger.
 """
 
-import os
 from collections.abc import Iterator
 from dataclasses import dataclass
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forewarn.llm.frames import broadcast_model, enclose, release, text_of
-from forewarn.llm.tokens import Encoder
+from forewarn.llm.tokens import Encoder, tokenizer_definition
 
 _ID_TYPE = "<u4"
 _PIECES_PER_BATCH = 1024
@@ -39,8 +37,7 @@ class Packing:
 
     def tokenizer_definition(self) -> str:
         """The contents of the tokenizer file, by default `byte_bpe_50k.json` in the folder `$TOKENIZER_DIR`."""
-        path = self.tokenizer_path or Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-        return Path(path).read_text(encoding="utf-8")
+        return tokenizer_definition(self.tokenizer_path)
 
 
 class TournamentTree:

@@ -1,31 +1,29 @@
 """Token ids of many texts at once, by a `tokenizers` vocabulary."""
 
 import json
+import os
 import re
 from collections.abc import Iterator
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
 from tokenizers import Tokenizer
 
+from forewarn.llm.utf8 import bytes_and_offsets, cut_at
 from forewarn.llm.words import slabs
 
 # How byte-level BPE splits a text before it merges bytes.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # All first bytes but those of white space in UTF-8 and of an added token.
 _BEGINS_WORD = ~np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3, ord("<")])
+# In a byte-level vocabulary, the bytes that don't print are spelled by the characters from U+0100 on.
+_HIDDEN_BYTES = dict(enumerate((byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()), 0x100))
 _CHUNKS_PER_CALL = 128
 _MAX_RUN_CHARACTERS = 4096
 
 
-def _bytes_and_offsets(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    strings = strings.cast(pa.string())
-    _, offsets, data = strings.buffers()
-    offsets = np.frombuffer(offsets, np.int32, len(strings) + 1, 4 * strings.offset)
-    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
-
-
 def _chunk_starts(data: np.ndarray) -> np.ndarray:
     """Mark the spaces that stand before a word."""
     marks = np.zeros(len(data), bool)
@@ -34,33 +32,38 @@ def _chunk_starts(data: np.ndarray) -> np.ndarray:
     return marks
 
 
-def _cut_at(data: np.ndarray, starts: np.ndarray) -> pa.Array:
-    offsets = np.append(starts, len(data)).astype(np.int32)
-    return pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(data))
+def tokenizer_definition(path: str | None = None) -> str:
+    """The contents of a tokenizer file, by default `byte_bpe_50k.json` in the folder `$TOKENIZER_DIR`."""
+    return Path(path or Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).read_text(encoding="utf-8")
 
 
-def _byte_ranks(definition: dict) -> dict[bytes, int] | None:
-    """The bytes of each token, if the tokenizer is a plain byte-level BPE whose ids follow the order of its merges."""
+def is_byte_level(definition: dict) -> bool:
+    """Whether a tokenizer does nothing but split its texts in the usual way and merge their bytes."""
     model, splitter = definition["model"], definition["pre_tokenizer"] or {}
-    plain = (
+    return (
         "merges" in model
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
         and definition["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and all(re.fullmatch(r"<\S+", token["content"]) and not token["rstrip"] for token in definition["added_tokens"])
     )
-    if not plain:
+
+
+def token_bytes(token: str) -> bytes:
+    """The bytes that an entry of a byte-level vocabulary stands for."""
+    return token.translate(_HIDDEN_BYTES).encode("latin-1")
+
+
+def _byte_ranks(definition: dict) -> dict[bytes, int] | None:
+    """The bytes of each token, if the tokenizer is a plain byte-level BPE whose ids follow the order of its merges."""
+    model, added = definition["model"], definition["added_tokens"]
+    if not is_byte_level(definition) or not all(re.fullmatch(r"<\S+", t["content"]) and not t["rstrip"] for t in added):
         return None
     merged = [model["vocab"]["".join(merge).replace(" ", "")] for merge in model["merges"]]
     if merged != list(range(256, 256 + len(merged))):
         return None
-    # In a byte-level vocabulary, the bytes that don't print are spelled by the characters from U+0100 on.
-    hidden = (byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable())
-    spelled = dict(enumerate(hidden, 0x100))
-    ranks = model["vocab"].items()
-    return {token.translate(spelled).encode("latin-1"): rank for token, rank in ranks if rank < 256 + len(merged)}
+    return {token_bytes(token): rank for token, rank in model["vocab"].items() if rank < 256 + len(merged)}
 
 
 class Encoder:
@@ -100,11 +103,11 @@ class Encoder:
     def _encode_chunks(self, texts: pa.Array) -> Iterator[np.ndarray]:
         chunks, counts = [], []
         for slab in slabs(texts):
-            data, offsets = _bytes_and_offsets(texts[slab])
+            data, offsets = bytes_and_offsets(texts[slab])
             marks = _chunk_starts(data)
             marks[offsets[offsets < len(data)]] = True
             starts = np.flatnonzero(marks)
-            chunks.append(_cut_at(data, starts))
+            chunks.append(cut_at(data, starts))
             counts.append(np.searchsorted(starts, offsets))
         coded = pa.chunked_array(chunks, pa.string()).dictionary_encode().combine_chunks()
         ids_of_distinct = self._encode_distinct(coded.dictionary)
@@ -116,10 +119,10 @@ class Encoder:
 
     def _encode_distinct(self, chunks: pa.Array) -> pa.ListArray:
         """Encode runs of chunks in one call each, and part the ids again by the bytes that they stand for."""
-        data, offsets = _bytes_and_offsets(chunks)
+        data, offsets = bytes_and_offsets(chunks)
         continues_run = _chunk_starts(data)[offsets[:-1]] & (np.diff(offsets) > 1)
         continues_run[::_CHUNKS_PER_CALL] = False
-        runs = _cut_at(data, offsets[:-1][~continues_run])
+        runs = cut_at(data, offsets[:-1][~continues_run])
         ids = np.concatenate([np.empty(0, np.uint32), *map(self._encode_run, runs.to_pylist())])
         bounds = np.searchsorted(np.cumsum(self._token_bytes[ids], dtype=np.int32), offsets, side="right")
         return pa.ListArray.from_arrays(bounds.astype(np.int32), ids)
