@@ -50,3 +50,9 @@ def running_totals(values: Column) -> Column:
 def sigmoid(log_odds: Column) -> Column:
     """The probability that has these log-odds."""
     return 1 / (1 + F.exp(-log_odds))
+
+
+def scaled_ratio(scale: int, part: Column, whole: Column) -> Column:
+    """`scale * part / whole` rounded down, for counts. It is exact even where the product passes 64 bits."""
+    in_longs = F.call_function("div", F.try_multiply(part.cast("long"), F.lit(scale)), whole)
+    return F.coalesce(in_longs, F.call_function("div", part.cast("decimal(19, 0)") * scale, whole))

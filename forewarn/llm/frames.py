@@ -1,9 +1,10 @@
 """DataFrame helpers that the corpus operators share."""
 
 import pickle
+from collections.abc import Sequence
 
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forewarn.operators.joins import fits_broadcast
@@ -61,3 +62,20 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns behind a generator, so that Catalyst can't inline them into later filters and lambdas."""
     values = F.struct(*(column.alias(name) for name, column in columns.items()))
     return rows.select("*", F.inline(F.array(values)))
+
+
+def best_of_each(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
+    """Each group's first rows with their `rank` from 1, without sending a whole group through one task.
+
+    Up to a limit on `count`, Spark lets each task pass on only its own best rows. Beyond it, heats are held first.
+    """
+
+    def first_rows(entrants: DataFrame, *keys: Column | str) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        return entrants.withColumn("rank", rank).where(F.col("rank") <= count)
+
+    option = rows.sparkSession.conf.get
+    if count > int(option("spark.sql.optimizer.windowGroupLimitThreshold")):
+        heat = F.pmod(F.xxhash64(*rows.columns), F.lit(int(option("spark.sql.shuffle.partitions"))))
+        rows = first_rows(rows, *groups, heat)
+    return first_rows(rows, *groups)
