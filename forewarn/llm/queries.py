@@ -1,9 +1,15 @@
 """Ready-made corpus queries. Each is a function of `(spark, data_dir)` and covers its whole table."""
 
+from hashlib import sha256
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forewarn.llm import (
+    bpe,
+    collocations,
+    divergence,
     fingerprints,
     language,
     licenses,
@@ -117,5 +123,31 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.mix_sources(table(spark, data_dir, "documents"))
 
 
+def source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language and source, the other sources by how far their vocabulary diverges, and its ten typical terms."""
+    return divergence.audit_sources(table(spark, data_dir, "documents"))
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the number of its token ids, a digest of them, and a digest of the text that they decode to."""
+
+    @F.arrow_udf("string")
+    def digest(lists: pa.Array) -> pa.Array:
+        return pa.array([sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists], pa.string())
+
+    codec = bpe.load_codec()
+    return bpe.decode_documents(bpe.encode_documents(table(spark, data_dir, "documents"), codec), codec).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        digest("ids").alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language, the 2000 phrases of two to four words whose parts occur least without each other."""
+    return collocations.mine_collocations(table(spark, data_dir, "documents"))
+
+
 def _classifier(spark: SparkSession, data_dir: str) -> quality_classifier.TextClassifier:
     return quality_classifier.fit_classifier(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
