@@ -35,9 +35,29 @@ TELEMETRY: Schema = {"record_id": "bigint", **SOURCE, "received_at": "timestamp"
 RESEND: Schema = {**TELEMETRY, "batch_no": "int"}
 
 # A stored reading. `batch_no` names the resend that brought it and is null for a first delivery. `source` names the
-# side path by which it reached bronze, and is null if it came through the raw layer.
-READING: Schema = {**RESEND, "source": "string"}
+# side path by which it reached bronze, and is null if it came through the raw layer. `missing_columns` lists the
+# source columns that its file lacked, if any.
+READING: Schema = {**RESEND, "source": "string", "missing_columns": "string"}
 QUARANTINED_READING: Schema = {**READING, "reason": "string"}
+ROUTED_READING: Schema = {**QUARANTINED_READING, "destination": "string"}
+
+# What the raw readings of one slice that have the same `reason` add to the quality report. All counts can be summed.
+SLICE_QUALITY: Schema = {
+    "service_id": "string",
+    "first_ts": "timestamp",
+    "reason": "string",
+    **dict.fromkeys(("row_count", "incident_starts", "positives", "gaps", "duplicates"), "bigint"),
+}
+
+# The values of one feature on one date: their exact number and extremes, and a KLL sketch of their quantiles.
+FEATURE_PROFILE: Schema = {
+    "first_ts": "timestamp",
+    "feature": "string",
+    "value_count": "bigint",
+    "minimum": "double",
+    "maximum": "double",
+    "sketch": "binary",
+}
 
 UPLOAD_LINE: Schema = {"line_id": "bigint", "file_path": "string", "body": "string"}
 UPLOADED_READING: Schema = {"line_id": "bigint", **SOURCE}

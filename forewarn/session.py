@@ -58,6 +58,12 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def some_input_files(rows: DataFrame, limit: int) -> list[str]:
+    """Up to `limit` of the files behind a table. The names of the others are not fetched from the JVM."""
+    names = rows._jdf.inputFiles()
+    return [names[place] for place in range(min(len(names), limit))]
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side, so that the small ones don't leave the cluster idle."""
     with ThreadPoolExecutor(len(actions)) as pool:

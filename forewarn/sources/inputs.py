@@ -1,20 +1,33 @@
-"""The delivered tables. Each lies in a data folder as `<name>.parquet`, a file or a folder of files."""
+"""The delivered tables. Each lies in a data folder as `<name>.parquet`, a file or a folder of files.
+
+Every file's own columns and types are checked, and values are converted to the stated types.
+"""
 
 from collections.abc import Iterable
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forewarn import schemas
 from forewarn.functions.checks import has_key, is_good, is_scored
-from forewarn.schemas import Schema, conform, ddl, require_columns
+from forewarn.schemas import Schema
+from forewarn.sources import files
+from forewarn.sources.mixed_files import MixedFiles
+
+
+def delivered_files(spark: SparkSession, path: str, schema: Schema, **stored_as: str) -> MixedFiles:
+    """The Parquet files at or below a path, of which there must be some."""
+    found = MixedFiles(spark, [path], schema, stored_as)
+    if not files.exists(spark, path) or not found.layouts:
+        raise FileNotFoundError(f"no Parquet files under {path}")
+    return found
 
 
 def read_parquet(spark: SparkSession, path: str, schema: Schema, required: Iterable[str] | None = None) -> DataFrame:
-    """Read with a stated schema, after checking that the files have the required columns (by default, all)."""
-    require_columns(spark.read.parquet(path), schema if required is None else required, path)
-    return spark.read.schema(ddl(schema)).parquet(path).selectExpr(*schema)
+    """Read with a stated schema. Fails, naming it, if a file lacks one of the required columns (by default, all)."""
+    found = delivered_files(spark, path, schema)
+    found.require(list(schema if required is None else required))
+    return found.rows()
 
 
 def telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,41 +45,40 @@ def good_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
     return telemetry(spark, data_dir).where(is_good())
 
 
+def exported_readings(exported: MixedFiles) -> DataFrame:
+    """The readings of files that may be incomplete, each with the `missing_columns` of its file.
+
+    Where a file has no record numbers or arrival times, they are taken from each row's place and the file's age.
+    """
+    return exported.rows(list(schemas.SOURCE), _from_place_and_age("record_id"))
+
+
+def raw_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The `exported_readings` of a folder that several exporters write to."""
+    return exported_readings(delivered_files(spark, folder, schemas.TELEMETRY))
+
+
 def service_folders(spark: SparkSession, folder: str) -> DataFrame:
-    """Readings that a pandas job laid out as `date=YYYY-MM-DD/service_id=NAME/*.parquet`.
+    """The `exported_readings` that a pandas job laid out as `date=YYYY-MM-DD/service_id=NAME/*.parquet`.
 
-    Such files call the time `timestamp` and have no record numbers or arrival times, so those are taken from each
-    row's place and its file's age. Nanosecond times need `spark.sql.legacy.parquet.nanosAsLong` in the session.
+    Such files call the time `timestamp`. A path can't hold every name faithfully, so it names the service only where
+    the file does not.
     """
-    return _read_service_folders(spark, folder, schemas.TELEMETRY, required=schemas.SOURCE)
+    return exported_readings(delivered_files(spark, folder, schemas.TELEMETRY, ts="timestamp"))
 
 
 def outside_gold(spark: SparkSession, folder: str) -> DataFrame:
     """Scores that an outside trainer left in the layout of `service_folders`. `env` may be absent."""
-    return _read_service_folders(spark, folder, schemas.PREDICTION, required=schemas.GOLD_REQUIRED[1:])
-
-
-def _read_service_folders(spark: SparkSession, folder: str, schema: Schema, required: Iterable[str]) -> DataFrame:
-    """Read into a schema that begins with the id and ends with `received_at`."""
-    try:
-        in_files = dict(spark.read.parquet(folder, recursiveFileLookup=True).dtypes)
-    except AnalysisException as error:
-        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise FileNotFoundError(f"no Parquet files under {folder}") from error
-        raise
-    # A path can't hold every name faithfully, so it names the service only if the files don't.
-    reader = spark.read.option("recursiveFileLookup", "service_id" in in_files)
-    id_column, *given, _ = schema
-    as_stored = {name: "timestamp" if name == "ts" else name for name in given}
-    require_columns(reader.parquet(folder), [as_stored[name] for name in required], folder)
-    in_nanos = in_files["timestamp"] == "bigint"
-    stated = {**{as_stored[name]: schema[name] for name in given}, "timestamp": "bigint" if in_nanos else "timestamp"}
-    derived = {
+    found = delivered_files(spark, folder, schemas.PREDICTION, ts="timestamp")
+    found.require(schemas.GOLD_REQUIRED[1:])
+    return found.rows(stand_ins=_from_place_and_age("prediction_id"))
+
+
+def _from_place_and_age(id_column: str) -> dict[str, Column]:
+    return {
         id_column: F.expr("shiftright(xxhash64(_metadata.file_path), 1) + _metadata.row_index"),
-        "ts": F.expr("timestamp_micros(`timestamp` div 1000)" if in_nanos else "`timestamp`"),
         "received_at": F.col("_metadata.file_modification_time"),
     }
-    return conform(reader.schema(ddl(stated)).parquet(folder).withColumns(derived), schema)
 
 
 def telemetry_resends(spark: SparkSession, data_dir: str) -> DataFrame:
