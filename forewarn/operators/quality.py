@@ -1,6 +1,6 @@
 """Data quality: what the contracts reject, how continuous each series is, and where coverage is missing."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forewarn.functions.checks import failure_reason, has_key, is_good, is_scored, join_reasons
@@ -17,21 +17,17 @@ _SKETCH_BITS = 14
 
 
 def with_reason(readings: DataFrame) -> DataFrame:
-    """Add `reason`: the data contracts that a reading breaks, or null."""
-    return readings.withColumn("reason", failure_reason())
+    """Add `reason`: the columns that a reading's file lacked and the data contracts that it breaks, or null."""
+    if "missing_columns" not in readings.columns:
+        return readings.withColumn("reason", failure_reason())
+    lacking = F.concat(F.lit("missing_columns:"), "missing_columns")
+    checked = readings.withColumn("reason", failure_reason())
+    return checked.withColumn("reason", join_reasons(lacking, F.col("reason")))
 
 
 def quality_profile(readings: DataFrame) -> DataFrame:
     """Counts per service and combination of reasons. One scan gives all the quality report's figures."""
-    return (
-        with_reason(readings)
-        .groupBy("service_id", "reason")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_if("incident_start").alias("incident_starts"),
-            F.count_if(LABEL).alias("positives"),
-        )
-    )
+    return with_reason(readings).groupBy("service_id", "reason").agg(*_reading_counts())
 
 
 def quality_totals(profile: DataFrame) -> DataFrame:
@@ -71,13 +67,56 @@ def continuity(readings: DataFrame) -> DataFrame:
 
     A repeated timestamp is a duplicate and also a gap. Nothing is compared across midnight.
     """
-    times = readings.where(has_key()).select(utc_date().alias("utc_date"), "service_id", "ts", "record_id")
+    stepped = _with_steps(readings.where(has_key()).select("service_id", "ts", "record_id"))
+    return stepped.where(F.col("step") != MINUTE).groupBy("utc_date", "service_id").agg(*_irregular_steps())
+
+
+def slice_quality(checked: DataFrame) -> DataFrame:
+    """Everything that the quality report needs of readings with their `reason`, per slice and combination of reasons.
+
+    No figure looks beyond its slice, so a slice's rows can be replaced alone. No measured value is read.
+    """
+    narrow = checked.select("service_id", "ts", "record_id", "reason", "incident_start", LABEL)
+    unkeyed = narrow.where(~has_key()).withColumn("utc_date", utc_date())
+    stepped = _with_steps(narrow.where(has_key())).unionByName(unkeyed, allowMissingColumns=True)
+    return stepped.groupBy("utc_date", "service_id", "reason").agg(
+        F.min("ts").alias("first_ts"), *_reading_counts(), *_irregular_steps()
+    )
+
+
+def quality_report(slices: DataFrame) -> dict[str, DataFrame]:
+    """The tables of the quality report, summed from the rows of `slice_quality`."""
+
+    def summed(keys: list[str], *counts: str) -> DataFrame:
+        return slices.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in counts))
+
+    profile = summed(["service_id", "reason"], "row_count", "incident_starts", "positives")
+    return {
+        "totals": quality_totals(profile),
+        "reasons": reason_counts(profile),
+        "continuity": summed(["utc_date", "service_id"], "gaps", "duplicates").where("gaps > 0"),
+        "top_services": top_incident_services(profile),
+    }
+
+
+def _reading_counts() -> list[Column]:
+    return [
+        F.count("*").alias("row_count"),
+        F.count_if("incident_start").alias("incident_starts"),
+        F.count_if(LABEL).alias("positives"),
+    ]
+
+
+def _with_steps(keyed: DataFrame) -> DataFrame:
+    """Add `utc_date`, and `step`: the microseconds since the reading before in the same slice."""
+    times = keyed.withColumn("utc_date", utc_date())
     segments = Segments.plan(times, ["service_id", "utc_date"], ["ts", "record_id"], before=1)
     step = F.unix_micros("ts") - F.unix_micros(F.lag("ts").over(segments.window))
-    irregular = segments.assign(times).withColumn("step", step).where(F.col(OWN) & (F.col("step") != MINUTE))
-    return irregular.groupBy("utc_date", "service_id").agg(
-        F.count("*").alias("gaps"), F.count_if(F.col("step") == 0).alias("duplicates")
-    )
+    return segments.assign(times).withColumn("step", step).where(OWN)
+
+
+def _irregular_steps() -> list[Column]:
+    return [F.count_if(F.col("step") != MINUTE).alias("gaps"), F.count_if(F.col("step") == 0).alias("duplicates")]
 
 
 def strict_violations(readings: DataFrame) -> DataFrame:

@@ -38,6 +38,25 @@ def with_rolling_features(readings: DataFrame, features: Sequence[Feature], as_f
     return _apply(ordered, segments.keys, readings.columns, features, None, as_float)
 
 
+def with_rolling_features_in_place(
+    readings: DataFrame, features: Sequence[Feature], as_float: bool = False
+) -> DataFrame:
+    """As `with_rolling_features`, for readings bucketed by service. Only series long enough to be cut are shuffled.
+
+    The others are numbered by a window, which makes Spark use the buckets, or shuffle after all if there are none.
+    """
+    order = _order(readings, "record_id")
+    segments = Segments.plan(readings, ["service_id"], order, before=reach(features))
+    place = F.row_number().over(Window.partitionBy("service_id").orderBy(*order))
+    whole = readings.where(~segments.is_cut) if segments.cut_count else readings
+    numbered = whole.withColumns({"_place": place, OWN: F.lit(True)})
+    rolled = _apply(numbered, ["service_id"], readings.columns, features, "_place", as_float)
+    if not segments.cut_count:
+        return rolled
+    ordered = segments.in_order(segments.assign(readings.where(segments.is_cut)))
+    return rolled.union(_apply(ordered, segments.keys, readings.columns, features, None, as_float))
+
+
 def reach(features: Sequence[Feature]) -> int:
     """How many earlier readings the features of a reading depend on."""
     return max(feature.width for feature in features) - 1

@@ -11,11 +11,10 @@ from forewarn.features import silver_features
 from forewarn.functions.checks import has_key
 from forewarn.functions.clock import epoch_day, utc_date
 from forewarn.operators.joins import broadcast_if_small
-from forewarn.operators.quality import with_reason
 from forewarn.operators.resends import newest_slices
-from forewarn.operators.rolling import last_rows, reach, with_rolling_features
+from forewarn.operators.rolling import last_rows, reach, with_rolling_features, with_rolling_features_in_place
 from forewarn.operators.splits import Calendar, in_split
-from forewarn.plans.validation import route
+from forewarn.plans.validation import route, with_destination
 from forewarn.scratch import checkpointed
 from forewarn.settings import Settings, SplitDays
 from forewarn.sources.changes import SLICE
@@ -26,9 +25,9 @@ from forewarn.sources.tables import Table
 BULK_RUN = 0
 
 
-def silver_rows(bronze: DataFrame, settings: Settings) -> DataFrame:
-    """Good readings with their split and rolling features, not yet stored."""
-    return _featured(bronze, settings, Calendar.of(bronze, settings.splits), BULK_RUN)
+def silver_rows(bronze: DataFrame, settings: Settings, bucketed: bool = False) -> DataFrame:
+    """Good readings with their split and rolling features, not yet stored. Say if they are `bucketed` by service."""
+    return _featured(bronze, settings, Calendar.of(bronze, settings.splits), BULK_RUN, bucketed)
 
 
 def build_silver(lake: Lake, bronze: DataFrame) -> None:
@@ -82,7 +81,7 @@ def backfill_resends(lake: Lake, resends: DataFrame) -> None:
     resent = checkpointed(newest_slices(resends.where(has_key())).withColumn("utc_date", utc_date()))
     route(lake, resent)
     if lake.settings.keep_quarantine:
-        lake.quarantine.replace(with_reason(resends.where(~has_key())), ["batch_no", "record_id"])
+        lake.validated.replace(with_destination(resends.where(~has_key())), ["batch_no", "record_id"])
     _repair(lake, resent, _slice_sizes(lake))
 
 
@@ -138,9 +137,12 @@ def _slice_sizes(lake: Lake) -> DataFrame:
     return sizes.read().drop("ts")
 
 
-def _featured(readings: DataFrame, settings: Settings, calendar: Calendar, run_no: int) -> DataFrame:
-    features = silver_features(settings.features)
-    rows = with_rolling_features(readings.drop("received_at", "error_count"), features, as_float=True)
+def _featured(
+    readings: DataFrame, settings: Settings, calendar: Calendar, run_no: int, bucketed: bool = False
+) -> DataFrame:
+    roll = with_rolling_features_in_place if bucketed else with_rolling_features
+    needed = readings.drop("received_at", "error_count", "missing_columns")
+    rows = roll(needed, silver_features(settings.features), as_float=True)
     return calendar.stamp(rows).withColumn("run_no", F.lit(run_no))
 
 

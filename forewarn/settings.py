@@ -1,23 +1,42 @@
 """Every tunable value of the jobs, with the defaults that the on-call team works with."""
 
 import tomllib
-from dataclasses import dataclass, fields, is_dataclass, replace
+from collections.abc import Mapping
+from dataclasses import dataclass, field, fields, is_dataclass, replace
+from datetime import date
 from typing import Any, Self
 
+BASELINE = "baseline"
+BOOSTED = "boosted"
+
 
 @dataclass(frozen=True)
 class Folders:
-    """Where the layers lie. A relative folder is taken to lie under the lake's root."""
+    """Where the layers lie. A relative folder is taken to lie under the lake's root.
+
+    `validated` holds bronze and the quarantine, as `destination=bronze` and `destination=quarantine`.
+    """
 
     raw: str = "raw"
-    bronze: str = "bronze"
-    quarantine: str = "quarantine"
+    validated: str = "validated"
     silver: str = "silver"
     gold: str = "gold"
     models: str = "models"
     reports: str = "reports"
 
 
+@dataclass(frozen=True)
+class StorageSettings:
+    """How finely a date is parted by service.
+
+    An update rewrites the `service_buckets` that it touches, so choose them to hold a few gigabytes each; they can't
+    be changed once a lake is written. Compacted bronze has at most `compacted_files` files per date.
+    """
+
+    service_buckets: int = 1
+    compacted_files: int = 8
+
+
 @dataclass(frozen=True)
 class IncidentRule:
     """An incident is a run of `min_run` readings above the latency limit or at the error rate limit.
@@ -68,7 +87,12 @@ class LogisticSettings:
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """The boosted trees. Training stops after `patience` trees without better validation quality."""
+    """The boosted trees. Training stops after `patience` trees without better validation quality.
+
+    Trees cut an input only between its `bins`, and `leaf_penalty` is the usual lambda of an L2 penalty. The splits of
+    `trees_per_pass` trees are chosen together, from the same margins; 1 gives the textbook order at several times the
+    cost.
+    """
 
     max_depth: int = 6
     learning_rate: float = 0.05
@@ -76,9 +100,28 @@ class BoostingSettings:
     feature_share: float = 0.9
     max_trees: int = 1000
     patience: int = 50
+    leaf_penalty: float = 1.0
+    bins: int = 32
+    trees_per_pass: int = 5
     seed: int = 42
 
 
+@dataclass(frozen=True)
+class Candidate:
+    """A model that competes for deployment: its kind, and the parameters in which it departs from that kind's."""
+
+    name: str
+    kind: str
+    parameters: Mapping[str, Any] = field(default_factory=dict, hash=False)
+
+    def applied_to(self, settings: "Settings") -> "Settings":
+        """The settings with which this candidate is fitted."""
+        sections = {BASELINE: "logistic", BOOSTED: "boosting"}
+        if self.kind not in sections:
+            raise ValueError(f"the model '{self.name}' must be of kind {' or '.join(sections)}")
+        return _overridden(settings, {sections[self.kind]: self.parameters})
+
+
 @dataclass(frozen=True)
 class AlertSettings:
     """When a score pages someone.
@@ -129,13 +172,22 @@ class ReleaseCriteria:
 
 @dataclass(frozen=True)
 class DriftSettings:
-    """Warning and alert limits for the population stability index and for a fall in average precision."""
+    """Warning and alert limits for the population stability index and for a fall in average precision.
+
+    Stored profiles compare the `current_period`, or else each date, with the `reference_period`, or else with the
+    `reference_days` before it. A period is a first and a last date. At the default `sketch_size`, a decile's rank and
+    a bin's share are off by under 0.25% with 99% confidence.
+    """
 
     psi_warn: float = 0.1
     psi_alert: float = 0.25
     window_min: int = 1440
     health_drop_warn: float = 0.05
     health_drop_alert: float = 0.10
+    reference_days: int = 5
+    reference_period: tuple[date, date] | None = None
+    current_period: tuple[date, date] | None = None
+    sketch_size: int = 2048
 
 
 @dataclass(frozen=True)
@@ -172,9 +224,16 @@ class BacktestSettings:
 
 @dataclass(frozen=True)
 class StreamSettings:
-    """A row is on time if it arrives at most `lateness_min` after its timestamp, however early."""
+    """A row is on time if it arrives at most `lateness_min` after its timestamp, however early.
+
+    A micro-batch takes files of up to `batch_bytes` from each feed, so a backlog is worked off in parts. With
+    `state_on_disk`, what a job holds between batches lies in RocksDB and not on the heap; a job keeps the choice that
+    it first started with.
+    """
 
     lateness_min: int = 10
+    batch_bytes: int = 4 << 30
+    state_on_disk: bool = True
 
 
 @dataclass(frozen=True)
@@ -183,11 +242,17 @@ class Settings:
 
     keep_quarantine: bool = True
     folders: Folders = Folders()
+    storage: StorageSettings = StorageSettings()
     incidents: IncidentRule = IncidentRule()
     splits: SplitDays = SplitDays()
     features: FeatureSettings = FeatureSettings()
     logistic: LogisticSettings = LogisticSettings()
     boosting: BoostingSettings = BoostingSettings()
+    candidates: tuple[Candidate, ...] = (
+        Candidate(BASELINE, BASELINE),
+        Candidate(BOOSTED, BOOSTED),
+        Candidate("configured", BOOSTED, {"row_share": 0.8, "feature_share": 0.8, "max_trees": 400}),
+    )
     alerts: AlertSettings = AlertSettings()
     grid: GridSettings = GridSettings()
     release: ReleaseCriteria = ReleaseCriteria()
@@ -200,7 +265,10 @@ class Settings:
     def load(cls, path: str) -> Self:
         """Read a TOML file with one table per section. What it leaves out keeps its default."""
         with open(path, "rb") as file:
-            return _overridden(cls(), tomllib.load(file))
+            given = tomllib.load(file)
+        if "candidates" in given:
+            given["candidates"] = [Candidate(**entry) for entry in given["candidates"]]
+        return _overridden(cls(), given)
 
 
 def _overridden(default: Any, given: Any) -> Any:

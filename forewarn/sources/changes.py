@@ -6,47 +6,66 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from forewarn.schemas import Schema, conform, ddl
 from forewarn.sources import files
 
 # A slice, the unit that reruns and resends replace, is one service's UTC date.
 SLICE = ("utc_date", "service_id")
 
+_CHANGED_SLICE = {"utc_date": "date", "service_id": "string", "run_no": "int"}
+_STAGE_RUN = {"stage_run_no": "int", "run_no": "int", "version": "string", "stage": "string"}
+
 
 class Changes(NamedTuple):
-    """The slices changed since a reader last finished, if any, and the `version` it then had; None if it never did."""
+    """The slices changed since a stage last finished, if any, and the `version` it then had; None if it never did."""
 
     slices: DataFrame | None
     last_version: str | None
 
 
 @dataclass(frozen=True)
-class ChangeLog:
-    """Numbered lists of slices, and for each reader a marker of the last list that it has dealt with."""
+class ChangedSlices:
+    """Two plain Parquet tables: the `slices` that each numbered run changed, and the `stage_runs` that followed."""
 
     spark: SparkSession
     path: str
 
-    def has_readers(self) -> bool:
-        """Whether any stage relies on the log yet."""
-        return files.exists(self.spark, f"{self.path}/readers")
+    def is_followed(self) -> bool:
+        """Whether any stage has run on the table yet."""
+        return files.exists(self.spark, f"{self.path}/stage_runs")
 
     def record(self, rows: DataFrame) -> None:
-        """Note the slices of some rows as changed."""
-        entry = f"{self.path}/entries/{len(self._entries()) + 1:09d}"
-        rows.select(*SLICE).distinct().write.parquet(entry)
-        files.mark(self.spark, f"{entry}/_complete")
+        """Note the slices of some rows as changed by the next run."""
+        numbered = rows.select(*SLICE).distinct().withColumn("run_no", F.lit(self._last_run() + 1))
+        numbered.write.partitionBy("run_no").parquet(f"{self.path}/slices", mode="append")
+
+    def read(self) -> DataFrame:
+        """`utc_date`, `service_id` and `run_no` of every change."""
+        return self._table("slices", _CHANGED_SLICE)
 
     @contextmanager
-    def unread(self, reader: str, version: str = "1") -> Iterator[Changes]:
-        """The changes that a reader has yet to deal with. They count as read only if the block succeeds."""
-        markers = files.children(self.spark, f"{self.path}/readers/{reader}")
-        _, seen, last_version = markers[-1].split("-") if markers else (None, "", None)
-        later = (name for name in self._entries() if name > seen)
-        new = [name for name in later if files.exists(self.spark, f"{self.path}/entries/{name}/_complete")]
-        slices = self.spark.read.parquet(*(f"{self.path}/entries/{name}" for name in new)).distinct() if new else None
-        yield Changes(slices, last_version)
-        files.mark(self.spark, f"{self.path}/readers/{reader}/{len(markers):09d}-{max([seen, *new])}-{version}")
-
-    def _entries(self) -> list[str]:
-        return files.children(self.spark, f"{self.path}/entries")
+    def pending(self, stage: str, version: str = "1", writes_here: bool = False) -> Iterator[Changes]:
+        """The changes since a stage's last run. The stage counts as run only if the block succeeds.
+
+        A stage that `writes_here` is not shown its own changes the next time.
+        """
+        own_runs = self._table("stage_runs", _STAGE_RUN).where(F.col("stage") == stage).drop("stage")
+        last = self.is_followed() and own_runs.orderBy(F.desc("stage_run_no")).first()
+        (number, seen, last_version), newest = last or (0, 0, None), self._last_run()
+        since = self.read().where(F.col("run_no").between(seen + 1, newest)).select(*SLICE).distinct()
+        yield Changes(since if newest > seen else None, last_version)
+
+        reached = self._last_run() if writes_here else newest
+        if (reached, version) != (seen, last_version):
+            row = self.spark.range(1, numPartitions=1).select(*map(F.lit, (number + 1, reached, version, stage)))
+            row.toDF(*_STAGE_RUN).drop("stage").write.parquet(f"{self.path}/stage_runs/stage={stage}", mode="append")
+
+    def _last_run(self) -> int:
+        return max(map(int, files.partition_values(self.spark, f"{self.path}/slices", "run_no")), default=0)
+
+    def _table(self, name: str, schema: Schema) -> DataFrame:
+        if not files.exists(self.spark, f"{self.path}/{name}"):
+            return conform(self.spark.range(0), schema)
+        return self.spark.read.schema(ddl(schema)).parquet(f"{self.path}/{name}")

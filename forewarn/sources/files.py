@@ -1,7 +1,7 @@
 """Folder operations that the DataFrame API lacks, on whichever file system the cluster uses."""
 
-from collections.abc import Iterable, Iterator
-from contextlib import closing, contextmanager
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -18,6 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path in full, with its file system."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     file_system, location = _locate(spark, folder)
@@ -26,6 +32,17 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:
+    """The values, as text, for which a folder holds a `column=value` folder."""
+    return [name.removeprefix(f"{column}=") for name in children(spark, folder) if name.startswith(f"{column}=")]
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, unless it exists."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
 def mark(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, which records that a step is complete."""
     file_system, location = _locate(spark, path)
@@ -40,18 +57,10 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
-def write_lines(spark: SparkSession, path: str, lines: Iterable[str]) -> None:
-    """Create a small text file."""
-    file_system, location = _locate(spark, path)
-    with closing(file_system.create(location, False)) as stream:
-        stream.write("\n".join(lines).encode())
-
-
-def read_lines(spark: SparkSession, path: str) -> list[str]:
-    """The lines of a small text file."""
+def set_modified(spark: SparkSession, path: str, epoch_millis: int) -> None:
+    """Set the time at which a file counts as last changed."""
     file_system, location = _locate(spark, path)
-    with closing(file_system.open(location)) as stream:
-        return stream.readAllBytes().decode().splitlines()
+    file_system.setTimes(location, epoch_millis, -1)
 
 
 @contextmanager

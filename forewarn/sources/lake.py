@@ -11,8 +11,9 @@ from forewarn.features import silver_features
 from forewarn.scratch import new_folder
 from forewarn.session import run_together
 from forewarn.settings import Settings
-from forewarn.sources.changes import ChangeLog
-from forewarn.sources.tables import Log, Table
+from forewarn.sources.bucketed import BucketedTable
+from forewarn.sources.changes import ChangedSlices
+from forewarn.sources.tables import Log, RoutedTable, Table
 
 
 @dataclass(frozen=True)
@@ -32,42 +33,70 @@ class Lake:
         """A folder under the root, unless it is absolute."""
         return folder if folder.startswith("/") or ":/" in folder else f"{self.root}/{folder}"
 
-    def _log(self, table: str) -> ChangeLog:
-        return ChangeLog(self.spark, self.path(f"changes/{table}"))
+    def _changed(self, table: str) -> ChangedSlices:
+        return ChangedSlices(self.spark, self.path(f"changes/{table}"))
+
+    def _by_slice[Kind: Table](self, folder: str, schema: schemas.Schema, kind: type[Kind] = Table, **options) -> Kind:
+        """A table of readings or scores, whose updates replace slices."""
+        buckets = self.settings.storage.service_buckets
+        return kind(self.spark, self.path(folder), schema, service_buckets=buckets, **options)
 
     @property
     def raw(self) -> Table:
         """Readings as delivered, also those that lack a time or a service."""
-        path = self.path(self.settings.folders.raw)
-        return Table(self.spark, path, schemas.READING, required=(*schemas.SOURCE,), log=self._log("raw"))
+        folder = self.settings.folders.raw
+        return self._by_slice(folder, schemas.READING, required=(*schemas.SOURCE,), changed=self._changed("raw"))
+
+    @property
+    def validated(self) -> RoutedTable:
+        """Every checked reading with its `destination`: bronze, the quarantine, or `superseded` by a resent minute."""
+        folder = self.settings.folders.validated
+        return self._by_slice(folder, schemas.ROUTED_READING, RoutedTable, changed=self._changed("bronze"))
 
     @property
     def bronze(self) -> Table:
         """Readings that meet the data contracts."""
-        return Table(self.spark, self.path(self.settings.folders.bronze), schemas.READING, log=self._log("bronze"))
+        return self.validated.part("bronze", schemas.READING)
+
+    @property
+    def quarantine(self) -> Table:
+        """Readings that break a data contract, with the reasons. Readers of bronze never see them."""
+        return self.validated.part("quarantine", schemas.QUARANTINED_READING)
+
+    @property
+    def slice_quality(self) -> Table:
+        """The counts of each validated slice, from which the quality report is summed."""
+        return Table(self.spark, self.path("slice_quality"), schemas.SLICE_QUALITY, "first_ts")
 
     @property
     def streamed_bronze(self) -> Log:
         """The good readings that live contract routing has passed."""
-        return Log(self.spark, self.path("live/contract_routing/bronze"), schemas.READING, log=self._log("streamed"))
+        path = self.path("live/contract_routing/bronze")
+        return Log(self.spark, path, schemas.READING, changed=self._changed("streamed"))
 
     @property
-    def quarantine(self) -> Table:
-        """Readings that break a data contract, with the reasons. Readers of bronze never see them."""
-        return Table(self.spark, self.path(self.settings.folders.quarantine), schemas.QUARANTINED_READING)
+    def compacted_bronze(self) -> BucketedTable:
+        """A copy of streamed bronze in few, sorted files. Each number of files per date has a folder of its own."""
+        count = self.settings.storage.compacted_files
+        return BucketedTable(self.spark, self.path(f"compacted_bronze/{count}_files"), schemas.READING, count)
 
     @property
     def silver(self) -> Table:
         """Good readings with their split and rolling features."""
         names = [feature.name for feature in silver_features(self.settings.features)]
         required = ("record_id", "ts", "service_id", "split", schemas.LABEL, *schemas.METRICS, *names)
-        path = self.path(self.settings.folders.silver)
-        return Table(self.spark, path, schemas.silver_schema(names), required=required, log=self._log("silver"))
+        folder, schema = self.settings.folders.silver, schemas.silver_schema(names)
+        return self._by_slice(folder, schema, required=required, changed=self._changed("silver"))
+
+    @property
+    def feature_profiles(self) -> Table:
+        """A small summary of each silver feature on each date, from which drift can be measured."""
+        return Table(self.spark, self.path("feature_profiles"), schemas.FEATURE_PROFILE, "first_ts")
 
     @property
     def gold(self) -> Table:
         """The latest model's scores for the validation and test days."""
-        return Table(self.spark, self.path(self.settings.folders.gold), schemas.GOLD, required=schemas.GOLD_REQUIRED)
+        return self._by_slice(self.settings.folders.gold, schemas.GOLD, required=schemas.GOLD_REQUIRED)
 
     @property
     def alert_feed(self) -> Table:
@@ -82,7 +111,8 @@ class Lake:
     @property
     def upload_bronze(self) -> Table:
         """Good readings from uploaded files. They have line numbers where the collector's have record numbers."""
-        return Table(self.spark, self.path("uploads/bronze"), schemas.UPLOADED_READING, log=self._log("uploads"))
+        path = self.path("uploads/bronze")
+        return Table(self.spark, path, schemas.UPLOADED_READING, changed=self._changed("uploads"))
 
     @property
     def upload_quarantine(self) -> Table:
@@ -98,7 +128,7 @@ class Lake:
     def current_minutes(self) -> Table:
         """The most recently received reading of each service and minute."""
         schema = {**schemas.READING, "minute_ts": "timestamp"}
-        return Table(self.spark, self.path("current_minutes"), schema, log=self._log("current_minutes"))
+        return self._by_slice("current_minutes", schema, changed=self._changed("current_minutes"))
 
     def model_path(self, name: str) -> str:
         """The folder of a saved model."""

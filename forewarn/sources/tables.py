@@ -1,8 +1,8 @@
-"""Partitioned Parquet tables whose updates can be repeated or interrupted without losing or doubling rows."""
+"""Parquet tables in folders by date, updated by Spark's dynamic partition overwrite."""
 
 from collections.abc import Callable, Collection, Sequence
 from contextlib import AbstractContextManager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -10,13 +10,19 @@ from pyspark.sql import functions as F
 
 from forewarn.functions.clock import utc_date
 from forewarn.operators.joins import with_keys, without_keys
-from forewarn.schemas import Schema, conform, ddl, require_columns
+from forewarn.schemas import Schema, conform, ddl
 from forewarn.scratch import checkpointed
 from forewarn.sources import files
-from forewarn.sources.changes import SLICE, ChangeLog, Changes
+from forewarn.sources.changes import SLICE, ChangedSlices, Changes
+from forewarn.sources.mixed_files import MixedFiles
+
+# While an update is written, this column tells its own rows from the stored ones that it keeps.
+IS_NEW = "_is_new"
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 def parquet_writer(rows: DataFrame, *partitions: str) -> DataFrameWriter:
     """A writer that replaces only the partitions it has rows for.
@@ -37,9 +43,9 @@ def written(rows: DataFrame, new_folder: str) -> DataFrame:
 class Table:
     """Parquet folders by UTC date, with rows sorted by service and time inside each file.
 
-    Services get no folders of their own: that would mean millions of tiny files, and row group statistics prune
-    by service just as well. An update writes each row once, and rewrites only the files that hold rows it replaces.
-    Those files are kept under `_history`, so that an update can be undone by hand.
+    Services get no folders of their own: that would mean millions of tiny files, and row group statistics prune by
+    service just as well. An update rewrites the partitions that it touches, so for a large fleet, `service_buckets`
+    parts each date further by a hash of the service. A table may be `part_of` another, through which it is written.
     """
 
     spark: SparkSession
@@ -47,13 +53,15 @@ class Table:
     schema: Schema
     time_column: str = "ts"
     required: Sequence[str] = ()
-    log: ChangeLog | None = None
+    changed: ChangedSlices | None = None
+    service_buckets: int = 1
+    part_of: "Table | None" = None
 
     partition = "utc_date"
     partition_type = "date"
 
     def partition_value(self) -> Column:
-        """The partition that a row belongs to."""
+        """The folder that a row belongs in."""
         return utc_date(self.time_column)
 
     def exists(self) -> bool:
@@ -61,69 +69,74 @@ class Table:
         return files.exists(self.spark, self.path)
 
     def folders(self) -> list[str]:
-        """The partition values that have a folder, as text."""
-        return self._folders_under(self.path)
+        """The dates that have a folder, as text."""
+        roots = (f"{self.path}/{root}" for root in self._roots())
+        return sorted({value for root in roots for value in files.partition_values(self.spark, root, self.partition)})
 
-    def read(self, folders: Collection[str] = ()) -> DataFrame:
-        """The stored rows, or those of some folders. Fails if the table or a required column is absent."""
+    def read(self, folders: Collection[str] | None = None) -> DataFrame:
+        """The stored rows, or those of some dates. Fails if the table is absent or a file lacks a required column."""
         if not self.exists():
             raise FileNotFoundError(f"no table at {self.path}; run the stage that writes it first")
-        newest_first = (f"{self.path}/{self._folder(value)}" for value in sorted(folders or self.folders())[::-1])
-        filled = (folder for folder in newest_first if files.children(self.spark, folder))
-        if self.required and (checked := next(filled, None)):
-            require_columns(self.spark.read.parquet(checked), self.required, self.path)
-        return self._scan([self._folder(value) for value in folders] or [""])
+        names = [""] if folders is None else self._stored_partitions(folders)
+        if self.required and names:
+            MixedFiles(self.spark, [f"{self.path}/{name}" for name in names], self.schema).require(self.required)
+        return self._scan(names)
 
     def read_so_far(self) -> DataFrame:
         """The stored rows in the stated columns; none if nothing has been written yet."""
         return conform(self.read() if self.exists() else self.spark.range(0), self.schema)
 
     def read_slices(self, slices: DataFrame) -> DataFrame:
-        """The stored rows of the slices in which `slices` has a row. Other dates are not read."""
-        paths = [self._folder(value) for value in self._stored_folders_of(slices)]
-        return with_keys(self._scan(paths), slices, SLICE)
+        """The stored rows of the slices in which `slices` has a row. Other partitions are not read."""
+        return with_keys(self._scan(self._touched_by(slices)), slices, SLICE)
 
     def recovered(self) -> Self:
-        """The table, after finishing an update that was stopped while it was being published."""
+        """The table, after repeating the publication of an update that was stopped in the middle of it."""
+        if self.part_of:
+            self.part_of.recovered()
         for name in files.children(self.spark, f"{self.path}/_staged"):
             staged = f"{self.path}/_staged/{name}"
             markers = files.children(self.spark, staged)
             if "_complete" in markers and "_published" not in markers:
-                self._publish(staged)
+                self._publish(replace(self, path=staged))
         return self
 
-    def changes(self, reader: str, version: str = "1") -> AbstractContextManager[Changes]:
-        """The changes that a stage has yet to deal with; see `ChangeLog.unread`."""
-        return self.recovered().log.unread(reader, version)
+    def changes(self, stage: str, version: str = "1", writes_here: bool = False) -> AbstractContextManager[Changes]:
+        """The changes that a stage has yet to deal with; see `ChangedSlices.pending`."""
+        return self.recovered().changed.pending(stage, version, writes_here)
 
-    def replace(self, rows: DataFrame, keys: Sequence[str] = SLICE, scope: DataFrame | None = None) -> None:
+    def replace(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str] = SLICE,
+        scope: DataFrame | None = None,
+        last_step: Step | None = None,
+    ) -> None:
         """Store `rows` in place of the stored rows that have the same keys and lie in the same partition.
 
         Keys are SQL expressions. A `scope` holds the keys of all the rows and possibly more, so that a slice for which
-        no row is left becomes empty. It also spares computing costly `rows` just to learn their keys.
+        no row is left becomes empty. It also spares computing costly `rows` just to learn their keys. `last_step` is
+        applied after the shuffle, in the tasks that write, and sees `IS_NEW`.
         """
         rows = self._shaped(rows)
         scope = rows if scope is None else conform(self._partitioned(scope), self._columns)
-        self.recovered()
-        if not self.folders():
+        if not self.recovered().folders():
             self._note(scope)
-            self._swap([], rows)
+            self._store(rows, [], last_step=last_step)
             return
         key = F.struct(*map(F.expr, sorted({self.partition, *keys})))
-        noted = SLICE if self.log else [self.partition]
-        replaced = checkpointed(scope.select(*noted, key.alias("_key")).distinct())
+        placing = [name for name in (self.partition, "service_id") if name in self._columns]
+        replaced = checkpointed(scope.select(*placing, key.alias("_key")).distinct())
         self._note(replaced)
-        stored = self._scan([self._folder(value) for value in self._stored_folders_of(replaced)], with_file=True)
-        holding = with_keys(stored.withColumn("_key", key), replaced, ["_key"])
-        outdated = [name for (name,) in holding.select("_file").distinct().collect()]
-        kept = without_keys(self._scan(outdated).withColumn("_key", key), replaced, ["_key"])
-        self._swap(outdated, kept.drop("_key").unionByName(rows))
+        outdated = self._touched_by(replaced)
+        kept = without_keys(self._scan(outdated).withColumn("_key", key), replaced, ["_key"]).drop("_key")
+        self._store(rows, outdated, kept, last_step)
 
     def discard(self, unwanted: DataFrame, keys: Sequence[str]) -> None:
         """Rewrite the table without the rows that have these keys."""
         self.replace(unwanted.limit(0), keys, scope=unwanted)
 
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+    def merge(self, rows: DataFrame, combine: Step) -> None:
         """Store what `combine` makes of the new rows together with the stored rows of the same slices."""
         rows = self._shaped(rows)
         self.recovered()
@@ -133,59 +146,80 @@ class Table:
     def overwrite(
         self, rows: DataFrame, folders: Collection[str] | None = None, scope: DataFrame | None = None
     ) -> None:
-        """Make `rows` the whole content of the table, or of some folders. `scope` is as in `replace`."""
-        self.recovered()
-        outdated = [self._folder(value) for value in self.folders() if folders is None or value in folders]
-        if self.log:
+        """Make `rows` the whole content of the table, or of some dates. `scope` is as in `replace`."""
+        outdated = self.recovered()._stored_partitions(folders)
+        if self.changed:
             incoming = self._partitioned(rows if scope is None else scope)
             self._note(incoming.select(*SLICE).union(self._scan(outdated).select(*SLICE)))
-        self._swap(outdated, rows)
+        self._store(self._shaped(rows), outdated)
 
     @property
     def _columns(self) -> Schema:
         return {**self.schema, self.partition: self.partition_type}
 
+    @property
+    def _buckets(self) -> dict[str, Column]:
+        """The partition column below the date, if there is one. Its name records the number of buckets."""
+        if self.service_buckets == 1:
+            return {}
+        return {f"bucket_of_{self.service_buckets}": F.pmod(F.xxhash64("service_id"), F.lit(self.service_buckets))}
+
+    @property
+    def _levels(self) -> list[str]:
+        return [self.partition, *self._buckets]
+
+    def _roots(self) -> list[str]:
+        """The folders that hold the date folders, relative to the table."""
+        return [""]
+
     def _note(self, changed: DataFrame) -> None:
-        """Log a change before it is made. A first write needs no entry, as a stage's first run reads everything."""
-        if self.log and (self.folders() or self.log.has_readers()):
-            self.log.record(changed)
+        """Record a change before it is made. A first write needs no entry, as a stage's first run reads everything."""
+        if self.changed and (self.folders() or self.changed.is_followed()):
+            self.changed.record(changed)
 
-    def _swap(self, outdated: Sequence[str], rows: DataFrame) -> None:
-        """Store rows in place of some files or folders, named relative to the table.
+    def _store(
+        self, rows: DataFrame, outdated: Sequence[str], kept: DataFrame | None = None, last_step: Step | None = None
+    ) -> None:
+        """Write rows in place of some stored partitions.
 
-        A stop between taking out the old files and putting in the new would lose rows that the caller cannot bring
-        again. The new files are therefore staged in full first, and an update that finds a complete staged set
-        publishes it before doing anything else.
+        Spark removes a partition before it moves the new one in, and a stop in between would lose the kept rows for
+        good. So unless all partitions are new, they are first staged as a plain table, from which the overwrite can
+        be repeated. Rebalancing gives a quiet date one file and spreads a busy one over as many tasks as it needs.
         """
-        writer = parquet_writer(self._clustered(rows), self.partition)
-        if not self.folders():
-            writer.parquet(self.path)
+        rows = rows.withColumn(IS_NEW, F.lit(True))
+        if kept is not None:
+            rows = rows.unionByName(kept.withColumn(IS_NEW, F.lit(False)))
+        dealt = rows.withColumns(self._buckets).hint("rebalance", *self._levels)
+        content = (last_step(dealt) if last_step else dealt).drop(IS_NEW)
+        if not outdated:
+            self._overwrite_partitions(content)
             return
-        with files.staging_folder(self.spark, f"{self.path}/_staged") as staged:
-            writer.mode("append").parquet(staged)
-            files.write_lines(self.spark, f"{staged}/_outdated", outdated)
-            files.mark(self.spark, f"{staged}/_complete")
+        with files.staging_folder(self.spark, f"{self.path}/_staged") as folder:
+            staged = replace(self, path=folder)
+            staged._overwrite_partitions(content)
+            for emptied in set(outdated) - set(staged._stored_partitions()):
+                files.mark(self.spark, f"{folder}/{emptied}/_empty")
+            files.mark(self.spark, f"{folder}/_complete")
             self._publish(staged)
 
-    def _publish(self, staged: str) -> None:
-        history = staged.replace(f"{self.path}/_staged", f"{self.path}/_history")
-        for name in files.read_lines(self.spark, f"{staged}/_outdated"):
-            kept_as = f"{history}/{name.replace('/', '-')}"
-            if not files.exists(self.spark, kept_as):
-                files.move(self.spark, f"{self.path}/{name}", kept_as)
-        for folder in map(self._folder, self._folders_under(staged)):
-            for name in files.children(self.spark, f"{staged}/{folder}"):
-                files.move(self.spark, f"{staged}/{folder}/{name}", f"{self.path}/{folder}/{name}")
-        files.mark(self.spark, f"{staged}/_published")
-
-    def _scan(self, names: Sequence[str], with_file: bool = False) -> DataFrame:
-        """The rows of some files or folders, named relative to the table, as is the `_file` that can be added."""
+    def _publish(self, staged: Self) -> None:
+        self._overwrite_partitions(staged._scan([""]).withColumns(self._buckets))
+        # A dynamic overwrite passes over a partition that gets no rows, so that is written on its own.
+        for name in staged._stored_partitions():
+            if files.exists(self.spark, f"{staged.path}/{name}/_empty"):
+                self._scan([]).drop(*self._levels).write.parquet(f"{self.path}/{name}", mode="overwrite")
+        files.mark(self.spark, f"{staged.path}/_published")
+
+    def _overwrite_partitions(self, rows: DataFrame) -> None:
+        order = [name for name in ("service_id", self.time_column) if name in self.schema]
+        parquet_writer(rows.sortWithinPartitions(*self._levels, *order), *self._levels).parquet(self.path)
+
+    def _scan(self, names: Sequence[str]) -> DataFrame:
+        """The rows of some folders, named relative to the table."""
         if not names:
-            return conform(self.spark.range(0), {**self._columns, **({"_file": "string"} if with_file else {})})
+            return conform(self.spark.range(0), self._columns)
         reader = self.spark.read.schema(ddl(self._columns)).option("basePath", self.path)
-        rows = reader.parquet(*(f"{self.path}/{name}" for name in sorted(names)))
-        file = F.format_string(f"{self._folder('%s')}/%s", self._folder_value(), "_metadata.file_name")
-        return rows.withColumn("_file", file) if with_file else rows
+        return reader.parquet(*(f"{self.path}/{name}" for name in names)).drop(*self._buckets)
 
     def _partitioned(self, rows: DataFrame) -> DataFrame:
         return rows if self.partition in rows.columns else rows.withColumn(self.partition, self.partition_value())
@@ -193,27 +227,47 @@ class Table:
     def _shaped(self, rows: DataFrame) -> DataFrame:
         return self._partitioned(conform(rows, self.schema))
 
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        """Rebalancing gives a quiet date one file and spreads a busy date over as many tasks as it needs."""
-        order = [name for name in ("service_id", self.time_column) if name in self.schema]
-        return self._shaped(rows).hint("rebalance", self.partition).sortWithinPartitions(self.partition, *order)
+    def _stored_partitions(self, folders: Collection[str] | None = None) -> list[str]:
+        """The partitions that exist, or those of some dates, named relative to the table."""
+        dates = [
+            f"{root}{self.partition}={value}"
+            for root in self._roots()
+            for value in files.partition_values(self.spark, f"{self.path}/{root}", self.partition)
+            if folders is None or value in folders
+        ]
+        inside = files.children(self.spark, f"{self.path}/{dates[0]}") if dates else []
+        if inside and {name.partition("=")[0] for name in inside if "=" in name} != set(self._buckets):
+            raise ValueError(f"{self.path} was not written with service_buckets = {self.service_buckets}")
+        if not self._buckets:
+            return dates
+        return [f"{date}/{bucket}" for date in dates for bucket in files.children(self.spark, f"{self.path}/{date}")]
+
+    def _touched_by(self, rows: DataFrame) -> list[str]:
+        """The existing partitions that the rows belong in. The calendar and the settings bound their number."""
+        if not self.folders():
+            return []
+        levels = [self.partition, *self._buckets]
+        distinct = rows.withColumns(self._buckets).select(*levels).distinct()
+        touched = distinct.selectExpr(*(f"coalesce(string({level}), '{_NULL_FOLDER}')" for level in levels)).collect()
+        endings = ["/".join(map("=".join, zip(levels, values, strict=True))) for values in touched]
+        names = {root + ending for root in self._roots() for ending in endings}
+        return [name for name in self._stored_partitions({values[0] for values in touched}) if name in names]
 
-    def _folder(self, value: str) -> str:
-        return f"{self.partition}={value}"
 
-    def _folder_value(self) -> Column:
-        return F.coalesce(F.col(self.partition).cast("string"), F.lit(_NULL_FOLDER))
+class RoutedTable(Table):
+    """Tables that lie side by side as `destination=NAME` folders, so that a single write can fill them all."""
+
+    @property
+    def _levels(self) -> list[str]:
+        return ["destination", *super()._levels]
 
-    def _folders_under(self, root: str) -> list[str]:
-        prefix = f"{self.partition}="
-        return [name.removeprefix(prefix) for name in files.children(self.spark, root) if name.startswith(prefix)]
+    def _roots(self) -> list[str]:
+        return [f"destination={name}/" for name in files.partition_values(self.spark, self.path, "destination")]
 
-    def _stored_folders_of(self, rows: DataFrame) -> set[str]:
-        """The existing folders that the rows belong in."""
-        if not (stored := set(self.folders())):
-            return stored
-        names = rows.select(self.partition).distinct().select(self._folder_value())
-        return stored & {name for (name,) in names.collect()}
+    def part(self, destination: str, schema: Schema) -> Table:
+        """One destination as a table of its own, whose readers never see the others."""
+        path = f"{self.path}/destination={destination}"
+        return Table(self.spark, path, schema, changed=self.changed, service_buckets=self.service_buckets, part_of=self)
 
 
 class ServiceTable(Table):
@@ -235,7 +289,7 @@ class Log:
     path: str
     schema: Schema
     time_column: str = "ts"
-    log: ChangeLog | None = None
+    changed: ChangedSlices | None = None
 
     def exists(self) -> bool:
         """Whether anything has been appended."""
@@ -246,8 +300,8 @@ class Log:
         folders = {"utc_date": utc_date(self.time_column), "micro_batch": F.lit(batch_no)}
         placed = conform(rows, self.schema).withColumns(folders)
         parquet_writer(placed.hint("rebalance", "utc_date"), *folders).parquet(self.path)
-        if self.log:
-            self.log.record(placed)
+        if self.changed:
+            self.changed.record(placed)
 
     def read(self) -> DataFrame:
         """All rows so far, with their `utc_date`."""
@@ -261,6 +315,6 @@ class Log:
         (dates,) = slices.agg(F.collect_set("utc_date")).first()
         return with_keys(self.read().where(F.col("utc_date").isin(dates)), slices, SLICE)
 
-    def changes(self, reader: str) -> AbstractContextManager[Changes]:
-        """The changes that a stage has yet to deal with; see `ChangeLog.unread`."""
-        return self.log.unread(reader)
+    def changes(self, stage: str, version: str = "1") -> AbstractContextManager[Changes]:
+        """The changes that a stage has yet to deal with; see `ChangedSlices.pending`."""
+        return self.changed.pending(stage, version)

@@ -36,11 +36,11 @@ def test_a_restarted_run_skips_the_finished_stages(lake, monkeypatch):
 def test_the_command_line_runs_jobs_with_shared_settings(spark, lake, tmp_path):
     rows = readings(spark, [reading(0), reading(1, cpu_pct=200.0)])
     rows.write.parquet(str(tmp_path / "telemetry.parquet"))
-    (tmp_path / "settings.toml").write_text(f'[folders]\nbronze = "{tmp_path}/elsewhere"\n')
+    (tmp_path / "settings.toml").write_text(f'[folders]\nvalidated = "{tmp_path}/elsewhere"\n')
     common = ["--lake", lake.root, "--settings", str(tmp_path / "settings.toml")]
     main([*common, "ingest", "telemetry", str(tmp_path)])
     main([*common, "stage", "validate"])
-    assert spark.read.parquet(str(tmp_path / "elsewhere")).count() == lake.quarantine.read().count() == 1
+    assert values(spark.read.parquet(str(tmp_path / "elsewhere")), "destination") == ["bronze", "quarantine"]
 
     feed = Feed(spark, str(tmp_path / "telemetry"), schemas.TELEMETRY)
     feed.deliver(rows)
