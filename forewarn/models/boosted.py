@@ -1,36 +1,26 @@
-"""The primary model: gradient-boosted trees, stopped early on validation average precision."""
+"""The primary model: an ensemble of regression trees whose values add up to the log odds of an incident."""
 
-import logging
+import json
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate, islice
-from typing import NamedTuple, Self
+from typing import Self
 
 import numpy as np
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.regression import RandomForestRegressionModel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forewarn.functions.numeric import double_array
 from forewarn.models import shapley
 from forewarn.models.deployment import Deployable
 from forewarn.models.matrices import map_to_arrays, map_to_numbers
-from forewarn.models.training_data import class_sizes, input_values, training_frame
-from forewarn.operators import ranking
-from forewarn.schemas import LABEL, require_columns, small_table
-from forewarn.scratch import checkpointed, shared_folder
-from forewarn.settings import BoostingSettings
-from forewarn.sources.files import staging_folder
+from forewarn.models.training_data import input_values
+from forewarn.schemas import require_columns
 
-log = logging.getLogger(__name__)
-
-_CURVE = {
-    "round_no": "int",
-    "val_rows": "bigint",
-    "val_positives": "bigint",
-    "val_average_precision": "double",
-    "is_best": "boolean",
-}
+_NODE_ARRAYS = ("feature", "cut", "left", "right", "value", "cover")
+_NODE_NUMBERS = ("roots", "left", "right")
+_DESCRIBED_NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
 
 
 @dataclass(frozen=True, eq=False)
@@ -38,7 +28,7 @@ class BoostedModel(Deployable):
     """The nodes of all trees, tree after tree, starting at `roots`.
 
     A row goes `left` if its input number `feature` is at most `cut`. A leaf points to itself and adds its `value`
-    to the log odds. `cover` counts the training rows that reached a node.
+    to the log odds. `cover` counts the training rows that reach a node.
     """
 
     inputs: Sequence[str]
@@ -51,29 +41,63 @@ class BoostedModel(Deployable):
     cover: np.ndarray
     depth: int
 
+    @classmethod
+    def from_spark(cls, fitted: RandomForestRegressionModel, inputs: Sequence[str]) -> Self:
+        """The trees of a fitted forest, not yet with their `cover`. Its description is the public way to its nodes."""
+        described = _DESCRIBED_NODE.findall(fitted.toDebugString)
+        if len(described) != fitted.totalNumNodes:
+            raise ValueError("Spark describes its trees in an unknown form")
+        feature, cut, value = (np.array([float(text or 0) for text in part]) for part in zip(*described, strict=True))
+        left, right, roots, awaiting_right = np.arange(len(value)), np.arange(len(value)), [0], []
+        for node, (tested, *_) in enumerate(described):
+            if tested:
+                left[node] = node + 1
+                awaiting_right.append(node)
+            elif awaiting_right:
+                right[awaiting_right.pop()] = node + 1
+            else:
+                roots.append(node + 1)
+        nodes = feature.astype(int), cut, left, right, value, np.zeros(len(value))
+        return cls(list(inputs), np.array(roots[:-1]), *nodes, fitted.getMaxDepth())
+
+    @classmethod
+    def joined(cls, parts: Sequence[Self]) -> Self:
+        """The model that has the trees of all parts, in their order."""
+        starts = list(accumulate((len(part.value) for part in parts[:-1]), initial=0))
+
+        def of_all(name: str) -> np.ndarray:
+            shifts = starts if name in _NODE_NUMBERS else [0] * len(parts)
+            return np.concatenate([getattr(part, name) + shift for part, shift in zip(parts, shifts, strict=True)])
+
+        return replace(parts[0], **{name: of_all(name) for name in ("roots", *_NODE_ARRAYS)})
+
     def first_trees(self, count: int) -> Self:
         """The model as it stood after `count` trees."""
         end = self.roots[count] if count < len(self.roots) else None
-        nodes = {name: getattr(self, name)[:end] for name in ("feature", "cut", "left", "right", "value", "cover")}
-        return replace(self, roots=self.roots[:count], **nodes)
+        return replace(self, roots=self.roots[:count], **{name: getattr(self, name)[:end] for name in _NODE_ARRAYS})
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add `score`, the probability of an incident."""
         require_columns(rows, self.inputs, "the table to score")
-        values = input_values(self.inputs)
-        return rows.withColumn("score", map_to_numbers(values, lambda matrix: _logistic(sum(self.tree_values(matrix)))))
-
-    def begins_with(self, other: Self) -> bool:
-        """Whether another model's trees are, up to rounding, the first trees of this one."""
-        start = self.first_trees(len(other.roots))
-        same_splits = all(np.array_equal(getattr(start, n), getattr(other, n)) for n in ("feature", "cut", "left"))
-        return same_splits and np.allclose(start.value, other.value, rtol=0, atol=1e-12)
+        log_odds = map_to_numbers(input_values(self.inputs), lambda matrix: sum(self.tree_values(matrix)))
+        return rows.withColumn("score", 1 / (1 + F.exp(-log_odds)))
+
+    def log_odds_sql(self, values: str) -> str:
+        """The log odds as a SQL expression over an array of the inputs. The nodes are data, so no code grows."""
+        kinds = {"roots": "int", "feature": "int", "cut": "double", "left": "int", "right": "int", "value": "double"}
+        roots, feature, cut, left, right, value = (
+            f"from_json('{json.dumps(getattr(self, name).tolist())}', 'array<{kind}>')" for name, kind in kinds.items()
+        )
+        step = f"(node, level) -> if({values}[{feature}[node]] > {cut}[node], {right}[node], {left}[node])"
+        leaf = f"aggregate(array_repeat(0, {self.depth}), root, {step})"
+        return f"aggregate({roots}, 0D, (total, root) -> total + {value}[{leaf}])"
 
     def staged_scores(self, values: Column, skipped: int = 0) -> Column:
         """A row's score after each tree but the first `skipped`, given the row's `input_values`."""
 
         def staged(matrix: np.ndarray) -> np.ndarray:
-            return _logistic(np.stack(list(islice(accumulate(self.tree_values(matrix)), skipped, None)), axis=1))
+            log_odds = np.stack(list(islice(accumulate(self.tree_values(matrix)), skipped, None)), axis=1)
+            return 1 / (1 + np.exp(-log_odds))
 
         return map_to_arrays(values, staged)
 
@@ -83,115 +107,22 @@ class BoostedModel(Deployable):
 
     def tree_values(self, matrix: np.ndarray) -> Iterator[np.ndarray]:
         """What each tree in turn adds to the log odds of a batch of rows."""
+        return (self.value[leaves] for leaves in self.leaves(matrix))
+
+    def with_leaves(self, values: np.ndarray, row_counts: np.ndarray) -> Self:
+        """The same trees with a value and a number of training rows for each leaf, in the order of the nodes."""
+        (value, cover), inner = np.zeros((2, len(self.value))), self.left != self.right
+        value[~inner], cover[~inner] = values, row_counts
+        for _ in range(self.depth):
+            cover[inner] = cover[self.left[inner]] + cover[self.right[inner]]
+        return replace(self, value=value, cover=cover)
+
+    def leaves(self, matrix: np.ndarray) -> Iterator[np.ndarray]:
+        """For each tree in turn, the node at which each row of a batch ends."""
         flat, row_starts = matrix.ravel(), np.arange(len(matrix)) * matrix.shape[1]
         children = np.stack([self.left, self.right], axis=1).ravel()
         for root in self.roots:
             nodes = np.full(len(matrix), root)
             for _ in range(self.depth):
                 nodes = children[2 * nodes + (flat[row_starts + self.feature[nodes]] > self.cut[nodes])]
-            yield self.value[nodes]
-
-
-def _logistic(log_odds: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-log_odds))
-
-
-class BoostingResult(NamedTuple):
-    """The model cut at its best tree, and the validation quality after every tree until training stopped."""
-
-    model: BoostedModel
-    curve: DataFrame
-
-
-def fit_boosted(train: DataFrame, val: DataFrame, inputs: Sequence[str], settings: BoostingSettings) -> BoostingResult:
-    """Boost on `train`, with positives weighted up to match the negatives, until `val` stops improving.
-
-    Spark ML can neither watch average precision nor add trees to a fitted model. So a batch of trees is fitted, and
-    its prefixes are judged up to the stop. If that has not come, a longer batch is fitted anew; having the same seed,
-    it begins with the same trees, which are not judged again.
-    """
-    sizes = class_sizes(train)
-    val_rows, val_positives = val.agg(F.count("*"), F.count_if(LABEL)).first()
-    if not val_positives:
-        raise ValueError("early stopping needs at least one positive validation row")
-    weight = F.when(F.col(LABEL), sizes.negatives / sizes.positives).otherwise(1.0)
-    frame = training_frame(train, inputs, sizes, weight, rows_worth_a_task=5_000)
-    booster = GBTClassifier(
-        weightCol="weight",
-        maxDepth=settings.max_depth,
-        stepSize=settings.learning_rate,
-        subsamplingRate=settings.row_share,
-        featureSubsetStrategy=str(float(settings.feature_share)),
-        checkpointInterval=5,
-        seed=settings.seed,
-    )
-
-    def fit(trees: int) -> BoostedModel:
-        log.info("Fitting %d trees.", trees := min(trees, settings.max_trees))
-        return from_spark(train.sparkSession, booster.setMaxIter(trees).fit(frame), inputs)
-
-    model, quality, best = fit(2 * settings.patience), [], 1
-    while len(quality) < (stop := min(best + settings.patience, settings.max_trees)):
-        if len(quality) == len(model.roots):
-            shorter, model = model, fit(3 * best)
-            quality = quality if model.begins_with(shorter) else []
-        else:
-            quality += _average_precisions(model.first_trees(stop), val, skipped=len(quality))
-        best = best_stage(quality, settings.patience)
-
-    rows = [(number, val_rows, val_positives, value, number == best) for number, value in enumerate(quality, 1)]
-    return BoostingResult(model.first_trees(best), small_table(train.sparkSession, rows, _CURVE))
-
-
-def best_stage(quality: Sequence[float], patience: int) -> int:
-    """The number, from 1, of the first best stage seen before `patience` stages pass without a better one."""
-    best = 0
-    for stage, value in enumerate(quality):
-        if stage - best > patience:
-            break
-        if value > quality[best]:
-            best = stage
-    return best + 1
-
-
-def _average_precisions(model: BoostedModel, val: DataFrame, skipped: int) -> list[float]:
-    """The exact average precision of the model cut after each tree but the first `skipped`.
-
-    Scores below a stage's lowest positive can't affect it, so they are left out before anything is stored or ranked.
-    """
-    staged = F.posexplode(model.staged_scores(input_values(model.inputs), skipped)).alias("stage", "score")
-    lowest = sorted(val.where(LABEL).select(staged).groupBy("stage").min("score").collect())
-    floor = double_array([score for _, score in lowest])[F.col("stage")]
-    scores = checkpointed(val.select(LABEL, staged).where(F.col("score") >= floor))
-    return [stage.average_precision for stage in sorted(ranking.summary(scores, ["stage"]).collect())]
-
-
-def from_spark(spark: SparkSession, fitted: GBTClassificationModel, inputs: Sequence[str]) -> BoostedModel:
-    """Read the nodes from the model's saved form, the one public way to them. The settings bound their number."""
-    with staging_folder(spark, shared_folder(spark)) as folder:
-        fitted.save(f"{folder}/model")
-        saved = spark.read.parquet(f"{folder}/model/data").selectExpr(
-            "treeID as tree",
-            "nodeData.id as node",
-            "greatest(nodeData.split.featureIndex, 0) as feature",
-            "coalesce(get(nodeData.split.leftCategoriesOrThreshold, 0), 0D) as cut",
-            "if(nodeData.leftChild < 0, nodeData.id, nodeData.leftChild) as left",
-            "if(nodeData.rightChild < 0, nodeData.id, nodeData.rightChild) as right",
-            "nodeData.prediction as prediction",
-            "nodeData.rawCount as cover",
-        )
-        table = saved.toArrow().sort_by([("tree", "ascending"), ("node", "ascending")])
-    nodes = {name: table[name].to_numpy() for name in table.column_names}
-    roots = np.flatnonzero(nodes["node"] == 0)
-    return BoostedModel(
-        inputs=list(inputs),
-        roots=roots,
-        feature=nodes["feature"],
-        cut=nodes["cut"],
-        left=roots[nodes["tree"]] + nodes["left"],
-        right=roots[nodes["tree"]] + nodes["right"],
-        # Spark's margin is half the log odds.
-        value=2 * np.array(fitted.treeWeights)[nodes["tree"]] * nodes["prediction"],
-        cover=nodes["cover"],
-        depth=fitted.getMaxDepth(),
-    )
+            yield nodes

@@ -1,11 +1,11 @@
 """The baseline: logistic regression on standardized inputs, with equal total weight for both classes."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from forewarn.functions.numeric import double_array
 from forewarn.models.deployment import Deployable
 from forewarn.models.matrices import gram_matrix, map_to_arrays
-from forewarn.models.training_data import class_sizes, input_sql, training_frame
+from forewarn.models.training_data import class_sizes, input_sql, laid_out
 from forewarn.schemas import LABEL, require_columns, small_table
 from forewarn.scratch import checkpointed
 from forewarn.settings import LogisticSettings
@@ -35,11 +35,11 @@ class LogisticModel(Deployable):
     def score(self, rows: DataFrame) -> DataFrame:
         """Add `score`, the probability of an incident, as a plain column expression."""
         require_columns(rows, self.inputs, "the table to score")
-        terms = [
-            f"({input_sql(name)} - {center:.17e}D) * {slope:.17e}D"
-            for name, center, slope in zip(self.inputs, self.center, self.coefficient / self.spread, strict=True)
-        ]
-        return rows.withColumn("score", 1 / (1 + F.exp(-(F.expr(" + ".join(terms)) + self.intercept))))
+        return rows.withColumn("score", 1 / (1 + F.exp(-F.expr(self._sum_of_terms(map(input_sql, self.inputs))))))
+
+    def log_odds_sql(self, values: str) -> str:
+        """The log odds as a SQL expression over an array of the inputs."""
+        return self._sum_of_terms(f"{values}[{place}]" for place in range(len(self.inputs)))
 
     def contributions(self, values: Column) -> Column:
         """What each input adds to a row's log odds, given the row's `input_values`."""
@@ -53,6 +53,11 @@ class LogisticModel(Deployable):
         schema = {"feature": "string", "center": "double", "spread": "double", "coefficient": "double"}
         return small_table(spark, rows, schema)
 
+    def _sum_of_terms(self, values: Iterable[str]) -> str:
+        parts = zip(values, self.center, self.coefficient / self.spread, strict=True)
+        terms = (f"({value} - {center:.17e}D) * {slope:.17e}D" for value, center, slope in parts)
+        return " + ".join([*terms, f"{self.intercept:.17e}D"])
+
 
 def fit_logistic(train: DataFrame, inputs: Sequence[str], settings: LogisticSettings) -> LogisticModel:
     """Minimize the class-weighted log loss plus `|coefficients|^2 / (2 * inverse_penalty)` over the given rows.
@@ -63,12 +68,11 @@ def fit_logistic(train: DataFrame, inputs: Sequence[str], settings: LogisticSett
     """
     sizes = class_sizes(train)
     weight = sizes.rows / (2.0 * F.when(F.col(LABEL), sizes.positives).otherwise(sizes.negatives))
-    frame = training_frame(train, inputs, sizes, weight, rows_worth_a_task=15_000)
-    center, spread, varies = _scaling(frame, sizes.rows)
+    arrays = checkpointed(laid_out(train, inputs, sizes, weight, rows_worth_a_task=10_000))
+    center, spread, varies = _scaling(arrays, sizes.rows)
     if not varies.any():
         return LogisticModel(list(inputs), center, spread, np.zeros(len(inputs)), 0.0)
 
-    arrays = frame.withColumn("values", vector_to_array(F.col("features")))
     variances, directions = np.linalg.eigh(gram_matrix(arrays, lambda matrix: (matrix - center) / spread))
     axes = directions[:, variances > _NOISE_VARIANCE * variances.sum()]
     rotated = array_to_vector(map_to_arrays(F.col("values"), lambda matrix: (matrix - center) / spread @ axes))
@@ -83,9 +87,10 @@ def fit_logistic(train: DataFrame, inputs: Sequence[str], settings: LogisticSett
     return LogisticModel(list(inputs), center, spread, coefficient, fitted.intercept)
 
 
-def _scaling(frame: DataFrame, rows: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _scaling(arrays: DataFrame, rows: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each input's mean, its population standard deviation (1 if it is constant), and whether it varies."""
-    (summary,) = frame.select(Summarizer.metrics("mean", "variance", "min", "max").summary(F.col("features"))).first()
+    measures = Summarizer.metrics("mean", "variance", "min", "max")
+    (summary,) = arrays.select(measures.summary(array_to_vector("values"))).first()
     mean, sample_variance, lowest, highest = (vector.toArray() for vector in summary)
     varies = lowest < highest
     return np.where(varies, mean, lowest), np.where(varies, np.sqrt(sample_variance * (rows - 1) / rows), 1.0), varies

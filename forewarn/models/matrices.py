@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _matrix(arrays: pa.Array) -> np.ndarray:
+def as_matrix(arrays: pa.Array) -> np.ndarray:
+    """One row per array; all must be equally long."""
     return arrays.flatten().to_numpy().reshape(len(arrays), -1)
 
 
@@ -17,32 +18,41 @@ def map_to_numbers(arrays: Column, function: Callable[[np.ndarray], np.ndarray])
 
     @F.arrow_udf("double")
     def mapped(batch: pa.Array) -> pa.Array:
-        return pa.array(function(_matrix(batch)))
+        return pa.array(function(as_matrix(batch)))
 
     return mapped(arrays)
 
 
-def map_to_arrays(arrays: Column, function: Callable[[np.ndarray], np.ndarray]) -> Column:
+def map_to_arrays(arrays: Column, function: Callable[[np.ndarray], np.ndarray], kind: str = "double") -> Column:
     """Apply a function that turns a matrix into another with as many rows."""
 
-    @F.arrow_udf("array<double>")
+    @F.arrow_udf(f"array<{kind}>")
     def mapped(batch: pa.Array) -> pa.Array:
-        result = function(_matrix(batch))
+        result = function(as_matrix(batch))
         return pa.ListArray.from_arrays(np.arange(len(result) + 1, dtype=np.int32) * result.shape[1], result.ravel())
 
     return mapped(arrays)
 
 
-def gram_matrix(arrays: DataFrame, rows_of: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    """The `weight`ed sum of the outer products of `rows_of(values)`. Each task adds up its own rows first."""
+def summed(rows: DataFrame, of_batch: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:
+    """The sum, flattened, of an array of bounded size per batch. Each task adds up its own batches first."""
 
     def partial_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = 0.0
-        for batch in batches:
-            rows = rows_of(_matrix(batch["values"]))
-            total += (rows.T * batch["weight"].to_numpy()) @ rows
-        yield pa.record_batch({"cell": np.arange(np.size(total)), "part": np.ravel(total)})
-
-    cells = arrays.select("values", "weight").mapInArrow(partial_sums, "cell bigint, part double")
-    flat = cells.groupBy("cell").agg(F.sum("part").alias("total")).toArrow().sort_by("cell")["total"].to_numpy()
+        total = np.ravel(sum(map(of_batch, batches), 0.0))
+        cells = np.append(np.flatnonzero(total[:-1]), len(total) - 1)
+        yield pa.record_batch({"cell": cells, "part": total[cells]})
+
+    parts = rows.mapInArrow(partial_sums, "cell bigint, part double")
+    cells, totals = parts.groupBy("cell").sum("part").toArrow().columns
+    return np.bincount(cells.to_numpy(), totals.to_numpy())
+
+
+def gram_matrix(arrays: DataFrame, rows_of: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """The `weight`ed sum of the outer products of `rows_of(values)`."""
+
+    def products(batch: pa.RecordBatch) -> np.ndarray:
+        rows = rows_of(as_matrix(batch["values"]))
+        return (rows.T * batch["weight"].to_numpy()) @ rows
+
+    flat = summed(arrays.select("values", "weight"), products)
     return flat.reshape(int(np.sqrt(len(flat))), -1)

@@ -1,13 +1,23 @@
-"""Saving and loading models. A model is one Parquet row: its kind, input names, parameters and threshold."""
+"""Saving and loading models, as numbered versions that each hold the model in two forms.
+
+* `parameters` is one Parquet row with the model's kind, input names, parameters and threshold. The jobs load this,
+  since it scores fastest and can be explained.
+* `pipeline` is a Spark ML `PipelineModel` of built-in stages, which any Spark application can load and apply without
+  this library, in any language. It gives the very same scores.
+"""
 
 from dataclasses import asdict
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import SparkSession
 
 from forewarn.models.boosted import BoostedModel
 from forewarn.models.logistic import LogisticModel
+from forewarn.models.training_data import input_sql
+from forewarn.session import run_together
 from forewarn.sources import files
 
 Model = LogisticModel | BoostedModel
@@ -15,24 +25,49 @@ Model = LogisticModel | BoostedModel
 _KINDS = {kind.__name__: kind for kind in (LogisticModel, BoostedModel)}
 
 
+def as_pipeline(model: Model) -> PipelineModel:
+    """Stages that assemble the inputs by name, score them, and add `score`, `threshold` and `is_hit` to a table."""
+    threshold = f"{model.threshold:.17e}D"
+    selections = (
+        f"*, array({', '.join(map(input_sql, model.inputs))}) as input_values",
+        f"* except (input_values), 1 / (1 + exp(-({model.log_odds_sql('input_values')}))) as score",
+        f"*, {threshold} as threshold, score >= {threshold} as is_hit",
+    )
+    return PipelineModel([SQLTransformer(statement=f"select {columns} from __THIS__") for columns in selections])
+
+
 def save_model(spark: SparkSession, model: Model, path: str) -> None:
     """Store a model as the next version under `path`. Earlier versions stay, so a stop never leaves none."""
     fields = {"kind": type(model).__name__, **asdict(model)}
     row = pa.table({name: [np.asarray(value).tolist()] for name, value in fields.items()})
     folder = f"{path}/version={max(_versions(spark, path), default=0) + 1}"
-    spark.createDataFrame(row).write.parquet(folder)
+    run_together(
+        spark,
+        lambda: spark.createDataFrame(row).write.parquet(f"{folder}/parameters"),
+        lambda: as_pipeline(model).save(f"{folder}/pipeline"),
+    )
     files.mark(spark, f"{folder}/_complete")
 
 
 def load_model(spark: SparkSession, path: str) -> Model:
     """The newest completely written version of a model."""
+    fields = spark.read.parquet(f"{newest_version(spark, path)}/parameters").first().asDict()
+    kind, inputs = _KINDS[fields.pop("kind")], fields.pop("inputs")
+    return kind(inputs, **{name: np.array(v) if isinstance(v, list) else v for name, v in fields.items()})
+
+
+def load_pipeline(spark: SparkSession, path: str) -> PipelineModel:
+    """The newest completely written version of a model, as a Spark ML pipeline."""
+    return PipelineModel.load(f"{newest_version(spark, path)}/pipeline")
+
+
+def newest_version(spark: SparkSession, path: str) -> str:
+    """The folder of the newest completely written version of a model."""
     for version in sorted(_versions(spark, path), reverse=True):
         if files.exists(spark, f"{path}/version={version}/_complete"):
-            fields = spark.read.parquet(f"{path}/version={version}").first().asDict()
-            kind, inputs = _KINDS[fields.pop("kind")], fields.pop("inputs")
-            return kind(inputs, **{name: np.array(v) if isinstance(v, list) else v for name, v in fields.items()})
+            return f"{path}/version={version}"
     raise FileNotFoundError(f"no saved model at {path}; train one first")
 
 
 def _versions(spark: SparkSession, path: str) -> list[int]:
-    return [int(name.removeprefix("version=")) for name in files.children(spark, path) if name.startswith("version=")]
+    return list(map(int, files.partition_values(spark, path, "version")))

@@ -4,12 +4,10 @@ import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forewarn.schemas import LABEL, require_columns
-from forewarn.scratch import checkpointed
 
 # A fit passes over its rows hundreds of times, so each partition must be small enough to cache.
 _MAX_PARTITION_ROWS = 500_000
@@ -48,17 +46,16 @@ def class_sizes(train: DataFrame) -> ClassSizes:
     return sizes
 
 
-def training_frame(
+def laid_out(
     train: DataFrame, inputs: Sequence[str], sizes: ClassSizes, weight: Column, rows_worth_a_task: int
 ) -> DataFrame:
-    """`features`, `label` and `weight`, laid out by record so that seeded sampling repeats from run to run.
+    """`values`, `label` and `weight`, in partitions that follow from the rows alone.
 
-    The checkpoint spares every iteration the query plan behind the rows, and a lost executor the shuffle.
+    Seeded sampling therefore repeats from run to run and from cluster to cluster. Every pass has a cost per task as
+    well as per row, so until partitions are full, their number and their size grow alike.
     """
     require_columns(train, inputs, "the training data")
-    cores = train.sparkSession.sparkContext.defaultParallelism
-    partitions = max(min(cores, sizes.rows // rows_worth_a_task + 1), math.ceil(sizes.rows / _MAX_PARTITION_ROWS))
+    partitions = math.ceil(max(math.sqrt(sizes.rows / rows_worth_a_task), sizes.rows / _MAX_PARTITION_ROWS))
     rows = train.select("record_id", "ts", input_values(inputs).alias("values"), LABEL)
-    laid_out = rows.repartition(partitions, "record_id").sortWithinPartitions("record_id", "ts")
-    label = F.col(LABEL).cast("double").alias("label")
-    return checkpointed(laid_out.select(array_to_vector("values").alias("features"), label, weight.alias("weight")))
+    ordered = rows.repartition(partitions, "record_id").sortWithinPartitions("record_id", "ts")
+    return ordered.select("values", F.col(LABEL).cast("double").alias("label"), weight.alias("weight"))

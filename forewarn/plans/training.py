@@ -1,12 +1,13 @@
 """From silver to gold: training the models, judging them, and publishing their scores."""
 
 from dataclasses import replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forewarn.features import model_inputs
-from forewarn.models.boosted import BoostingResult, fit_boosted
+from forewarn.models.boosting import BoostingResult, fit_boosted
 from forewarn.models.logistic import LogisticModel, fit_logistic
 from forewarn.models.store import Model, load_model, save_model
 from forewarn.operators import ranking, thresholds
@@ -17,13 +18,19 @@ from forewarn.plans.silver import held_out_silver, newest_day
 from forewarn.schemas import GOLD_REQUIRED, SCORE, conform, require_columns, small_table
 from forewarn.scratch import checkpointed
 from forewarn.session import run_together
-from forewarn.settings import Settings, SplitDays
+from forewarn.settings import BASELINE, BOOSTED, Candidate, Settings, SplitDays
 from forewarn.sources import files
 from forewarn.sources.changes import SLICE
 from forewarn.sources.lake import Lake
 
-BASELINE = "baseline"
-BOOSTED = "boosted"
+
+class Judged(NamedTuple):
+    """A calibrated model with its held-out scores and their quality per split."""
+
+    model: Model
+    scores: DataFrame
+    ranking: DataFrame
+    val_average_precision: float | None
 
 
 def fit_baseline(silver: DataFrame, settings: Settings) -> LogisticModel:
@@ -39,8 +46,10 @@ def fit_primary(silver: DataFrame, settings: Settings) -> BoostingResult:
 
 
 def fit_named(name: str, silver: DataFrame, settings: Settings) -> Model:
-    """Fit the baseline or the boosted trees."""
-    return fit_baseline(silver, settings) if name == BASELINE else fit_primary(silver, settings).model
+    """Fit the baseline, the boosted trees, or another candidate of the settings."""
+    candidate = next((each for each in settings.candidates if each.name == name), None) or Candidate(name, name)
+    own = candidate.applied_to(settings)
+    return fit_baseline(silver, own) if candidate.kind == BASELINE else fit_primary(silver, own).model
 
 
 def train_baseline(lake: Lake) -> Model:
@@ -70,25 +79,44 @@ def publish_scores(lake: Lake, scores: DataFrame, model_run: str) -> None:
     lake.gold.replace(scores.withColumn("model_run", F.lit(model_run)))
 
 
+def held_out_scores(lake: Lake, model: Model) -> DataFrame:
+    """A model's scores for its validation and test days, computed once."""
+    return checkpointed(gold_rows(model, held_out_silver(lake, held_out_days(model, lake.settings))))
+
+
+def judge_model(lake: Lake, model: Model) -> Judged:
+    """Score and rank the held-out days once, and calibrate the threshold on the validation days. Nothing is stored."""
+    scores = held_out_scores(lake, model)
+    ranked = ranking.summary(scores, ["split"], lake.settings.alerts.precision_target)
+    splits, newest = run_together(lake.spark, ranked.collect, lambda: newest_day(lake))
+    of_val = ((row.threshold, row.average_precision) for row in splits if row.split == "val")
+    threshold, average_precision = next(of_val, (None, None))
+    threshold = thresholds.UNREACHED_THRESHOLD if threshold is None else threshold
+    headline = {"threshold": F.lit(threshold), "input_count": F.lit(len(model.inputs))}
+    table = small_table(lake.spark, splits, dict(ranked.dtypes)).withColumns(headline)
+    return Judged(replace(model, threshold=threshold, newest_day=newest), scores, table, average_precision)
+
+
+def write_gold(lake: Lake, name: str, scores: DataFrame) -> None:
+    """Write the held-out scores of one of the lake's own models, in place of the slices that they bring.
+
+    Slices that an earlier such model wrote go too, as they are no longer held out. Scores from elsewhere stay.
+    """
+    earlier = lake.gold.recovered().read_so_far().where(F.col("model_run").isin([name, *_saved_models(lake)]))
+    scope = scores.select("ts", "service_id").union(earlier.select("ts", "service_id"))
+    lake.gold.replace(scores.withColumn("model_run", F.lit(name)), scope=scope)
+
+
 def publish_model(lake: Lake, name: str, model: Model, **more_tables: DataFrame) -> Model:
-    """Score and rank the held-out days once, and store the calibrated model, its report, and its scores as gold."""
+    """Judge a model, and store it with its threshold, its report, and its scores as gold."""
     with lake.silver.changes("gold"):
-        scores = checkpointed(gold_rows(model, held_out_silver(lake, held_out_days(model, lake.settings))))
-        ranked = ranking.summary(scores, ["split"], lake.settings.alerts.precision_target)
-        splits, newest = run_together(lake.spark, ranked.collect, lambda: newest_day(lake))
-        reached = (row.threshold for row in splits if row.split == "val" and row.threshold is not None)
-        model = replace(model, threshold=next(reached, thresholds.UNREACHED_THRESHOLD), newest_day=newest)
-        headline = {"threshold": F.lit(model.threshold), "input_count": F.lit(len(model.inputs))}
+        model, scores, ranked, _ = judge_model(lake, model)
+        classes = thresholds.classification_report(scores, model.threshold)
         run_together(
             lake.spark,
-            lambda: lake.gold.overwrite(scores.withColumn("model_run", F.lit(name))),
+            lambda: write_gold(lake, name, scores),
             lambda: save_model(lake.spark, model, lake.model_path(name)),
-            lambda: lake.write_report(
-                name,
-                ranking=small_table(lake.spark, splits, dict(ranked.dtypes)).withColumns(headline),
-                classes=thresholds.classification_report(scores, model.threshold),
-                **more_tables,
-            ),
+            lambda: lake.write_report(name, ranking=ranked, classes=classes, **more_tables),
         )
     return model
 
@@ -101,7 +129,7 @@ def days_of_gold(lake: Lake) -> SplitDays:
 def model_of_gold(lake: Lake) -> tuple[str, Model]:
     """The name and the saved form of the model whose scores gold holds."""
     names = _saved_models(lake) or [BOOSTED]
-    (name,) = lake.gold.read().select("model_run").where(F.col("model_run").isin(names)).first() or names[:1]
+    (name,) = lake.gold.read_so_far().select("model_run").where(F.col("model_run").isin(names)).first() or names[:1]
     return name, load_model(lake.spark, lake.model_path(name))
 
 
@@ -127,4 +155,5 @@ def score_history(lake: Lake, name: str = BOOSTED) -> None:
 
 
 def _saved_models(lake: Lake) -> list[str]:
-    return [name for name in (BOOSTED, BASELINE) if files.exists(lake.spark, lake.model_path(name))]
+    """The names of the saved models, the primary one first."""
+    return sorted(files.children(lake.spark, lake.model_path("")), key=lambda name: name != BOOSTED)

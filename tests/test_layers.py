@@ -9,13 +9,13 @@ import pytest
 
 from forewarn import schemas
 from forewarn.models.store import load_model
-from forewarn.plans import ingest, retraining, silver, training, workflow
+from forewarn.plans import backtest, ingest, retraining, silver, training, workflow
 from forewarn.settings import FeatureSettings, RetrainSettings, Settings, SplitDays
 from forewarn.sources import inputs
 from forewarn.streaming.feed import Feed
 from forewarn.streaming.ingest import ContractRouting
 from tests.compare import assert_same_rows
-from tests.rows import DAY, frame, prediction, predictions, reading, readings, values
+from tests.rows import DAY, at, frame, prediction, predictions, reading, readings, values
 
 FEW_FEATURES = FeatureSettings(windows=(3,), stats=("mean",))
 
@@ -43,7 +43,8 @@ def _assert_layers_agree(lake):
 
 
 def _files(lake, day="*"):
-    return {path for layer in ("bronze", "silver", "gold") for path in Path(lake.root, layer).glob(f"utc_date={day}/*")}
+    layers = lake.bronze, lake.silver, lake.gold
+    return {path for layer in layers for path in Path(layer.path).glob(f"utc_date={day}/*")}
 
 
 def test_repairs_resends_and_late_rows_reach_every_layer(spark, lake):
@@ -96,6 +97,40 @@ def test_streamed_uploaded_and_resent_readings_join_the_delivered_ones_in_silver
     assert lake.quarantine.read().select("source", "reason").collect() == [("resend", "cpu_out_of_range")]
 
 
+def test_a_good_resend_wins_over_raw_and_a_bad_raw_row_hides_no_streamed_one(spark, lake, tmp_path):
+    def in_bronze(run_id):
+        workflow.run(lake, run_id, ("validate", "gather"))
+        return lake.bronze.read().orderBy("ts").select("source", "cpu_pct").collect()
+
+    ingest.land(lake, readings(spark, [reading(0, cpu_pct=10.0), reading(1, cpu_pct=200.0)]))
+    feed = Feed(spark, str(tmp_path / "feed"), schemas.TELEMETRY)
+    feed.deliver(readings(spark, [reading(1, cpu_pct=20.0)]))
+    ContractRouting(lake, feed).catch_up()
+    ingest.upsert_resends(lake, readings(spark, [reading(0, batch_no=1, cpu_pct=15.0)]))
+    assert in_bronze("first") == [("resend", 15), ("telemetry", 20)]
+
+    ingest.upsert_resends(lake, readings(spark, [reading(0, batch_no=2, cpu_pct=300.0, received_at=at(9))]))
+    assert in_bronze("second") == [(None, 10), ("telemetry", 20)]
+    settled = _files(lake)
+    in_bronze("third")
+    assert _files(lake) == settled
+
+
+def test_training_keeps_the_gold_slices_that_it_does_not_bring(spark, lake):
+    outside = [prediction(3 * DAY + step, 0.5, service) for service in ("other", "a") for step in range(5)]
+    training.import_gold(lake, predictions(spark, outside))
+    silver.build_silver(lake, readings(spark, [row for day in range(1, 6) for row in _day(day, "a")]))
+    training.train_baseline(lake)
+    slices = lake.gold.read().groupBy("service_id", "model_run").count()
+    assert sorted(slices.collect()) == [("a", "baseline", 36), ("other", "outside", 5)]
+
+
+def test_a_fold_without_positive_training_rows_is_named(spark, lake):
+    rows = readings(spark, _day(1, "a", y_label_15min=False) + _day(15, "a"))
+    with pytest.raises(ValueError, match="fold 1, .* both classes"):
+        backtest.backtest(lake, silver.silver_rows(rows, lake.settings))
+
+
 @pytest.mark.parametrize(("min_gain", "promoted"), [(0.0, True), (0.9, False)])
 def test_retraining_uses_the_newest_days_and_republishes_gold_if_it_wins(spark, lake, monkeypatch, min_gain, promoted):
     plan = RetrainSettings(train_days=4, min_gain=min_gain)

@@ -6,10 +6,13 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml import PipelineModel
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import RandomForestRegressor
 
-from forewarn.models import boosted, shapley
+from forewarn.models import shapley
+from forewarn.models.boosted import BoostedModel
+from forewarn.models.boosting import best_stage, fit_boosted
 from forewarn.models.logistic import fit_logistic
 from forewarn.models.reasons import alert_reasons
 from forewarn.models.store import load_model, save_model
@@ -56,7 +59,7 @@ def logistic(train):
 
 @pytest.fixture(scope="module")
 def boosting(train, val):
-    return boosted.fit_boosted(train[0], val[0], INPUTS, BOOSTING)
+    return fit_boosted(train[0], val[0], INPUTS, BOOSTING)
 
 
 @pytest.fixture(scope="module")
@@ -93,14 +96,41 @@ def test_training_needs_both_classes_and_a_positive_to_stop_on(train):
     with pytest.raises(ValueError, match="both classes"):
         fit_logistic(rows.where(LABEL), INPUTS, LogisticSettings())
     with pytest.raises(ValueError, match="positive validation row"):
-        boosted.fit_boosted(rows, rows.where(f"not {LABEL}"), INPUTS, BOOSTING)
+        fit_boosted(rows, rows.where(f"not {LABEL}"), INPUTS, BOOSTING)
 
 
-def test_extracted_trees_score_as_spark_does(spark, train):
+def test_extracted_trees_score_as_spark_does(train):
     rows = train[0].selectExpr("*", f"int({LABEL}) label").withColumn("features", array_to_vector(input_values(INPUTS)))
-    fitted = GBTClassifier(maxIter=3, maxDepth=4).fit(rows)
-    expected = fitted.transform(rows).select("record_id", vector_to_array("probability")[1].alias("score"))
-    assert_same_rows(boosted.from_spark(spark, fitted, INPUTS).score(rows).select("record_id", "score"), expected)
+    fitted = RandomForestRegressor(numTrees=3, maxDepth=4).fit(rows)
+    expected = fitted.transform(rows).selectExpr("record_id", "1 / (1 + exp(-6 * prediction)) as score")
+    model = BoostedModel.joined([BoostedModel.from_spark(fitted, INPUTS)] * 2)
+    assert_same_rows(model.score(rows).select("record_id", "score"), expected)
+
+
+@pytest.mark.parametrize(("trees_per_pass", "tolerance"), [(1, 1e-9), (3, 1e-3)])
+def test_each_tree_is_grown_once_and_steps_on_from_the_trees_before(train, monkeypatch, trees_per_pass, tolerance):
+    (rows, matrix, labels), fit, fits = train, RandomForestRegressor.fit, []
+    monkeypatch.setattr(RandomForestRegressor, "fit", lambda *arguments: fits.append(1) or fit(*arguments))
+    monkeypatch.setattr("forewarn.models.boosting.best_stage", lambda quality, patience: len(quality))
+    settings = BoostingSettings(max_depth=3, max_trees=3 * trees_per_pass, patience=4, trees_per_pass=trees_per_pass)
+    model = fit_boosted(rows, rows, INPUTS, settings).model
+    assert (len(fits), len(model.roots)) == (3, settings.max_trees)
+
+    margins, weights = np.zeros(len(labels)), np.where(labels, (~labels).sum() / labels.sum(), 1)
+    for leaves in model.leaves(matrix):
+        chance = 1 / (1 + np.exp(-margins))
+        for leaf in set(leaves):
+            own = weights * (leaves == leaf)
+            step = own @ (labels - chance) / (own @ (chance * (1 - chance)) + settings.leaf_penalty)
+            assert model.value[leaf] == pytest.approx(settings.learning_rate * step, abs=tolerance)
+            assert model.cover[leaf] == (leaves == leaf).sum()
+        margins += model.value[leaves]
+    assert set(model.cover[model.roots]) == {len(labels)}
+
+
+def test_the_trees_do_not_depend_on_how_the_rows_are_partitioned(train, val, trees):
+    again = fit_boosted(train[0].repartition(5), val[0].coalesce(1), INPUTS, BOOSTING).model
+    np.testing.assert_allclose(_scores(again, val[0]), _scores(trees, val[0]))
 
 
 def test_boosting_keeps_the_best_stage_of_an_exact_curve(val, boosting):
@@ -117,7 +147,7 @@ def test_boosting_keeps_the_best_stage_of_an_exact_curve(val, boosting):
 @given(st.lists(st.integers(0, 6), min_size=1, max_size=25), st.integers(1, 5))
 def test_the_best_stage_is_the_first_that_outlasts_the_patience(quality, patience):
     expected = next(i for i, value in enumerate(quality) if value == max(quality[: i + patience + 1]))
-    assert boosted.best_stage(quality, patience) == expected + 1
+    assert best_stage(quality, patience) == expected + 1
 
 
 def test_shapley_values_equal_the_sum_over_all_coalitions(val, trees):
@@ -174,3 +204,16 @@ def test_the_newest_saved_version_scores_as_before(spark, request, tmp_path, val
     assert (_scores(loaded, rows.select(*reversed(rows.columns))) == _scores(model, rows)).all()
     with pytest.raises(MissingColumnsError, match="noise"):
         loaded.score(rows.drop("noise"))
+
+
+@pytest.mark.parametrize("kind", ["logistic", "trees"])
+def test_plain_spark_loads_the_saved_pipeline_and_gets_the_same_scores(spark, request, tmp_path, val, kind):
+    model, rows = request.getfixturevalue(kind), val[0]
+    scores = _scores(model, rows)
+    save_model(spark, replace(model, threshold=scores[7]), str(tmp_path))
+    pipeline = PipelineModel.load(str(tmp_path / "version=1" / "pipeline"))
+    assert {type(stage).__module__ for stage in pipeline.stages} == {"pyspark.ml.feature"}
+    found = pipeline.transform(rows).orderBy("record_id").toPandas()
+    assert list(found.columns) == [*rows.columns, "score", "threshold", "is_hit"]
+    assert list(found.score) == list(scores) and set(found.threshold) == {scores[7]}
+    assert list(found.is_hit) == list(scores >= scores[7])
