@@ -12,6 +12,9 @@ from forewarn.operators.segments import Segments
 
 BYTES_PER_MINUTE_AT_ONE_MB_S = 60_000_000
 
+_SERVICE_MINUTE = ("service_id", "minute_ts")
+_TALLIED = ("status_code", "bytes_in", "bytes_out")
+
 
 def _valid_latency() -> Column:
     return F.expr("if(latency_ms >= 0 and not isnan(latency_ms), latency_ms, null)").alias("latency_ms")
@@ -23,26 +26,47 @@ def minute_rollup(requests: DataFrame) -> DataFrame:
     Copies of a request count once. Any status outside 400-599 counts as a success. The percentiles come from
     ranking, so even a minute with millions of requests is never held in memory.
     """
-    needed = requests.where(has_key()).select(
-        "request_id",
-        "service_id",
-        floor_to("ts", MINUTE).alias("minute_ts"),
-        "status_code",
-        _valid_latency(),
-        "bytes_in",
-        "bytes_out",
-    )
-    segments = Segments.plan(needed, ["service_id", "minute_ts"], ["latency_ms", "request_id"])
-    ranked = with_ranks(needed.distinct(), segments, F.col("latency_ms").isNotNull().cast("long"))
+    needed = requests.where(has_key()).select("request_id", "service_id", _minute("ts"), _valid_latency(), *_TALLIED)
+    segments = Segments.plan(needed, _SERVICE_MINUTE, ["latency_ms", "request_id"])
+    return _rolled_up(needed.distinct().withColumns(_amounts()), segments)
+
+
+def latency_tallies(requests: DataFrame) -> DataFrame:
+    """Distinct requests added up per service, minute and latency. This also works on a stream with a watermark.
+
+    The latency is part of the key, so a busy service's tallies spread over all tasks.
+    """
+    keys = F.window("ts", "1 minute"), "service_id", _valid_latency()
+    tallies = requests.groupBy(*keys).agg(*(F.sum(amount).alias(name) for name, amount in _amounts().items()))
+    return tallies.select("service_id", _minute("window.start"), "latency_ms", *_amounts())
+
+
+def rollup_of_tallies(tallies: DataFrame) -> DataFrame:
+    """The rows of `minute_rollup`, from the `latency_tallies` of whole minutes."""
+    return _rolled_up(tallies, Segments.plan(tallies, _SERVICE_MINUTE, ["latency_ms"]))
+
+
+def _minute(ts: str) -> Column:
+    return floor_to(ts, MINUTE).alias("minute_ts")
+
+
+def _amounts() -> dict[str, Column]:
+    """What one request adds to its minute."""
+    status = F.col("status_code")
+    return {
+        "requests": F.lit(1),
+        "client_errors": F.when(status.between(400, 499), 1).otherwise(0),
+        "server_errors": F.when(status.between(500, 599), 1).otherwise(0),
+        **{name: F.coalesce(F.col(name).cast("double"), F.lit(0.0)) for name in ("bytes_in", "bytes_out")},
+    }
 
-    def throughput(name):
-        return F.coalesce(F.sum(F.col(name).cast("double")), F.lit(0.0)) / BYTES_PER_MINUTE_AT_ONE_MB_S
 
-    count = F.count("*")
-    client_errors = F.count_if(F.col("status_code").between(400, 499))
-    server_errors = F.count_if(F.col("status_code").between(500, 599))
+def _rolled_up(amounts: DataFrame, segments: Segments) -> DataFrame:
+    timed = F.when(F.col("latency_ms").isNotNull(), F.col("requests")).otherwise(0)
+    count, client_errors, server_errors = map(F.sum, ("requests", "client_errors", "server_errors"))
     errors = client_errors + server_errors
-    return ranked.groupBy("service_id", "minute_ts").agg(
+    minutes = with_ranks(amounts, segments, timed).groupBy(*_SERVICE_MINUTE)
+    return minutes.agg(
         count.alias("request_count"),
         (count - errors).alias("status_2xx"),
         client_errors.alias("status_4xx"),
@@ -51,8 +75,8 @@ def minute_rollup(requests: DataFrame) -> DataFrame:
         (errors / count).alias("error_rate"),
         quantile("latency_ms", Fraction(50, 100)).alias("latency_p50_ms"),
         quantile("latency_ms", Fraction(95, 100)).alias("latency_p95_ms"),
-        throughput("bytes_in").alias("net_in_mb_s"),
-        throughput("bytes_out").alias("net_out_mb_s"),
+        (F.sum("bytes_in") / BYTES_PER_MINUTE_AT_ONE_MB_S).alias("net_in_mb_s"),
+        (F.sum("bytes_out") / BYTES_PER_MINUTE_AT_ONE_MB_S).alias("net_out_mb_s"),
     )
 
 

@@ -1,17 +1,32 @@
 """A feed: a folder in which a collector drops Parquet files in order of arrival, read as a stream."""
 
+import re
+import time
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from forewarn.functions.clock import MINUTE
 from forewarn.schemas import Schema, conform, ddl
 from forewarn.settings import StreamSettings
+from forewarn.sources import files
+from forewarn.sources.tables import parquet_writer
 
 # Keeps the watermark strictly behind every on-time row.
 _MARGIN_MIN = 1
 
+# Files are sized for rows that take at most this much room in Parquet.
+_MAX_ROW_BYTES = 128
+
+
+def _task_and_number(file_name: str) -> list[int]:
+    return list(map(int, re.match(r"part-(\d+)-.*c(\d+)\.", file_name).groups()))
+
+
+def _watermark_delay(settings: StreamSettings) -> str:
+    return f"{settings.lateness_min + _MARGIN_MIN} minutes"
+
 
 def _is_punctual(settings: StreamSettings) -> Column:
     delay = F.unix_micros("received_at") - F.unix_micros("ts")
@@ -24,21 +39,38 @@ class Feed:
 
     A row without an id is a heartbeat. It carries only `received_at` and says that nothing more will arrive before
     that time. Without heartbeats, the results for the last minutes before a quiet spell would wait for more data.
+
+    A micro-batch takes the oldest files that it has not seen, up to `batch_bytes` but at least one.
     """
 
     spark: SparkSession
     path: str
     schema: Schema
+    batch_bytes: int = StreamSettings.batch_bytes
 
     def deliver(self, rows: DataFrame, quiet_until: Column | None = None) -> None:
-        """Add rows to the feed, followed by a heartbeat if `quiet_until` gives its time.
-
-        The files of one delivery appear in no particular order, so deliver long stretches while the job is stopped.
-        """
-        conform(rows, self.schema).write.mode("append").parquet(self.path)
+        """Add rows to the feed as a collector would, followed by a heartbeat if `quiet_until` gives its time."""
+        with files.staging_folder(self.spark, f"{self.path}/_incoming") as folder:
+            self.writer(conform(rows, self.schema)).parquet(folder)
+            self.admit(folder)
         if quiet_until is not None:
             self.deliver(self.spark.range(1, numPartitions=1).select(quiet_until.alias("received_at")))
 
+    def writer(self, rows: DataFrame, *folders: str) -> DataFrameWriter:
+        """A writer of files that are well under a batch in size, and whose names follow the order of arrival."""
+        ordered = rows.repartitionByRange("received_at").sortWithinPartitions(*folders, "received_at")
+        file_rows = max(1, self.batch_bytes // _MAX_ROW_BYTES)
+        return parquet_writer(ordered, *folders).mode("append").option("maxRecordsPerFile", file_rows)
+
+    def admit(self, folder: str) -> None:
+        """Move the files of a `writer` into the feed. Spark takes files by their age, so each gets a later time."""
+        files.make_folder(self.spark, self.path)
+        names, millis = (name for name in files.children(self.spark, folder) if name.startswith("part-")), 0
+        for name in sorted(names, key=_task_and_number):
+            millis = max(millis + 1, time.time_ns() // 1_000_000)
+            files.set_modified(self.spark, f"{folder}/{name}", millis)
+            files.move(self.spark, f"{folder}/{name}", f"{self.path}/{millis}-{name}")
+
     def rows(self) -> DataFrame:
         """The stream of all rows, however late."""
         return self._read().where(~self._is_heartbeat())
@@ -60,12 +92,22 @@ class Feed:
         tick = {id_column: F.lit(None).cast("long"), "ts": F.col("received_at"), "service_id": F.lit("")}
         rows = arrivals.withColumns({name: F.when(counts, F.col(name)).otherwise(tick[name]) for name in tick})
         # Of two watermarks Spark takes the lower, which is always that of the ticks.
-        clock = arrivals.withColumns(tick).withWatermark("ts", f"{settings.lateness_min + _MARGIN_MIN} minutes")
+        clock = arrivals.withColumns(tick).withWatermark("ts", _watermark_delay(settings))
         clocked = clock.union(rows.withWatermark("ts", "0 minutes"))
         return clocked.where(F.when(~self._is_heartbeat(), F.col("ts")).isNotNull())
 
+    def with_arrival_watermark(self, punctual: DataFrame, settings: StreamSettings) -> DataFrame:
+        """Give some punctual rows a watermark on `received_at`, which all of the feed's arrivals advance.
+
+        No punctual row that is still to come has a `ts` before this watermark.
+        """
+        ticked = punctual.unionByName(self._read().select("received_at"), allowMissingColumns=True)
+        clocked = ticked.withWatermark("received_at", _watermark_delay(settings))
+        return clocked.where(F.when(F.col("service_id").isNotNull(), F.col("received_at")).isNotNull())
+
     def _read(self) -> DataFrame:
-        return self.spark.readStream.schema(ddl(self.schema)).parquet(self.path)
+        reader = self.spark.readStream.schema(ddl(self.schema)).option("maxBytesPerTrigger", self.batch_bytes)
+        return reader.parquet(self.path)
 
     def _is_heartbeat(self) -> Column:
         return F.col(next(iter(self.schema))).isNull()

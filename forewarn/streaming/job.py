@@ -1,5 +1,6 @@
 """What all live jobs share: a folder, a checkpoint, and outputs that are safe to write twice."""
 
+import threading
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from typing import ClassVar
@@ -13,6 +14,18 @@ from forewarn.sources import files
 from forewarn.sources.lake import Lake
 from forewarn.streaming.feed import Feed
 
+# A stream copies the session's options as it starts, so jobs on one session must not start at the same moment.
+STARTING = threading.RLock()
+
+# State lies in RocksDB on the executors' disks, within a fixed amount of memory. A batch uploads only its changes.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class LiveJob(ABC):
@@ -45,7 +58,9 @@ class LiveJob(ABC):
         if self.lake.spark.conf.get("spark.sql.streaming.multipleWatermarkPolicy") != "min":
             raise ValueError("live jobs need spark.sql.streaming.multipleWatermarkPolicy=min, or they would drop rows")
         writer = self.stream().writeStream.outputMode(self.output_mode).foreachBatch(self._on_batch)
-        return writer.option("checkpointLocation", self.path("checkpoint")).trigger(**trigger).start()
+        options = _STATE_ON_DISK if self.lake.settings.stream.state_on_disk else {}
+        with STARTING, session_options(self.lake.spark, options):
+            return writer.option("checkpointLocation", self.path("checkpoint")).trigger(**trigger).start()
 
     def catch_up(self) -> None:
         """Process everything that has arrived, then stop."""

@@ -1,7 +1,6 @@
 """Running a live job over stored history, to backfill its tables or to see what it would have done."""
 
 import math
-import threading
 from dataclasses import dataclass
 from functools import reduce
 from typing import Self
@@ -12,14 +11,9 @@ from pyspark.sql import functions as F
 from forewarn.functions.clock import floor_div
 from forewarn.scratch import new_folder
 from forewarn.session import session_options
-from forewarn.sources import files
 from forewarn.sources.lake import Lake
-from forewarn.sources.tables import parquet_writer
 from forewarn.streaming.feed import Feed
-from forewarn.streaming.job import LiveJob
-
-# A stream copies the session's options as it starts, so replays on one session must not start at the same moment.
-_STARTING = threading.Lock()
+from forewarn.streaming.job import STARTING, LiveJob
 
 # Every state partition is committed in every micro-batch and holds its share of a delivery in the meantime.
 # These are the fewest rows of history that earn a partition, and the most it should take from one delivery.
@@ -41,7 +35,8 @@ class Replay:
     @classmethod
     def of(cls, lake: Lake, *tables: DataFrame) -> Self:
         """Prepare a replay, with an empty feed for each table."""
-        feeds = tuple(Feed(lake.spark, new_folder(lake.spark, "feed"), dict(table.dtypes)) for table in tables)
+        spark, limit = lake.spark, lake.settings.stream.batch_bytes
+        feeds = tuple(Feed(spark, new_folder(spark, "feed"), dict(table.dtypes), limit) for table in tables)
         return cls(lake, tables, feeds)
 
     def run(self, job: LiveJob, min_deliveries: int = 3) -> None:
@@ -53,7 +48,7 @@ class Replay:
         spark, arrival = self.lake.spark, F.unix_micros("received_at")
         times = reduce(DataFrame.union, [table.select("received_at") for table in self.tables])
         rows, first, last = (value or 0 for value in times.agg(F.count("*"), F.min(arrival), F.max(arrival)).first())
-        with _STARTING:
+        with STARTING:
             available = int(spark.conf.get("spark.sql.shuffle.partitions"))
         partitions = min(available, rows // _MIN_PARTITION_ROWS + 2)
         deliveries = max(min_deliveries, math.ceil(rows / (partitions * _MAX_PARTITION_ROWS)))
@@ -61,23 +56,17 @@ class Replay:
         number = F.least(floor_div(arrival - first, (last - first) // deliveries + 1), F.lit(deliveries - 1))
         closing = spark.range(1, numPartitions=1).select(F.timestamp_micros(F.lit(_END_OF_TIME)).alias("received_at"))
         waiting = [new_folder(spark, "deliveries") for _ in self.tables]
-        for table, folder in zip(self.tables, waiting, strict=True):
+        for table, feed, folder in zip(self.tables, self.feeds, waiting, strict=True):
             closed = table.unionByName(closing, allowMissingColumns=True)
-            parquet_writer(closed.withColumn("delivery", number), "delivery").mode("append").parquet(folder)
+            feed.writer(closed.withColumn("delivery", number), "delivery").parquet(folder)
 
         for delivery in range(deliveries):
             for feed, folder in zip(self.feeds, waiting, strict=True):
-                _hand_over(f"{folder}/delivery={delivery}", feed, delivery)
+                feed.admit(f"{folder}/delivery={delivery}")
             options = {
                 "spark.sql.shuffle.partitions": str(partitions),
                 "spark.sql.streaming.noDataMicroBatches.enabled": str(delivery == deliveries - 1),
             }
-            with _STARTING, session_options(spark, options):
+            with STARTING, session_options(spark, options):
                 query = job.start(availableNow=True)
             query.awaitTermination()
-
-
-def _hand_over(folder: str, feed: Feed, delivery: int) -> None:
-    files.mark(feed.spark, f"{feed.path}/_delivery_{delivery}")
-    for name in files.children(feed.spark, folder):
-        files.move(feed.spark, f"{folder}/{name}", f"{feed.path}/{delivery}-{name}")
