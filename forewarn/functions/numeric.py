@@ -1,7 +1,7 @@
 """Arithmetic that treats null and NaN alike and never divides by zero."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -35,9 +35,18 @@ def double_array(values: Sequence[float]) -> Column:
 
 def count_at_most(ascending: Column, length: int, value: Column) -> Column:
     """How many elements of a sorted array of known length are at most `value`, by binary search."""
+    return _count_leading(ascending, length, lambda element: element <= value)
+
+
+def count_below(ascending: Column, length: int, value: Column, or_equal: Column) -> Column:
+    """As `count_at_most`, but elements equal to `value` count only where `or_equal` holds."""
+    return _count_leading(ascending, length, lambda element: (element < value) | (or_equal & (element == value)))
+
+
+def _count_leading(array: Column, length: int, holds: Callable[[Column], Column]) -> Column:
     steps = F.array(*[F.lit(1 << power) for power in reversed(range(max(length, 1).bit_length()))])
     return F.aggregate(
         steps,
         F.lit(0),
-        lambda found, step: F.when(F.get(ascending, found + step - 1) <= value, found + step).otherwise(found),
+        lambda found, step: F.when(holds(F.get(array, found + step - 1)), found + step).otherwise(found),
     )

@@ -25,6 +25,14 @@ def drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.report_drift(lake_with_silver(spark, data_dir), inputs.predictions(spark, data_dir))
 
 
+def drift_from_stored_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile silver by date; then, from the profiles alone, compare each date's features with the five days before."""
+    lake = lake_with_silver(spark, data_dir)
+    monitoring.profile_silver(lake)
+    monitoring.report_profile_drift(lake)
+    return lake.read_report("profile_drift", "deciles")
+
+
 def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far each model run's scores moved from the validation to the test days."""
     earlier, challenger = (
