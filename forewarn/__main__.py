@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from forewarn import schemas
 from forewarn.models.store import load_model
-from forewarn.plans import ingest, training, workflow
+from forewarn.plans import ingest, training, validation, workflow
 from forewarn.session import start_session
 from forewarn.settings import Settings
 from forewarn.sources import inputs
@@ -22,6 +22,7 @@ from forewarn.streaming.scoring import FeatureJob, ModelScoring, RollingFeatures
 # Each kind of delivery, with its reader and the job that takes it in.
 DELIVERIES = {
     "telemetry": (inputs.telemetry, ingest.land),
+    "raw-files": (inputs.raw_files, ingest.land),
     "service-folders": (inputs.service_folders, ingest.land),
     "unlabelled": (inputs.telemetry, ingest.label_and_land),
     "uploads": (inputs.upload_lines, ingest.ingest_uploads),
@@ -65,6 +66,9 @@ def _parser() -> argparse.ArgumentParser:
     take_in.add_argument("kind", choices=DELIVERIES)
     take_in.add_argument("data_dir", help="folder that holds the delivered tables")
 
+    in_place = commands.add_parser("validate", help="validate exporters' Parquet files without copying them to raw")
+    in_place.add_argument("folder", help="folder that holds the files, at any depth")
+
     for name, stages in RUNS.items():
         run = commands.add_parser(name, help=f"run {', '.join(stages)}")
         run.add_argument("run_id", help="name of the run; give it again to resume after a stop")
@@ -76,16 +80,18 @@ def _parser() -> argparse.ArgumentParser:
     live.add_argument("job", choices=LIVE_JOBS)
     live.add_argument("feeds_dir", help=f"folder that holds the feeds {', '.join(FEEDS)}")
     live.add_argument("--every", help="trigger interval such as '1 minute'; without it, catch up and stop")
-    live.add_argument("--model", default=training.BOOSTED, help="saved model that model_scoring uses")
+    live.add_argument("--model", help="saved model that model_scoring uses; by default the one that wrote gold")
     live.add_argument("--from-silver", action="store_true", help="let rolling features continue where silver ends")
     return parser
 
 
-def _live_job(lake: Lake, name: str, feeds_dir: str, model: str) -> LiveJob:
+def _live_job(lake: Lake, name: str, feeds_dir: str, model: str | None) -> LiveJob:
     kind, feed_names = LIVE_JOBS[name]
-    feeds = [Feed(lake.spark, f"{feeds_dir}/{feed}", FEEDS[feed]) for feed in feed_names]
+    limit = lake.settings.stream.batch_bytes
+    feeds = [Feed(lake.spark, f"{feeds_dir}/{feed}", FEEDS[feed], limit) for feed in feed_names]
     if kind is ModelScoring:
-        return ModelScoring(lake, *feeds, load_model(lake.spark, lake.model_path(model)))
+        chosen = load_model(lake.spark, lake.model_path(model)) if model else training.model_of_gold(lake)[1]
+        return ModelScoring(lake, *feeds, chosen)
     job = kind(lake, *feeds)
     if kind is DriftMonitor and not job.is_frozen():
         job.freeze(lake.gold.read())
@@ -102,6 +108,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         case "ingest":
             read, take_in = DELIVERIES[args.kind]
             take_in(lake, read(lake.spark, args.data_dir))
+        case "validate":
+            validation.validate_files(lake, args.folder)
         case "run" | "refresh":
             workflow.run(lake, args.run_id, RUNS[args.command])
         case "stage":

@@ -9,7 +9,7 @@ from forewarn.operators.incidents import with_rule_labels
 from forewarn.operators.resends import source
 from forewarn.plans import ingest, validation
 from forewarn.queries.shared import with_destination
-from forewarn.schemas import LABEL, UPLOADED_READING
+from forewarn.schemas import LABEL, UPLOADED_READING, small_table
 from forewarn.settings import IncidentRule, Settings
 from forewarn.sources import inputs
 from forewarn.sources.lake import Lake
@@ -47,6 +47,14 @@ def validate_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("record_id", "utc_date", "service_id", "destination", "reason")
 
 
+def observed_routing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Route the telemetry and then each resent batch, and list what each run counted during its one scan and write."""
+    lake = Lake.scratch(spark)
+    deliveries = [inputs.telemetry(spark, data_dir), *ingest.resent_batches(inputs.telemetry_resends(spark, data_dir))]
+    runs = [{"run_no": run_no, **validation.route(lake, readings)} for run_no, readings in enumerate(deliveries)]
+    return small_table(spark, [list(run.values()) for run in runs], dict.fromkeys(runs[0], "bigint"))
+
+
 def repair_quarantined_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive the error metrics of quarantined readings anew, and show which of them return to bronze."""
     lake = Lake.scratch(spark)

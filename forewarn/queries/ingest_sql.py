@@ -41,6 +41,14 @@ select record_id, {utc_date()} as utc_date, service_id, {_DESTINATION}, reason
 from (select *, {REASON} as reason from telemetry)
 """
 
+OBSERVED_ROUTING_COUNTS = f"""
+with runs as (
+    select 0 as run_no, count(*) as rows_total, count({REASON}) as rows_bad from telemetry
+    union all
+    select row_number() over (order by batch_no), count(*), count({REASON}) from telemetry_resends group by batch_no)
+select *, rows_total - rows_bad as rows_good, 0 as rows_incomplete from runs
+"""
+
 REPAIR_QUARANTINED_ROWS = f"""
 with rejected as (select * from (select *, {REASON} as old_reason from telemetry) where old_reason is not null)
 select record_id, status_2xx, error_count, error_rate, old_reason, {REASON} as new_reason,

@@ -1,16 +1,17 @@
 """The live jobs, replayed over stored tables in order of arrival. Each returns what its job stored in the end."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forewarn.models.store import load_model, save_model
 from forewarn.operators.splits import Calendar
-from forewarn.plans import ingest, silver, workflow
+from forewarn.plans import compaction, ingest, silver, workflow
 from forewarn.plans.training import BASELINE, BOOSTED, fit_baseline, train_boosted
 from forewarn.queries.features import SHOWN_FEATURES
 from forewarn.queries.shared import SETTINGS, scratch_silver, with_destination
-from forewarn.schemas import LABEL
-from forewarn.settings import AlertSettings, Settings
+from forewarn.schemas import LABEL, SOURCE
+from forewarn.session import estimated_bytes
+from forewarn.settings import AlertSettings, Settings, StreamSettings
 from forewarn.sources import inputs
 from forewarn.sources.lake import Lake
 from forewarn.streaming.alerting import BudgetedAlerts, CooldownAlerts, PredictionOutcomes
@@ -42,6 +43,33 @@ def stream_request_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.minutes.read().drop("net_in_mb_s", "net_out_mb_s", "utc_date")
 
 
+def stream_request_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let all requests pile up, as in an outage, and roll them up in micro-batches of at most a third of them."""
+    requests = inputs.request_log(spark, data_dir)
+    limit = min(SETTINGS.stream.batch_bytes, estimated_bytes(requests) // 3 + 1)
+    replay = Replay.of(Lake.scratch(spark, Settings(stream=StreamSettings(batch_bytes=limit))), requests)
+    job = RequestRollup(replay.lake, *replay.feeds)
+    replay.run(job, min_deliveries=1)
+    return job.minutes.read().drop("utc_date")
+
+
+def compact_streamed_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Route the telemetry live and compact its bronze; show each reading with its date's file and its place there."""
+    stored = _compacted(spark, data_dir).compacted_bronze.read()
+    placed = stored.selectExpr("*", "_metadata.file_name as file", "_metadata.row_index as file_row")
+    file_no = F.row_number().over(Window.partitionBy("utc_date").orderBy("file"))
+    # The settings bound the files of a date.
+    numbered = F.broadcast(placed.select("utc_date", "file").distinct().withColumn("file_no", file_no))
+    return placed.join(numbered, ["utc_date", "file"]).select("record_id", *SOURCE, "file_no", "file_row")
+
+
+def silver_from_compacted_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build silver from compacted streamed bronze, whose buckets spare the rolling features their shuffle."""
+    lake = _compacted(spark, data_dir)
+    compaction.build_silver_from_compacted(lake)
+    return lake.silver.read().drop("batch_no", "source", "run_no", "utc_date")
+
+
 def stream_service_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a live table of each service's newest reading and health."""
     return _replayed(ServiceStatus, inputs.telemetry(spark, data_dir)).status.read_so_far()
@@ -125,6 +153,12 @@ def all_sources_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.silver.read().select(*key, "service_id", "ts", "day_idx", "split", LABEL, *SHOWN_FEATURES)
 
 
+def _compacted(spark: SparkSession, data_dir: str) -> Lake:
+    lake = _replayed(ContractRouting, inputs.telemetry(spark, data_dir)).lake
+    compaction.compact_streamed_bronze(lake)
+    return lake
+
+
 def _scores_and_alerts(job: ModelScoring) -> DataFrame:
     fired = job.alerts.read().select("prediction_id", F.lit(True).alias("fired"))
     scores = job.scores.read().join(fired, "prediction_id", "left").fillna({"fired": False})

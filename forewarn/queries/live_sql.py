@@ -1,6 +1,7 @@
 """What the live jobs have stored once their feeds are closed, in DuckDB SQL."""
 
 from forewarn.queries.features import SHOWN_FEATURES
+from forewarn.queries.features_sql import BUILD_SILVER_FEATURES
 from forewarn.queries.ingest_sql import INGEST_UPLOADS, UPSERT_SERVICE_MINUTES, VALIDATE_TO_BRONZE, request_minutes
 from forewarn.queries.labels_sql import EPISODES
 from forewarn.queries.shared_sql import (
@@ -28,9 +29,11 @@ _HITS = f"select * from scored where score >= 0.976 and {ON_TIME}"
 
 STREAM_CONTRACT_ROUTING = f"select * exclude (service_id) from ({VALIDATE_TO_BRONZE})"
 
-STREAM_REQUEST_ROLLUP = f"""
-select * exclude (net_in_mb_s, net_out_mb_s) from ({request_minutes(f"{HAS_KEY} and {ON_TIME}")})
-"""
+SILVER_FROM_COMPACTED_BRONZE = BUILD_SILVER_FEATURES
+
+STREAM_REQUEST_BACKLOG = request_minutes(f"{HAS_KEY} and {ON_TIME}")
+
+STREAM_REQUEST_ROLLUP = f"select * exclude (net_in_mb_s, net_out_mb_s) from ({STREAM_REQUEST_BACKLOG})"
 
 STREAM_SERVICE_STATUS = f"""
 with {KEYED}

@@ -1,9 +1,17 @@
 """How complete and trustworthy the telemetry is."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from forewarn.operators import minutes, quality
+from forewarn.plans import ingest, workflow
+from forewarn.schemas import conform
+from forewarn.scratch import checkpointed
 from forewarn.sources import inputs
+from forewarn.sources.lake import Lake
+
+_FIGURE = {"measure": "string", "subject": "string", "utc_date": "date", "figure": "double"}
 
 
 def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,3 +62,27 @@ def unscored_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_daily_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many services and service-minutes reported each day and overall, as a cheap volume check."""
     return quality.estimated_cardinality(inputs.keyed_telemetry(spark, data_dir))
+
+
+def refresh_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land and validate the telemetry and then each resent batch, and list the stored report after each such run."""
+    lake, editions = Lake.scratch(spark), []
+    deliveries = [inputs.telemetry(spark, data_dir), *ingest.resent_batches(inputs.telemetry_resends(spark, data_dir))]
+    for run_no, readings in enumerate(deliveries):
+        ingest.land(lake, readings)
+        workflow.run(lake, f"run-{run_no}", ["validate"])
+        editions.append(checkpointed(_report_figures(lake).selectExpr(f"{run_no} as run_no", "*")))
+    return reduce(DataFrame.union, editions)
+
+
+def _report_figures(lake: Lake) -> DataFrame:
+    names = "totals", "reasons", "continuity", "top_services"
+    totals, reasons, continuity, services = (lake.read_report("quality", name) for name in names)
+    continuity = continuity.withColumnRenamed("service_id", "subject")
+    parts = (
+        totals.unpivot([], totals.columns, "measure", "figure"),
+        reasons.selectExpr("'reason_rows' as measure", "reason as subject", "row_count as figure"),
+        continuity.unpivot(["subject", "utc_date"], ["gaps", "duplicates"], "measure", "figure"),
+        services.selectExpr("'top_service_incidents' as measure", "service_id as subject", "incident_starts as figure"),
+    )
+    return reduce(DataFrame.union, (conform(part, _FIGURE) for part in parts))

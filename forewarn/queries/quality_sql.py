@@ -89,3 +89,38 @@ attempts as (select service_id, date_trunc('minute', ts) as minute_ts, predictio
 select service_id, minute_ts, if(count(prediction_id) = 0, 'no_row', 'no_score') as cause, telemetry_rows
 from reported left join attempts using (service_id, minute_ts) group by all having count({known("score")}) = 0
 """
+
+REFRESH_QUALITY_REPORT = f"""
+with delivered as (
+    select 0 as run, * from telemetry
+    union all by name select dense_rank() over (order by batch_no) as run, * from telemetry_resends),
+runs as (select 0 as run_no union select run::int from delivered),
+raw as (
+    select *, {REASON} as reason, {utc_date()} as utc_date from runs join delivered on run <= run_no
+    qualify not ({HAS_KEY}) or run = max(run) over (partition by run_no, service_id, utc_date)),
+good as (select * from raw where reason is null),
+totals as (
+    select run_no, (select count(*) from raw where raw.run_no = runs.run_no)::double as rows_total,
+           count(record_id)::double as rows_good, count(distinct service_id)::double as service_count,
+           (count(*) filter (incident_start))::double as incident_starts,
+           coalesce(avg(y_label_15min::int), 0) as label_prevalence
+    from runs left join good using (run_no) group by run_no),
+steps as (
+    select *, epoch_us(ts) - lag(epoch_us(ts)) over (partition by run_no, service_id, utc_date order by ts) as step
+    from raw where {HAS_KEY}),
+continuity as (
+    select run_no, service_id as subject, utc_date, count(*) filter (step != {MINUTE_US}) as gaps,
+           count(*) filter (step = 0) as duplicates
+    from steps group by all having gaps > 0)
+from (unpivot (select *, rows_total - rows_good as rows_bad from totals)
+      on columns(* exclude run_no) into name measure value figure)
+union all by name
+from (unpivot continuity on gaps, duplicates into name measure value figure)
+union all by name
+select run_no, 'reason_rows' as measure, subject, count(*) as figure
+from (select run_no, unnest(string_split(reason, ';')) as subject from raw) group by all
+union all by name
+select *, 'top_service_incidents' as measure
+from (select run_no, service_id as subject, count(*) filter (incident_start) as figure from good group by all)
+qualify row_number() over (partition by run_no order by figure desc, subject) <= 10
+"""

@@ -10,17 +10,25 @@ from forewarn.functions.checks import is_good
 from forewarn.functions.numeric import present
 from forewarn.models.logistic import fit_logistic
 from forewarn.models.reasons import alert_reasons
-from forewarn.models.store import save_model
+from forewarn.models.store import load_pipeline, save_model
 from forewarn.operators.cooldown import Policy
+from forewarn.operators.joins import with_keys
 from forewarn.operators.splits import in_split
-from forewarn.plans import backtest, feed, ingest, retraining, training, workflow
+from forewarn.plans import backtest, feed, ingest, retraining, selection, training, workflow
 from forewarn.queries.shared import SETTINGS, lake_with_silver, scratch_silver
-from forewarn.schemas import LABEL
+from forewarn.schemas import LABEL, conform
 from forewarn.sources import inputs
 from forewarn.sources.changes import SLICE
 from forewarn.sources.lake import Lake
 from forewarn.sources.tables import Table
 
+_HELD_OUT_ROW = ("record_id", "service_id", "ts", "split", LABEL)
+
+
+def _beside_gold(lake: Lake, rows: DataFrame) -> DataFrame:
+    gold = lake.gold.read().selectExpr("prediction_id as record_id", "score as gold_score")
+    return rows.join(gold, "record_id", "left").select(*rows.columns, "gold_score")
+
 
 def _stored_scores(table: Table) -> DataFrame:
     record_id = F.col("prediction_id").alias("record_id")
@@ -60,6 +68,23 @@ def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored_scores(lake.score_history).drop("env")
 
 
+def score_with_ml_pipeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deploy the baseline, and apply its saved Spark ML pipeline to the held-out days, beside the scores in gold."""
+    lake = lake_with_silver(spark, data_dir)
+    training.train_baseline(lake)
+    pipeline = load_pipeline(spark, lake.model_path(training.BASELINE))
+    scored = pipeline.transform(in_split(lake.silver.read(), "val", "test"))
+    return _beside_gold(lake, scored.select(*_HELD_OUT_ROW, "score", "threshold", "is_hit"))
+
+
+def select_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let three models compete on the validation days; list each one's scores, beside those of the winner in gold."""
+    lake = lake_with_silver(spark, data_dir)
+    scores = selection.select_model(lake).withColumnRenamed("prediction_id", "record_id")
+    figures = "score", "val_average_precision", "threshold", "chosen"
+    return _beside_gold(lake, scores.select("candidate", *_HELD_OUT_ROW, *figures))
+
+
 def overwrite_gold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a later model run over gold and show which run each service-day then holds."""
     lake = Lake.scratch(spark)
@@ -116,16 +141,15 @@ def refresh_corrected_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     ingest.apply_resends(lake, inputs.telemetry_resends(spark, data_dir))
     workflow.run(lake, "refresh", workflow.REFRESH)
 
-    layers = ("raw", "bronze", "quarantine", "silver", "gold")
-    measures = {"raw": is_good().cast("double"), "silver": F.col("latency_p95_ms_mean_60m").cast("double")}
-    parts = (getattr(lake, name).read().select(*SLICE, F.lit(name), measures.get(name, F.lit(0.0))) for name in layers)
-    rows = reduce(DataFrame.union, parts).toDF(*SLICE, "layer", "measure")
-    counts = {name: F.count_if(F.col("layer") == name) for name in layers}
-    sums = {name: F.coalesce(F.sum(F.when(F.col("layer") == name, F.col("measure"))), F.lit(0.0)) for name in measures}
-    return rows.groupBy(*SLICE).agg(
-        *(count.alias(f"{name}_rows") for name, count in counts.items()),
-        (counts["bronze"] - sums["raw"].cast("long")).alias("recovered"),
-        sums["silver"].alias("latency_feature_sum"),
+    layers = {f"{name}_rows": getattr(lake, name).read() for name in ("raw", "bronze", "quarantine", "silver", "gold")}
+    bad_as_delivered = lake.raw.read().where(~is_good().eqNullSafe(True))
+    layers["recovered"] = with_keys(lake.bronze.read(), bad_as_delivered, ["batch_no", "record_id"])
+    columns = {"utc_date": "date", "service_id": "string", "latency_p95_ms_mean_60m": "double"}
+    parts = (conform(rows, columns).withColumn("layer", F.lit(name)) for name, rows in layers.items())
+    slices = reduce(DataFrame.union, parts).groupBy(*SLICE)
+    return slices.agg(
+        *(F.count_if(F.col("layer") == name).alias(name) for name in layers),
+        F.coalesce(F.sum("latency_p95_ms_mean_60m"), F.lit(0.0)).alias("latency_feature_sum"),
     )
 
 

@@ -14,10 +14,11 @@ from forewarn.queries.training_sql import CORRECTED_LAKE_COUNTS
 from forewarn.settings import AlertSettings, BoostingSettings, Settings
 from forewarn.sources.lake import Lake
 from tests.compare import assert_same_rows, run_sql
-from tests.rows import calibrated_threshold, fired_one_by_one, roc_auc, values
+from tests.rows import average_precision, calibrated_threshold, fired_one_by_one, roc_auc, values
 
 QUERIES = (
     training.end_to_end_run,
+    training.select_best_model,
     training.refresh_corrected_lake,
     training.retrain_on_drift,
     training.walk_forward_backtest,
@@ -27,6 +28,7 @@ QUERIES = (
     training.tree_alert_reasons,
     training.train_logistic_baseline,
     training.score_with_saved_model,
+    training.score_with_ml_pipeline,
     training.linear_alert_reasons,
     training.boosting_validation_curve,
     training.logistic_coefficients,
@@ -60,6 +62,25 @@ def test_training_twice_gives_the_same_scores(result):
     assert len(result["score_with_saved_model"]) == len(result["build_silver_features"])
 
 
+def test_the_saved_pipeline_gives_the_scores_and_threshold_of_gold(result):
+    scored = result["score_with_ml_pipeline"]
+    val, (threshold,) = scored.query("split == 'val'"), set(scored.threshold)
+    assert len(scored) == len(result["train_logistic_baseline"]) and scored.score.equals(scored.gold_score)
+    assert threshold == calibrated_threshold(val.score, val.y_label_15min)
+
+
+def test_the_candidate_that_is_best_on_validation_writes_gold(result):
+    rows, precision = result["select_best_model"], {}
+    for name, own in rows.groupby("candidate"):
+        val, (precision[name],) = own.query("split == 'val'"), set(own.val_average_precision)
+        assert precision[name] == pytest.approx(average_precision(val.score, val.y_label_15min))
+        assert set(own.threshold) == {calibrated_threshold(val.score, val.y_label_15min)}
+        assert len(own) == len(result["train_logistic_baseline"]) and roc_auc(own.score, own.y_label_15min) >= 0.75
+    chosen = rows.query("chosen")
+    assert len(precision) == 3 and set(chosen.candidate) == {max(precision, key=precision.get)}
+    assert chosen.score.equals(chosen.gold_score)
+
+
 def test_coefficients_come_with_the_scaling_of_all_training_rows(result):
     listed = result["logistic_coefficients"].set_index("feature").drop("intercept")
     train = result["build_silver_features"].query("split == 'train'")[listed.index].astype(float).fillna(0)
