@@ -6,6 +6,7 @@ known 5-grams, or if it has none, its 4-grams, and so on down to single letters.
 The most frequent words and n-grams are broadcast. Any others are reached by joins, so all of them count at any size.
 """
 
+import math
 import unicodedata
 from collections import Counter
 from collections.abc import Iterator
@@ -17,12 +18,13 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forewarn.llm.expressions import matches
 from forewarn.llm.frames import broadcast_if_few, broadcast_model, enclose, release, stored, text_of
 from forewarn.llm.words import Words, ranges, slabs, words_in_parts
+from forewarn.operators.joins import salted_join
 
 UNDETERMINED = "und"
 WHOLE_WORD = 0
@@ -95,15 +97,30 @@ class _Scorer:
         columns = [scores.tolist(), lengths, _lettered(texts), open_words]
         return pa.StructArray.from_arrays(columns, ["scores", "length", "lettered", "open_words"])
 
-    def deciding_grams(self, words: Words) -> Iterator[pa.RecordBatch]:
-        """The n-grams that unseen words may back off to. Once the tables hold one, shorter ones can't matter."""
-        unseen = np.arange(len(words.hashes))
+    def back_off(self, words: Words) -> pa.RecordBatch:
+        """Per unseen word, the widest n-grams that the tables hold: their `width`, number and summed `gains`.
+
+        Shorter ones can't matter. The word's other n-grams of that width and above are its `open_grams`.
+        """
+        count = len(words.hashes)
+        sums, (widths, grams) = np.zeros((count, len(self.languages))), np.zeros((2, count), np.int32)
+        unseen, left = np.arange(count), []
         for width, table in self.tables.items():
             if width != WHOLE_WORD:
                 hashes, of_word = _features(words, unseen, width)
-                columns = [words.hashes[of_word].view(np.int64), np.full(len(hashes), width, np.int32)]
-                yield pa.record_batch([*columns, hashes.view(np.int64)], ["word", "width", "feature"])
-                unseen = np.setdiff1d(unseen, of_word[table.find(hashes) >= 0])
+                found = table.find(hashes)
+                held = found >= 0
+                table.add_gains(sums, found[held], of_word[held], np.ones(held.sum()))
+                np.add.at(grams, of_word[held], 1)
+                widths[unseen], unseen = width, unseen[grams[unseen] == 0]
+                left.append((of_word[~held], np.full((~held).sum(), width, np.int32), hashes[~held].view(np.int64)))
+        owners, *fields = map(np.concatenate, zip(*left, strict=True))
+        order = np.argsort(owners, kind="stable")
+        in_order = pa.StructArray.from_arrays([field[order] for field in fields], ["width", "feature"])
+        open_grams = pa.ListArray.from_arrays(np.searchsorted(owners[order], np.arange(count + 1)), in_order)
+        gains = pa.ListArray.from_arrays(np.arange(count + 1) * sums.shape[1], sums.ravel().astype(np.float32))
+        columns = [words.hashes.view(np.int64), widths, grams, gains, open_grams]
+        return pa.record_batch(columns, ["word", "width", "grams", "gains", "open_grams"])
 
     def _add_gains(self, scores: np.ndarray, words: Words) -> None:
         owners, unseen = words.owners(), np.arange(len(words.hashes))
@@ -118,7 +135,7 @@ class _Scorer:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The frequent features, each with all its languages, and the table of all entries unless those are all."""
+    """The frequent features, and the table of the rare ones, if any, each with its `gains` in all languages."""
 
     frequent: _Scorer
     entries: DataFrame | None
@@ -147,24 +164,29 @@ def fit_languages(docs: DataFrame, longest_gram: int = 5, max_entries: int = 1_0
     vocabulary = docs.where("lang is not null").select("lang", word).groupBy("lang", "word").count()
     widths = [WHOLE_WORD, *range(longest_gram, 0, -1)]
     counts = stored(_feature_counts(vocabulary, widths), "language-counts")
-    totals = counts.groupBy("lang", "width").agg(F.sum("count").alias("total"), F.min("count").alias("least"))
-    totals = stored(totals, "language-totals")
-    sizes = dict(totals.where(F.col("width") == WHOLE_WORD).select("lang", "total").collect())
-    languages = tuple(sorted(sizes, key=lambda name: (-sizes[name], name)))
-    (highest_cost,) = totals.agg(F.max(F.log10(F.col("total") / F.col("least")))).first()
-    gain = (highest_cost or 0) + _UNSEEN_MARGIN - F.log10(F.col("total") / F.col("count"))
-    entries = counts.join(broadcast_if_few(totals), ["lang", "width"]).withColumn("gain", gain.cast("float"))
-
+    per_language = counts.select("width", F.explode("counts").alias("lang", "count")).groupBy("width", "lang")
+    measured = per_language.agg(F.sum("count"), F.min("count")).collect()
+    totals = {(width, lang): total for width, lang, total, _ in measured}
+    languages = tuple(sorted({lang for _, lang in totals}, key=lambda name: (-totals[WHOLE_WORD, name], name)))
+    if not languages:
+        return LanguageModel(_Scorer((), {}), None)
+    unseen_cost = max(math.log10(total / least) for *_, total, least in measured) + _UNSEEN_MARGIN
+
+    def gain(lang: str) -> Column:
+        total = F.lit([totals.get((width, lang), 0) for width in sorted(widths)])[F.col("width")]
+        return F.coalesce(unseen_cost - F.log10(total / F.col("counts")[F.lit(lang)]), F.lit(0)).cast("float")
+
+    entries = counts.withColumn("gains", F.array(*map(gain, languages)))
     step = F.floor(F.log10("uses") * _FREQUENCY_STEPS)
-    histogram = sorted(counts.groupBy(step).count().collect(), reverse=True)
+    histogram = sorted(counts.groupBy(step).agg(F.sum(F.size("counts"))).collect(), reverse=True)
     filled = accumulate(count for _, count in histogram)
     rare_step = max((level for (level, _), size in zip(histogram, filled) if size > max_entries), default=-1)
-    held = entries.where(step > rare_step).select(*_FEATURE, "gain").toArrow().to_pandas(strings_to_categorical=True)
+    held = entries.where(step > rare_step).select("width", "feature", F.posexplode("gains").alias("language", "gain"))
+    of_width, *columns = (column.to_numpy() for column in held.where("gain > 0").toArrow().columns)
 
-    numbers, gains = held["lang"].cat.set_categories(languages).cat.codes.to_numpy(), held["gain"].to_numpy()
-    features, chosen = held["feature"].to_numpy(), {width: held["width"].to_numpy() == width for width in widths}
-    frequent = _Scorer(languages, {w: _Table(features[at], numbers[at], gains[at]) for w, at in chosen.items()})
-    return LanguageModel(frequent, entries.select(*_FEATURE, "gain", "leads") if rare_step >= 0 else None)
+    frequent = _Scorer(languages, {width: _Table(*(own[of_width == width] for own in columns)) for width in widths})
+    rare = entries.where(step <= rare_step).select("width", "feature", "gains")
+    return LanguageModel(frequent, rare if rare_step >= 0 else None)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -181,7 +203,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     results = {"lang_pred": F.col("best.lang"), "score": F.col("best.score")}
     if model.entries is not None:
         digest = F.unhex(F.sha2(text_of(), 256))
-        verdicts = _joined_verdicts(docs.select(digest.alias("digest"), "text"), model.entries, shared)
+        verdicts = _joined_verdicts(docs.select(digest.alias("digest"), "text"), model, shared)
         return release(enclose(docs, digest=digest).join(broadcast_if_few(verdicts), "digest", "left"), **results)
 
     @F.arrow_udf(_VERDICT)
@@ -192,8 +214,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return release(enclose(docs, best=best_language("text")), **results)
 
 
-def _joined_verdicts(texts: DataFrame, entries: DataFrame, shared: Broadcast) -> DataFrame:
-    """The `best` language per `digest`: frequent words are scored in place, and the open ones through `entries`."""
+def _joined_verdicts(texts: DataFrame, model: LanguageModel, shared: Broadcast) -> DataFrame:
+    """The `best` language per `digest`: frequent words are scored in place, and the open ones by a join.
+
+    A word that is rare in training may still be common here, so the join is salted.
+    """
     open_words = "array<struct<word: long, spelling: string, count: long>>"
 
     @F.arrow_udf(f"struct<scores: array<double>, length: long, lettered: boolean, open_words: {open_words}>")
@@ -201,41 +226,46 @@ def _joined_verdicts(texts: DataFrame, entries: DataFrame, shared: Broadcast) ->
         return pa.concat_arrays([shared.value.subtotals(batch[slab]) for slab in slabs(batch)])
 
     @F.arrow_udf(_VERDICT)
-    def verdict(scores: pa.Array, added: pa.Array, lengths: pa.Array, lettered: pa.Array) -> pa.Array:
-        totals, gains = np.array(scores.flatten()).reshape(len(scores), -1), added.flatten()
-        numbers = pc.index_in(gains.field("lang"), pa.array(shared.value.languages))
-        totals[np.asarray(pc.list_parent_indices(added)), np.asarray(numbers)] += np.asarray(gains.field("gain"))
+    def verdict(scores: pa.Array, lengths: pa.Array, lettered: pa.Array) -> pa.Array:
+        totals = np.asarray(scores.flatten()).reshape(len(scores), -1)
         best = shared.value.verdicts(totals, np.asarray(lengths), np.asarray(lettered))
         return pa.StructArray.from_arrays(best, ["lang", "score"])
 
     begun = texts.select("digest", subtotal("text").alias("own")).select("digest", "own.*")
     begun = stored(begun.withColumn("number", F.monotonically_increasing_id()), "language-subtotals")
     words = begun.select("number", F.inline("open_words"))
-    scored = words.join(_word_gains(words.select("word", "spelling"), entries, shared), "word")
-    sums = scored.groupBy("number", "lang").agg(F.sum(F.col("gain").cast("double") * F.col("count")).alias("gain"))
-    added = sums.groupBy("number").agg(F.collect_list(F.struct("lang", "gain")).alias("added"))
-    best = verdict("scores", "added", "length", "lettered").alias("best")
-    verdicts = begun.join(added, "number", "left").select("digest", best)
+    gains = stored(_word_gains(words.select("word", "spelling"), model, shared), "word-gains")
+    scored = salted_join(words.drop("spelling"), gains, ["word"], "number")
+    added = scored.groupBy("number").agg(F.array(*_sums_of_gains(model, F.col("count"))).alias("added"))
+    scores = F.coalesce(F.zip_with("scores", "added", lambda own, more: own + more), "scores")
+    verdicts = begun.join(added, "number", "left").select("digest", verdict(scores, "length", "lettered").alias("best"))
     return stored(verdicts.dropDuplicates(["digest"]), "language-verdicts")
 
 
-def _word_gains(words: DataFrame, entries: DataFrame, shared: Broadcast) -> DataFrame:
-    """`word`, `lang` and `gain`: the entries of all known words, and the back-off of those `words` that have none."""
+def _word_gains(words: DataFrame, model: LanguageModel, shared: Broadcast) -> DataFrame:
+    """`word` and `gains`: the entries of all rare words, and the back-off of those `words` that have none."""
 
-    def take_apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def back_off(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for slab in slabs(batch["spelling"]):
-                yield from shared.value.deciding_grams(Words(batch["spelling"][slab], _in_word))
+                yield shared.value.back_off(Words(batch["spelling"][slab], _in_word))
 
     is_word = F.col("width") == WHOLE_WORD
-    known = entries.where(is_word).select(F.col("feature").alias("word"), "lang", "gain")
+    known = model.entries.where(is_word).select(F.col("feature").alias("word"), "gains")
     unseen = words.dropDuplicates(["word"]).join(known, "word", "left_anti").select("spelling")
-    grams = unseen.mapInArrow(take_apart, "word long, width int, feature long")
-    found = grams.join(entries.where(~is_word), ["width", "feature"])
-    sums = found.groupBy("word", "width", "lang").agg(F.sum("gain").alias("gain"), F.count_if("leads").alias("grams"))
-    mean = F.col("gain") / F.sum("grams").over(Window.partitionBy("word").orderBy(F.desc("width")))
-    means = sums.withColumns({"gain": mean.cast("float"), "widest": F.max("width").over(Window.partitionBy("word"))})
-    return known.union(means.where("width = widest").select("word", "lang", "gain"))
+    schema = "word long, width int, grams int, gains array<float>, open_grams array<struct<width: int, feature: long>>"
+    begun = stored(unseen.mapInArrow(back_off, schema), "back-off")
+
+    asked = begun.select("word", F.inline("open_grams"))
+    found = salted_join(asked, model.entries.where(~is_word), ["width", "feature"], "word")
+    parts = begun.drop("open_grams").where("grams > 0").union(found.select("word", "width", F.lit(1), "gains"))
+    mean = F.array(*(total / F.sum("grams") for total in _sums_of_gains(model, F.lit(1)))).cast("array<float>")
+    means = parts.repartition("word").groupBy("word", "width").agg(mean.alias("gains"))
+    return known.union(means.groupBy("word").agg(F.max_by("gains", "width")))
+
+
+def _sums_of_gains(model: LanguageModel, weight: Column) -> list[Column]:
+    return [F.sum(F.col("gains")[number].cast("double") * weight) for number in range(len(model.languages))]
 
 
 def _lettered(texts: pa.Array) -> np.ndarray:
@@ -260,7 +290,7 @@ def _features(words: Words, chosen: np.ndarray, width: int) -> tuple[np.ndarray,
 def _feature_counts(vocabulary: DataFrame, widths: list[int]) -> DataFrame:
     """Count words and n-grams per language from the word counts, so that each distinct word is taken apart once.
 
-    `uses` is a feature's count over all languages, and `leads` marks one of its rows.
+    A feature has one row, with its `counts` by language and their total, `uses`.
     """
 
     def summed(parts: list[pa.Table]) -> pa.Table:
@@ -283,6 +313,6 @@ def _feature_counts(vocabulary: DataFrame, widths: list[int]) -> DataFrame:
             yield from summed(held).to_batches()
 
     partial = vocabulary.mapInArrow(count, "lang string, width int, feature long, count long")
-    counts = partial.groupBy(*_FEATURE).agg(F.sum("count").alias("count"))
-    alike = Window.partitionBy("width", "feature")
-    return counts.withColumns({"uses": F.sum("count").over(alike), "leads": F.col("lang") == F.min("lang").over(alike)})
+    counts = partial.repartition("width", "feature").groupBy(*_FEATURE).agg(F.sum("count").alias("count"))
+    by_language = F.map_from_entries(F.collect_list(F.struct("lang", "count")))
+    return counts.groupBy("width", "feature").agg(F.sum("count").alias("uses"), by_language.alias("counts"))

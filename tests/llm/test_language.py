@@ -1,5 +1,9 @@
+import math
+import re
 import zlib
+from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -80,6 +84,41 @@ def test_the_size_of_the_broadcast_does_not_change_the_result(spark, max_entries
     assert list(bounded["score"]) == pytest.approx(list(whole["score"]), abs=1e-5)
 
 
+def _identified_by_hand(training, texts):
+    def features(word, width):
+        padded = f" {word} " if width > 1 else word
+        return [padded[start : start + width] for start in range(len(padded) - width + 1)] if width else [word]
+
+    def words_of(text):
+        return re.findall("[a-z]+", text.lower())
+
+    languages, widths = sorted({lang for *_, lang in training}), (0, 5, 4, 3, 2, 1)
+    words = [[word for _, text, own in training if own == lang for word in words_of(text)] for lang in languages]
+    counts = {width: [Counter(f for word in own for f in features(word, width)) for own in words] for width in widths}
+    unseen = 1 + max(math.log10(own.total() / min(own.values())) for tables in counts.values() for own in tables)
+
+    def costs(word):
+        for width, tables in counts.items():
+            if known := [feature for feature in features(word, width) if any(own[feature] for own in tables)]:
+                return [np.mean([math.log10(t.total() / t[f]) if t[f] else unseen for f in known]) for t in tables]
+        return [unseen] * len(languages)
+
+    for text in texts:
+        total = np.sum(list(map(costs, words_of(text))), axis=0)
+        likelihood = 10 ** ((total.min() - total) / math.sqrt(len(words_of(text))))
+        yield languages[total.argmin()], pytest.approx(1 / likelihood.sum(), abs=1e-5)
+
+
+@pytest.mark.parametrize("max_entries", [1_000_000, 1500], ids=["broadcast", "joined"])
+def test_predictions_equal_a_back_off_by_hand(spark, max_entries):
+    alphabets = {"north": "aeikmnst", "south": "aeoulnst", "west": "aeimnst"}
+    training = [(n, prose(n, 60, letters), name) for name, letters in alphabets.items() for n in range(8)]
+    texts = [prose(seed, 1 + seed % 5, "aeikmnstoulq") + " unseen" for seed in range(100, 400)] + [training[0][1]]
+    model = fit_languages(documents(spark, training), max_entries=max_entries)
+    found = identify_languages(documents(spark, enumerate(texts)), model).orderBy("doc_id").select("lang_pred", "score")
+    assert found.collect() == list(_identified_by_hand(training, texts))
+
+
 def test_held_out_documents_are_recognised_and_never_learned_from(spark, medium_dir, tmp_path):
     docs = table(spark, medium_dir, "documents")
     hidden = F.when(F.expr("crc32(string(doc_id)) % 3 = 1"), "leaked").otherwise(F.col("lang"))
