@@ -1,122 +1,122 @@
-"""The\u00a0automaton\u00a0encodes\u00a0and\u00a0decodes\u00a0as\u00a0the\u00a0`tokenizers`\u00a0library\u00a0does.\u00a0All\u00a0texts\u00a0here\u00a0are\u00a0made\u00a0up."""
+"""The automaton encodes and decodes as the `tokenizers` library does. All texts here are made up."""
 
-import\u00a0json
-import\u00a0os
-import\u00a0random
-from\u00a0hashlib\u00a0import\u00a0sha256
-from\u00a0itertools\u00a0import\u00a0pairwise,\u00a0product
+import json
+import os
+import random
+from hashlib import sha256
+from itertools import pairwise, product
 
-import\u00a0numpy\u00a0as\u00a0np
-import\u00a0pyarrow\u00a0as\u00a0pa
-import\u00a0pytest
-from\u00a0hypothesis\u00a0import\u00a0given,\u00a0settings
-from\u00a0hypothesis\u00a0import\u00a0strategies\u00a0as\u00a0st
-from\u00a0tokenizers\u00a0import\u00a0Tokenizer
+import numpy as np
+import pyarrow as pa
+import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
-from\u00a0forewarn.llm\u00a0import\u00a0bpe,\u00a0queries
-from\u00a0forewarn.llm.token_automaton\u00a0import\u00a0Merge,\u00a0TokenAutomaton
-from\u00a0forewarn.llm.tokens\u00a0import\u00a0tokenizer_definition
-from\u00a0tests.llm.corpus\u00a0import\u00a0ODD_TEXTS,\u00a0documents,\u00a0plan_of,\u00a0prose,\u00a0with_clashing_columns
+from forewarn.llm import bpe, queries
+from forewarn.llm.token_automaton import Merge, TokenAutomaton
+from forewarn.llm.tokens import tokenizer_definition
+from tests.llm.corpus import ODD_TEXTS, documents, plan_of, prose, with_clashing_columns
 
-FRAGMENTS\u00a0=\u00a0[*"'std\u00a0\u00a0\n\ta1!-é漢😀\x00\x1c\x85 \u3000",\u00a0"re",\u00a0"ll",\u00a0"aaaa",\u00a0"<|endoftext|>",\u00a0"<|endof"]
+FRAGMENTS = [*"'std  \n\ta1!-é漢😀\x00\x1c\x85 \u3000", "re", "ll", "aaaa", "<|endoftext|>", "<|endof"]
 
 
 @pytest.fixture(scope="module")
-def\u00a0codec():
-\u00a0\u00a0\u00a0\u00a0return\u00a0bpe.load_codec()
+def codec():
+    return bpe.load_codec()
 
 
 @pytest.fixture(scope="module")
-def\u00a0library():
-\u00a0\u00a0\u00a0\u00a0return\u00a0Tokenizer.from_str(tokenizer_definition())
+def library():
+    return Tokenizer.from_str(tokenizer_definition())
 
 
-def\u00a0_ids(library,\u00a0texts):
-\u00a0\u00a0\u00a0\u00a0return\u00a0[encoding.ids\u00a0for\u00a0encoding\u00a0in\u00a0library.encode_batch(list(texts),\u00a0add_special_tokens=False)]
+def _ids(library, texts):
+    return [encoding.ids for encoding in library.encode_batch(list(texts), add_special_tokens=False)]
 
 
-def\u00a0_made_up_merges(seed,\u00a0count=12):
-\u00a0\u00a0\u00a0\u00a0draw,\u00a0labels,\u00a0merges\u00a0=\u00a0random.Random(seed),\u00a0[b"a",\u00a0b"b"],\u00a0[]
-\u00a0\u00a0\u00a0\u00a0while\u00a0len(merges)\u00a0<\u00a0count:
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0left,\u00a0right\u00a0=\u00a0draw.choices(range(len(labels)),\u00a0[1\u00a0/\u00a0len(label)\u00a0**\u00a02\u00a0for\u00a0label\u00a0in\u00a0labels],\u00a0k=2)
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0if\u00a0labels[left]\u00a0+\u00a0labels[right]\u00a0not\u00a0in\u00a0labels:
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0merges.append(Merge(left,\u00a0right,\u00a0len(labels)))
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0labels.append(labels[left]\u00a0+\u00a0labels[right])
-\u00a0\u00a0\u00a0\u00a0return\u00a0labels,\u00a0merges
+def _made_up_merges(seed, count=12):
+    draw, labels, merges = random.Random(seed), [b"a", b"b"], []
+    while len(merges) < count:
+        left, right = draw.choices(range(len(labels)), [1 / len(label) ** 2 for label in labels], k=2)
+        if labels[left] + labels[right] not in labels:
+            merges.append(Merge(left, right, len(labels)))
+            labels.append(labels[left] + labels[right])
+    return labels, merges
 
 
-def\u00a0_merged_one_by_one(word,\u00a0merges):
-\u00a0\u00a0\u00a0\u00a0ids\u00a0=\u00a0[byte\u00a0-\u00a0ord("a")\u00a0for\u00a0byte\u00a0in\u00a0word]
-\u00a0\u00a0\u00a0\u00a0for\u00a0left,\u00a0right,\u00a0merged\u00a0in\u00a0merges:
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0while\u00a0(left,\u00a0right)\u00a0in\u00a0(pairs\u00a0:=\u00a0list(pairwise(ids))):
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0place\u00a0=\u00a0pairs.index((left,\u00a0right))
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0ids[place\u00a0:\u00a0place\u00a0+\u00a02]\u00a0=\u00a0[merged]
-\u00a0\u00a0\u00a0\u00a0return\u00a0ids
+def _merged_one_by_one(word, merges):
+    ids = [byte - ord("a") for byte in word]
+    for left, right, merged in merges:
+        while (left, right) in (pairs := list(pairwise(ids))):
+            place = pairs.index((left, right))
+            ids[place : place + 2] = [merged]
+    return ids
 
 
-@pytest.mark.parametrize("seed",\u00a0range(15))
-def\u00a0test_the_automaton_accepts_exactly_what_the_merges_produce(seed):
-\u00a0\u00a0\u00a0\u00a0labels,\u00a0merges\u00a0=\u00a0_made_up_merges(seed)
-\u00a0\u00a0\u00a0\u00a0automaton,\u00a0draw\u00a0=\u00a0TokenAutomaton(labels,\u00a0merges,\u00a0[0,\u00a01]),\u00a0random.Random(seed)
-\u00a0\u00a0\u00a0\u00a0for\u00a0ids\u00a0in\u00a0product(range(len(labels)),\u00a0repeat=2):
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0word\u00a0=\u00a0b"".join(labels[token]\u00a0for\u00a0token\u00a0in\u00a0ids)
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0assert\u00a0automaton.accepts(ids)\u00a0==\u00a0(list(ids)\u00a0==\u00a0_merged_one_by_one(word,\u00a0merges))
-\u00a0\u00a0\u00a0\u00a0words\u00a0=\u00a0[bytes(draw.choices(b"ab",\u00a0k=size))\u00a0for\u00a0size\u00a0in\u00a0[*range(40),\u00a064,\u00a065,\u00a0300]\u00a0*\u00a03]\u00a0+\u00a0[b"a"\u00a0*\u00a099]
-\u00a0\u00a0\u00a0\u00a0assert\u00a0automaton.encode(pa.array(words)).to_pylist()\u00a0==\u00a0[_merged_one_by_one(word,\u00a0merges)\u00a0for\u00a0word\u00a0in\u00a0words]
+@pytest.mark.parametrize("seed", range(15))
+def test_the_automaton_accepts_exactly_what_the_merges_produce(seed):
+    labels, merges = _made_up_merges(seed)
+    automaton, draw = TokenAutomaton(labels, merges, [0, 1]), random.Random(seed)
+    for ids in product(range(len(labels)), repeat=2):
+        word = b"".join(labels[token] for token in ids)
+        assert automaton.accepts(ids) == (list(ids) == _merged_one_by_one(word, merges))
+    words = [bytes(draw.choices(b"ab", k=size)) for size in [*range(40), 64, 65, 300] * 3] + [b"a" * 99]
+    assert automaton.encode(pa.array(words)).to_pylist() == [_merged_one_by_one(word, merges) for word in words]
 
 
-def\u00a0test_a_merge_may_not_come_before_that_of_its_part():
-\u00a0\u00a0\u00a0\u00a0with\u00a0pytest.raises(ValueError,\u00a0match="before\u00a0the\u00a0merge\u00a0that\u00a0makes\u00a0it"):
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0TokenAutomaton([b"a",\u00a0b"b",\u00a0b"ab",\u00a0b"aba"],\u00a0[Merge(2,\u00a00,\u00a03),\u00a0Merge(0,\u00a01,\u00a02)],\u00a0[0,\u00a01])
+def test_a_merge_may_not_come_before_that_of_its_part():
+    with pytest.raises(ValueError, match="before the merge that makes it"):
+        TokenAutomaton([b"a", b"b", b"ab", b"aba"], [Merge(2, 0, 3), Merge(0, 1, 2)], [0, 1])
 
 
-@settings(deadline=None,\u00a0max_examples=300)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS)\u00a0|\u00a0st.text(max_size=3),\u00a0max_size=12).map("".join),\u00a0min_size=1))
-def\u00a0test_any_texts_get_the_ids_of_the_library(codec,\u00a0library,\u00a0texts):
-\u00a0\u00a0\u00a0\u00a0assert\u00a0codec.encode(pa.array(texts)).to_pylist()\u00a0==\u00a0_ids(library,\u00a0texts)
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=12).map("".join), min_size=1))
+def test_any_texts_get_the_ids_of_the_library(codec, library, texts):
+    assert codec.encode(pa.array(texts)).to_pylist() == _ids(library, texts)
 
 
-def\u00a0test_characters_of_all_planes_get_the_ids_of_the_library(codec,\u00a0library):
-\u00a0\u00a0\u00a0\u00a0characters\u00a0=\u00a0[chr(code)\u00a0for\u00a0code\u00a0in\u00a0range(0,\u00a00x110000,\u00a053)\u00a0if\u00a0not\u00a00xD800\u00a0<=\u00a0code\u00a0<\u00a00xE000]
-\u00a0\u00a0\u00a0\u00a0texts\u00a0=\u00a0[f"a{character}1\u00a0{character}{character}'s"\u00a0for\u00a0character\u00a0in\u00a0characters]
-\u00a0\u00a0\u00a0\u00a0assert\u00a0codec.encode(pa.array(texts)).to_pylist()\u00a0==\u00a0_ids(library,\u00a0texts)
+def test_characters_of_all_planes_get_the_ids_of_the_library(codec, library):
+    characters = [chr(code) for code in range(0, 0x110000, 53) if not 0xD800 <= code < 0xE000]
+    texts = [f"a{character}1 {character}{character}'s" for character in characters]
+    assert codec.encode(pa.array(texts)).to_pylist() == _ids(library, texts)
 
 
-def\u00a0test_other_kinds_of_tokenizer_are_refused():
-\u00a0\u00a0\u00a0\u00a0with\u00a0pytest.raises(ValueError,\u00a0match="byte-level"):
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0bpe.load_codec(os.path.join(os.environ["TOKENIZER_DIR"],\u00a0"word_bpe_49k.json"))
+def test_other_kinds_of_tokenizer_are_refused():
+    with pytest.raises(ValueError, match="byte-level"):
+        bpe.load_codec(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
-def\u00a0test_truncation_in_the_file_is_not_applied(library):
-\u00a0\u00a0\u00a0\u00a0definition\u00a0=\u00a0{**json.loads(tokenizer_definition()),\u00a0"truncation":\u00a0{"max_length":\u00a03}}
-\u00a0\u00a0\u00a0\u00a0assert\u00a0bpe.BytePairCodec(definition).encode(pa.array([prose(1)])).to_pylist()\u00a0==\u00a0_ids(library,\u00a0[prose(1)])
+def test_truncation_in_the_file_is_not_applied(library):
+    definition = {**json.loads(tokenizer_definition()), "truncation": {"max_length": 3}}
+    assert bpe.BytePairCodec(definition).encode(pa.array([prose(1)])).to_pylist() == _ids(library, [prose(1)])
 
 
-def\u00a0test_odd_long_and_repeated_rows_make_the_round_trip(spark,\u00a0codec,\u00a0library,\u00a0monkeypatch):
-\u00a0\u00a0\u00a0\u00a0monkeypatch.setattr(bpe,\u00a0"_SHARD_BYTES",\u00a0100_000)
-\u00a0\u00a0\u00a0\u00a0texts\u00a0=\u00a0[*ODD_TEXTS,\u00a0"x"\u00a0*\u00a0200_000,\u00a0prose(1,\u00a050_000),\u00a0"same",\u00a0"same"]
-\u00a0\u00a0\u00a0\u00a0rows\u00a0=\u00a0[*enumerate(texts),\u00a0(3,\u00a0"one"),\u00a0(None,\u00a0"no\u00a0id")]
-\u00a0\u00a0\u00a0\u00a0encoded\u00a0=\u00a0bpe.encode_documents(with_clashing_columns(documents(spark,\u00a0rows)),\u00a0codec)
-\u00a0\u00a0\u00a0\u00a0decoded\u00a0=\u00a0bpe.decode_documents(with_clashing_columns(encoded),\u00a0codec)
-\u00a0\u00a0\u00a0\u00a0expected\u00a0=\u00a0zip(rows,\u00a0_ids(library,\u00a0(text\u00a0or\u00a0""\u00a0for\u00a0_,\u00a0text\u00a0in\u00a0rows)),\u00a0strict=True)
-\u00a0\u00a0\u00a0\u00a0found\u00a0=\u00a0[((row["doc_id"],\u00a0row["text"]),\u00a0row["ids"])\u00a0for\u00a0row\u00a0in\u00a0decoded.toArrow().to_pylist()]
-\u00a0\u00a0\u00a0\u00a0assert\u00a0found\u00a0==\u00a0[((number,\u00a0text\u00a0or\u00a0""),\u00a0ids)\u00a0for\u00a0(number,\u00a0text),\u00a0ids\u00a0in\u00a0expected]
-\u00a0\u00a0\u00a0\u00a0assert\u00a0"Exchange"\u00a0not\u00a0in\u00a0plan_of(decoded)\u00a0and\u00a0"row"\u00a0in\u00a0decoded.columns
-\u00a0\u00a0\u00a0\u00a0assert\u00a0bpe.decode_documents(bpe.encode_documents(documents(spark,\u00a0[]),\u00a0codec),\u00a0codec).collect()\u00a0==\u00a0[]
+def test_odd_long_and_repeated_rows_make_the_round_trip(spark, codec, library, monkeypatch):
+    monkeypatch.setattr(bpe, "_SHARD_BYTES", 100_000)
+    texts = [*ODD_TEXTS, "x" * 200_000, prose(1, 50_000), "same", "same"]
+    rows = [*enumerate(texts), (3, "one"), (None, "no id")]
+    encoded = bpe.encode_documents(with_clashing_columns(documents(spark, rows)), codec)
+    decoded = bpe.decode_documents(with_clashing_columns(encoded), codec)
+    expected = zip(rows, _ids(library, (text or "" for _, text in rows)), strict=True)
+    found = [((row["doc_id"], row["text"]), row["ids"]) for row in decoded.toArrow().to_pylist()]
+    assert found == [((number, text or ""), ids) for (number, text), ids in expected]
+    assert "Exchange" not in plan_of(decoded) and "row" in decoded.columns
+    assert bpe.decode_documents(bpe.encode_documents(documents(spark, []), codec), codec).collect() == []
 
 
-def\u00a0test_any_ids_decode_as_in_the_library(spark,\u00a0codec,\u00a0library):
-\u00a0\u00a0\u00a0\u00a0draw\u00a0=\u00a0random.Random(0)
-\u00a0\u00a0\u00a0\u00a0lists\u00a0=\u00a0[draw.choices([*range(94,\u00a0256),\u00a030325,\u00a050256,\u00a060000],\u00a0k=size\u00a0%\u00a09)\u00a0for\u00a0size\u00a0in\u00a0range(600)]
-\u00a0\u00a0\u00a0\u00a0rows\u00a0=\u00a0spark.createDataFrame(pa.table({"ids":\u00a0pa.array([*lists,\u00a0None,\u00a0[None,\u00a0-1,\u00a064]],\u00a0pa.list_(pa.int32()))}))
-\u00a0\u00a0\u00a0\u00a0expected\u00a0=\u00a0[*library.decode_batch(lists,\u00a0skip_special_tokens=False),\u00a0"",\u00a0"a"]
-\u00a0\u00a0\u00a0\u00a0assert\u00a0[row.text\u00a0for\u00a0row\u00a0in\u00a0bpe.decode_documents(rows,\u00a0codec).collect()]\u00a0==\u00a0expected
+def test_any_ids_decode_as_in_the_library(spark, codec, library):
+    draw = random.Random(0)
+    lists = [draw.choices([*range(94, 256), 30325, 50256, 60000], k=size % 9) for size in range(600)]
+    rows = spark.createDataFrame(pa.table({"ids": pa.array([*lists, None, [None, -1, 64]], pa.list_(pa.int32()))}))
+    expected = [*library.decode_batch(lists, skip_special_tokens=False), "", "a"]
+    assert [row.text for row in bpe.decode_documents(rows, codec).collect()] == expected
 
 
-def\u00a0test_the_query_gives_the_digests_of_the_library(spark,\u00a0small_dir,\u00a0library):
-\u00a0\u00a0\u00a0\u00a0texts\u00a0=\u00a0dict(queries.table(spark,\u00a0small_dir,\u00a0"documents").selectExpr("doc_id",\u00a0"coalesce(text,\u00a0'')").collect())
-\u00a0\u00a0\u00a0\u00a0expected\u00a0=\u00a0[
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0(number,\u00a0len(ids),\u00a0sha256(np.array(ids,\u00a0"<u4")).hexdigest(),\u00a0sha256(texts[number].encode()).hexdigest())
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0for\u00a0number,\u00a0ids\u00a0in\u00a0zip(texts,\u00a0_ids(library,\u00a0texts.values()),\u00a0strict=True)
-\u00a0\u00a0\u00a0\u00a0]
-\u00a0\u00a0\u00a0\u00a0assert\u00a0sorted(queries.token_round_trip(spark,\u00a0small_dir).collect())\u00a0==\u00a0sorted(expected)
+def test_the_query_gives_the_digests_of_the_library(spark, small_dir, library):
+    texts = dict(queries.table(spark, small_dir, "documents").selectExpr("doc_id", "coalesce(text, '')").collect())
+    expected = [
+        (number, len(ids), sha256(np.array(ids, "<u4")).hexdigest(), sha256(texts[number].encode()).hexdigest())
+        for number, ids in zip(texts, _ids(library, texts.values()), strict=True)
+    ]
+    assert sorted(queries.token_round_trip(spark, small_dir).collect()) == sorted(expected)
