@@ -2,7 +2,8 @@
 
 Each stage takes `(spark, docs, sf_dir)`, and all but the last return the columns that they were given, extra
 ones included. Null and empty texts go in the first stage and repeated rows in the second. Nulls in other columns are
-kept, a null source being mixed as one of its own. An empty table passes through as an empty one.
+kept, a null source being mixed as one of its own. An empty table passes through as an empty one. Long texts are
+judged whole and cut only by the packing. Of tied copies the smallest id stays, and other ties go by a seeded hash.
 """
 
 from pyspark.sql import DataFrame, SparkSession

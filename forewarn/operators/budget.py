@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from forewarn.functions.clock import MINUTE, slot_number, utc_date
 from forewarn.functions.numeric import share
 from forewarn.operators.cooldown import Policy, apply_cooldown
-from forewarn.operators.joins import broadcast_if_small
+from forewarn.operators.joins import lookup_join
 from forewarn.scratch import checkpointed
 
 # The thresholds that one pass of the budget search tries for each environment.
@@ -27,7 +27,7 @@ def tune_to_budget(scored: DataFrame, cooldown_min: int, daily_budget: int) -> D
 
     affordable = F.col("score") > F.col("too_low")
     tuned = (
-        rows.join(broadcast_if_small(search), "place")
+        _with_state(rows, search)
         .groupBy(F.col("place.env").alias("env"))
         .agg(
             F.min(F.when(affordable, F.col("score"))).alias("threshold"),
@@ -38,6 +38,10 @@ def tune_to_budget(scored: DataFrame, cooldown_min: int, daily_budget: int) -> D
     return tuned.select("env", F.lit(budget).cast("long").alias("budget"), "threshold", "alerts", "hits")
 
 
+def _with_state(rows: DataFrame, per_environment: DataFrame) -> DataFrame:
+    return lookup_join(rows, per_environment, ["place"], "prediction_id")
+
+
 def _bracket(rows: DataFrame, cooldown_min: int, budget: int) -> tuple[DataFrame, DataFrame]:
     """Rule out nearly all scores without replaying any cooldown.
 
@@ -53,7 +57,7 @@ def _bracket(rows: DataFrame, cooldown_min: int, budget: int) -> tuple[DataFrame
     ranked = peaks.withColumn("rank", F.row_number().over(Window.partitionBy("place").orderBy(F.desc("peak"))))
     too_low = F.coalesce(F.max(F.when(F.col("rank") == limit, F.col("peak"))), F.lit(float("-inf")))
     floors = checkpointed(ranked.where(F.col("rank") <= limit).groupBy("place").agg(too_low.alias("too_low")))
-    above = rows.join(broadcast_if_small(floors), "place").where("score > too_low")
+    above = _with_state(rows, floors).where("score > too_low")
     contenders = checkpointed(above.select(*rows.columns))
     undecided = contenders.groupBy("place").agg(F.min("score").alias("low"), F.max("score").alias("high"))
     return contenders, floors.join(undecided, "place", "left").withColumn("alerts", F.lit(None).cast("long"))
@@ -66,7 +70,7 @@ def _narrow(contenders: DataFrame, search: DataFrame, cooldown_min: int, budget:
     """
     score, low, high = F.col("score"), F.col("low"), F.col("high")
     step = F.when(score > high, _SEARCH_STEPS).otherwise(F.floor(share(score - low, high - low) * (_SEARCH_STEPS - 1)))
-    undecided = contenders.join(broadcast_if_small(search), "place").where(score >= low)
+    undecided = _with_state(contenders, search).where(score >= low)
     stepped = checkpointed(undecided.withColumn("step", step))
     replayed = apply_cooldown(
         stepped.select("place.env", "service_id", "ts", "prediction_id", F.col("step").cast("double").alias("score")),

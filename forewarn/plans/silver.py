@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from forewarn.features import silver_features
 from forewarn.functions.checks import has_key
 from forewarn.functions.clock import epoch_day, utc_date
-from forewarn.operators.joins import broadcast_if_small
+from forewarn.operators.joins import lookup_join
 from forewarn.operators.resends import newest_slices
 from forewarn.operators.rolling import last_rows, reach, with_rolling_features, with_rolling_features_in_place
 from forewarn.operators.splits import Calendar, in_split
@@ -168,7 +168,7 @@ def _slices_to_read(lake: Lake, sizes: DataFrame, changed: DataFrame) -> DataFra
 def _recomputed(lake: Lake, slices: DataFrame, calendar: Calendar, run_no: int) -> DataFrame:
     """The silver rows of the stale slices. The other slices lend only their last readings."""
     (dates,) = slices.agg(F.collect_set("utc_date")).first()
-    readings = lake.bronze.read().where(F.col("utc_date").isin(dates)).join(broadcast_if_small(slices), list(SLICE))
+    readings = lookup_join(lake.bronze.read(list(map(str, dates))), slices, SLICE, "record_id")
     history = last_rows(readings.where("not stale"), SLICE, reach(silver_features(lake.settings.features)))
     needed = readings.where("stale").unionByName(checkpointed(history))
     return _featured(needed, lake.settings, calendar, run_no).where("stale")

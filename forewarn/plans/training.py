@@ -147,9 +147,9 @@ def import_gold(lake: Lake, scores: DataFrame) -> None:
     publish_scores(lake, scores, "outside")
 
 
-def score_history(lake: Lake, name: str = BOOSTED) -> None:
-    """Load a saved model and score every day of silver with it, without fitting anything."""
-    silver = lake.silver.read()
+def score_history(lake: Lake, name: str | None = None) -> None:
+    """Score every day of silver with a saved model, by default the one that wrote gold, without fitting anything."""
+    silver, name = lake.silver.read(), name or model_of_gold(lake)[0]
     scores = gold_rows(load_model(lake.spark, lake.model_path(name)), silver)
     lake.score_history.replace(scores.withColumn("model_run", F.lit(name)), scope=silver)
 

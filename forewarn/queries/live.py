@@ -22,6 +22,9 @@ from forewarn.streaming.job import LiveJob
 from forewarn.streaming.replay import Replay
 from forewarn.streaming.scoring import ModelScoring, RollingFeatures
 
+# Below this, a batch would hold little more than the footers of its files.
+_MIN_BATCH_BYTES = 64 << 10
+
 
 def _replayed[Job: LiveJob](kind: type[Job], *tables: DataFrame) -> Job:
     replay = Replay.of(Lake.scratch(tables[0].sparkSession), *tables)
@@ -44,9 +47,9 @@ def stream_request_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_request_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Let all requests pile up, as in an outage, and roll them up in micro-batches of at most a third of them."""
+    """Let all requests pile up, as in an outage, and roll them up in micro-batches of about a third of them."""
     requests = inputs.request_log(spark, data_dir)
-    limit = min(SETTINGS.stream.batch_bytes, estimated_bytes(requests) // 3 + 1)
+    limit = min(SETTINGS.stream.batch_bytes, max(estimated_bytes(requests) // 3, _MIN_BATCH_BYTES))
     replay = Replay.of(Lake.scratch(spark, Settings(stream=StreamSettings(batch_bytes=limit))), requests)
     job = RequestRollup(replay.lake, *replay.feeds)
     replay.run(job, min_deliveries=1)

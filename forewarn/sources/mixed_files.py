@@ -86,8 +86,8 @@ class MixedFiles:
         """One row per layout: one of its files, their number, and the columns that they lack or have in other types."""
 
         def described(layout: Layout) -> tuple:
-            stored = ((column, layout.types.get(self._name(column), kind), kind) for column, kind in self.schema.items())
-            changed = ",".join(f"{column} from {actual}" for column, actual, kind in stored if actual != kind)
+            stored = {column: layout.types.get(self._name(column), kind) for column, kind in self.schema.items()}
+            changed = ",".join(f"{name} from {kind}" for name, kind in stored.items() if kind != self.schema[name])
             missing = ",".join(self.missing(layout, required))
             return layout.example_file, layout.file_count, missing or None, changed or None
 
@@ -110,8 +110,8 @@ class MixedFiles:
             # This option has no form for a single read, and it affects only files that would fail without it.
             self.spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
         in_files = {name: kind for name, kind in layout.types.items() if kind not in (UNTYPED, IN_PATH)}
-        stated = {name: "bigint" if kind == NANOSECONDS else kind for name, kind in in_files.items()} or {"_none": "int"}
-        rows = self.spark.read.schema(ddl(stated)).parquet(*self.paths, recursiveFileLookup=True)
+        stated = {name: "bigint" if kind == NANOSECONDS else kind for name, kind in in_files.items()}
+        rows = self.spark.read.schema(ddl(stated or {"_none": "int"})).parquet(*self.paths, recursiveFileLookup=True)
 
         values = {"missing_columns": F.lit(",".join(self.missing(layout, noted)) or None)} if noted else {}
         for column in (column for column, kind in self.schema.items() if in_files.get(column) != kind):
