@@ -113,20 +113,21 @@ def place_pieces(pieces: DataFrame, packing: Packing = Packing(), documents: int
     drawn = enclose(pieces, group=F.pmod(draw, F.lit(groups)), draw=draw, length=F.col("length"))
     longest_first = drawn.repartition("group").sortWithinPartitions("group", F.desc("length"), "draw")
 
-    def first_fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # Only the two numbers go to Python. The rest of each row, with its ids, waits in the JVM.
+    @F.arrow_udf("struct<sequence_id: long, offset: long>")
+    def first_fit(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         current = bins = None
-        for batch in batches:
-            places = np.empty((2, len(batch)), np.int64)
-            for row, (group, length) in enumerate(zip(batch["group"].to_pylist(), batch["length"].to_pylist())):
+        for of_rows, lengths in batches:
+            places = np.empty((2, len(lengths)), np.int64)
+            for row, (group, length) in enumerate(zip(of_rows.to_pylist(), lengths.to_pylist(), strict=True)):
                 if group != current:
                     current, bins = group, TournamentTree(packing.sequence_length)
                 number, offset = bins.put(length)
                 places[:, row] = (group << _GROUP_SHIFT) + number, offset
-            yield pa.record_batch([batch["row"], *places], ["row", "sequence_id", "offset"])
+            yield pa.StructArray.from_arrays(list(places), ["sequence_id", "offset"])
 
-    schema = drawn.select("row", F.col("group").alias("sequence_id"), F.col("group").alias("offset")).schema
-    placed = longest_first.mapInArrow(first_fit, schema)
-    return release(placed, sequence_id=F.col("sequence_id"), offset=F.col("offset"))
+    placed = longest_first.withColumn("place", first_fit.asNondeterministic()("group", "length"))
+    return release(placed, sequence_id=F.col("place.sequence_id"), offset=F.col("place.offset"))
 
 
 def padded_sequences(placed: DataFrame, packing: Packing = Packing()) -> DataFrame:

@@ -4,6 +4,7 @@ import json
 import os
 import re
 from collections.abc import Iterator
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -75,12 +76,10 @@ class Encoder:
     """
 
     def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._added = {token.content: number for number, token in self._tokenizer.get_added_tokens_decoder().items()}
+        self._definition, parsed = definition, json.loads(definition)
+        self._added = {token["content"]: token["id"] for token in parsed["added_tokens"]}
         self._merger = None
-        if ranks := _byte_ranks(json.loads(definition)):
+        if ranks := _byte_ranks(parsed):
             self._merger = tiktoken.Encoding("chunks", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
             ranks = ranks | {content.encode(): number for content, number in self._added.items()}
             self._token_bytes = np.zeros(max(ranks.values()) + 1, np.int32)
@@ -90,6 +89,14 @@ class Encoder:
         """The ids of each text, none of which may be null."""
         return self._encode_chunks(texts) if self._merger else (self._encode_whole(text.as_py()) for text in texts)
 
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        """Loaded only by a task that needs it, as it takes much memory."""
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
     def _encode_whole(self, text: str) -> np.ndarray:
         (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return np.array(encoding.ids, np.uint32)
