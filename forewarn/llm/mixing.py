@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from forewarn.llm.expressions import WORD, matches
 from forewarn.llm.frames import enclose, release, stored, text_of
+from forewarn.operators.joins import lookup_join
 
 _BISECTIONS = 50
 
@@ -61,13 +62,19 @@ def choose_exponent(sizes: dict[int, int], mixture: Mixture) -> float:
 
 
 def mix_sources(
-    docs: DataFrame, mixture: Mixture = Mixture(), tokens: Column | None = None, describe: bool = True
+    docs: DataFrame,
+    mixture: Mixture = Mixture(),
+    tokens: Column | None = None,
+    describe: bool = True,
+    with_progress: bool = False,
 ) -> DataFrame:
     """Draw the mixture: each row as often as its `source` is passed over, which may be not at all.
 
     A source's drawn tokens are within half a document of its budget, and its documents' counts differ by one at most.
-    `describe` adds `n_tokens`, `epoch` (the pass, from 0), `source_weight` and `progress` (0 to 1 through the source's
-    budget; sorting by it interleaves the sources at their weights).
+    `describe` adds `n_tokens`, `epoch` (the pass, from 0) and `source_weight`.
+
+    Only the rows of the block in which a budget ends are shuffled. `with_progress` ranks all blocks instead, and adds
+    `progress`, from 0 to 1 through the source's budget. Sorting by that interleaves the sources at their weights.
 
     `tokens` defaults to the words of the text and one more for its end, and a null or smaller value counts as 1. A
     null source is a source of its own. Repeated rows are separate documents. The draw does not depend on partitioning.
@@ -84,13 +91,37 @@ def mix_sources(
     )
     blocks = stored(rows.groupBy("source", "block").agg(F.sum("n_tokens").alias("block_tokens")), "source-blocks")
 
+    schedule = _block_schedule(blocks, mixture)
+    if with_progress:
+        drawn = _ranked(rows, schedule)
+    else:
+        last_use = F.max_by(F.struct(*schedule.columns), "block_start").alias("last")
+        endings = stored(schedule.groupBy("source").agg(last_use).select("last.*"), "budget-endings")
+        last_blocks = lookup_join(rows, endings, ["source", "block"], "draw", "left_semi")
+        drawn = _before(rows, endings, mixture).unionByName(_ranked(last_blocks, endings), allowMissingColumns=True)
+    added = ["n_tokens", "epoch", "source_weight"] * describe + ["progress"] * with_progress
+    return release(drawn, **{name: F.col(name) for name in added})
+
+
+def _before(rows: DataFrame, endings: DataFrame, mixture: Mixture) -> DataFrame:
+    """Each row once per use of its block that comes before its source's last use. That needs no order of rows."""
+    last = endings.select("source", "source_weight", _turn(mixture).alias("last"))
+    uses = lookup_join(rows, last, ["source"], "draw").withColumn("epoch", F.expr("explode(sequence(0, last.epoch))"))
+    return uses.where(_turn(mixture) < F.col("last"))
+
+
+def _ranked(rows: DataFrame, uses: DataFrame) -> DataFrame:
+    """Each row once per listed use of its block, if its middle then still lies within the budget."""
     within_block = Window.partitionBy("source", "block").orderBy("draw", "n_tokens")
     middle = _sum_so_far("n_tokens", within_block) - F.col("n_tokens") / 2
-    drawn = rows.withColumn("middle", middle).join(_block_schedule(blocks, mixture), ["source", "block"])
+    drawn = rows.withColumn("middle", middle).join(uses, ["source", "block"])
     position = F.col("block_start") + F.col("middle")
-    kept = drawn.where(position <= F.col("budget")).withColumn("progress", position / F.col("budget"))
-    added = ("n_tokens", "epoch", "source_weight", "progress") if describe else ()
-    return release(kept, **{name: F.col(name) for name in added})
+    return drawn.where(position <= F.col("budget")).withColumn("progress", position / F.col("budget"))
+
+
+def _turn(mixture: Mixture) -> Column:
+    """The order of the uses of a source's blocks."""
+    return F.struct("epoch", F.xxhash64("source", "block", "epoch", F.lit(mixture.seed)).alias("lot"), "block")
 
 
 def _block_schedule(blocks: DataFrame, mixture: Mixture) -> DataFrame:
@@ -106,8 +137,7 @@ def _block_schedule(blocks: DataFrame, mixture: Mixture) -> DataFrame:
     sized = blocks.withColumn("size", F.sum("block_tokens").over(Window.partitionBy("source")))
     budgeted = sized.withColumns({"source_weight": weight, "budget": weight * mixture.budget(_power_sum(sizes, 1))})
     uses = budgeted.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.floor(F.col("budget") / size))))
-    turn = F.xxhash64("source", "block", "epoch", F.lit(mixture.seed))
-    given = _sum_so_far("block_tokens", Window.partitionBy("source").orderBy("epoch", turn, "block"))
+    given = _sum_so_far("block_tokens", Window.partitionBy("source").orderBy(_turn(mixture)))
     return uses.withColumn("block_start", given - F.col("block_tokens")).where("block_start < budget")
 
 

@@ -38,7 +38,7 @@ def test_the_repetition_limit_comes_first():
 
 @pytest.mark.parametrize("mixture", [Mixture(), Mixture(1, 2.5, 30_000), Mixture(budget_tokens=5000, seed=3)])
 def test_sources_get_their_budgets_and_documents_take_turns(docs, mixture):
-    drawn, corpus = mix_sources(docs, mixture).collect(), docs.collect()
+    drawn, corpus = mix_sources(docs, mixture, with_progress=True).collect(), docs.collect()
     budget = mixture.budget_tokens or sum(len(row.text.split()) + 1 for row in corpus)
     shares = {row.source: row.source_weight for row in drawn}
     assert sum(shares.values()) == pytest.approx(1) and shares["big"] < 900 / 1130
@@ -52,6 +52,27 @@ def test_sources_get_their_budgets_and_documents_take_turns(docs, mixture):
         assert max(counts) - min(counts) <= 1 and max(counts) <= np.ceil(mixture.max_epochs)
 
 
+@pytest.mark.parametrize("mixture", [Mixture(), Mixture(1, 2.5, 30_000, seed=2)])
+def test_the_draw_equals_walking_the_permuted_blocks_until_the_budget_is_spent(docs, no_broadcasts, mixture):
+    drawn, draw = mix_sources(docs, mixture).collect(), F.xxhash64("doc_id", "text", F.lit(mixture.seed))
+    block, epochs = F.pmod(draw, F.lit(34)), F.expr("explode(sequence(0L, 4L))")
+    turn = F.xxhash64(F.struct("source"), block, "epoch", F.lit(mixture.seed))
+    queue = docs.withColumn("epoch", epochs).orderBy("epoch", turn, draw).collect()
+
+    budget = mixture.budget_tokens or sum(len(row.text.split()) + 1 for row in queue if row.epoch == 0)
+    left, expected = {row.source: row.source_weight * budget for row in drawn}, []
+    for row in queue:
+        size = len(row.text.split()) + 1
+        expected += [(row.doc_id, row.epoch)] * (size / 2 <= left[row.source])
+        left[row.source] -= size
+    assert sorted((row.doc_id, row.epoch) for row in drawn) == sorted(expected)
+
+
+def test_sources_of_equal_size_are_drawn_whole_and_once(spark):
+    equal = documents(spark, [(number, "one two", "en", "abc"[number % 3]) for number in range(30)])
+    assert sorted(row.doc_id for row in mix_sources(equal).collect()) == list(range(30))
+
+
 def test_the_draw_depends_on_the_seed_but_not_on_partitioning(docs):
     first, moved, reseeded = (
         Counter(mix_sources(rows, Mixture(seed=seed)).select("doc_id", "epoch").collect())
