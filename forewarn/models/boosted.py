@@ -8,6 +8,7 @@ from itertools import accumulate, islice
 from typing import Self
 
 import numpy as np
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,8 +43,8 @@ class BoostedModel(Deployable):
     depth: int
 
     @classmethod
-    def from_spark(cls, fitted: RandomForestRegressionModel, inputs: Sequence[str]) -> Self:
-        """The trees of a fitted forest, not yet with their `cover`. Its description is the public way to its nodes."""
+    def from_spark(cls, fitted: GBTClassificationModel | RandomForestRegressionModel, inputs: Sequence[str]) -> Self:
+        """An ensemble's weighted trees, not yet with their `cover`. Its description is the public way to its nodes."""
         described = _DESCRIBED_NODE.findall(fitted.toDebugString)
         if len(described) != fitted.totalNumNodes:
             raise ValueError("Spark describes its trees in an unknown form")
@@ -57,7 +58,8 @@ class BoostedModel(Deployable):
                 right[awaiting_right.pop()] = node + 1
             else:
                 roots.append(node + 1)
-        nodes = feature.astype(int), cut, left, right, value, np.zeros(len(value))
+        weights = np.repeat(fitted.treeWeights, np.diff(roots))
+        nodes = feature.astype(int), cut, left, right, weights * value, np.zeros(len(value))
         return cls(list(inputs), np.array(roots[:-1]), *nodes, fitted.getMaxDepth())
 
     @classmethod

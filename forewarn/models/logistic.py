@@ -68,7 +68,7 @@ def fit_logistic(train: DataFrame, inputs: Sequence[str], settings: LogisticSett
     """
     sizes = class_sizes(train)
     weight = sizes.rows / (2.0 * F.when(F.col(LABEL), sizes.positives).otherwise(sizes.negatives))
-    arrays = checkpointed(laid_out(train, inputs, sizes, weight, rows_worth_a_task=10_000))
+    arrays = checkpointed(laid_out(train, inputs, sizes, weight, rows_worth_a_task=15_000))
     center, spread, varies = _scaling(arrays, sizes.rows)
     if not varies.any():
         return LogisticModel(list(inputs), center, spread, np.zeros(len(inputs)), 0.0)

@@ -11,6 +11,7 @@ from forewarn.schemas import LABEL, require_columns
 
 # A fit passes over its rows hundreds of times, so each partition must be small enough to cache.
 _MAX_PARTITION_ROWS = 500_000
+_FEW_TASKS = 8
 
 
 class OneClassError(ValueError):
@@ -52,10 +53,11 @@ def laid_out(
     """`values`, `label` and `weight`, in partitions that follow from the rows alone.
 
     Seeded sampling therefore repeats from run to run and from cluster to cluster. Every pass has a cost per task as
-    well as per row, so until partitions are full, their number and their size grow alike.
+    well as per row, so beyond a few partitions their number and size grow alike, until they are full.
     """
     require_columns(train, inputs, "the training data")
-    partitions = math.ceil(max(math.sqrt(sizes.rows / rows_worth_a_task), sizes.rows / _MAX_PARTITION_ROWS))
+    worthwhile = sizes.rows // rows_worth_a_task + 1
+    partitions = max(min(worthwhile, _FEW_TASKS), math.isqrt(worthwhile), math.ceil(sizes.rows / _MAX_PARTITION_ROWS))
     rows = train.select("record_id", "ts", input_values(inputs).alias("values"), LABEL)
     ordered = rows.repartition(partitions, "record_id").sortWithinPartitions("record_id", "ts")
     return ordered.select("values", F.col(LABEL).cast("double").alias("label"), weight.alias("weight"))

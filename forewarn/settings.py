@@ -89,9 +89,9 @@ class LogisticSettings:
 class BoostingSettings:
     """The boosted trees. Training stops after `patience` trees without better validation quality.
 
-    Trees cut an input only between its `bins`, and `leaf_penalty` is the usual lambda of an L2 penalty. The splits of
-    `trees_per_pass` trees are chosen together, from the same margins; 1 gives the textbook order at several times the
-    cost.
+    Trees cut an input only between its `bins`, and `leaf_penalty` is the usual lambda of an L2 penalty. After the
+    opening trees, the splits of `trees_per_pass` trees are chosen together, from the same margins; 1 gives the textbook
+    order, but takes longer.
     """
 
     max_depth: int = 6

@@ -7,7 +7,8 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.ml import PipelineModel
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
 
 from forewarn.models import shapley
@@ -101,29 +102,32 @@ def test_training_needs_both_classes_and_a_positive_to_stop_on(train):
 
 def test_extracted_trees_score_as_spark_does(train):
     rows = train[0].selectExpr("*", f"int({LABEL}) label").withColumn("features", array_to_vector(input_values(INPUTS)))
-    fitted = RandomForestRegressor(numTrees=3, maxDepth=4).fit(rows)
-    expected = fitted.transform(rows).selectExpr("record_id", "1 / (1 + exp(-6 * prediction)) as score")
+    fitted = GBTClassifier(maxIter=3, maxDepth=4).fit(rows)
+    expected = fitted.transform(rows).select("record_id", vector_to_array("probability")[1].alias("score"))
+    # Spark's margin is half the log odds, so every tree is taken twice.
     model = BoostedModel.joined([BoostedModel.from_spark(fitted, INPUTS)] * 2)
     assert_same_rows(model.score(rows).select("record_id", "score"), expected)
 
 
-# Within a pass, gradients follow the earlier trees to first order. Not following them would be off by about 0.02.
-@pytest.mark.parametrize(("trees_per_pass", "tolerance"), [(1, 1e-9), (3, 4e-3)])
-def test_each_tree_is_grown_once_and_steps_on_from_the_trees_before(train, monkeypatch, trees_per_pass, tolerance):
+# Within a pass, gradients follow the earlier trees to first order.
+@pytest.mark.parametrize(("per_pass", "tolerance"), [(1, 1e-9), (3, 4e-3)])
+def test_each_tree_is_grown_once_and_steps_on_from_the_trees_before(train, monkeypatch, per_pass, tolerance):
     (rows, matrix, labels), fit, fits = train, RandomForestRegressor.fit, []
     monkeypatch.setattr(RandomForestRegressor, "fit", lambda *arguments: fits.append(1) or fit(*arguments))
     monkeypatch.setattr("forewarn.models.boosting.best_stage", lambda quality, patience: len(quality))
-    settings = BoostingSettings(max_depth=3, max_trees=3 * trees_per_pass, patience=4, trees_per_pass=trees_per_pass)
+    monkeypatch.setattr("forewarn.models.boosting._OPENING_TREES", 2)
+    settings = BoostingSettings(max_depth=3, max_trees=2 + 3 * per_pass, patience=4, trees_per_pass=per_pass)
     model = fit_boosted(rows, rows, INPUTS, settings).model
     assert (len(fits), len(model.roots)) == (3, settings.max_trees)
 
     margins, weights = np.zeros(len(labels)), np.where(labels, (~labels).sum() / labels.sum(), 1)
-    for leaves in model.leaves(matrix):
+    for number, leaves in enumerate(model.leaves(matrix)):
         chance = 1 / (1 + np.exp(-margins))
+        gradient, curvature = labels - chance, np.maximum(chance * (1 - chance), abs(labels - chance) / 4)
         for leaf in set(leaves):
             own = weights * (leaves == leaf)
-            step = own @ (labels - chance) / (own @ (chance * (1 - chance)) + settings.leaf_penalty)
-            assert model.value[leaf] == pytest.approx(settings.learning_rate * step, abs=tolerance)
+            step = own @ gradient / (own @ curvature + settings.leaf_penalty)
+            assert number < 2 or model.value[leaf] == pytest.approx(settings.learning_rate * step, abs=tolerance)
             assert model.cover[leaf] == (leaves == leaf).sum()
         margins += model.value[leaves]
     assert set(model.cover[model.roots]) == {len(labels)}
