@@ -1,21 +1,26 @@
 """Telling random tokens, such as keys, from ordinary ones, in built-in Spark functions only.
 
-A token's encoding is the smallest alphabet that holds it. Three tests ask whether its symbols could be uniform and
-independent draws from that alphabet, so a random token gets a uniform p-value and an ordinary one a small one. Short
-tokens give the tests little power. The p-value that a token needs is therefore set per encoding and length.
+A token's encoding is the smallest alphabet that holds it. A battery asks whether its symbols could be uniform and
+independent draws from that alphabet, so a random token gets a uniform p-value and an ordinary one a small one:
+
+* chi-squared uniformity: over single symbols, over pools such as the digits, and as a trend toward common letters;
+* runs in the two halves of the alphabet;
+* serial correlation.
+
+Short tokens give the tests little power. The p-value that a token needs is therefore set per encoding and length.
 Tokens without a digit have encodings of their own, so long words and names don't raise the bar for other keys.
 """
 
 import math
 import re
-import sys
-from collections import defaultdict
+from statistics import NormalDist
 from string import ascii_lowercase, ascii_uppercase, digits
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forewarn.llm.expressions import indexes, let, total
+from forewarn.llm.expressions import indexes, let, matches, total
 
 # The letters from the commonest in prose to the rarest. Keys are uniform in any order, but in this one words keep to
 # the lower half of the alphabet, which the runs and serial tests notice.
@@ -41,11 +46,34 @@ ENCODINGS = {
     "base64url": ascii_uppercase + ascii_lowercase + digits + "-_",
 }
 CUTOFFS = (0.001, 0.003, 0.01, 0.03, 0.1, 0.25)
-_SURELY_RANDOM = 0.5
-_NOISE_DEVIATIONS = 2
 
-# The correlation of the runs score and the serial score of uniform symbols.
-_TEST_CORRELATION = 0.75
+# The kinds of character, with the letters of each case parted into the common and the rare half.
+_POOLS = (digits, _LOWER[:13], _LOWER[13:], _LOWER[:13].upper(), _LOWER[13:].upper(), "+/-_")
+
+# A token narrowly misses a cutoff if its p-value is smaller by at most this factor.
+_NARROW_MISS = 30
+
+# No stratum can afford the last price.
+_OVERDRAFT_PRICES = (4, 8, 20, 1e30)
+
+# How many standard deviations a word lies from chance, per root of its length. Names and paths lie further.
+_WORD_EFFECT = 0.8
+
+# The weights of the uniformity, runs, serial, pooled and trend scores, and the spread of their sum for random tokens.
+# They follow each test's power against the names in program code.
+WEIGHTS = (0.4, 0.2, 0.2, 1.0, 1.0)
+WEIGHTED_SPREAD = 1.65
+
+# One score that lies this far from chance shows a pattern whatever the others say.
+_PLAIN_PATTERN = 4.5
+
+
+class _Option(NamedTuple):
+    """A stratum's finds at one cutoff, and how many more of them may be false than the rate allows."""
+
+    cutoff: float | None
+    passed: int
+    excess: float
 
 
 def assess(token: Column) -> Column:
@@ -54,19 +82,27 @@ def assess(token: Column) -> Column:
     The token must fit one of the encodings and have at least two characters. Capitalized words have strata apart, or
     they would hide the keys of mixed case.
     """
-    fitting = (
-        F.when(token.rlike(f"^[{re.escape(alphabet)}]+$"), F.lit([name, alphabet]))
-        for name, alphabet in ENCODINGS.items()
-    )
+
+    def described(name: str, alphabet: str) -> Column:
+        shares = [len(set(pool) & set(alphabet)) / len(alphabet) for pool in _POOLS]
+        letters = "".join(letter for letter in _LOWER if letter in alphabet.lower())
+        fields = {"name": name, "alphabet": alphabet, "shares": shares, "letters": letters}
+        return F.struct(*(F.lit(value).alias(field) for field, value in fields.items()))
 
     def in_encoding(encoding: Column) -> Column:
-        name, alphabet = encoding[0], encoding[1]
+        alphabet, size = encoding["alphabet"], F.length(encoding["alphabet"]).cast("double")
         symbols = F.transform(F.split(token, ""), lambda character: F.instr(alphabet, character) - 1)
+        tests = uniformity_score, runs_score, serial_score
+        of_symbols = let(symbols, lambda values: F.array(*(test(values, size) for test in tests)))
+        of_pools = F.array(pooled_uniformity_score(token, encoding["shares"]), trend_score(token, encoding["letters"]))
         length_class = F.pow(2, F.length(F.bin(F.length(token))) - 1).cast("long")
-        p_value = let(symbols, lambda values: _battery(values, F.length(alphabet).cast("double")))
-        stratum = F.concat_ws("/", name, length_class, F.when(token.rlike("^[A-Z][a-z]+$"), "capitalized"))
-        return F.struct(stratum.alias("stratum"), p_value.alias("p_value"))
+        stratum = F.concat_ws("/", encoding["name"], length_class, F.when(token.rlike("^[A-Z][a-z]+$"), "capitalized"))
+        return F.struct(stratum.alias("stratum"), let(F.concat(of_symbols, of_pools), _joint_p_value).alias("p_value"))
 
+    fitting = (
+        F.when(token.rlike(f"^[{re.escape(alphabet)}]+$"), described(name, alphabet))
+        for name, alphabet in ENCODINGS.items()
+    )
     return let(F.coalesce(*fitting), in_encoding)
 
 
@@ -76,26 +112,35 @@ def fit_cutoffs(tokens: DataFrame, false_discovery_rate: float) -> dict[str, flo
     Every distinct `token` counts once. Only a histogram is collected: a few levels per encoding and power of two.
     """
     assessed = tokens.select("token").distinct().select(F.inline(F.array(assess(F.col("token")))))
-    levels = (F.count_if(F.col("p_value") >= level) for level in (_SURELY_RANDOM, *CUTOFFS))
-    allowed = defaultdict(list)
-    for stratum, surely_random, *passing in assessed.groupBy("stratum").agg(*levels).collect():
-        # A handful of long words would pass as sampling noise, so strata without digits need some sign of a key.
-        if not surely_random and stratum.partition("/")[0] in _LETTER_ENCODINGS:
-            continue
-        for cutoff, count in zip(CUTOFFS, passing, strict=True):
-            if false_discoveries(cutoff, count, surely_random) <= false_discovery_rate * count:
-                allowed[stratum].append(cutoff)
-    return {stratum: min(cutoffs) for stratum, cutoffs in allowed.items()}
-
-
-def false_discoveries(cutoff: float, passing: int, surely_random: int) -> float:
-    """Estimate how many of the tokens that pass a cutoff are ordinary ones, after Storey (2002).
-
-    Random tokens spread evenly over the p-values, so the upper half tells how many of them pass. What passes beyond
-    that, and beyond sampling noise, is ordinary.
+    p_value = F.col("p_value")
+    passing = F.array(*(F.count_if(p_value >= cutoff) for cutoff in CUTOFFS))
+    missing = F.array(*(F.count_if((p_value < cutoff) & (p_value >= cutoff / _NARROW_MISS)) for cutoff in CUTOFFS))
+    options = {}
+    for stratum, *counts in assessed.groupBy("stratum").agg(passing, missing).collect():
+        length, options[stratum] = int(stratum.split("/")[1]), [_Option(None, 0, 0.0)]
+        for cutoff, passed, missed in zip(CUTOFFS, *counts, strict=True):
+            excess = false_discoveries(cutoff, length, passed, missed) - false_discovery_rate * passed
+            options[stratum].append(_Option(cutoff, passed, excess))
+
+    # The strata share one allowance, which helps the sparse ones. Each takes its best option at a price per false
+    # find beyond its own share, and the price rises until the rate holds for all together.
+    for price in _OVERDRAFT_PRICES:
+        chosen = {name: max(own, key=lambda o: o.passed - price * max(o.excess, 0)) for name, own in options.items()}
+        if sum(option.excess for option in chosen.values()) <= 0:
+            break
+    return {stratum: option.cutoff for stratum, option in chosen.items() if option.passed}
+
+
+def false_discoveries(cutoff: float, length: int, passed: int, narrowly_missed: int) -> float:
+    """A cautious estimate of how many of the tokens that pass a cutoff are ordinary ones.
+
+    Ordinary tokens thin out toward high p-values, so no more of them pass than miss narrowly, as in the mirror
+    estimate of Barber and Candès (2015). The few random tokens among the misses are taken off. A small corpus may show
+    no miss by luck, so one more word is always reckoned with, at the chance that one of this length passes.
     """
-    ratio = (1 - cutoff) / (1 - _SURELY_RANDOM)
-    return max(0.0, passing - ratio * surely_random - _NOISE_DEVIATIONS * math.sqrt(passing * (ratio - 1)))
+    random_misses = passed * cutoff * (1 - 1 / _NARROW_MISS) / (1 - cutoff)
+    one_more_word = NormalDist(_WORD_EFFECT * math.sqrt(length)).cdf(NormalDist().inv_cdf(1 - cutoff))
+    return max(0.0, narrowly_missed - random_misses) + one_more_word
 
 
 def is_random(token: Column, cutoffs: dict[str, float]) -> Column:
@@ -126,6 +171,25 @@ def uniformity_score(values: Column, size: Column) -> Column:
     return let(8 * variance**3 / third_moment**2, normal)
 
 
+def pooled_uniformity_score(token: Column, shares: Column) -> Column:
+    """Pearson's chi-squared over the pools, which have these `shares` of the alphabet, as a standard normal score."""
+    counts, n = F.array(*(_count_of(token, pool) for pool in _POOLS)), F.length(token)
+    terms = F.zip_with(counts, shares, lambda count, share: F.try_divide((count - n * share) ** 2, n * share))
+
+    def normal(cells: Column) -> Column:
+        spread = 2 / (9 * (F.size(cells) - 1))
+        return (F.cbrt(total(cells, "double") / (F.size(cells) - 1)) - 1 + spread) / F.sqrt(spread)
+
+    return let(F.array_compact(terms), normal)
+
+
+def trend_score(token: Column, letters: Column) -> Column:
+    """The linear component of chi-squared: how far a token leans to the first of `letters`, in either case."""
+    size, own = F.length(letters).cast("double"), matches(F.lower(token), "[a-z]")
+    leanings = F.transform(own, lambda letter: ((size + 1) / 2 - F.instr(letters, letter)) / F.sqrt((size**2 - 1) / 12))
+    return let(leanings, lambda each: total(each, "double") / F.sqrt(F.greatest(F.size(each), F.lit(1))))
+
+
 def runs_score(values: Column, size: Column) -> Column:
     """How far the number of runs in the lower and upper half of the alphabet is from chance, in standard deviations."""
     sides = F.transform(values, lambda value: F.signum(value - (size - 1) / 2))
@@ -147,16 +211,16 @@ def _jitter(values: Column, test: str) -> Column:
     return F.hash(values, F.lit(test)) / float(1 << 31)
 
 
-def _battery(values: Column, size: Column) -> Column:
-    """The tests' joint p-value by Fisher's method. Runs and serial correlation are judged together, as they overlap."""
+def _count_of(token: Column, characters: str) -> Column:
+    return (F.length(token) - F.length(F.translate(token, characters, ""))).cast("double")
 
-    def surprise(scores: Column) -> Column:
-        uniformity, runs, serial = (scores[place] for place in range(3))
-        order = (runs**2 - 2 * _TEST_CORRELATION * runs * serial + serial**2) / (1 - _TEST_CORRELATION**2)
-        return order / 2 - F.log(F.greatest(_upper_tail(uniformity), F.lit(sys.float_info.min)))
 
-    scores = F.array(*(test(values, size) for test in (uniformity_score, runs_score, serial_score)))
-    return let(let(scores, surprise), lambda x: F.exp(-x) * (1 + x))
+def _joint_p_value(scores: Column) -> Column:
+    """Words and names push every score up, so the scores are added, by Stouffer's weighted method."""
+    combined = sum(weight * scores[place] for place, weight in enumerate(WEIGHTS)) / WEIGHTED_SPREAD
+    alternation = -F.least(scores[1], scores[2])
+    extreme = F.greatest(F.array_max(scores), alternation)
+    return let(F.greatest(combined, F.when(extreme > _PLAIN_PATTERN, extreme)), _upper_tail)
 
 
 def _upper_tail(z: Column) -> Column:

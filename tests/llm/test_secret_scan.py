@@ -1,17 +1,21 @@
 """All keys, passwords and tokens in this file are made up for the tests."""
 
+import ast
 import hashlib
 import random
 import re
 from collections import Counter
+from pathlib import Path
+from statistics import NormalDist
 from string import ascii_letters, ascii_lowercase
 
 import numpy as np
+import pyspark
 import pytest
 from pyspark.sql import functions as F
 
 from forewarn.llm.queries import secret_report
-from forewarn.llm.randomness import ENCODINGS, assess, fit_cutoffs
+from forewarn.llm.randomness import ENCODINGS, WEIGHTED_SPREAD, WEIGHTS, assess, fit_cutoffs, is_random
 from forewarn.llm.secret_scan import find_secrets, mask_secrets
 from forewarn.schemas import small_table
 from tests.llm.corpus import ODD_TEXTS, assert_native, documents, plan_of, prose, with_clashing_columns
@@ -88,7 +92,55 @@ def test_a_length_that_ordinary_tokens_flood_gets_a_stricter_cutoff(spark):
     keys = [*random_tokens("base62", 24, 300), *random_tokens("base62", 48, 300)]
     calm, flooded = (fit_cutoffs(token_table(spark, tokens), 0.05) for tokens in (keys, keys + names))
     assert calm["base62/16"] == calm["base62/32"] == flooded["base62/32"] == 0.001
-    assert flooded.get("base62/16", 1) > 0.1
+    assert flooded["base62/16"] > 0.001
+    passing = [result.p_value >= flooded.get(result.stratum, 1) for result in assessed(spark, set(names))]
+    assert sum(passing) <= 0.05 * 300
+
+
+@pytest.fixture(scope="module")
+def identifiers():
+    """The long names in the code of PySpark's SQL and ML packages."""
+    trees = (ast.parse(file.read_text()) for file in Path(pyspark.__file__).parent.glob("[ms]*l/**/*.py"))
+    nodes = (node for tree in trees for node in ast.walk(tree))
+    names = {getattr(node, field, None) for node in nodes for field in ("id", "attr", "name", "arg")}
+    return sorted(name for name in names if isinstance(name, str) and re.fullmatch(r"(?a)\w{16,}", name))
+
+
+@pytest.mark.parametrize(("ordinary", "keys"), [(100, 40), (2000, 100), (2000, 1500)])
+def test_the_realised_false_discovery_rate_is_near_the_stated_one(spark, identifiers, ordinary, keys):
+    draw = random.Random(keys)
+    kinds = [(ENCODINGS[name], size) for name in ("base32", "base36", "base62", "base64") for size in (20, 24, 32, 40)]
+    planted = {"".join(draw.choices(symbols, k=size)) for symbols, size in draw.choices(kinds, k=keys)}
+    tokens = token_table(spark, [*draw.sample(identifiers, ordinary), *sorted(planted)])
+    judged = tokens.select("token", is_random(F.col("token"), fit_cutoffs(tokens, 0.05))).collect()
+    found = {token for token, called_random in judged if called_random}
+    assert len(found - planted) <= 0.05 * len(found)
+    assert len(found & planted) >= 0.9 * keys
+
+
+def test_the_battery_equals_its_statistics_by_hand(spark):
+    alphabet, by_commonness = ENCODINGS["base62"], ENCODINGS["lower_letters"]
+
+    def normal(observed, expected):
+        freedom, pearson = len(expected) - 1, ((np.array(observed) - expected) ** 2 / expected).sum()
+        return (np.cbrt(pearson / freedom) - 1 + 2 / (9 * freedom)) / np.sqrt(2 / (9 * freedom))
+
+    def score(token):
+        symbols, n = np.array(list(map(alphabet.index, token))), len(token)
+        sides, values = np.sign(symbols - 30.5), (symbols - 30.5) / np.arange(62).std()
+        ranks = np.array([by_commonness.index(letter) for letter in token.lower() if letter.isalpha()])
+        pools = Counter(c.isalpha() and 1 + 2 * c.isupper() + (by_commonness.index(c.lower()) > 12) for c in token)
+        return (
+            normal(np.bincount(symbols, minlength=62), np.full(62, n / 62)),
+            sides[1:] @ sides[:-1] / np.sqrt(n - 1),
+            values[1:] @ values[:-1] / np.sqrt(n - 1),
+            normal([pools[pool] for pool in range(5)], np.array([10, 13, 13, 13, 13]) * n / 62),
+            (12.5 - ranks).sum() / np.arange(26).std() / np.sqrt(len(ranks)),
+        )
+
+    tokens = random_tokens("base62", 400, 40)
+    expected = [NormalDist().cdf(-np.dot(WEIGHTS, score(token)) / WEIGHTED_SPREAD) for token in tokens]
+    assert [result.p_value for result in assessed(spark, tokens)] == pytest.approx(expected, abs=0.01)
 
 
 def test_random_keys_are_found_behind_prefixes_and_prose_is_left_alone(spark):
@@ -117,6 +169,7 @@ def test_long_words_do_not_hide_keys_of_mixed_case(spark):
 
 def test_long_words_and_names_are_not_masked(spark):
     text = "internationalization responsibilities Verantwortlichkeit state-of-the-art usr/share/dictionary"
+    text += " covid19vaccination Windows2019Server docs/chapter3/index ISO8601DateFormatter maxRecordsPerBatch"
     assert mask_secrets(documents(spark, [(1, text)])).first().text == text
 
 
