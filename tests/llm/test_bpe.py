@@ -18,7 +18,7 @@ from forewarn.llm.token_automaton import Merge, TokenAutomaton
 from forewarn.llm.tokens import tokenizer_definition
 from tests.llm.corpus import ODD_TEXTS, documents, plan_of, prose, with_clashing_columns
 
-FRAGMENTS = [*"'std  \n\ta1!-é漢😀\x00\x1c\x85 \u3000", "re", "ll", "aaaa", "<|endoftext|>", "<|endof"]
+FRAGMENTS = [*"'std  \n\ta1!-é漢😀\x00\x1c\x85\xa0\u3000", "re", "ll", "aaaa", "<|endoftext|>", "<|endof"]
 
 
 @pytest.fixture(scope="module")

@@ -183,3 +183,11 @@ def test_one_row_of_each_class_stays_with_its_columns(spark):
 def test_no_documents_have_no_classes(spark):
     assert drop_near_copies(documents(spark, [])).isEmpty()
     assert fingerprint_classes(documents(spark, [])).isEmpty()
+
+
+def test_a_pair_exactly_at_the_threshold_is_linked(spark):
+    # Twelve and fourteen words have 8 and 10 shingles; eleven and thirteen have 7 and 9.
+    sizes = [("a", 12), ("a", 14), ("b", 11), ("b", 13)]
+    texts = [" ".join(f"{letter}{number}" for number in range(size)) for letter, size in sizes]
+    classes = fingerprint_classes(with_clashing_columns(documents(spark, enumerate(texts))))
+    assert sorted(classes.collect()) == [(0, 0), (1, 0), (2, 2), (3, 3)]

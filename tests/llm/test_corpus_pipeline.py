@@ -9,7 +9,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, with_clashing_
 
 
 def test_every_stage_takes_effect_on_what_the_last_one_kept(spark):
-    clean = [(n, prose(n, 200), "en", "large" if n < 50 else "small") for n in range(60)]
+    clean = [(n, prose(n, 8000 if n == 9 else 200), "en", "large" if n < 50 else "small") for n in range(60)]
     # The password and the spoiled text are made up for the test.
     leaking = (60, f"{prose(60, 200)} password: Tr0ub4dor-and-3", None, None)
     spoiled = (61, prose(61).upper().replace(" ", "!!! "))

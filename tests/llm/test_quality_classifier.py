@@ -1,5 +1,6 @@
 import math
 import random
+from itertools import permutations
 
 import pytest
 from pyspark.sql import functions as F
@@ -49,6 +50,39 @@ def test_the_strength_of_the_prior_is_learned(spark):
     assert doubtful.host_quality == pytest.approx(7 / (7 + 3 + 10), abs=0.04)
 
 
+def _shrunk_by_hand(rows):
+    own = [1 / (1 + math.exp(-odds)) for *_, odds in rows]
+    mean = (sum(own) + 1) / (len(own) + 2)
+    group_priors, priors = [mean] * len(rows), [mean] * len(rows)
+    for level in (slice(1, 2), slice(1, 3)):
+        groups = [[n for n, row in enumerate(rows) if row[level] == key] for key in {row[level] for row in rows}]
+        pairs = [(a, b, group_priors[a], 1 / len(group)) for group in groups for a, b in permutations(group, 2)]
+        between = sum(weight * (own[a] - prior) * (own[b] - prior) for a, b, prior, weight in pairs)
+        strength = max(sum(weight * prior * (1 - prior) for *_, prior, weight in pairs) / between - 1, 1)
+        for group in groups:
+            good = sum(own[n] for n in group)
+            for n in group:
+                priors[n] = (strength * priors[n] + good - own[n]) / (strength + len(group) - 1)
+                group_priors[n] = (strength * group_priors[n] + good) / (strength + len(group))
+    odds = (math.exp(row[-1]) * p / (1 - p) * (1 - mean) / mean for row, p in zip(rows, priors, strict=True))
+    return [each / (1 + each) for each in odds]
+
+
+def test_the_hierarchy_equals_one_worked_out_pair_by_pair(spark):
+    draw, leanings = random.Random(1), {(host, path): host - 2 + 3 * path for host in range(-2, 4) for path in (0, 1)}
+    places = draw.choices(list(leanings), k=150)
+    rows = [(number, *map(str, place), draw.gauss(leanings[place], 1)) for number, place in enumerate(places)]
+    found = shrink_by_site(small_table(spark, rows, EVIDENCE)).orderBy("doc_id").collect()
+    assert [row.quality for row in found] == pytest.approx(_shrunk_by_hand(rows))
+
+
+def test_tied_labels_count_as_good_and_a_score_at_the_limit_is_kept(spark):
+    tied = small_table(spark, [(1, 0), (1, 1)], LABEL)
+    assert fit_classifier(documents(spark, [(1, prose(1))]), tied).intercept == math.log(2)
+    (even,) = shrink_by_site(small_table(spark, [(1, "a", "a", 0.0)], EVIDENCE), min_quality=0.5).collect()
+    assert (even.quality, even.kept) == (0.5, True)
+
+
 def test_held_out_accuracy_on_the_sample_corpus(spark, medium_dir):
     docs, labels = (table(spark, medium_dir, name) for name in ("documents", "labels"))
     scored = score_quality(docs, fit_classifier(docs, labels.where("doc_id % 2 = 0"), max_examples=180), *SITE)

@@ -1,3 +1,4 @@
+import math
 import re
 from collections import Counter
 
@@ -54,6 +55,27 @@ def test_accuracies_are_recovered_without_labels(spark):
     assert model.accuracies[1] == pytest.approx(on_bad, abs=0.03)
 
 
+def test_the_posterior_follows_bayes_rule_and_is_a_fixed_point_of_the_fit(spark):
+    random = np.random.default_rng(1)
+    votes = np.where(random.random((300, 3)) < random.choice([0.1, 0.8], (300, 1)), -1, random.choice(2, (300, 3)))
+    rows = small_table(spark, votes.tolist(), dict.fromkeys("abc", "int"))
+    model = fit_label_model(rows, list(map(F.col, "abc")), kinds=[[True] * 3])
+
+    def posterior(own):
+        good, bad = (
+            share * math.prod({-1: chance, 0: 1, 1: 1 - chance}[vote] for vote, chance in zip(own, objections))
+            for share, objections in zip(model.shares, model.objections, strict=True)
+        )
+        return good / (good + bad)
+
+    expected = np.array(list(map(posterior, votes)))
+    found = rows.select(model.posterior(list(map(F.col, "abc")))).collect()
+    assert [chance for (chance,) in found] == pytest.approx(expected)
+    # Ten assumed votes come on top of those seen: seven good items, and seven objections to a bad one.
+    assert model.shares[0] == pytest.approx((expected.sum() + 7) / 310)
+    assert model.objections[1] == pytest.approx(((1 - expected) @ (votes < 0) + 7) / ((1 - expected) @ abs(votes) + 10))
+
+
 def test_junk_goes_while_a_single_objection_is_outvoted(spark):
     all_capitals = prose(999).upper()
     rows = [*enumerate([*map(prose, range(80)), all_capitals]), (0, prose(0)), (None, prose(500))]
