@@ -109,9 +109,8 @@ def test_extracted_trees_score_as_spark_does(train):
     assert_same_rows(model.score(rows).select("record_id", "score"), expected)
 
 
-# Within a pass, gradients follow the earlier trees to first order.
-@pytest.mark.parametrize(("per_pass", "tolerance"), [(1, 1e-9), (3, 4e-3)])
-def test_each_tree_is_grown_once_and_steps_on_from_the_trees_before(train, monkeypatch, per_pass, tolerance):
+@pytest.mark.parametrize("per_pass", [1, 3])
+def test_each_tree_is_grown_once_and_steps_on_from_the_trees_before(train, monkeypatch, per_pass):
     (rows, matrix, labels), fit, fits = train, RandomForestRegressor.fit, []
     monkeypatch.setattr(RandomForestRegressor, "fit", lambda *arguments: fits.append(1) or fit(*arguments))
     monkeypatch.setattr("forewarn.models.boosting.best_stage", lambda quality, patience: len(quality))
@@ -121,15 +120,16 @@ def test_each_tree_is_grown_once_and_steps_on_from_the_trees_before(train, monke
     assert (len(fits), len(model.roots)) == (3, settings.max_trees)
 
     margins, weights = np.zeros(len(labels)), np.where(labels, (~labels).sum() / labels.sum(), 1)
-    for number, leaves in enumerate(model.leaves(matrix)):
-        chance = 1 / (1 + np.exp(-margins))
-        gradient, curvature = labels - chance, np.maximum(chance * (1 - chance), abs(labels - chance) / 4)
+    for number, leaves in enumerate(model.leaves(matrix), -2):
+        if number < 0 or number % per_pass == 0:
+            chance = 1 / (1 + np.exp(-margins))
+            gradient, curvature = labels - chance, np.maximum(chance * (1 - chance), abs(labels - chance) / 4)
         for leaf in set(leaves):
             own = weights * (leaves == leaf)
             step = own @ gradient / (own @ curvature + settings.leaf_penalty)
-            assert number < 2 or model.value[leaf] == pytest.approx(settings.learning_rate * step, abs=tolerance)
+            assert number < 0 or model.value[leaf] == pytest.approx(settings.learning_rate * step)
             assert model.cover[leaf] == (leaves == leaf).sum()
-        margins += model.value[leaves]
+        margins, gradient = margins + model.value[leaves], gradient - curvature * model.value[leaves]
     assert set(model.cover[model.roots]) == {len(labels)}
 
 
