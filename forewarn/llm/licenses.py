@@ -3,7 +3,9 @@
 Every word k-gram of a document is joined by its hash to the places where a template has it. A match votes for a
 *diagonal*: its place in the document less its place in the template. A copy of a template puts all its votes on one
 diagonal, and an inserted or dropped word moves the rest to a neighbouring one, so neighbours are merged into a span.
-Only votes are shuffled, never texts.
+
+A text is split once and each word hashed once. A gram's hash is rolled up from those of its words, and its spelling is
+compared only where the hash has matched. Only votes are shuffled, never texts.
 """
 
 from collections.abc import Sequence
@@ -12,13 +14,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forewarn.llm.expressions import indexes, matches
-from forewarn.llm.frames import computed_once, document_key, text_of
+from forewarn.llm.frames import computed_once, document_key, stored, text_of
 from forewarn.llm.license_templates import TEMPLATES, Template
 from forewarn.operators.joins import broadcast_limit
 
 # Runs of anything but ASCII punctuation, space and control characters.
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
+_ABOUT = ["document", "template", "label", "min_score", "length", "width"]
+
 
 def license_spans(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, gram_words: int = 3) -> DataFrame:
     """One row per place where a document has a template's wording.
@@ -27,24 +31,7 @@ def license_spans(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, gr
     `score`: the words verified as equal, over the length of the template or of the span, whichever is longer. Only
     A-Z are lower-cased. Repeated rows give a span once, and null or empty texts give none.
     """
-    index = _template_grams(docs.sparkSession, templates, gram_words)
-    sizes = dict(index.groupBy("width").count().collect())
-    if sum(sizes.values()) <= broadcast_limit(docs.sparkSession):
-        index = F.broadcast(index)
-
-    texts = computed_once(_keyed(docs), words=_words(F.col("text")))
-    streams = F.array(*(_grams(F.col("words"), width) for width in sorted(sizes) or [gram_words]))
-    grams = texts.select("document", F.explode_outer(streams).alias("grams"))
-    grams = grams.select("document", F.posexplode_outer("grams").alias("place", "found"))
-    votes = grams.join(index, F.xxhash64("found") == F.col("hash"))
-
-    verified = F.when(F.col("found") == F.col("gram"), F.struct("place", "template_place"))
-    about = ["document", "template", "label", "min_score", "length", "width"]
-    diagonals = votes.groupBy(*about, (F.col("place") - F.col("template_place")).alias("diagonal")).agg(
-        F.collect_set(verified).alias("votes"), F.bool_or("distinctive").alias("distinctive")
-    )
-    runs = _number_runs(diagonals.where("distinctive")).groupBy(*about, "run")
-    return _scored(runs.agg(F.flatten(F.collect_list("votes")).alias("votes")))
+    return _spans(_votes(docs, templates, gram_words))
 
 
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, gram_words: int = 3) -> DataFrame:
@@ -53,25 +40,60 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, gr
     A null or empty text has no words and an empty array. Rows that repeat or lack an id each get the spans of their
     own text. Other columns are ignored, and no rows give no rows.
     """
-    spans = license_spans(docs, templates, gram_words)
+    votes = stored(_votes(docs, templates, gram_words), "license-votes")
     span = F.struct("first_word", "last_word", "template", "label", "score")
-    found = spans.groupBy(F.struct("doc_id", "text_hash").alias("document")).agg(F.collect_list(span).alias("found"))
-    counted = _keyed(docs).select("document", F.size(matches(F.col("text"), WORD)).cast("long").alias("n_words"))
+    by_document = _spans(votes).groupBy(F.struct("doc_id", "text_hash").alias("document"))
+    found = by_document.agg(F.collect_list(span).alias("found"))
+    counted = votes.where("template is null").select("document", "n_words")
     in_order = F.coalesce(F.sort_array("found"), F.array()).alias("licenses")
     return counted.join(found, "document", "left").select("document.doc_id", "n_words", in_order)
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    return docs.select(document_key().alias("document"), text_of().alias("text"))
+def _votes(docs: DataFrame, templates: Sequence[Template], gram_words: int) -> DataFrame:
+    """A row for each gram that equals one of a template, and for each input row one without a `template`."""
+    index = _template_grams(docs.sparkSession, templates, gram_words)
+    sizes = dict(index.groupBy("width").count().collect())
+    if sum(sizes.values()) <= broadcast_limit(docs.sparkSession):
+        index = F.broadcast(index)
+
+    rolled = F.array(*(F.xxhash64(*(f"hash{n}" for n in range(width))) for width in sorted(sizes) or [gram_words]))
+    # A null hash at the beginning of each text matches nothing, and carries its number of words through the join.
+    hashes = F.when(F.col("place") > 0, rolled).otherwise(F.array_append(rolled, F.lit(None).cast("long")))
+    matched = _windows(docs, gram_words).withColumn("hash", F.explode_outer(hashes)).join(index, "hash", "left")
+    spelling = F.concat_ws(" ", *(F.when(F.col("width") > n, F.col(f"word{n}")) for n in range(gram_words)))
+    wanted = F.when(F.isnull("gram"), F.isnull("hash")).otherwise(_lowered(spelling) == F.col("gram"))
+    return matched.where(wanted).select(*_ABOUT, "n_words", "place", "template_place", "distinctive")
+
 
+def _windows(docs: DataFrame, width: int) -> DataFrame:
+    """Per `place` of a text, the words from there on as `word0`, `word1`, ... and `hash0`, `hash1`, ...
 
-def _words(text: Column) -> Column:
-    return matches(F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"), WORD)
+    They are null beyond the end, and a text without words has one row with a null place.
+    """
+    texts = docs.select(document_key().alias("document"), text_of().alias("text"))
+    worded = computed_once(texts, word=matches(F.col("text"), WORD)).drop("text")
+    hashed, count = computed_once(worded, hash=F.transform("word", _word_hash)), F.size("word")
+    shifted = (F.slice(name, n + 1, count).alias(f"{name}{n}") for name in ("word", "hash") for n in range(width))
+    windows = F.posexplode_outer(F.arrays_zip(*shifted)).alias("place", "window")
+    return hashed.select("document", count.cast("long").alias("n_words"), windows).select("*", "window.*")
 
 
-def _grams(words: Column, width: int) -> Column:
-    starts = indexes(F.size(words) - width + 1)
-    return F.transform(starts, lambda start: F.concat_ws(" ", *(words[start + offset] for offset in range(width))))
+def _word_hash(word: Column) -> Column:
+    """Blind to the case of all letters, which is quicker than that of A-Z alone and only adds candidates."""
+    return F.xxhash64(F.lower(word))
+
+
+def _lowered(text: Column) -> Column:
+    return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+
+def _spans(votes: DataFrame) -> DataFrame:
+    diagonal = (F.col("place") - F.col("template_place")).alias("diagonal")
+    places = F.collect_set(F.struct("place", "template_place")).alias("votes")
+    by_diagonal = votes.where("template is not null").groupBy(*_ABOUT, diagonal)
+    diagonals = by_diagonal.agg(places, F.bool_or("distinctive").alias("distinctive"))
+    runs = _number_runs(diagonals.where("distinctive")).groupBy(*_ABOUT, "run")
+    return _scored(runs.agg(F.flatten(F.collect_list("votes")).alias("votes")))
 
 
 def _template_grams(spark: SparkSession, templates: Sequence[Template], gram_words: int) -> DataFrame:
@@ -82,7 +104,7 @@ def _template_grams(spark: SparkSession, templates: Sequence[Template], gram_wor
     columns = (F.lit([getattr(each, name) for each in templates]).alias(name) for name in Template._fields)
     listed = spark.range(1, numPartitions=1).select(F.posexplode(F.arrays_zip(*columns)).alias("template", "entry"))
     words = F.col("words")
-    worded = computed_once(listed.select("template", "entry.*"), words=_words(F.col("wording")))
+    worded = computed_once(listed.select("template", "entry.*"), words=matches(_lowered(F.col("wording")), WORD))
     width = F.least(F.size(words), F.lit(gram_words))
     grams = F.transform(indexes(F.size(words) - width + 1), lambda n: F.array_join(F.slice(words, n + 1, width), " "))
     index = worded.where(width > 0).select(
@@ -91,7 +113,9 @@ def _template_grams(spark: SparkSession, templates: Sequence[Template], gram_wor
     )
     counted = index.withColumn("repeats", F.count("*").over(Window.partitionBy("template", "gram")))
     rarest = F.col("repeats") == F.min("repeats").over(Window.partitionBy("template"))
-    return counted.withColumns({"hash": F.xxhash64("gram"), "distinctive": rarest})
+    hashes = F.transform(F.split("gram", " "), _word_hash)
+    rolled = F.xxhash64(*(F.get(hashes, n) for n in range(gram_words)))
+    return counted.withColumns({"hash": rolled, "distinctive": rarest})
 
 
 def _number_runs(diagonals: DataFrame) -> DataFrame:

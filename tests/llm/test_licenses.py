@@ -1,13 +1,16 @@
+import math
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import product
 
 import pytest
 
+from forewarn.llm import licenses
 from forewarn.llm.license_templates import NOTICES, Template
 from forewarn.llm.licenses import license_spans, scan_licenses
 from forewarn.llm.queries import license_report
-from tests.llm.corpus import ODD_TEXTS, assert_native, documents, prose, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, assert_native, documents, plan_of, prose, with_clashing_columns
 
 PHRASES = {"cc-by": ["cc", "by"], "gpl": ["general", "public", "license"], "reserved": ["all", "rights", "reserved"]}
 WORDING = prose(7, 50).split()
@@ -21,6 +24,27 @@ def plain_report(text):
     return len(words), len(places), min(starts, default=None), max(starts, default=None), labels
 
 
+def plain_spans(words, template, gram_words):
+    own = template.wording.split()
+    width, diagonals = min(gram_words, len(own)), defaultdict(list)
+    grams = [own[n : n + width] for n in range(len(own) - width + 1)]
+    for place, n in product(range(len(words)), range(len(grams))):
+        if words[place : place + width] == grams[n]:
+            diagonals[place - n].append((place, n))
+    runs, previous, rarest = [], -math.inf, min(map(grams.count, grams))
+    for diagonal, votes in sorted(diagonals.items()):
+        if any(grams.count(grams[n]) == rarest for _, n in votes):
+            if diagonal - previous > math.floor(len(own) * (1 - template.min_score)):
+                runs.append([])
+            runs[-1] += votes
+            previous = diagonal
+    for votes in runs:
+        in_text, in_template = ({start + n for start in starts for n in range(width)} for starts in zip(*votes))
+        score = min(len(in_text), len(in_template)) / max(len(own), max(in_text) - min(in_text) + 1)
+        if score >= template.min_score:
+            yield min(in_text), max(in_text), score
+
+
 def spans_in(spark, words, templates=(NOTICE,)):
     spans = license_spans(documents(spark, [(1, " ".join(words))]), templates)
     return sorted(spans.select("first_word", "last_word", "score").collect())
@@ -39,6 +63,41 @@ def test_base_phrases_equal_brute_force(spark, tmp_path):
     assert_native(report)
 
 
+@pytest.mark.parametrize(("gram_words", "route"), [(2, "spark"), (3, "spark"), (4, "no_broadcasts")])
+def test_spans_of_edited_notices_equal_brute_force(spark, request, gram_words, route):
+    request.getfixturevalue(route)
+    # Made-up notices from few words, so that their grams recur, and texts of randomly edited copies.
+    draw, vocabulary = random.Random(gram_words), [f"w{n}" for n in range(9)]
+    templates = [Template(f"t{size}", " ".join(draw.choices(vocabulary, k=size)), 0.6) for size in (1, 2, 12, 30, 45)]
+    texts = [" ".join(each.wording for each in draw.choices(templates, k=4)).split() for _ in range(80)]
+    for words in texts:
+        for place in draw.choices(range(len(words)), k=draw.randrange(12)):
+            words[place : place + draw.randrange(3)] = draw.choices(vocabulary, k=draw.randrange(4))
+    expected = [
+        (doc_id, template.label, *span)
+        for (doc_id, words), template in product(enumerate(texts), templates)
+        for span in plain_spans(words, template, gram_words)
+    ]
+    docs = documents(spark, enumerate(", ".join(words).upper() for words in texts))
+    found = license_spans(docs, templates, gram_words).select("doc_id", "label", "first_word", "last_word", "score")
+    assert sorted(found.collect()) == sorted(expected)
+    assert sum(score < 1 for *_, score in expected) > 30
+
+
+def test_letters_beyond_ascii_keep_their_case(spark):
+    templates = [Template("mine", "clé kept")]
+    assert spans_in(spark, ["CLé", "KEPT", "CLÉ", "kept", "clé", "\u212aept"], templates) == [(0, 1, 1.0)]
+
+
+def test_the_texts_are_split_once_and_without_python(spark, monkeypatch):
+    written, store = [], licenses.stored
+    monkeypatch.setattr(licenses, "stored", lambda rows, purpose: written.append(rows) or store(rows, purpose))
+    scanned = scan_licenses(documents(spark, [(1, "cc by")]))
+    (votes,) = written
+    assert_native(votes)
+    assert plan_of(votes).count("regexp_extract_all(text") == 1 and "regexp_extract_all" not in plan_of(scanned)
+
+
 def test_an_edited_notice_is_one_span_across_neighbouring_diagonals(spark):
     words = ["pad"] * 10 + WORDING[:15] + ["new"] * 4 + WORDING[15:30] + WORDING[32:] + ["pad"] * 10
     assert spans_in(spark, words) == [(10, 61, pytest.approx(48 / 52))]
