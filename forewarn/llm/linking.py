@@ -7,6 +7,8 @@
 5. A cell too large for a task is verified in random blocks first. That joins a big group of copies into one class at
    linear cost. Documents that merely share a template are ruled out exactly, by the weight that they alone have.
    Any others are then compared with the whole cell, block against block, so no link is lost.
+
+All decisions are made on narrow tables and reach the texts through a `Selector`, so the corpus moves at most once.
 """
 
 from collections.abc import Callable, Iterator
@@ -23,13 +25,14 @@ from pyspark.sql import functions as F
 
 from forewarn.llm.components import LINKS, components, smallest_connected
 from forewarn.llm.frames import broadcast_if_few, broadcast_model, stored, text_of
+from forewarn.llm.selection import Selector, text_digest
 from forewarn.llm.words import mixed, shingles, slabs
 from forewarn.operators.joins import lookup_join, salted_join
+from forewarn.session import session_options
 
-# A text is *mass-copied* if more than one row in this many has it, so there are fewer such texts than this.
-MASS_COPY_ODDS = 10_000
+# Every step ends in a stored table, so not even a lost executor needs its shuffle files afterwards.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
-_DIGEST_SLOTS = 1 << 21
 _FILE_DOCUMENTS = 50_000
 _MATRIX_CELLS = 1 << 21
 _ROUNDING = 1e-6
@@ -71,27 +74,38 @@ def copy_classes(docs: DataFrame, fit: Callable[[DataFrame], Measure], likeness:
     Rows that share an id are one document, linked by any of their texts. A row without an id has a null class.
     A pair exactly at the threshold is linked. Other columns are ignored, and no rows give no rows.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), text_of().alias("text"))
-    texts = texts.withColumn("digest", F.unhex(F.sha2("text", 256)))
-    digests = stored(texts.drop("text"), "text-digests")
-    total = digests.count()
-    files = max(docs.sparkSession.sparkContext.defaultParallelism, total // _FILE_DOCUMENTS)
+    return link_copies(Selector(_texts(docs)), fit, likeness)
+
+
+def link_copies(corpus: Selector, fit: Callable[[DataFrame], Measure], likeness: Likeness) -> DataFrame:
+    """`copy_classes` for a caller that goes on to select from the same documents."""
+    with session_options(corpus.docs.sparkSession, _RELEASE_SHUFFLES):
+        return _linked(corpus, fit, likeness)
+
+
+def _linked(corpus: Selector, fit: Callable[[DataFrame], Measure], likeness: Likeness) -> DataFrame:
+    spark = corpus.docs.sparkSession
+    digests = stored(_texts(corpus.docs).select("doc_id", text_digest().alias("digest")), "text-digests")
+    files = max(spark.sparkContext.defaultParallelism, digests.count() // _FILE_DOCUMENTS)
 
     def kept(narrow: DataFrame, purpose: str) -> DataFrame:
         return stored(narrow.repartition(files), purpose)
 
-    copies = kept(_with_first(digests, "digest").where("doc_id > first").distinct(), "equal-texts")
-    named = _without_mass_copies(texts.where("doc_id is not null"), copies, total)
-    measure = broadcast_model(docs.sparkSession, fit(_distinct_texts(texts, digests)))
-    bands = stored(_banded(named, measure, likeness), "bands")
-    originals = bands.join(broadcast_if_few(copies.drop("first")), ["doc_id", "digest"], "left_anti")
-    members = kept(_cell_members(originals), "cells")
-    candidates = stored(_texts_of(members, texts.drop("digest")).distinct().coalesce(files), "candidate-texts")
+    copies = kept(_equal_texts(digests), "equal-texts")
+    originals, repeats = _texts(corpus.besides(copies)), copies.where("count > 1")
+    rows_repeat = not repeats.isEmpty()
+    if rows_repeat:
+        repeated = _texts(corpus.among(repeats.where("doc_id = first"))).distinct()
+        originals = originals.union(stored(repeated, "repeated-rows"))
+    measure = broadcast_model(spark, fit(originals))
+    members = kept(_cell_members(stored(_banded(originals, measure, likeness), "bands")), "cells")
+    wanted = _texts(corpus.among(members))
+    candidates = stored((wanted.distinct() if rows_repeat else wanted).coalesce(files), "candidate-texts")
     large = kept(members.groupBy("cell").agg(F.sum("load").alias("cell_load")).where("cell_load > 1"), "large-cells")
     sized = lookup_join(members, large, ["cell"], "doc_id", "left")
 
     found = _verified_links(_random_blocks(sized), candidates, measure, likeness)
-    classes = components(found.union(copies.select("doc_id", "first")).repartition(files))
+    classes = components(found.union(copies.where("doc_id > first").select("doc_id", "first")).repartition(files))
     if not large.isEmpty():
         crowded = sized.where("cell_load is not null")
         crowd = _texts_of(crowded, candidates)
@@ -125,31 +139,22 @@ def similarities(features: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
     return shared / (sizes + sizes[:, None] - shared)
 
 
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long"), text_of().alias("text"))
+
+
 def _with_first(rows: DataFrame, key: str) -> DataFrame:
     """The rows whose key several documents have, each with the smallest of those ids as `first`."""
     groups = rows.groupBy(key).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     return salted_join(rows, groups.where("first < last").drop("last"), [key], "doc_id")
 
 
-def _distinct_texts(texts: DataFrame, digests: DataFrame) -> DataFrame:
-    """Each text once, under its first id. Rows without an id are left out.
-
-    Repeated digests mark some of a fixed number of slots, which are broadcast. A text in any other slot is unique and
-    needs no shuffle. The slots shape only the plan, never the result.
-    """
-    slot = F.pmod(F.xxhash64("digest"), F.lit(_DIGEST_SLOTS)).alias("slot")
-    repeated = digests.where("doc_id is not null").groupBy("digest").count().where("count > 1")
-    marked = F.broadcast(repeated.select(slot).distinct())
-    slotted = texts.where("doc_id is not null").select("doc_id", "text", slot)
-    firsts = slotted.join(marked, "slot", "left_semi").groupBy("text").agg(F.min("doc_id").alias("doc_id"))
-    return slotted.join(marked, "slot", "left_anti").drop("slot").unionByName(firsts)
-
-
-def _without_mass_copies(texts: DataFrame, copies: DataFrame, total: int) -> DataFrame:
-    """Keep a mass-copied text only under its first id. Their number is bounded, so this never shuffles a text."""
-    mass = copies.groupBy("digest", "first").count().where((F.col("count") + 1) * MASS_COPY_ODDS > total)
-    listed = F.broadcast(mass.selectExpr("digest as mass_digest", "first"))
-    return texts.join(listed, F.expr("digest = mass_digest and doc_id > first"), "left_anti")
+def _equal_texts(digests: DataFrame) -> DataFrame:
+    """Each `doc_id` and `digest` that repeats a text, with the `count` of its rows and the text's `first` id."""
+    named = digests.where("doc_id is not null")
+    groups = named.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("rows"))
+    copies = salted_join(named, groups.where("rows > 1").drop("rows"), ["digest"], "doc_id")
+    return copies.groupBy("doc_id", "digest", "first").count().where("doc_id > first or count > 1")
 
 
 def _with_class(rows: DataFrame, classes: DataFrame) -> DataFrame:

@@ -5,14 +5,16 @@ Boilerplate that much of the corpus has weighs little, so it neither makes nor b
 
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forewarn.llm.frames import broadcast_if_few, enclose, release, stored, text_of
-from forewarn.llm.linking import Likeness, copy_classes
+from forewarn.llm.frames import enclose, release, stored, text_of
+from forewarn.llm.linking import Likeness, copy_classes, link_copies
+from forewarn.llm.selection import Selector
 from forewarn.llm.words import ranges, shingles
 
 # Every shingle is taken to occur in this share of the texts besides those that have it. Without that, the more near
@@ -104,11 +106,7 @@ def near_copy_classes(docs: DataFrame, likeness: Likeness = Likeness()) -> DataF
     `copy_classes` says how large groups, nulls and repeated rows are treated. The IDF covers all documents, and
     equal texts count once.
     """
-
-    def fit(texts: DataFrame) -> WeightedMinHash:
-        return WeightedMinHash(inverse_document_frequencies(texts, likeness.shingle_words), likeness)
-
-    return copy_classes(docs, fit, likeness)
+    return copy_classes(docs, partial(_fitted, likeness), likeness)
 
 
 def drop_near_copies(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
@@ -116,15 +114,19 @@ def drop_near_copies(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFr
 
     Of several rows with that id, the one with the least text stays.
     """
-    classes = near_copy_classes(docs, likeness).where("doc_id is not null").groupBy("doc_id", "class_id").count()
-    crowded = classes.where("doc_id != class_id or count > 1").selectExpr("doc_id", "doc_id = class_id as stays")
-    crowded = stored(crowded, "near-copies")
-    rows = enclose(docs, doc_id=F.col("doc_id").cast("long"), text=text_of())
-    alone = rows.join(broadcast_if_few(crowded), "doc_id", "left_anti")
+    corpus = Selector(docs)
+    classes = link_copies(corpus, partial(_fitted, likeness), likeness).where("doc_id is not null")
+    crowded = classes.groupBy("doc_id", "class_id").count().where("doc_id != class_id or count > 1")
+    crowded = stored(crowded.selectExpr("doc_id", "doc_id = class_id as stays"), "near-copies")
+    alone = corpus.besides(crowded).union(docs.where("doc_id is null"))
     if crowded.where("stays").isEmpty():
-        return release(alone)
-    repeated = rows.join(broadcast_if_few(crowded.where("stays")), "doc_id", "left_semi")
-    return release(alone).union(release(repeated.groupBy("doc_id").agg(F.min_by("row", "text").alias("row"))))
+        return alone
+    repeated = enclose(corpus.among(crowded.where("stays")), doc_id=F.col("doc_id").cast("long"), text=text_of())
+    return alone.union(release(repeated.groupBy("doc_id").agg(F.min_by("row", "text").alias("row"))))
+
+
+def _fitted(likeness: Likeness, texts: DataFrame) -> WeightedMinHash:
+    return WeightedMinHash(inverse_document_frequencies(texts, likeness.shingle_words), likeness)
 
 
 def _counter(hashes: np.ndarray) -> np.ndarray:

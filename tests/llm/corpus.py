@@ -1,6 +1,7 @@
 """Small corpora for the tests. All texts here are made up."""
 
 import random
+import re
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,6 +49,11 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffle_keys(rows: DataFrame) -> list[str]:
+    """The first key of each hash shuffle in the plan."""
+    return re.findall(r"Exchange hashpartitioning\((\w+)", plan_of(rows))
+
+
 def assert_native(rows: DataFrame) -> None:
     """Fail if the plan runs any Python on the executors."""
     assert not any(name in plan_of(rows) for name in ("Python", "Pandas", "Arrow", "ExistingRDD"))

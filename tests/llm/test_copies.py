@@ -17,7 +17,7 @@ from forewarn.llm.near_copies import IDF_SMOOTHING, WeightedMinHash, drop_near_c
 from forewarn.llm.queries import table
 from forewarn.llm.words import shingles
 from forewarn.schemas import small_table
-from tests.llm.corpus import ODD_TEXTS, documents, edited, plan_of, prose, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, documents, edited, plan_of, prose, shuffle_keys, with_clashing_columns
 
 TINY_BLOCKS = Likeness(block_documents=6)
 
@@ -121,18 +121,17 @@ def test_the_same_rows_stay_if_nothing_fits_a_broadcast(spark, texts):
 
 
 @pytest.mark.usefixtures("no_broadcasts")
-def test_the_measure_is_fitted_on_each_text_once_without_a_shuffle_join(spark, monkeypatch):
-    monkeypatch.setattr(linking, "MASS_COPY_ODDS", 10)
+def test_the_measure_is_fitted_on_each_text_once_without_moving_the_texts_again(spark):
     seeds, fitted = [*range(23), 0, 0, *[1] * 5], []
     docs = documents(spark, enumerate(map(prose, seeds)))
     found = copy_classes(docs, lambda rows: fitted.append(rows) or MinHash(Likeness()), Likeness())
     assert sorted(found.collect()) == list(enumerate(seeds))
     assert sorted(row.doc_id for row in fitted[0].collect()) == list(range(23))
     assert "SortMergeJoin" not in plan_of(fitted[0])
+    assert set(shuffle_keys(fitted[0])) == {"listed_id"}
 
 
-def test_copies_that_are_a_small_share_of_the_rows_do_not_move_the_weights(spark, monkeypatch):
-    monkeypatch.setattr(linking, "MASS_COPY_ODDS", 1)
+def test_copies_that_are_a_small_share_of_the_rows_do_not_move_the_weights(spark):
     passage = prose(0, 200)
     texts = [f"{passage} {prose(1, 17)}", f"{passage} {prose(2, 17)}", *map(prose, range(3, 40))]
     texts += [f"{passage} {prose(40, 200)}"] * 20
