@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from forewarn.operators.joins import with_keys, without_keys
 from forewarn.session import persisted, session_options
 from forewarn.sources import files
 from forewarn.sources.lake import Lake
@@ -17,6 +18,8 @@ from forewarn.streaming.feed import Feed
 # A stream copies the session's options as it starts, so jobs on one session must not start at the same moment.
 STARTING = threading.RLock()
 
+_SERVICE = ["service_id"]
+
 # State lies in RocksDB on the executors' disks, within a fixed amount of memory. A batch uploads only its changes.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -89,27 +92,86 @@ class Handover:
 
     def received_by(self, batch_no: int) -> DataFrame | None:
         """What the last micro-batch before this one left, if there was one."""
-        folder = self._latest_before(batch_no)
+        _, folder = self._latest_before(batch_no)
         return self.spark.read.parquet(folder) if folder else None
 
     def leave(self, rows: DataFrame, batch_no: int) -> None:
         """Store rows for the micro-batches after this one."""
-        in_use = self._latest_before(batch_no)
+        _, in_use = self._latest_before(batch_no)
         folder = next(folder for folder in self._folders() if folder != in_use)
         rows.write.parquet(folder, mode="overwrite")
         files.mark(self.spark, f"{folder}/_left_by_{batch_no}")
 
+    def age(self, batch_no: int) -> int:
+        """How many micro-batches ago the rows that this one receives were left, or else the job began."""
+        left_by, _ = self._latest_before(batch_no)
+        return batch_no - left_by
+
     def _folders(self) -> list[str]:
         return [f"{self.path}/{turn}" for turn in ("a", "b")]
 
-    def _latest_before(self, batch_no: int) -> str | None:
+    def _latest_before(self, batch_no: int) -> tuple[int, str | None]:
         stamps = [
             (int(name.removeprefix("_left_by_")), folder)
             for folder in self._folders()
             for name in files.children(self.spark, folder)
             if name.startswith("_left_by_")
         ]
-        return max((stamp for stamp in stamps if stamp[0] < batch_no), default=(None, None))[1]
+        return max((stamp for stamp in stamps if stamp[0] < batch_no), default=(-1, None))
+
+
+@dataclass(frozen=True)
+class ServiceHandover:
+    """A few rows per service, handed on so that the services that have fallen silent cost a micro-batch only a scan.
+
+    A micro-batch receives the rows of its own services, and rewrites those of the recently active ones. Once in
+    `settle_every` micro-batches, these are merged into the rows of the whole fleet. Both are a `Handover`, so a
+    micro-batch that stops between the two writes can run again.
+    """
+
+    spark: SparkSession
+    path: str
+    settle_every: int = 16
+
+    @property
+    def _fleet(self) -> Handover:
+        return Handover(self.spark, self.path)
+
+    @property
+    def _recent(self) -> Handover:
+        return Handover(self.spark, f"{self.path}/recent")
+
+    def start_from(self, rows: DataFrame) -> None:
+        """Store the rows that the services have before the first micro-batch."""
+        self._fleet.leave(rows, -1)
+
+    def received_by(self, batch: DataFrame, batch_no: int) -> DataFrame | None:
+        """What was last left for each service that has a row in this micro-batch."""
+        held = self._held_before(batch_no)
+        return None if held is None else with_keys(held, _services(batch), _SERVICE)
+
+    def leave(self, rows: DataFrame, batch_no: int) -> None:
+        """Let these rows replace those of their services. All other services keep theirs."""
+        recent = self._recent.received_by(batch_no)
+        if recent is not None and self._fleet.age(batch_no) >= self.settle_every:
+            self._fleet.leave(self._held_before(batch_no), batch_no)
+            recent = None
+        with persisted(rows):
+            self._recent.leave(_replaced(recent, rows), batch_no)
+
+    def _held_before(self, batch_no: int) -> DataFrame | None:
+        fleet, recent = self._fleet.received_by(batch_no), self._recent.received_by(batch_no)
+        return fleet if recent is None else _replaced(fleet, recent)
+
+
+def _services(rows: DataFrame) -> DataFrame:
+    return rows.select(*_SERVICE).distinct()
+
+
+def _replaced(older: DataFrame | None, newer: DataFrame) -> DataFrame:
+    if older is None:
+        return newer
+    return newer.union(without_keys(older.select(*newer.columns), _services(newer), _SERVICE))
 
 
 def with_earlier(batch: DataFrame, earlier: DataFrame | None) -> DataFrame:
