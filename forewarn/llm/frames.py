@@ -11,10 +11,13 @@ from forewarn.operators.joins import fits_broadcast
 from forewarn.scratch import new_folder
 
 
-def stored(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute the rows once into a Parquet table in the shared folder, which outlives any executor."""
+def stored(rows: DataFrame, purpose: str, within: str | None = None) -> DataFrame:
+    """Compute the rows once into a Parquet table in the shared folder, which outlives any executor.
+
+    A caller that has a shared folder of its own names it as `within`, and gives each table there another purpose.
+    """
     spark = rows.sparkSession
-    path = new_folder(spark, purpose)
+    path = f"{within}/{purpose}" if within else new_folder(spark, purpose)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -28,7 +28,9 @@ from forewarn.llm.frames import broadcast_if_few, broadcast_model, stored, text_
 from forewarn.llm.selection import Selector, text_digest
 from forewarn.llm.words import mixed, shingles, slabs
 from forewarn.operators.joins import lookup_join, salted_join
+from forewarn.scratch import shared_folder
 from forewarn.session import session_options
+from forewarn.sources.files import staging_folder
 
 # Every step ends in a stored table, so not even a lost executor needs its shuffle files afterwards.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -78,29 +80,33 @@ def copy_classes(docs: DataFrame, fit: Callable[[DataFrame], Measure], likeness:
 
 
 def link_copies(corpus: Selector, fit: Callable[[DataFrame], Measure], likeness: Likeness) -> DataFrame:
-    """`copy_classes` for a caller that goes on to select from the same documents."""
-    with session_options(corpus.docs.sparkSession, _RELEASE_SHUFFLES):
-        return _linked(corpus, fit, likeness)
+    """`copy_classes` for a caller that goes on to select from the same documents.
+
+    The result is stored, and the digests, bands and candidate texts that led to it are then removed.
+    """
+    spark = corpus.docs.sparkSession
+    with session_options(spark, _RELEASE_SHUFFLES), staging_folder(spark, shared_folder(spark)) as staging:
+        return stored(_linked(corpus, fit, likeness, staging), "copy-classes")
 
 
-def _linked(corpus: Selector, fit: Callable[[DataFrame], Measure], likeness: Likeness) -> DataFrame:
+def _linked(corpus: Selector, fit: Callable[[DataFrame], Measure], likeness: Likeness, staging: str) -> DataFrame:
     spark = corpus.docs.sparkSession
-    digests = stored(_texts(corpus.docs).select("doc_id", text_digest().alias("digest")), "text-digests")
+    digests = stored(_texts(corpus.docs).select("doc_id", text_digest().alias("digest")), "text-digests", staging)
     files = max(spark.sparkContext.defaultParallelism, digests.count() // _FILE_DOCUMENTS)
 
     def kept(narrow: DataFrame, purpose: str) -> DataFrame:
-        return stored(narrow.repartition(files), purpose)
+        return stored(narrow.repartition(files), purpose, staging)
 
     copies = kept(_equal_texts(digests), "equal-texts")
     originals, repeats = _texts(corpus.besides(copies)), copies.where("count > 1")
     rows_repeat = not repeats.isEmpty()
     if rows_repeat:
         repeated = _texts(corpus.among(repeats.where("doc_id = first"))).distinct()
-        originals = originals.union(stored(repeated, "repeated-rows"))
+        originals = originals.union(stored(repeated, "repeated-rows", staging))
     measure = broadcast_model(spark, fit(originals))
-    members = kept(_cell_members(stored(_banded(originals, measure, likeness), "bands")), "cells")
+    members = kept(_cell_members(stored(_banded(originals, measure, likeness), "bands", staging)), "cells")
     wanted = _texts(corpus.among(members))
-    candidates = stored((wanted.distinct() if rows_repeat else wanted).coalesce(files), "candidate-texts")
+    candidates = stored((wanted.distinct() if rows_repeat else wanted).coalesce(files), "candidate-texts", staging)
     large = kept(members.groupBy("cell").agg(F.sum("load").alias("cell_load")).where("cell_load > 1"), "large-cells")
     sized = lookup_join(members, large, ["cell"], "doc_id", "left")
 
@@ -110,7 +116,7 @@ def _linked(corpus: Selector, fit: Callable[[DataFrame], Measure], likeness: Lik
         crowded = sized.where("cell_load is not null")
         crowd = _texts_of(crowded, candidates)
         hopeful = crowded.join(_able_to_link(crowd, measure, likeness), "doc_id")
-        found = _verified_links(_block_pairs(kept(_with_class(hopeful, classes), "cells")), crowd, measure, likeness)
+        found = _verified_links(_block_pairs(kept(_with_class(hopeful, classes), "crowd")), crowd, measure, likeness)
         classes = components(found.union(classes).repartition(files))
     return _with_class(digests, classes).select("doc_id", "class_id")
 

@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from forewarn.llm import linking
 from forewarn.llm.fingerprints import MinHash, fingerprint, fingerprint_classes, resemblance
+from forewarn.llm.frames import stored
 from forewarn.llm.linking import Likeness, copy_classes, similarities
 from forewarn.llm.near_copies import IDF_SMOOTHING, WeightedMinHash, drop_near_copies, near_copy_classes
 from forewarn.llm.queries import table
 from forewarn.llm.words import shingles
 from forewarn.schemas import small_table
+from forewarn.sources import files
 from tests.llm.corpus import ODD_TEXTS, documents, edited, plan_of, prose, shuffle_keys, with_clashing_columns
 
 TINY_BLOCKS = Likeness(block_documents=6)
@@ -124,11 +126,22 @@ def test_the_same_rows_stay_if_nothing_fits_a_broadcast(spark, texts):
 def test_the_measure_is_fitted_on_each_text_once_without_moving_the_texts_again(spark):
     seeds, fitted = [*range(23), 0, 0, *[1] * 5], []
     docs = documents(spark, enumerate(map(prose, seeds)))
-    found = copy_classes(docs, lambda rows: fitted.append(rows) or MinHash(Likeness()), Likeness())
-    assert sorted(found.collect()) == list(enumerate(seeds))
-    assert sorted(row.doc_id for row in fitted[0].collect()) == list(range(23))
-    assert "SortMergeJoin" not in plan_of(fitted[0])
-    assert set(shuffle_keys(fitted[0])) == {"listed_id"}
+
+    def fit(rows):
+        assert "SortMergeJoin" not in plan_of(rows) and shuffle_keys(rows) == ["listed_id"]
+        fitted.extend(row.doc_id for row in rows.collect())
+        return MinHash(Likeness())
+
+    assert sorted(copy_classes(docs, fit, Likeness()).collect()) == list(enumerate(seeds))
+    assert sorted(fitted) == list(range(23))
+
+
+def test_the_classes_outlast_the_working_tables(spark, monkeypatch):
+    folders, store = set(), linking.stored
+    monkeypatch.setattr(linking, "stored", lambda *arguments: folders.update(arguments[2:]) or store(*arguments))
+    found = fingerprint_classes(documents(spark, [(1, "same"), (2, "same")]))
+    assert [files.exists(spark, folder) for folder in folders] == [False]
+    assert sorted(found.collect()) == [(1, 1), (2, 1)]
 
 
 def test_copies_that_are_a_small_share_of_the_rows_do_not_move_the_weights(spark):
@@ -162,7 +175,12 @@ def test_no_link_is_lost_if_all_documents_share_one_bucket(spark):
 
 def test_neither_true_copies_nor_a_shared_template_are_compared_block_against_block(spark, monkeypatch):
     seats, block_pairs = [], linking._block_pairs
-    monkeypatch.setattr(linking, "_block_pairs", lambda cells: seats.append(block_pairs(cells)) or seats[-1])
+
+    def noted(cells):
+        seats.append(stored(block_pairs(cells), "seats"))
+        return seats[-1]
+
+    monkeypatch.setattr(linking, "_block_pairs", noted)
     copies = [edited(prose(0, 400), 1, seed) for seed in range(200)]
     templated = [f"{prose(1, 100)} {prose(seed, 20)}" for seed in range(200, 400)]
     found = near_copy_classes(documents(spark, enumerate(copies + templated)), Likeness(block_documents=20))
