@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from forewarn import schemas
 from forewarn.models.store import load_model
-from forewarn.plans import ingest, training, validation, workflow
+from forewarn.plans import exporting, ingest, training, validation, workflow
 from forewarn.session import start_session
 from forewarn.settings import Settings
 from forewarn.sources import inputs
@@ -69,6 +69,10 @@ def _parser() -> argparse.ArgumentParser:
     in_place = commands.add_parser("validate", help="validate exporters' Parquet files without copying them to raw")
     in_place.add_argument("folder", help="folder that holds the files, at any depth")
 
+    export = commands.add_parser("export", help="copy a layer to folders by date and service, for tools outside Spark")
+    export.add_argument("layer", choices=exporting.LAYERS)
+    export.add_argument("folder", help="a new folder that all executors can reach")
+
     for name, stages in RUNS.items():
         run = commands.add_parser(name, help=f"run {', '.join(stages)}")
         run.add_argument("run_id", help="name of the run; give it again to resume after a stop")
@@ -110,6 +114,8 @@ def main(argv: Sequence[str] | None = None) -> None:
             take_in(lake, read(lake.spark, args.data_dir))
         case "validate":
             validation.validate_files(lake, args.folder)
+        case "export":
+            exporting.export_layer(lake, args.layer, args.folder)
         case "run" | "refresh":
             workflow.run(lake, args.run_id, RUNS[args.command])
         case "stage":

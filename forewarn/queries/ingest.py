@@ -7,9 +7,9 @@ from forewarn.functions.checks import has_key
 from forewarn.operators import requests, uploads
 from forewarn.operators.incidents import with_rule_labels
 from forewarn.operators.resends import source
-from forewarn.plans import ingest, validation
+from forewarn.plans import exporting, ingest, validation
 from forewarn.queries.shared import with_destination
-from forewarn.schemas import LABEL, UPLOADED_READING, small_table
+from forewarn.schemas import LABEL, SOURCE, UPLOADED_READING, small_table
 from forewarn.settings import IncidentRule, Settings
 from forewarn.sources import inputs
 from forewarn.sources.lake import Lake
@@ -108,3 +108,12 @@ def upsert_service_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.current_minutes.read().select(
         "service_id", "minute_ts", source(), "record_id", "received_at", "request_count", "error_rate", "latency_p95_ms"
     )
+
+
+def export_bronze_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export bronze to folders by date and service, and show the readings that a reader of those files finds."""
+    lake = Lake.scratch(spark)
+    lake.bronze.replace(inputs.good_telemetry(spark, data_dir))
+    if exporting.export_layer(lake, "bronze", lake.path("exported")).isEmpty():
+        return lake.bronze.read_so_far().select("record_id", *SOURCE)
+    return inputs.service_folders(spark, lake.path("exported")).select("record_id", *SOURCE)

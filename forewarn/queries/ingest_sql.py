@@ -138,3 +138,5 @@ where {HAS_KEY}
 qualify row_number() over (
     partition by service_id, minute_ts order by received_at desc, source = 'resend' desc, record_id desc) = 1
 """
+
+EXPORT_BRONZE_FOLDERS = f"select record_id, {', '.join(SOURCE)} from telemetry where {REASON} is null"

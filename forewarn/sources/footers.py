@@ -28,12 +28,17 @@ _PLAIN_TYPES = {
 }
 
 
+def arrow_location(uri: str) -> tuple[FileSystem, str]:
+    """PyArrow's file system and path for a URI as Hadoop writes it."""
+    return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", uri), safe="%/:@"))
+
+
 def read_footer(uri: str, tail: bytes | None = None) -> pq.FileMetaData | None:
     """A file's footer, from its last bytes if those are given. None if it can't be reached or is no Parquet footer."""
     try:
         if tail is not None:
             return pq.read_metadata(pa.BufferReader(tail))
-        file_system, path = FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", uri), safe="%/:@"))
+        file_system, path = arrow_location(uri)
         return pq.read_metadata(path, filesystem=file_system)
     except (OSError, pa.ArrowException):
         return None

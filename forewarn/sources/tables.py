@@ -19,7 +19,7 @@ from forewarn.sources.mixed_files import MixedFiles
 # While an update is written, this column tells its own rows from the stored ones that it keeps.
 IS_NEW = "_is_new"
 
-_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -248,7 +248,7 @@ class Table:
             return []
         levels = [self.partition, *self._buckets]
         distinct = rows.withColumns(self._buckets).select(*levels).distinct()
-        touched = distinct.selectExpr(*(f"coalesce(string({level}), '{_NULL_FOLDER}')" for level in levels)).collect()
+        touched = distinct.selectExpr(*(f"coalesce(string({level}), '{NULL_FOLDER}')" for level in levels)).collect()
         endings = ["/".join(map("=".join, zip(levels, values, strict=True))) for values in touched]
         names = {root + ending for root in self._roots() for ending in endings}
         return [name for name in self._stored_partitions({values[0] for values in touched}) if name in names]
