@@ -68,6 +68,10 @@ def _parser() -> argparse.ArgumentParser:
 
     in_place = commands.add_parser("validate", help="validate exporters' Parquet files without copying them to raw")
     in_place.add_argument("folder", help="folder that holds the files, at any depth")
+    in_place.add_argument("--skip-unreadable", action="store_true", help="report files that are not Parquet and go on")
+
+    audit = commands.add_parser("audit", help="judge exporters' files by their footers, and change no layer")
+    audit.add_argument("folder", help="folder that holds the files, at any depth")
 
     export = commands.add_parser("export", help="copy a layer to folders by date and service, for tools outside Spark")
     export.add_argument("layer", choices=exporting.LAYERS)
@@ -113,7 +117,9 @@ def main(argv: Sequence[str] | None = None) -> None:
             read, take_in = DELIVERIES[args.kind]
             take_in(lake, read(lake.spark, args.data_dir))
         case "validate":
-            validation.validate_files(lake, args.folder)
+            validation.validate_files(lake, args.folder, args.skip_unreadable)
+        case "audit":
+            validation.audit_files(lake, args.folder).show(truncate=False)
         case "export":
             exporting.export_layer(lake, args.layer, args.folder)
         case "run" | "refresh":

@@ -15,9 +15,11 @@ from forewarn.sources import files
 from forewarn.sources.mixed_files import MixedFiles
 
 
-def delivered_files(spark: SparkSession, path: str, schema: Schema, **stored_as: str) -> MixedFiles:
+def delivered_files(
+    spark: SparkSession, path: str, schema: Schema, skip_unreadable: bool = False, **stored_as: str
+) -> MixedFiles:
     """The Parquet files at or below a path, of which there must be some."""
-    found = MixedFiles(spark, [path], schema, stored_as)
+    found = MixedFiles(spark, [path], schema, stored_as, skip_unreadable)
     if not files.exists(spark, path) or not found.layouts:
         raise FileNotFoundError(f"no Parquet files under {path}")
     return found

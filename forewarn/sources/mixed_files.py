@@ -26,6 +26,7 @@ FEW_FILES = 64
 _FILE = "_metadata.file_path"
 _FILE_AGE = "unix_micros(_metadata.file_modification_time)"
 _SUMMARY = {"example_file": "string", "file_count": "bigint", "missing_columns": "string", "converted": "string"}
+_VERDICT = dict.fromkeys(("types", "status", "missing_columns", "converted"), "string")
 
 
 class Layout(NamedTuple):
@@ -42,23 +43,22 @@ class MixedFiles:
     """All files at or below some paths, to be read in a stated `schema`.
 
     `stored_as` gives the files' own name of a column. A column may also come from a folder name, as in `env=prod`.
+    With `skip_unreadable`, a file without a Parquet footer is left out, and `audit` names it.
     """
 
     spark: SparkSession
     paths: Sequence[str]
     schema: Schema
     stored_as: Mapping[str, str] = field(default_factory=dict)
+    skip_unreadable: bool = False
 
     @cached_property
     def layouts(self) -> list[Layout]:
-        """The layouts that occur, the commonest first. Fails, naming it, if a file is not Parquet at all."""
-        listing = self.spark.read.load(list(self.paths), "binaryFile", recursiveFileLookup=True)
-        names = [self._name(column) for column in self.schema]
-        first_files = some_input_files(listing, FEW_FILES + 1)
-        seen = [stored_types(file, footer, names) for file in first_files if (footer := read_footer(file))]
-        if len(seen) == len(first_files) <= FEW_FILES and all(types == seen[0] for types in seen):
-            return [Layout(types, len(seen), min(first_files)) for types in seen[:1]]
-        return _grouped(_layout_of_each(listing, names, within_reach=bool(seen)))
+        """The layouts that occur, the commonest first. Unless skipped, a file that is not Parquet fails by name."""
+        seen = list(self._first_files.values())
+        if len(seen) <= FEW_FILES and all(types is not None and types == seen[0] for types in seen):
+            return [Layout(types, len(seen), min(self._first_files)) for types in seen[:1]]
+        return _grouped(self._each_file(), self.skip_unreadable)
 
     def missing(self, layout: Layout, required: Iterable[str]) -> list[str]:
         """The required columns that a layout lacks, or has in a type that can't be converted."""
@@ -84,14 +84,50 @@ class MixedFiles:
 
     def summary(self, required: Sequence[str]) -> DataFrame:
         """One row per layout: one of its files, their number, and the columns that they lack or have in other types."""
+        rows = [(each.example_file, each.file_count, *self._departures(each, required)) for each in self.layouts]
+        return small_table(self.spark, rows, _SUMMARY)
 
-        def described(layout: Layout) -> tuple:
-            stored = {column: layout.types.get(self._name(column), kind) for column, kind in self.schema.items()}
-            changed = ",".join(f"{name} from {kind}" for name, kind in stored.items() if kind != self.schema[name])
-            missing = ",".join(self.missing(layout, required))
-            return layout.example_file, layout.file_count, missing or None, changed or None
+    def audit(self, required: Sequence[str]) -> DataFrame:
+        """One row per non-empty `file`, from its footer alone, with its `bytes`, `row_count` and `status`.
 
-        return small_table(self.spark, list(map(described, self.layouts)), _SUMMARY)
+        A file is `conforming`, has columns that are `converted`, is `incomplete` because of its `missing_columns`, or
+        is `unreadable`, in which case its rows can't be counted.
+        """
+
+        def verdict(layout: Layout) -> tuple:
+            missing, changed = self._departures(layout, required)
+            status = "incomplete" if missing else "converted" if changed else "conforming"
+            return json.dumps(layout.types), status, missing, changed
+
+        # One row per layout, of which the read's own plan already holds a scan each.
+        verdicts = F.broadcast(small_table(self.spark, list(map(verdict, self.layouts)), _VERDICT))
+        judged = self._each_file().join(verdicts, "types", "left").fillna({"status": "unreadable"})
+        return judged.select("file", "bytes", "row_count", "status", "missing_columns", "converted")
+
+    @cached_property
+    def _listing(self) -> DataFrame:
+        """Taken once, so that layouts and audit describe the same files even while more arrive."""
+        return self.spark.read.load(list(self.paths), "binaryFile", recursiveFileLookup=True)
+
+    @cached_property
+    def _first_files(self) -> dict[str, Mapping[str, str] | None]:
+        """The stored types of a few files, read without a job; None where that finds no footer."""
+        footers = {file: read_footer(file) for file in some_input_files(self._listing, FEW_FILES + 1)}
+        return {file: footer and stored_types(file, footer, self._names) for file, footer in footers.items()}
+
+    def _each_file(self) -> DataFrame:
+        within_reach = any(types is not None for types in self._first_files.values())
+        return _layout_of_each(self._listing, self._names, within_reach)
+
+    def _departures(self, layout: Layout, required: Sequence[str]) -> tuple[str | None, str | None]:
+        """The required columns that a layout lacks, and those that it has in other types, as text."""
+        stored = {column: layout.types.get(self._name(column), kind) for column, kind in self.schema.items()}
+        changed = ",".join(f"{name} from {kind}" for name, kind in stored.items() if kind != self.schema[name])
+        return ",".join(self.missing(layout, required)) or None, changed or None
+
+    @property
+    def _names(self) -> list[str]:
+        return list(map(self._name, self.schema))
 
     def _name(self, column: str) -> str:
         return self.stored_as.get(column, column)
@@ -121,26 +157,29 @@ class MixedFiles:
 
 
 def _layout_of_each(listing: DataFrame, names: Sequence[str], within_reach: bool) -> DataFrame:
-    """Each `file` with its `age` and its `types` as JSON, which are null if it has no footer.
+    """Each `file` with its `age` and `bytes`, and if it has a footer, its `row_count` and its `types` as JSON.
 
     Where PyArrow has no way to the file system, Spark reads the files and passes on their ends.
     """
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            files = batch["file"].to_pylist()
-            footers = zip(files, map(read_footer, files, batch["tail"].to_pylist()), strict=True)
-            types = [footer and json.dumps(stored_types(file, footer, names)) for file, footer in footers]
-            yield batch.select(["file", "age"]).append_column("types", pa.array(types, pa.string()))
+            counts, types = [], []
+            for file, tail in zip(batch["file"].to_pylist(), batch["tail"].to_pylist(), strict=True):
+                footer = read_footer(file, tail)
+                counts.append(footer and footer.num_rows)
+                types.append(footer and json.dumps(stored_types(file, footer, names)))
+            counted = batch.drop_columns("tail").append_column("row_count", pa.array(counts, pa.int64()))
+            yield counted.append_column("types", pa.array(types, pa.string()))
 
     # A file ends with its footer, the footer's length in four little-endian bytes, and four more bytes.
     length = f"bigint(conv(hex(concat({', '.join(f'substring(content, {-n}, 1)' for n in range(5, 9))})), 16, 10))"
     tail = "binary(null)" if within_reach else f"substring(content, -int(least({length} + 8, length)))"
-    described = listing.selectExpr(f"{_FILE} as file", f"{_FILE_AGE} as age", f"{tail} as tail")
-    return described.mapInArrow(describe, "file string, age bigint, types string")
+    described = listing.selectExpr(f"{_FILE} as file", f"{_FILE_AGE} as age", "length as bytes", f"{tail} as tail")
+    return described.mapInArrow(describe, "file string, age bigint, bytes bigint, row_count bigint, types string")
 
 
-def _grouped(files: DataFrame) -> list[Layout]:
+def _grouped(files: DataFrame, skip_unreadable: bool) -> list[Layout]:
     """Conditions on `_metadata` keep a scan from even opening the other files.
 
     The commonest layout is what the others leave, so only the files that depart from it are collected, as hashes.
@@ -149,9 +188,12 @@ def _grouped(files: DataFrame) -> list[Layout]:
         groups = files.groupBy("types").agg(F.count("*").alias("files"), F.min("file").alias("example"), F.max("age"))
         groups = sorted(groups.collect(), key=lambda group: (-group.files, group.example))
         for types, count, example, _ in groups:
-            if types is None:
+            if types is None and not skip_unreadable:
                 raise ValueError(f"{count} files have no readable Parquet footer, such as {example}")
-        others = files.where(F.col("types") != groups[0].types).groupBy("types")
+        groups = [group for group in groups if group.types is not None]
+        if not groups:
+            return []
+        others = files.where(~F.col("types").eqNullSafe(groups[0].types)).groupBy("types")
         hashes = dict(others.agg(F.concat_ws(",", F.collect_list(F.xxhash64("file").cast("string")))).collect())
 
     # Files that have arrived in the meantime are unchecked, and wait for the next read.

@@ -80,6 +80,44 @@ def test_a_file_that_is_not_parquet_is_named(spark, tmp_path):
         inputs.raw_files(spark, str(tmp_path))
 
 
+def _statuses(files):
+    return {row.file.rpartition("/")[2]: (row.status, row.row_count) for row in files.collect()}
+
+
+def test_every_file_is_named_and_unreadable_ones_are_skipped_only_on_request(spark, lake, tmp_path):
+    folder, good = tmp_path / "exports", [reading(minute) for minute in range(3)]
+    _export(folder, "a.parquet", good[:2])
+    _export(folder, "deep/b.parquet", good[2:], request_count="bigint")
+    _export(folder, "c.parquet", [reading(3)], without=["env"])
+    _export(folder, "d.parquet", [], without=["env"])
+    for size in (3, 200, 900):
+        (folder / f"cut{size}.parquet").write_bytes((folder / "a.parquet").read_bytes()[:size])
+    expected = {f"cut{size}.parquet": ("unreadable", None) for size in (3, 200, 900)}
+    expected |= {"a.parquet": ("conforming", 2), "b.parquet": ("converted", 1)}
+    expected |= {"c.parquet": ("incomplete", 1), "d.parquet": ("incomplete", 0)}
+
+    main(["--lake", lake.root, "audit", str(folder)])
+    assert _statuses(lake.read_report("delivery", "files")) == expected
+    assert ("unreadable", None, None, 3, 1103, None) in lake.read_report("delivery", "totals").collect()
+    with pytest.raises(ValueError, match="3 files have no readable Parquet footer"):
+        validation.validate_files(lake, str(folder))
+    assert not lake.validated.exists()
+
+    main(["--lake", lake.root, "validate", str(folder), "--skip-unreadable"])
+    assert_same_rows(lake.bronze.read_so_far(), readings(spark, good))
+    assert _statuses(lake.read_report("quality", "files")) == expected
+    assert lake.read_report("quality", "last_run").first().rows_total == 4
+
+
+def test_a_delivery_without_any_readable_file_can_be_audited_but_not_validated(lake, tmp_path):
+    folder = tmp_path / "exports"
+    folder.mkdir()
+    (folder / "notes.csv").write_text("ts,service_id\n")
+    assert validation.audit_files(lake, str(folder)).collect() == [("unreadable", None, None, 1, 14, None)]
+    with pytest.raises(FileNotFoundError, match="no Parquet files"):
+        validation.validate_files(lake, str(folder), skip_unreadable=True)
+
+
 def test_no_row_of_an_incomplete_file_reaches_bronze(spark, lake, tmp_path):
     folder = tmp_path / "exports"
     good, wide, unlabelled = reading(0, env=None), reading(1), reading(2)
