@@ -1,6 +1,7 @@
 """From bronze to silver: the full feature build, daily increments, and repair after resends."""
 
 import zlib
+from contextlib import AbstractContextManager
 from dataclasses import replace
 from datetime import date
 
@@ -17,7 +18,7 @@ from forewarn.operators.splits import Calendar, in_split
 from forewarn.plans.validation import route, with_destination
 from forewarn.scratch import checkpointed
 from forewarn.settings import Settings, SplitDays
-from forewarn.sources.changes import SLICE
+from forewarn.sources.changes import SLICE, Changes
 from forewarn.sources.lake import Lake
 from forewarn.sources.tables import Table
 
@@ -35,12 +36,17 @@ def build_silver(lake: Lake, bronze: DataFrame) -> None:
     lake.silver.replace(silver_rows(bronze, lake.settings), scope=bronze)
 
 
+def pending_changes(lake: Lake) -> AbstractContextManager[Changes]:
+    """The changes of bronze that silver lacks. Once the block succeeds, silver counts as up to date."""
+    return lake.bronze.changes("silver", _version(lake.settings))
+
+
 def refresh_silver(lake: Lake) -> None:
     """Make silver equal to a full build of bronze, recomputing only what bronze's changes reach.
 
     The first run, and one with other feature or split settings, builds everything.
     """
-    with lake.bronze.changes("silver", _version(lake.settings)) as changes:
+    with pending_changes(lake) as changes:
         if changes.last_version != _version(lake.settings):
             _rebuild(lake)
         elif changes.slices is not None:
@@ -64,7 +70,7 @@ def catch_up_silver(lake: Lake) -> None:
 
     After a stop this resumes where it left off.
     """
-    with lake.bronze.changes("silver", _version(lake.settings)) as changes:
+    with pending_changes(lake) as changes:
         if changes.last_version not in (None, _version(lake.settings)):
             _rebuild(lake)
         elif changes.slices is not None and (stored := lake.silver.folders()):

@@ -46,6 +46,8 @@ with {RESENT}, good as (select * from resent where {REASON} is null), {with_feat
 select source, record_id, service_id, ts, {", ".join(_SHOWN)} from featured
 """
 
+SILVER_FROM_BUCKETED_BRONZE = SILVER_BACKFILL_RESENDS
+
 
 def _over_all_readings(features: dict[str, str]) -> str:
     return f"""

@@ -1,5 +1,6 @@
 """A table whose files Spark knows to be grouped by service, so that work per service needs no shuffle."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from hashlib import sha256
 
@@ -37,6 +38,18 @@ class BucketedTable:
         dealt = dated.repartition("utc_date", F.pmod(F.hash("service_id"), F.lit(self.buckets)))
         dealt.write.insertInto(self._entered(), overwrite=True)
 
+    def mirror(self, rows: DataFrame, dates: Collection[str] | None = None) -> None:
+        """Make `rows` the whole content of the table, or of some dates. A date that gets no rows becomes empty."""
+        stored = set(files.partition_values(self.spark, self.path, "utc_date"))
+        outdated = stored if dates is None else stored & set(dates)
+        self.overwrite_dates(rows)
+        if not outdated:
+            return
+        (filled,) = rows.agg(F.collect_set(utc_date().cast("string"))).first()
+        for day in outdated - set(filled):
+            emptying = f"insert overwrite {self._entered()} partition (utc_date = '{day}') select * from {{nothing}}"
+            self.spark.sql(emptying, nothing=conform(self.spark.range(0), self.schema))
+
     def _entered(self) -> str:
         """The table's name in the catalog, which is brought up to date with the folders."""
         location = files.qualified(self.spark, self.path)

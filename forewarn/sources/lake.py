@@ -80,6 +80,12 @@ class Lake:
         count = self.settings.storage.compacted_files
         return BucketedTable(self.spark, self.path(f"compacted_bronze/{count}_files"), schemas.READING, count)
 
+    @property
+    def bucketed_bronze(self) -> BucketedTable:
+        """Likewise a copy of bronze itself, with the readings of every ingest path and all corrections."""
+        count = self.settings.storage.compacted_files
+        return BucketedTable(self.spark, self.path(f"bucketed_bronze/{count}_files"), schemas.READING, count)
+
     @property
     def silver(self) -> Table:
         """Good readings with their split and rolling features."""

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from forewarn import schemas
-from forewarn.plans import compaction, silver
+from forewarn.plans import compaction, silver, validation
 from forewarn.queries.live import compact_streamed_bronze
 from forewarn.session import session_options
 from forewarn.settings import FeatureSettings, Settings, StorageSettings
@@ -93,3 +93,32 @@ def test_features_shuffle_only_the_services_that_are_cut(spark, lake):
 def test_a_stream_without_rows_compacts_to_an_empty_table(lake):
     compaction.compact_streamed_bronze(lake)
     assert lake.compacted_bronze.read().isEmpty()
+
+
+def test_the_bucketed_copy_follows_resends_even_where_they_empty_a_date(spark, lake, monkeypatch):
+    validation.route(lake, readings(spark, _fleet([0, 1, DAY, DAY + 1]) + [reading(2 * DAY)]))
+    compaction.bucket_bronze(lake)
+    untouched = {file for file in _files(lake.bucketed_bronze) if file.parent.name == "utc_date=2026-03-02"}
+    validation.route(lake, readings(spark, [reading(DAY + 5), reading(2 * DAY, cpu_pct=200.0), reading(None)]))
+
+    def write_some_and_stop(table, rows, dates):
+        table.overwrite_dates(rows.limit(3))
+        raise InterruptedError
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(BucketedTable, "mirror", write_some_and_stop)
+        compaction.bucket_bronze(lake)
+    compaction.bucket_bronze(lake)
+    assert_same_rows(lake.bucketed_bronze.read(), lake.bronze.read())
+    assert lake.bucketed_bronze.read().count() == 4 * 7 - 1
+    assert untouched and untouched <= _files(lake.bucketed_bronze)
+
+
+def test_silver_from_buckets_equals_a_full_build_and_refreshes_go_on_from_it(spark, lake):
+    validation.route(lake, readings(spark, _fleet([0, 1, 2, DAY, DAY + 1])))
+    compaction.rebuild_silver_from_buckets(lake)
+    built, expected = _files(lake.silver), silver.silver_rows(lake.bronze.read(), lake.settings)
+    assert_same_rows(lake.silver.read_so_far(), schemas.conform(expected, lake.silver.schema))
+    assert _shuffles(silver.silver_rows(lake.bucketed_bronze.read(), lake.settings, bucketed=True)) == 0
+    silver.refresh_silver(lake)
+    assert _files(lake.silver) == built
