@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 from forewarn.functions.numeric import double_array
 from forewarn.models.deployment import Deployable
 from forewarn.models.matrices import gram_matrix, map_to_arrays
-from forewarn.models.training_data import class_sizes, input_sql, laid_out
+from forewarn.models.training_data import class_sizes, input_sql, input_values, partition_count
 from forewarn.schemas import LABEL, require_columns, small_table
-from forewarn.scratch import checkpointed
 from forewarn.settings import LogisticSettings
 
 # A direction with less of the total variance is rounding noise between copies of one input.
@@ -65,10 +64,15 @@ def fit_logistic(train: DataFrame, inputs: Sequence[str], settings: LogisticSett
     Rolling features are nearly collinear, which makes the optimizer crawl. The fit therefore runs on the principal
     axes of the standardized, class-weighted inputs. A rotation changes neither the loss nor the penalty, so the
     optimum is the same, and it is reached in a fraction of the passes over the data.
+
+    `train` is scanned a few times before Spark ML caches what it iterates over, so give it stored rows. Copies in
+    double precision would each take more room than the table itself.
     """
     sizes = class_sizes(train)
+    require_columns(train, inputs, "the training data")
     weight = sizes.rows / (2.0 * F.when(F.col(LABEL), sizes.positives).otherwise(sizes.negatives))
-    arrays = checkpointed(laid_out(train, inputs, sizes, weight, rows_worth_a_task=15_000))
+    columns = input_values(inputs).alias("values"), F.col(LABEL).cast("double").alias("label"), weight.alias("weight")
+    arrays = train.select(*columns).coalesce(partition_count(sizes, rows_worth_a_task=15_000))
     center, spread, varies = _scaling(arrays, sizes.rows)
     if not varies.any():
         return LogisticModel(list(inputs), center, spread, np.zeros(len(inputs)), 0.0)
@@ -82,7 +86,7 @@ def fit_logistic(train: DataFrame, inputs: Sequence[str], settings: LogisticSett
         standardization=False,
         maxIter=settings.max_iterations,
         tol=settings.tolerance,
-    ).fit(checkpointed(arrays.select(rotated.alias("features"), "label", "weight")))
+    ).fit(arrays.select(rotated.alias("features"), "label", "weight"))
     coefficient = np.where(varies, axes @ fitted.coefficients.toArray(), 0.0)
     return LogisticModel(list(inputs), center, spread, coefficient, fitted.intercept)
 

@@ -47,17 +47,21 @@ def class_sizes(train: DataFrame) -> ClassSizes:
     return sizes
 
 
+def partition_count(sizes: ClassSizes, rows_worth_a_task: int) -> int:
+    """A pass costs per task as well as per row, so beyond a few partitions their number and size grow alike."""
+    worthwhile = sizes.rows // rows_worth_a_task + 1
+    return max(min(worthwhile, _FEW_TASKS), math.isqrt(worthwhile), math.ceil(sizes.rows / _MAX_PARTITION_ROWS))
+
+
 def laid_out(
     train: DataFrame, inputs: Sequence[str], sizes: ClassSizes, weight: Column, rows_worth_a_task: int
 ) -> DataFrame:
     """`values`, `label` and `weight`, in partitions that follow from the rows alone.
 
-    Seeded sampling therefore repeats from run to run and from cluster to cluster. Every pass has a cost per task as
-    well as per row, so beyond a few partitions their number and size grow alike, until they are full.
+    Seeded sampling therefore repeats from run to run and from cluster to cluster.
     """
     require_columns(train, inputs, "the training data")
-    worthwhile = sizes.rows // rows_worth_a_task + 1
-    partitions = max(min(worthwhile, _FEW_TASKS), math.isqrt(worthwhile), math.ceil(sizes.rows / _MAX_PARTITION_ROWS))
+    partitions = partition_count(sizes, rows_worth_a_task)
     rows = train.select("record_id", "ts", input_values(inputs).alias("values"), LABEL)
     ordered = rows.repartition(partitions, "record_id").sortWithinPartitions("record_id", "ts")
     return ordered.select("values", F.col(LABEL).cast("double").alias("label"), weight.alias("weight"))
