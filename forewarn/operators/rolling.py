@@ -57,6 +57,16 @@ def with_rolling_features_in_place(
     return rolled.union(_apply(ordered, segments.keys, readings.columns, features, None, as_float))
 
 
+def rolled_batches(
+    batches: Iterable[pa.RecordBatch], keys: Sequence[str], kept: Sequence[str], features: Sequence[Feature]
+) -> Iterator[pa.RecordBatch]:
+    """For a task that goes on working on its sorted segments: the `kept` columns and the features, as doubles.
+
+    Rows that a segment has only borrowed stay, although their own windows may be incomplete.
+    """
+    return _roll(batches, keys, list(kept), features, None, np.float64)
+
+
 def reach(features: Sequence[Feature]) -> int:
     """How many earlier readings the features of a reading depend on."""
     return max(feature.width for feature in features) - 1
@@ -102,8 +112,12 @@ def _apply(
 ) -> DataFrame:
     spark_type, numpy_type = (FloatType(), np.float32) if as_float else (DoubleType(), np.float64)
     fields = [ordered.schema[name] for name in kept] + [StructField(f.name, spark_type) for f in features]
-    roll = partial(_roll, keys=keys, kept=list(kept), features=features, clock=clock, dtype=numpy_type)
-    return ordered.mapInArrow(roll, StructType(fields))
+    roll = partial(_roll, keys=keys, kept=[*kept, OWN], features=features, clock=clock, dtype=numpy_type)
+    return ordered.mapInArrow(lambda batches: (_own_rows(batch) for batch in roll(batches)), StructType(fields))
+
+
+def _own_rows(batch: pa.RecordBatch) -> pa.RecordBatch:
+    return batch.drop_columns(OWN).filter(batch[OWN])
 
 
 def _roll(
@@ -134,7 +148,7 @@ def _roll(
             chunk = {metric: series[span] for metric, series in values.items()}
             results[:, first : first + _CHUNK_ROWS] = _statistics(features, positions[span], chunk, widest)
         names = kept + [feature.name for feature in features]
-        yield pa.record_batch([*batch.select(kept).columns, *results], names=names).filter(batch[OWN])
+        yield pa.record_batch([*batch.select(kept).columns, *results], names=names)
 
 
 def _statistics(

@@ -1,27 +1,59 @@
 """How far the features of the live path depart from those of training, because the live path lacks late readings."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forewarn.features import Feature
 from forewarn.functions.clock import minutes_between
-from forewarn.operators.rolling import with_rolling_features
+from forewarn.operators.rolling import reach, rolled_batches
+from forewarn.operators.segments import OWN, Segments
+from forewarn.schemas import ddl, small_table
+
+_GAPS = {"feature": "string", "compared": "bigint", "changed": "bigint", "total": "double", "greatest": "double"}
 
 
 def serving_skew(readings: DataFrame, features: Sequence[Feature], lateness_min: int) -> DataFrame:
-    """Per feature, over the on-time readings: how many windows hold a late one, and what leaving those out changes."""
+    """Per feature, over the on-time readings: how many windows hold a late one, and what leaving those out changes.
+
+    The readings are shuffled once, and the task that has a segment computes both versions of its features. Cuts are
+    planned on the on-time readings, so that the rows copied across a cut fill the windows of either version.
+    """
     late = F.when(minutes_between("ts", "received_at") > lateness_min, 1.0).alias("late")
     rows = readings.select("record_id", "service_id", "ts", *sorted({feature.metric for feature in features}), late)
+    segments = Segments.plan(rows.where("late is null"), ["service_id"], ["ts", "record_id"], before=reach(features))
+    compare = partial(_gaps, keys=segments.keys, columns=[*rows.drop(*segments.keys).columns, OWN], features=features)
+    gaps = segments.in_order(segments.assign(rows)).mapInArrow(compare, ddl(_GAPS))
+    every_feature = small_table(rows.sparkSession, [(feature.name, 0, 0, None, None) for feature in features], _GAPS)
+    return gaps.union(every_feature).groupBy("feature").agg(
+        F.sum("compared").alias("compared_rows"),
+        F.sum("changed").alias("changed_windows"),
+        F.try_divide(F.sum("total"), F.sum("compared")).alias("mean_abs_diff"),
+        F.max("greatest").alias("max_abs_diff"),
+    )
+
+
+def _gaps(
+    batches: Iterable[pa.RecordBatch], keys: Sequence[str], columns: Sequence[str], features: Sequence[Feature]
+) -> Iterator[pa.RecordBatch]:
+    """One row per batch and feature, which sums up the differences between its offline and its live values."""
     late_counts = {feature.width: Feature("late", "count", feature.width) for feature in features}
-    offline = with_rolling_features(rows, [*features, *late_counts.values()]).alias("offline")
-    live = with_rolling_features(rows.where("late is null"), features).alias("live")
+    offline = [*features, *late_counts.values()]
+    carried = [*keys, *columns, *(f"offline_{feature.name}" for feature in offline)]
+    on_time = (
+        batch.rename_columns(carried).filter(batch["late"].is_null())
+        for batch in rolled_batches(batches, keys, [*keys, *columns], offline)
+    )
+    for batch in rolled_batches(on_time, keys, carried, features):
+        if len(own := batch.filter(batch[OWN])):
+            yield pa.RecordBatch.from_pylist([_gap(own, feature, late_counts[feature.width]) for feature in features])
 
-    def figures(feature: Feature) -> str:
-        gap = f"abs(offline.{feature.name} - live.{feature.name})"
-        return f"'{feature.name}', count(*), count_if({late_counts[feature.width].name} > 0), avg({gap}), max({gap})"
 
-    listed = F.expr(f"array({', '.join(f'struct({figures(feature)})' for feature in features)})")
-    summary = offline.join(live, "record_id").agg(listed.alias("features")).select(F.inline("features"))
-    return summary.toDF("feature", "compared_rows", "changed_windows", "mean_abs_diff", "max_abs_diff")
+def _gap(rows: pa.RecordBatch, feature: Feature, late_count: Feature) -> dict:
+    gap = np.abs(rows[f"offline_{feature.name}"].to_numpy() - rows[feature.name].to_numpy())
+    changed = np.count_nonzero(rows[f"offline_{late_count.name}"].to_numpy())
+    return dict(zip(_GAPS, (feature.name, len(gap), changed, gap.sum(), gap.max()), strict=True))

@@ -1,16 +1,21 @@
 """Rows that carry all their features are many times as wide as a reading, so jobs neither shuffle nor copy them."""
 
 from pathlib import Path
+from statistics import mean
 from urllib.parse import urlparse
 
+import pytest
+
+from forewarn.features import Feature
 from forewarn.models.logistic import fit_logistic
+from forewarn.operators.serving_skew import serving_skew
 from forewarn.scratch import shared_folder
 from forewarn.settings import LogisticSettings
-from tests.rows import reading, readings
+from tests.rows import DAY, at, reading, readings
 
 
 def _series(service, minutes, **changes):
-    return [reading(at, service, cpu_pct=at * 37 % 100, y_label_15min=at % 3 == 0, **changes) for at in minutes]
+    return [reading(i, service, cpu_pct=i * 37 % 100, y_label_15min=i % 3 == 0, **changes) for i in minutes]
 
 
 def test_a_logistic_fit_stores_no_copy_of_its_rows(spark):
@@ -19,3 +24,20 @@ def test_a_logistic_fit_stores_no_copy_of_its_rows(spark):
     before = set(checkpoints.glob("rdd-*"))
     model = fit_logistic(readings(spark, _series("a", range(40))), ["cpu_pct"], LogisticSettings())
     assert set(checkpoints.glob("rdd-*")) <= before and model.coefficient.all()
+
+
+def test_serving_skew_needs_no_join_and_looks_past_long_runs_of_late_readings(spark, tiny_segments):
+    on_time = _series("a", [minute for minute in range(400) if minute % 10 < 2])
+    late = _series("a", [minute for minute in range(400) if minute % 10 >= 2], received_at=at(DAY))
+    everything = sorted(on_time + late, key=lambda row: row["ts"])
+
+    def rolling_mean(rows, last):
+        return mean([row["cpu_pct"] for row in rows if row["ts"] <= last["ts"]][-5:])
+
+    # The first two readings are still warming up, so both versions are 0.
+    gaps = [0, 0, *(abs(rolling_mean(everything, row) - rolling_mean(on_time, row)) for row in on_time[2:])]
+    feature = Feature("cpu_pct", "mean", 5)
+    skew = serving_skew(readings(spark, everything), [feature], 10)
+    assert "Join" not in skew._jdf.queryExecution().executedPlan().toString()
+    assert skew.collect() == [(feature.name, 80, 78, pytest.approx(mean(gaps)), pytest.approx(max(gaps)))]
+    assert serving_skew(readings(spark, late), [feature], 10).collect() == [(feature.name, 0, 0, None, None)]
