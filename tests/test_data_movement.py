@@ -4,13 +4,16 @@ from pathlib import Path
 from statistics import mean
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from forewarn.features import Feature
 from forewarn.models.logistic import fit_logistic
 from forewarn.operators.serving_skew import serving_skew
+from forewarn.plans import compaction
 from forewarn.scratch import shared_folder
 from forewarn.settings import LogisticSettings
+from forewarn.sources import tables
 from tests.rows import DAY, at, reading, readings
 
 
@@ -18,6 +21,29 @@ def _series(service, minutes, **changes):
     return [reading(i, service, cpu_pct=i * 37 % 100, y_label_15min=i % 3 == 0, **changes) for i in minutes]
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The physical plan of every write of rows that have features."""
+    plans, writer = [], tables.parquet_writer
+
+    def noting(rows, *partitions):
+        if "cpu_pct_mean_5m" in rows.columns:
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return writer(rows, *partitions)
+
+    monkeypatch.setattr(tables, "parquet_writer", noting)
+    return plans
+
+
+def _after_the_features(plan):
+    return plan[: plan.index("MapInArrow")]
+
+
+def _assert_sorted_files(table):
+    stored = [pq.ParquetFile(file).read(["service_id", "ts"]) for file in Path(table.path).glob("utc_date=*/*.parquet")]
+    assert stored and all(rows == rows.sort_by([("service_id", "ascending"), ("ts", "ascending")]) for rows in stored)
+
+
 def test_a_logistic_fit_stores_no_copy_of_its_rows(spark):
     shared_folder(spark)
     checkpoints = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
@@ -41,3 +67,14 @@ def test_serving_skew_needs_no_join_and_looks_past_long_runs_of_late_readings(sp
     assert "Join" not in skew._jdf.queryExecution().executedPlan().toString()
     assert skew.collect() == [(feature.name, 80, 78, pytest.approx(mean(gaps)), pytest.approx(max(gaps)))]
     assert serving_skew(readings(spark, late), [feature], 10).collect() == [(feature.name, 0, 0, None, None)]
+
+
+def test_silver_from_buckets_is_written_as_it_is_computed(spark, lake, written_plans):
+    rows = [row for service in "abcdefghijkl" for row in _series(service, range(3 * DAY, 0, -500))]
+    lake.streamed_bronze.append(readings(spark, rows), 0)
+    compaction.compact_streamed_bronze(lake)
+    for _ in range(2):
+        compaction.build_silver_from_compacted(lake)
+        assert lake.silver.read().count() == len(rows)
+        _assert_sorted_files(lake.silver)
+    assert not any(step in _after_the_features(written_plans[0]) for step in ("Exchange", "Sort"))
