@@ -7,13 +7,15 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 import pytest
 
-from forewarn.features import Feature
+from forewarn.features import Feature, silver_features
 from forewarn.models.logistic import fit_logistic
+from forewarn.operators.rolling import with_rolling_features
 from forewarn.operators.serving_skew import serving_skew
-from forewarn.plans import compaction
+from forewarn.plans import compaction, silver
 from forewarn.scratch import shared_folder
 from forewarn.settings import LogisticSettings
 from forewarn.sources import tables
+from tests.compare import assert_same_rows
 from tests.rows import DAY, at, reading, readings
 
 
@@ -78,3 +80,15 @@ def test_silver_from_buckets_is_written_as_it_is_computed(spark, lake, written_p
         assert lake.silver.read().count() == len(rows)
         _assert_sorted_files(lake.silver)
     assert not any(step in _after_the_features(written_plans[0]) for step in ("Exchange", "Sort"))
+
+
+def test_silver_is_computed_in_the_tasks_that_write_its_dates(spark, lake, written_plans, tiny_segments, monkeypatch):
+    monkeypatch.setattr("forewarn.operators.rolling._MAX_TASK_ROWS", 200)
+    busy, rare = _series("busy", range(DAY - 500, DAY + 500)), _series("rare", range(0, 9 * DAY, 150))
+    rows = readings(spark, busy + rare + _series("busy", [5 * DAY, 5 * DAY]) + _series("once", [DAY]))
+    silver.build_silver(lake, rows)
+    features = silver_features(lake.settings.features)
+    shown = ["record_id", *(feature.name for feature in features)]
+    assert_same_rows(lake.silver.read().select(shown), with_rolling_features(rows, features, True).select(shown))
+    assert "Exchange" not in _after_the_features(written_plans[0])
+    _assert_sorted_files(lake.silver)
