@@ -92,3 +92,18 @@ def test_silver_is_computed_in_the_tasks_that_write_its_dates(spark, lake, writt
     assert_same_rows(lake.silver.read().select(shown), with_rolling_features(rows, features, True).select(shown))
     assert "Exchange" not in _after_the_features(written_plans[0])
     _assert_sorted_files(lake.silver)
+
+
+def test_an_update_of_large_partitions_shuffles_only_its_own_rows(spark, lake, monkeypatch):
+    monkeypatch.setattr(tables, "_MERGED_BYTES", 0)
+    kept, resent, plans = _series("b", [2, 1, DAY]) + _series("a", [DAY]), _series("a", [7, 6]), []
+
+    def noting(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return rows
+
+    lake.raw.replace(readings(spark, kept + _series("a", [0, 1])))
+    lake.raw.replace(readings(spark, resent), last_step=noting)
+    assert "Exchange" not in plans[0][: plans[0].index("Union")]
+    assert_same_rows(lake.raw.read_so_far(), readings(spark, kept + resent))
+    _assert_sorted_files(lake.raw)
