@@ -15,6 +15,7 @@ from forewarn.plans import compaction, silver
 from forewarn.scratch import shared_folder
 from forewarn.settings import LogisticSettings
 from forewarn.sources import tables
+from forewarn.streaming.scoring import RollingFeatures
 from tests.compare import assert_same_rows
 from tests.rows import DAY, at, reading, readings
 
@@ -107,3 +108,9 @@ def test_an_update_of_large_partitions_shuffles_only_its_own_rows(spark, lake, m
     assert "Exchange" not in plans[0][: plans[0].index("Union")]
     assert_same_rows(lake.raw.read_so_far(), readings(spark, kept + resent))
     _assert_sorted_files(lake.raw)
+
+
+def test_live_features_are_not_shuffled_on_their_way_to_the_log(spark, lake, written_plans):
+    job = RollingFeatures(lake, feed=None)
+    job.process(readings(spark, _series("a", range(DAY - 9, DAY + 9))), 0)
+    assert "Exchange" not in _after_the_features(written_plans[0]) and job.features.read().count() == 18
