@@ -24,6 +24,15 @@ _MAX_PARTITION_ROWS = 500_000
 _END_OF_TIME = 1 << 61
 
 
+def state_partitions(rows: int, deliveries: int, cores: int) -> int:
+    """How many state partitions a history calls for: more than one per core only once those would be full.
+
+    Each adds a task to every step of every micro-batch, and each task reports the whole plan's metrics to the driver.
+    """
+    full = math.ceil(rows / (deliveries * _MAX_PARTITION_ROWS))
+    return max(min(rows // _MIN_PARTITION_ROWS + 2, cores), full)
+
+
 @dataclass(frozen=True, eq=False)
 class Replay:
     """Stored tables with one feed each. Build the job on `lake` and `feeds`, then hand it to `run`."""
@@ -50,7 +59,7 @@ class Replay:
         rows, first, last = (value or 0 for value in times.agg(F.count("*"), F.min(arrival), F.max(arrival)).first())
         with STARTING:
             available = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        partitions = min(available, rows // _MIN_PARTITION_ROWS + 2)
+        partitions = min(available, state_partitions(rows, min_deliveries, spark.sparkContext.defaultParallelism))
         deliveries = max(min_deliveries, math.ceil(rows / (partitions * _MAX_PARTITION_ROWS)))
 
         number = F.least(floor_div(arrival - first, (last - first) // deliveries + 1), F.lit(deliveries - 1))

@@ -15,6 +15,7 @@ from forewarn.plans import compaction, silver
 from forewarn.scratch import shared_folder
 from forewarn.settings import LogisticSettings
 from forewarn.sources import tables
+from forewarn.streaming.replay import state_partitions
 from forewarn.streaming.scoring import RollingFeatures
 from tests.compare import assert_same_rows
 from tests.rows import DAY, at, reading, readings
@@ -114,3 +115,8 @@ def test_live_features_are_not_shuffled_on_their_way_to_the_log(spark, lake, wri
     job = RollingFeatures(lake, feed=None)
     job.process(readings(spark, _series("a", range(DAY - 9, DAY + 9))), 0)
     assert "Exchange" not in _after_the_features(written_plans[0]) and job.features.read().count() == 18
+
+
+def test_a_replay_has_more_state_partitions_than_cores_only_once_those_are_full():
+    sizes = (0, 200_000, 1_000_000, 18_000_000, 60_000_000)
+    assert [state_partitions(rows, deliveries=3, cores=12) for rows in sizes] == [2, 7, 12, 12, 40]
