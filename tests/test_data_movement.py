@@ -120,3 +120,9 @@ def test_live_features_are_not_shuffled_on_their_way_to_the_log(spark, lake, wri
 def test_a_replay_has_more_state_partitions_than_cores_only_once_those_are_full():
     sizes = (0, 200_000, 1_000_000, 18_000_000, 60_000_000)
     assert [state_partitions(rows, deliveries=3, cores=12) for rows in sizes] == [2, 7, 12, 12, 40]
+
+
+def test_layers_are_stored_with_zstandard(spark, lake):
+    lake.raw.replace(readings(spark, _series("a", range(3))))
+    (file,) = Path(lake.raw.path).glob("utc_date=*/*.parquet")
+    assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
