@@ -10,6 +10,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
+from pyspark.sql import functions as F
 
 from forewarn.models import shapley
 from forewarn.models.boosted import BoostedModel
@@ -138,6 +139,16 @@ def test_the_trees_do_not_depend_on_how_the_rows_are_partitioned(train, val, tre
     np.testing.assert_allclose(_scores(again, val[0]), _scores(trees, val[0]))
 
 
+def test_margins_are_updated_in_batches_and_give_the_trees_that_sql_would(train, val, monkeypatch):
+    monkeypatch.setattr("forewarn.models.boosting._OPENING_TREES", 1)
+    settings = replace(BOOSTING, patience=5, max_trees=5, trees_per_pass=2)
+    with monkeypatch.context() as patched:
+        patched.delattr(BoostedModel, "log_odds_sql")
+        batched = fit_boosted(train[0], val[0], INPUTS, settings).curve
+    monkeypatch.setattr("forewarn.models.boosting._log_odds", lambda own, name: F.expr(own.log_odds_sql(f"`{name}`")))
+    assert_same_rows(batched, fit_boosted(train[0], val[0], INPUTS, settings).curve)
+
+
 def test_boosting_keeps_the_best_stage_of_an_exact_curve(val, boosting):
     rows, _, labels = val
     curve = sorted(boosting.curve.collect())
