@@ -1,8 +1,10 @@
 """Starting a Spark session and running work on it."""
 
+import re
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -21,6 +23,14 @@ RECOMMENDED_OPTIONS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Readings take about ten times as much room in a sort as in Parquet, so those of a usual 128 MB split would spill.
+_SPLIT_OPTION = "spark.sql.files.maxPartitionBytes"
+_SORTABLE_SPLIT_BYTES = 32 << 20
+
+# Per session and option: its own value, and then that of each open block which sets it, in order of entry.
+_open_blocks: dict[tuple[SparkSession, str], dict[object, str | None]] = {}
+_changing_options = threading.Lock()
+
 
 def start_session(master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended options. Leave `master` out under spark-submit."""
@@ -30,18 +40,40 @@ def start_session(master: str | None = None, options: Mapping[str, str] | None =
 
 @contextmanager
 def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
-    """Set runtime options for the length of a block."""
-    earlier = {key: spark.conf.get(key, None) for key in options}
-    for key, value in options.items():
+    """Set runtime options for the length of a block. The blocks of several threads may end in any order."""
+    with ExitStack() as stack:
+        for key, value in options.items():
+            stack.enter_context(_session_option(spark, key, value))
+        yield
+
+
+@contextmanager
+def _session_option(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    block = object()
+    with _changing_options:
+        earlier = spark.conf.get(key, None)
         spark.conf.set(key, value)
+        values = _open_blocks.setdefault((spark, key), {None: earlier})
+        values[block] = value
     try:
         yield
     finally:
-        for key, value in earlier.items():
-            if value is None:
+        with _changing_options:
+            del values[block]
+            *others, latest = values.values()
+            if not others:
+                del _open_blocks[spark, key]
+            if latest is None:
                 spark.conf.unset(key)
             else:
-                spark.conf.set(key, value)
+                spark.conf.set(key, latest)
+
+
+def sortable_splits(spark: SparkSession) -> AbstractContextManager[None]:
+    """For the length of a block, a task reads no more of a table than it can sort in memory."""
+    number, unit = re.match(r"\s*(\d+)([kmgtp]?)", spark.conf.get(_SPLIT_OPTION).lower()).groups()
+    configured = int(number) << 10 * "bkmgtp".index(unit)
+    return session_options(spark, {_SPLIT_OPTION: str(min(configured, _SORTABLE_SPLIT_BYTES))})
 
 
 @contextmanager

@@ -12,7 +12,7 @@ from forewarn.functions.clock import utc_date
 from forewarn.operators.joins import with_keys, without_keys
 from forewarn.schemas import Schema, conform, ddl
 from forewarn.scratch import checkpointed
-from forewarn.session import estimated_bytes, session_options
+from forewarn.session import estimated_bytes, session_options, sortable_splits
 from forewarn.sources import files
 from forewarn.sources.changes import SLICE, ChangedSlices, Changes
 from forewarn.sources.mixed_files import MixedFiles
@@ -50,7 +50,8 @@ def service_bucket(count: int) -> Column:
 
 def written(rows: DataFrame, new_folder: str) -> DataFrame:
     """Compute wide rows once into a new folder. Unlike a checkpoint, it lets later steps read only some columns."""
-    parquet_writer(rows).mode("append").parquet(new_folder)
+    with sortable_splits(rows.sparkSession):
+        parquet_writer(rows).mode("append").parquet(new_folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(new_folder)
 
 
@@ -254,9 +255,10 @@ class Table:
     def _overwrite_partitions(self, rows: DataFrame) -> None:
         if not self.presorted:
             ordered = rows.sortWithinPartitions(*self._levels, *self._file_order)
-            parquet_writer(ordered, *self._levels).parquet(self.path)
+            with sortable_splits(self.spark):
+                parquet_writer(ordered, *self._levels).parquet(self.path)
             return
-        with session_options(rows.sparkSession, _OPEN_FILES):
+        with sortable_splits(self.spark), session_options(rows.sparkSession, _OPEN_FILES):
             parquet_writer(rows, *self._levels).option("parquet.block.size", _OPEN_ROW_GROUP_BYTES).parquet(self.path)
 
     def _scan(self, names: Sequence[str]) -> DataFrame:
