@@ -57,7 +57,7 @@ class BucketedTable:
         files.make_folder(self.spark, self.path)
         self.spark.sql(
             f"""create table if not exists {name} ({ddl(self.schema)}, utc_date date) using parquet
-            options (partitionOverwriteMode 'dynamic') partitioned by (utc_date)
+            options (partitionOverwriteMode 'dynamic', compression 'zstd') partitioned by (utc_date)
             clustered by (service_id) sorted by (service_id, ts, record_id) into {self.buckets} buckets
             location {location!r}"""
         )

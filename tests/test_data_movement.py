@@ -126,3 +126,9 @@ def test_layers_are_stored_with_zstandard(spark, lake):
     lake.raw.replace(readings(spark, _series("a", range(3))))
     (file,) = Path(lake.raw.path).glob("utc_date=*/*.parquet")
     assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
+
+
+def test_bucketed_copies_are_stored_with_zstandard(spark, lake):
+    lake.bucketed_bronze.mirror(readings(spark, _series("a", range(3))))
+    (file,) = Path(lake.bucketed_bronze.path).glob("utc_date=*/*.parquet")
+    assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
