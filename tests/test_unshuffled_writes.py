@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from forewarn.plans import ingest, validation
+from forewarn.queries.features import silver_daily_increment
 from forewarn.sources import tables
 from tests.compare import assert_same_rows
 from tests.rows import DAY, reading, readings
@@ -47,3 +48,9 @@ def test_readings_in_no_order_are_still_gathered_into_few_files(spark, lake, shu
 
 def test_a_large_delivery_of_which_no_row_is_wanted_counts_nothing(spark, lake, shuffled):
     assert set(validation.route(lake, _three_days(spark).where("cpu_pct < 0")).values()) == {0}
+
+
+def test_daily_increments_start_from_bronze_that_was_not_shuffled(spark, tmp_path, shuffled):
+    readings(spark, [reading(minute) for minute in range(5)]).coalesce(1).write.parquet(f"{tmp_path}/telemetry.parquet")
+    assert silver_daily_increment(spark, str(tmp_path)).count() == 5
+    assert shuffled("error_count") == [False]
