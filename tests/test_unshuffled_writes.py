@@ -2,9 +2,12 @@
 
 from pathlib import Path
 
+import numpy as np
 import pytest
 
-from forewarn.plans import ingest, validation
+from forewarn.models.logistic import LogisticModel
+from forewarn.models.store import save_model
+from forewarn.plans import ingest, silver, training, validation
 from forewarn.queries.features import silver_daily_increment
 from forewarn.sources import tables
 from tests.compare import assert_same_rows
@@ -54,3 +57,10 @@ def test_daily_increments_start_from_bronze_that_was_not_shuffled(spark, tmp_pat
     readings(spark, [reading(minute) for minute in range(5)]).coalesce(1).write.parquet(f"{tmp_path}/telemetry.parquet")
     assert silver_daily_increment(spark, str(tmp_path)).count() == 5
     assert shuffled("error_count") == [False]
+
+
+def test_the_score_history_is_written_by_the_tasks_that_read_silver(spark, lake, shuffled):
+    silver.build_silver(lake, _three_days(spark).where("ts is not null"))
+    save_model(spark, LogisticModel(["cpu_pct"], *np.ones((3, 1)), 0.0), lake.model_path("baseline"))
+    training.score_history(lake, "baseline")
+    assert shuffled("score") == [False] and lake.score_history.read().count() == 120
