@@ -9,6 +9,7 @@ import pytest
 
 from forewarn.features import Feature, silver_features
 from forewarn.models.logistic import fit_logistic
+from forewarn.operators.profiles import Comparison, compare_periods, daily_profiles
 from forewarn.operators.rolling import with_rolling_features
 from forewarn.operators.serving_skew import serving_skew
 from forewarn.plans import compaction, silver
@@ -132,3 +133,14 @@ def test_bucketed_copies_are_stored_with_zstandard(spark, lake):
     lake.bucketed_bronze.mirror(readings(spark, _series("a", range(3))))
     (file,) = Path(lake.bucketed_bronze.path).glob("utc_date=*/*.parquet")
     assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
+
+
+def test_a_profile_is_shuffled_once_however_many_comparisons_use_it(spark, lake):
+    rows = readings(spark, _series("a", range(0, 3 * DAY, 60))).selectExpr("*", "date(ts) as utc_date")
+    lake.feature_profiles.overwrite(daily_profiles(rows, ["cpu_pct"], lake.settings.drift.sketch_size))
+    first, *later = ((at(day * DAY).date(),) * 2 for day in range(3))
+    comparisons = [Comparison(first, period) for period in later]
+    drift = compare_periods(lake.feature_profiles.read(), comparisons, lake.settings.drift)
+    plan = drift._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[: plan.index("BroadcastHashJoin")]
+    assert drift.select("ref_count", "cur_count").collect() == [(24, 24)] * 2
