@@ -7,6 +7,7 @@ together, each layout with its own schema, and converted to the stated one.
 
 import json
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, field
 from functools import cached_property, reduce
 from typing import NamedTuple
@@ -17,12 +18,14 @@ from pyspark.sql import functions as F
 
 from forewarn.functions.conversions import NANOSECONDS, converted
 from forewarn.schemas import MissingColumnsError, Schema, conform, ddl, small_table
-from forewarn.session import persisted, some_input_files
+from forewarn.session import persisted, session_options, some_input_files
 from forewarn.sources.footers import IN_PATH, UNTYPED, read_footer, stored_types
 
 # Up to this many files that all agree are checked without starting a job.
 FEW_FILES = 64
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 _FILE = "_metadata.file_path"
 _FILE_AGE = "unix_micros(_metadata.file_modification_time)"
 _SUMMARY = {"example_file": "string", "file_count": "bigint", "missing_columns": "string", "converted": "string"}
@@ -107,7 +110,8 @@ class MixedFiles:
     @cached_property
     def _listing(self) -> DataFrame:
         """Taken once, so that layouts and audit describe the same files even while more arrive."""
-        return self.spark.read.load(list(self.paths), "binaryFile", recursiveFileLookup=True)
+        with _few_listing_tasks(self.spark):
+            return self.spark.read.load(list(self.paths), "binaryFile", recursiveFileLookup=True)
 
     @cached_property
     def _first_files(self) -> dict[str, Mapping[str, str] | None]:
@@ -147,7 +151,9 @@ class MixedFiles:
             self.spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
         in_files = {name: kind for name, kind in layout.types.items() if kind not in (UNTYPED, IN_PATH)}
         stated = {name: "bigint" if kind == NANOSECONDS else kind for name, kind in in_files.items()}
-        rows = self.spark.read.schema(ddl(stated or {"_none": "int"})).parquet(*self.paths, recursiveFileLookup=True)
+        reader = self.spark.read.schema(ddl(stated or {"_none": "int"}))
+        with _few_listing_tasks(self.spark):
+            rows = reader.parquet(*self.paths, recursiveFileLookup=True)
 
         values = {"missing_columns": F.lit(",".join(self.missing(layout, noted)) or None)} if noted else {}
         for column in (column for column, kind in self.schema.items() if in_files.get(column) != kind):
@@ -156,6 +162,12 @@ class MixedFiles:
         return (rows.where(layout.condition) if layout.condition else rows).withColumns(values)
 
 
+def _few_listing_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """Spark lists each folder in a task of its own, whose report to the driver outweighs the entries of a few files."""
+    tasks = min(int(spark.conf.get(_LISTING_TASKS)), spark.sparkContext.defaultParallelism)
+    return session_options(spark, {_LISTING_TASKS: str(tasks)})
+
+
 def _layout_of_each(listing: DataFrame, names: Sequence[str], within_reach: bool) -> DataFrame:
     """Each `file` with its `age` and `bytes`, and if it has a footer, its `row_count` and its `types` as JSON.
 
