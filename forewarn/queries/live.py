@@ -49,10 +49,11 @@ def stream_request_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_request_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let all requests pile up, as in an outage, and roll them up in micro-batches of about a third of them."""
     requests = inputs.request_log(spark, data_dir)
-    limit = min(SETTINGS.stream.batch_bytes, max(estimated_bytes(requests) // 3, _MIN_BATCH_BYTES))
+    size = estimated_bytes(requests)
+    limit = min(SETTINGS.stream.batch_bytes, max(size // 3, _MIN_BATCH_BYTES))
     replay = Replay.of(Lake.scratch(spark, Settings(stream=StreamSettings(batch_bytes=limit))), requests)
     job = RequestRollup(replay.lake, *replay.feeds)
-    replay.run(job, min_deliveries=1)
+    replay.run(job, min_deliveries=1, min_batches=size // limit)
     return job.minutes.read().drop("utc_date")
 
 

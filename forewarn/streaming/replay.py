@@ -15,8 +15,8 @@ from forewarn.sources.lake import Lake
 from forewarn.streaming.feed import Feed
 from forewarn.streaming.job import STARTING, LiveJob
 
-# Every state partition is committed in every micro-batch and holds its share of a delivery in the meantime.
-# These are the fewest rows of history that earn a partition, and the most it should take from one delivery.
+# Every state partition is committed in every micro-batch and holds its share of that batch in the meantime.
+# These are the fewest rows of history that earn a partition, and the most it should take from one micro-batch.
 _MIN_PARTITION_ROWS = 40_000
 _MAX_PARTITION_ROWS = 500_000
 
@@ -48,19 +48,23 @@ class Replay:
         feeds = tuple(Feed(spark, new_folder(spark, "feed"), dict(table.dtypes), limit) for table in tables)
         return cls(lake, tables, feeds)
 
-    def run(self, job: LiveJob, min_deliveries: int = 3) -> None:
+    def run(self, job: LiveJob, min_deliveries: int = 3, min_batches: int = 1) -> None:
         """Deliver the rows unchanged, in order of arrival, in as many equal spans of time as their number calls for.
 
         The job has the settings that it has live, and resumes from its checkpoint for each delivery as a scheduled
         one would. The last delivery closes the feeds, which releases whatever the job was still waiting on.
+
+        If the feeds' byte limit cuts the history into `min_batches` or more, say so: the state holds one at a time.
         """
         spark, arrival = self.lake.spark, F.unix_micros("received_at")
         times = reduce(DataFrame.union, [table.select("received_at") for table in self.tables])
         rows, first, last = (value or 0 for value in times.agg(F.count("*"), F.min(arrival), F.max(arrival)).first())
         with STARTING:
             available = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        partitions = min(available, state_partitions(rows, min_deliveries, spark.sparkContext.defaultParallelism))
-        deliveries = max(min_deliveries, math.ceil(rows / (partitions * _MAX_PARTITION_ROWS)))
+        batches = max(min_deliveries, min_batches)
+        partitions = min(available, state_partitions(rows, batches, spark.sparkContext.defaultParallelism))
+        needed = math.ceil(rows / (partitions * _MAX_PARTITION_ROWS))
+        deliveries = needed if needed > batches else min_deliveries
 
         number = F.least(floor_div(arrival - first, (last - first) // deliveries + 1), F.lit(deliveries - 1))
         closing = spark.range(1, numPartitions=1).select(F.timestamp_micros(F.lit(_END_OF_TIME)).alias("received_at"))
