@@ -20,6 +20,10 @@ from forewarn.streaming.job import STARTING, LiveJob
 _MIN_PARTITION_ROWS = 40_000
 _MAX_PARTITION_ROWS = 500_000
 
+# Each task reports a metric for every state partition to the driver, which grows with the square of their number.
+# Beyond so many per core, a history that is delivered in parts anyway takes more deliveries instead.
+_MAX_PARTITIONS_PER_CORE = 4
+
 # The time of the heartbeat that closes a feed, in microseconds: some 70,000 years from now.
 _END_OF_TIME = 1 << 61
 
@@ -61,8 +65,10 @@ class Replay:
         rows, first, last = (value or 0 for value in times.agg(F.count("*"), F.min(arrival), F.max(arrival)).first())
         with STARTING:
             available = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        batches = max(min_deliveries, min_batches)
-        partitions = min(available, state_partitions(rows, batches, spark.sparkContext.defaultParallelism))
+        batches, cores = max(min_deliveries, min_batches), spark.sparkContext.defaultParallelism
+        if min_deliveries > 1:
+            available = min(available, _MAX_PARTITIONS_PER_CORE * cores)
+        partitions = min(available, state_partitions(rows, batches, cores))
         needed = math.ceil(rows / (partitions * _MAX_PARTITION_ROWS))
         deliveries = needed if needed > batches else min_deliveries
 

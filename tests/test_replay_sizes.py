@@ -39,3 +39,11 @@ def replayed(spark, lake, monkeypatch):
 
 def test_a_backlog_gets_the_state_partitions_of_one_micro_batch(replayed):
     assert replayed(60, min_deliveries=1, min_batches=3) == (2, 1)
+
+
+def test_a_long_history_takes_more_deliveries_rather_than_ever_more_state_partitions(replayed):
+    assert replayed(160) == (4, 4)
+
+
+def test_a_long_backlog_still_arrives_at_once(replayed):
+    assert replayed(160, min_deliveries=1, min_batches=3) == (6, 1)
