@@ -19,6 +19,7 @@ from forewarn.features import INCIDENT_METRICS, Feature
 from forewarn.functions.clock import DAY, slot_number
 from forewarn.operators.minutes import BLOCK_KEYS, MINUTE_NO, by_service_minute, in_blocks, minute_ts
 from forewarn.operators.segments import OWN, SEGMENT, Segments, with_group_starts
+from forewarn.schemas import METRICS
 
 # How many values a window needs before a statistic is trusted. Until then the feature is 0.
 # A window narrower than this needs only to be full.
@@ -64,11 +65,25 @@ def with_rolling_features_by_date(
 
     cores = readings.sparkSession.sparkContext.defaultParallelism
     tasks = max(count // _MAX_TASK_ROWS + 1, min(count // _MIN_TASK_ROWS, cores))
-    dealt = rows.repartitionByRange(tasks, _DAY_NO, *subfolders, "service_id", SEGMENT)
-    ordered = dealt.sortWithinPartitions(*segments.keys, *order)
+    narrow, metrics = _packed(rows)
+    dealt = narrow.repartitionByRange(tasks, _DAY_NO, *subfolders, "service_id", SEGMENT)
+    ordered = dealt.sortWithinPartitions(*segments.keys, *order).withColumns(metrics).select(*rows.columns)
     return _apply(ordered, segments.keys, readings.columns, features, None, as_float)
 
 
+def _packed(rows: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
+    """The rows with their metrics in one array per type, and the columns that take them out again.
+
+    In a shuffle or a sort, a four-byte number takes eight bytes as a column of its own, but only four in an array.
+    """
+    metrics = {}
+    for kind in ("float", "int"):
+        if names := [name for name, own in rows.dtypes if own == kind and name in METRICS]:
+            rows = rows.withColumn(f"_{kind}s", F.array(*names)).drop(*names)
+            metrics |= {name: F.col(f"_{kind}s")[place] for place, name in enumerate(names)}
+    return rows, metrics
+
+
 def _lent_to_later_days(dated: DataFrame, count: int) -> DataFrame:
     """For each day of a service, its last `count` readings before that day, however many days they span.
 

@@ -13,6 +13,7 @@ from forewarn.operators.profiles import Comparison, compare_periods, daily_profi
 from forewarn.operators.rolling import with_rolling_features
 from forewarn.operators.serving_skew import serving_skew
 from forewarn.plans import compaction, silver
+from forewarn.schemas import METRICS
 from forewarn.scratch import shared_folder
 from forewarn.settings import LogisticSettings
 from forewarn.sources import tables
@@ -144,3 +145,12 @@ def test_a_profile_is_shuffled_once_however_many_comparisons_use_it(spark, lake)
     plan = drift._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan[: plan.index("BroadcastHashJoin")]
     assert drift.select("ref_count", "cur_count").collect() == [(24, 24)] * 2
+
+
+def test_metrics_travel_to_their_date_in_arrays_and_arrive_unchanged(spark, lake, written_plans):
+    odd = reading(5, cpu_pct=None, mem_pct=float("nan"), request_count=2**31 - 1, status_4xx=None)
+    rows = readings(spark, [*_series("a", range(5)), odd])
+    silver.build_silver(lake, rows)
+    assert_same_rows(lake.silver.read().select("record_id", *METRICS), rows.select("record_id", *METRICS))
+    after_the_shuffle = written_plans[0].partition("Exchange rangepartitioning")[0]
+    assert all(f"] AS {name}#" in after_the_shuffle for name in METRICS)
