@@ -104,7 +104,7 @@ def write_gold(lake: Lake, name: str, scores: DataFrame) -> None:
     """
     earlier = lake.gold.recovered().read_so_far().where(F.col("model_run").isin([name, *_saved_models(lake)]))
     scope = scores.select("ts", "service_id").union(earlier.select("ts", "service_id"))
-    lake.gold.replace(scores.withColumn("model_run", F.lit(name)), scope=scope)
+    lake.gold.fed_by(scores).replace(scores.withColumn("model_run", F.lit(name)), scope=scope)
 
 
 def publish_model(lake: Lake, name: str, model: Model, **more_tables: DataFrame) -> Model:

@@ -64,3 +64,12 @@ def test_the_score_history_is_written_by_the_tasks_that_read_silver(spark, lake,
     save_model(spark, LogisticModel(["cpu_pct"], *np.ones((3, 1)), 0.0), lake.model_path("baseline"))
     training.score_history(lake, "baseline")
     assert shuffled("score") == [False] and lake.score_history.read().count() == 120
+
+
+def test_gold_is_written_by_the_tasks_that_hold_the_scores(spark, lake, shuffled):
+    days = [reading(day * DAY + minute, y_label_15min=minute > 2) for day in (0, 22, 27) for minute in range(5)]
+    silver.build_silver(lake, readings(spark, days))
+    scores = training.held_out_scores(lake, LogisticModel(["cpu_pct"], *np.ones((3, 1)), 0.0))
+    training.write_gold(lake, "baseline", scores)
+    assert shuffled("score") == [False] and scores.count() == 10
+    assert_same_rows(lake.gold.read().select(*scores.columns), scores)
