@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from forewarn.functions.clock import utc_date
 from forewarn.operators.joins import with_keys, without_keys
-from forewarn.schemas import Schema, conform, ddl
+from forewarn.schemas import METRICS, Schema, conform, ddl
 from forewarn.scratch import checkpointed
 from forewarn.session import estimated_bytes, session_options, sortable_splits
 from forewarn.sources import files
@@ -39,11 +39,13 @@ Step = Callable[[DataFrame], DataFrame]
 def parquet_writer(rows: DataFrame, *partitions: str) -> DataFrameWriter:
     """A writer that replaces only the partitions it has rows for.
 
-    Measured and derived values rarely repeat, so trying a dictionary on them would only double the time to write.
-    Snappy, which finds only repeats, can't shrink them either; Zstandard also codes their frequent bytes shorter.
+    Derived values rarely repeat, so trying a dictionary on them would only double the time to write. Snappy, which
+    finds only repeats, can't shrink them either; Zstandard also codes their frequent bytes shorter. Measured values
+    tend to have few digits, so a table of those alone gets dictionaries. Parquet gives one up where it does not pay.
     """
-    plain = {f"parquet.enable.dictionary#{name}": False for name, kind in rows.dtypes if kind in ("float", "double")}
-    options = {"partitionOverwriteMode": "dynamic", "compression": "zstd", **plain}
+    fractions = {name for name, kind in rows.dtypes if kind in ("float", "double")}
+    encodings = {f"parquet.enable.dictionary#{name}": fractions.issubset(METRICS) for name in fractions}
+    options = {"partitionOverwriteMode": "dynamic", "compression": "zstd", **encodings}
     return rows.write.mode("overwrite").options(**options).partitionBy(*partitions)
 
 
